@@ -31,14 +31,14 @@ class TextLocator:
     """``clues`` as rows of ``term, guess, strength``, and the cell for a post that has none."""
 
     clues: DataFrame
-    commonest_cell: int
+    commonest_cell: int | None
 
     @classmethod
     def fit(cls, located: DataFrame) -> TextLocator:
         """Learn from distinct posts with ``text``, ``lang`` and ``cell_id``."""
         commonest = located.groupBy("cell_id").count().orderBy(F.desc("count"), "cell_id").first()
         if commonest is None:
-            raise ValueError("there are no located posts to learn from")
+            log.warning("there are no located posts to learn from, so no post can be placed")
         share = F.col("count") / (F.sum("count").over(Window.partitionBy("term")) + DOUBT)
         clues = (
             located.select(F.explode(_terms()).alias("term"), F.col("cell_id").alias("guess"))
@@ -49,7 +49,7 @@ class TextLocator:
             # Cubing lets one telling word outweigh many that merely reveal the language.
             .select("term", "guess", F.pow("share", 3).alias("strength"))
         )
-        return cls(clues, commonest.cell_id)
+        return cls(clues, commonest and commonest.cell_id)
 
     def predict(self, posts: DataFrame) -> DataFrame:
         """Add ``predicted_cell_id`` to distinct posts, going by their ``text`` and ``lang`` only."""

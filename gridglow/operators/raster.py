@@ -119,7 +119,9 @@ def disc_weights(radius: int, blur: int, dx: np.ndarray, dy: np.ndarray) -> np.n
     row_sums = running.take(dx + half_width + tail + 1, mode="clip") - running.take(
         dx - half_width + tail, mode="clip"
     )
-    return np.minimum(gaussian(dy[:, None] - rows) @ row_sums, 1.0) * inside
+    weights = gaussian(dy[:, None] - rows) @ row_sums
+    # The middle of a wide disc is fully opaque, whichever way the rounding of the sums fell.
+    return np.where(weights > 1 - 1e-13, 1.0, weights) * inside
 
 
 def _paint_in_shards(stamps: DataFrame, image: Sequence[str], tile: list[str]) -> DataFrame:

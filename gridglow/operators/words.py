@@ -82,7 +82,8 @@ def trending_words(
 def word_heat_maps(posts: DataFrame, stop_words: DataFrame, top: int = 20) -> DataFrame:
     """A heat layer, scaled by its own peak, for each of the ``top`` words in most posts."""
     occurrences = explode_words(posts, stop_words, once_per_post=True)
-    mentions = occurrences.groupBy("word", "cell_id").agg(F.count("*").alias("mentions"))
+    by_cell = occurrences.groupBy("word", "cell_id")
+    mentions = materialize(by_cell.agg(F.count("*").alias("mentions")))
     totals = mentions.groupBy("word").agg(F.sum("mentions").alias("total"))
     leaders = totals.orderBy(F.desc("total"), "word").limit(top).select("word")
     layers = mentions.join(F.broadcast(leaders), "word")

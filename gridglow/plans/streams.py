@@ -20,6 +20,13 @@ def live_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.keep_activity(spark, table_source(data_dir, "posts"), fresh_target(spark)).wait()
 
 
+def scan_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The active cells, as a reader finds them who knows only where the live table is kept."""
+    target = fresh_target(spark)
+    live.keep_activity(spark, table_source(data_dir, "posts"), target).wait()
+    return live.list_active_cells(live.scan_activity(spark, target.table))
+
+
 def feed_to_active_cells_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last JSON list of active cells that was published from the raw feed."""
     feed = table_source(data_dir, "feed_lines")

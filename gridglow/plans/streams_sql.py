@@ -36,6 +36,11 @@ GROUP BY cell_id
 """
 
 FINAL_ACTIVE_CELLS = f"""
+SELECT cell_id AS bbid, activity, center_lat AS latitude, center_lon AS longitude
+FROM ({FINAL_ACTIVITY}) WHERE activity > 0
+"""
+
+FINAL_ACTIVE_CELLS_OF_FEED = f"""
 WITH {LINES},
 counts AS (
     SELECT {cell_of()} AS cell_id, count(*) AS activity

@@ -15,6 +15,9 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Sketches are grouped by grid cell; the default falls back to sorting beyond 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Iterative and long-running jobs store many intermediate results; let Spark clear its own.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.checkpoint.compress": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -67,13 +67,21 @@ class BatchLog:
 
 
 class SnapshotTable:
-    """A table of current state that each batch rewrites whole. It is empty until first written."""
+    """A table of current state that each batch rewrites whole. It is empty until first written.
 
-    # Superseded snapshots stay this many batches, for readers that are still scanning them.
-    # Only snapshots that this very object wrote are ever removed.
-    RETAINED = 20
+    The last ``retained`` snapshots stay, for readers that are still scanning them. Older ones are
+    removed, but only if this very object wrote them.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, format: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        format: str = "parquet",
+        retained: int = 20,
+    ):
+        self.retained = retained
         self._snapshots = BatchLog(spark, path, schema, format)
         self._written: deque[Folder] = deque()
 
@@ -84,15 +92,13 @@ class SnapshotTable:
     def read(self) -> DataFrame:
         return self._snapshots.read_batches(self._snapshots.batch_ids()[-1:]).drop(BATCH_ID)
 
-    def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
+    def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the table's content, unless a batch this new has already done so."""
-        last = self.last_batch()
-        batch_id = last + 1 if batch_id is None else batch_id
-        if batch_id <= last:
+        if batch_id <= self.last_batch():
             return
         self._snapshots.append(rows, batch_id)
         self._written.append(self._snapshots.batch_folder(batch_id))
-        if len(self._written) > self.RETAINED:
+        if len(self._written) > self.retained:
             self._written.popleft().remove()
 
 

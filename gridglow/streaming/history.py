@@ -84,7 +84,8 @@ def record_active_spells(
     cadence: Cadence = LAST_MINUTE,
 ) -> Job:
     """Store each cell's spells of activity; a spell ends when a whole window passes quietly."""
-    spells = windows.active_spells(paced(on_grid(posts, grid), clock), cadence.window)
+    # A post at the very instant that the clock shows may still come, and may extend a spell.
+    spells = windows.active_spells(paced(on_grid(posts, grid), clock, delay=1), cadence.window)
     with query_settings(posts.sparkSession, MERGE_BEFORE_SHUFFLE):
         return _record(spells, target.open(posts.sparkSession))
 

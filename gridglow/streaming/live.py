@@ -68,13 +68,8 @@ def publish_active_cells(
     """From raw feed lines, keep the activity table and publish its active cells as JSON."""
     run = target.open(spark)
     arrivals = _arrivals(parse_feed(source.stream(spark, schemas.FEED_LINES)), grid, area, clock)
-    names = {"cell_id": "bbid", "center_lat": "latitude", "center_lon": "longitude"}
-
-    def listing(activity: DataFrame) -> DataFrame:
-        return active_cells(activity.withColumnsRenamed(names))
-
     published = SnapshotTable(spark, run.path("active_cells"), ACTIVE_CELLS, format="json")
-    return _start(run, arrivals, grid, cadence, (published, listing))
+    return _start(run, arrivals, grid, cadence, (published, list_active_cells))
 
 
 def keep_heat_map(
@@ -104,6 +99,12 @@ def scan_activity(spark: SparkSession, table: str) -> DataFrame:
     return _activity_table(spark, current_generation(spark, table)).read().drop("panes")
 
 
+def list_active_cells(activity: DataFrame) -> DataFrame:
+    """The activity table's active cells, under the names that map clients expect."""
+    names = {"cell_id": "bbid", "center_lat": "latitude", "center_lon": "longitude"}
+    return active_cells(activity.withColumnsRenamed(names))
+
+
 def upsert_activity(
     table: SnapshotTable, arrivals: DataFrame, batch_id: int, grid: Grid, cadence: Cadence
 ) -> None:
