@@ -16,7 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridglow.distributed.workspace import materialize, ship_with_tasks
+from gridglow.distributed.lookups import join_summary
+from gridglow.distributed.tasks import ship_with_tasks
+from gridglow.distributed.workspace import materialize
 
 EDGES = "node BIGINT, other BIGINT"
 EDGES_PER_TASK = 2_000_000
@@ -63,8 +65,8 @@ def _merge_neighbours(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     offers = _link_within_tasks(both_ways.repartitionByRange(2 * tasks, "node", "other"), math.inf)
     choice = F.min_by("other", F.xxhash64("other", F.lit(seed)))
     chosen = materialize(offers.groupBy("node").agg(choice.alias("choice")))
-    names = chosen.groupBy("choice").agg(F.min("node").alias("group"))
-    return chosen.join(names, "choice").select("node", "group")
+    names = chosen.groupBy("choice").agg(F.min("node").alias("group"), F.count("*").alias("size"))
+    return join_summary(chosen, names, ["choice"], row_count="size").select("node", "group")
 
 
 def _link_within_tasks(edges: DataFrame, buffer_size: float) -> DataFrame:

@@ -1,39 +1,69 @@
-"""Joining a large, skewed table to a lookup table whose size is not known in advance."""
+"""Joins that stay balanced when one key holds much of a large table."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridglow.distributed.workspace import materialize
 
 BROADCAST_SETTING = "spark.gridglow.maxBroadcastEntries"
-DEFAULT_BROADCAST_ENTRIES = 1_000_000
+HOT_KEY_SETTING = "spark.gridglow.maxRowsPerKey"
+DEFAULT_LIMIT = "1000000"
 STREAM_SALTS = 32
+SALT = "_salt"
 
 
-def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: list[str],
-    how: str = "inner",
-    entries: Column | None = None,
-) -> DataFrame:
-    """Join ``rows`` to ``lookup``, which is measured first and broadcast only if it is small.
+class Lookup:
+    """A table that is computed once, measured, and broadcast only if it proves small.
+
+    Spark's own size estimate is of no use for a table that was built with ``explode`` or a filter.
+    ``entries`` tells how many entries a row stands for, if it holds an array.
+    """
+
+    def __init__(self, table: DataFrame, on: Sequence[str], entries: Column | None = None):
+        self.table = materialize(table)
+        self.on = list(on)
+        self.size = self.table.agg(F.sum(F.lit(1) if entries is None else entries)).first()[0] or 0
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Join ``rows``, a table or a stream, on the left to this table on the right.
+
+        Beyond the broadcast limit the join is a shuffle. Adaptive execution then splits the hot
+        keys of a table; it does not run for stateful streams, so theirs are salted.
+        """
+        if self.size <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, DEFAULT_LIMIT)):
+            return rows.join(F.broadcast(self.table), self.on, how)
+        if not rows.isStreaming:
+            return rows.join(self.table.hint("merge"), self.on, how)
+        salts = F.lit(STREAM_SALTS)
+        copies = _with_every_salt(self.table, salts).hint("merge")
+        return _with_one_salt(rows, salts).join(copies, [*self.on, SALT], how).drop(SALT)
 
-    Spark's own estimate is of no use for a lookup that was built with ``explode``. ``entries``
-    tells how many entries a lookup row stands for, if it holds an array.
 
-    A larger lookup is joined by a shuffle. Adaptive execution then splits the hot keys of a table;
-    it does not run for stateful streams, so theirs are salted.
+def join_summary(
+    rows: DataFrame, summary: DataFrame, on: Sequence[str], row_count: str, how: str = "inner"
+) -> DataFrame:
+    """Join distinct rows to a summary of them that has one row per key, with its ``row_count``.
+
+    A key with too many rows for one task is salted into as many parts as it needs. The summary is
+    read twice, so it should be cheap to compute.
     """
-    lookup = materialize(lookup)
-    size = lookup.agg(F.sum(F.lit(1) if entries is None else entries)).first()[0] or 0
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_ENTRIES)))
-    if size <= limit:
-        return rows.join(F.broadcast(lookup), on, how)
-    if not rows.isStreaming:
-        return rows.join(lookup.hint("merge"), on, how)
-    salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(STREAM_SALTS)))
-    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
-    return salted.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")
+    limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, DEFAULT_LIMIT))
+    salts = F.ceil(F.col(row_count) / limit)
+    hot = Lookup(summary.where(salts > 1).select(*on, salts.alias("salts")), on)
+    if not hot.size:
+        return rows.join(summary, list(on), how)
+    salted = _with_one_salt(hot.join(rows, "left"), F.coalesce("salts", F.lit(1))).drop("salts")
+    return salted.join(_with_every_salt(summary, salts), [*on, SALT], how).drop(SALT)
+
+
+def _with_one_salt(rows: DataFrame, salts: Column) -> DataFrame:
+    # A hash rather than a random number, so that a retried task deals its rows the same way.
+    return rows.withColumn(SALT, F.pmod(F.xxhash64(*rows.columns), salts))
+
+
+def _with_every_salt(rows: DataFrame, salts: Column) -> DataFrame:
+    return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))

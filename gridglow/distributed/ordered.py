@@ -12,7 +12,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gridglow.distributed.workspace import materialize, shuffle_partitions
+from gridglow.distributed.tasks import shuffle_partitions
+from gridglow.distributed.workspace import materialize
 
 CHUNK = "_chunk"
 CARRY = "_carry"

@@ -11,10 +11,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from gridglow.distributed.workspace import materialize, ship_with_tasks, shuffle_partitions
+from gridglow.distributed.lookups import Lookup
+from gridglow.distributed.tasks import ship_with_tasks, spread_groups
 from gridglow.functions.geo import AXES
 
 CROWDED = 256
@@ -64,7 +65,6 @@ def weights_within(
     reach: float,
     lookback: int = 0,
     *,
-    crowded: int = CROWDED,
     shard_size: int = SHARD_SIZE,
 ) -> DataFrame:
     """Find how much site ``weight`` lies near each probe, among the sites of its ``bucket``.
@@ -73,32 +73,23 @@ def weights_within(
     and its time is in ``[t - lookback, t]``. The result has the probes' columns and a partial
     ``weight``; sum it per probe. Probes with nothing near are absent.
     """
-    bucket = list(bucket)
     # Fresh aliases let Spark tell the sides apart when probes and sites stem from one table.
     sites = sites.select(*[F.col(name).alias(name) for name in (*bucket, *AXES, "t", "weight")])
-    shards = materialize(_plan_shards(probes, sites, bucket, crowded, shard_size))
+    site_counts = sites.groupBy(*bucket).count().where(F.col("count") > CROWDED)
+    site_shards = F.ceil(F.col("count") / shard_size).alias("site_shards")
+    crowded = Lookup(site_counts.select(*bucket, site_shards), bucket)
 
-    sparse = sites.join(shards, bucket, "left_anti").select(*bucket, F.struct("*").alias("site"))
-    recent = F.col("site.t").between(F.col("t") - lookback, F.col("t"))
-    joined = probes.join(sparse, bucket).where(recent & is_within(reach))
+    def join_directly(probes: DataFrame, sites: DataFrame) -> DataFrame:
+        recent = F.col("site.t").between(F.col("t") - lookback, F.col("t"))
+        pairs = probes.join(sites.select(*bucket, F.struct("*").alias("site")), list(bucket))
+        return pairs.where(recent & is_within(reach)).select(*probes.columns, "site.weight")
 
-    def search(probe_rows: pa.Table, site_rows: pa.Table) -> pa.Table:
-        weight = _search_tree(probe_rows, site_rows.sort_by("t"), reach, lookback)
-        found = probe_rows.drop_columns(["probe_shard", "site_shard"])
-        return found.append_column("weight", pa.array(weight)).filter(pa.array(weight > 0))
-
-    task = [*bucket, "probe_shard", "site_shard"]
-    tasks = shuffle_partitions(probes.sparkSession)
-    probe_shards = _deal(probes.join(shards, bucket), "probe_shard", "site_shard")
-    site_shards = _deal(sites.join(shards, bucket), "site_shard", "probe_shard")
-    direct = joined.select(*probes.columns, "site.weight")
-    searched = (
-        probe_shards.repartition(tasks, *task)
-        .groupBy(*task)
-        .cogroup(site_shards.repartition(tasks, *task).groupBy(*task))
-        .applyInArrow(search, direct.schema.toNullable())
-    )
-    return direct.unionByName(searched)
+    if not crowded.size:
+        return join_directly(probes, sites)
+    direct = join_directly(crowded.join(probes, "anti"), crowded.join(sites, "anti"))
+    probe_shards = F.ceil(F.count("*") / shard_size).alias("probe_shards")
+    shards = Lookup(crowded.join(probes).groupBy(*bucket, "site_shards").agg(probe_shards), bucket)
+    return direct.unionByName(_search_shards(probes, sites, shards, reach, lookback))
 
 
 def _cube_number(indices: list[Column], side: float) -> Column:
@@ -108,16 +99,25 @@ def _cube_number(indices: list[Column], side: float) -> Column:
     return (x * 2**AXIS_BITS + y) * 2**AXIS_BITS + z
 
 
-def _plan_shards(
-    probes: DataFrame, sites: DataFrame, bucket: list[str], crowded: int, shard_size: int
+def _search_shards(
+    probes: DataFrame, sites: DataFrame, shards: Lookup, reach: float, lookback: int
 ) -> DataFrame:
-    """For each crowded bucket, into how many shards its sites and its probes must be cut."""
-    site_counts = sites.groupBy(*bucket).count().where(F.col("count") > crowded)
+    """Let every shard of a crowded bucket's probes search every shard of its sites."""
+    columns = probes.columns
+
+    def search(probe_rows: pa.Table, site_rows: pa.Table) -> pa.Table:
+        weight = _search_tree(probe_rows, site_rows.sort_by("t"), reach, lookback)
+        found = probe_rows.select(columns).append_column("weight", pa.array(weight))
+        return found.filter(pa.array(weight > 0))
+
+    def by_task(rows: DataFrame, own: str, opposite: str) -> GroupedData:
+        task = [*shards.on, "probe_shard", "site_shard"]
+        return spread_groups(_deal(shards.join(rows), own, opposite), task)
+
     return (
-        probes.select(*bucket)
-        .join(site_counts, bucket)
-        .groupBy(*bucket, F.ceil(F.col("count") / shard_size).alias("site_shards"))
-        .agg(F.ceil(F.count("*") / shard_size).alias("probe_shards"))
+        by_task(probes, "probe_shard", "site_shard")
+        .cogroup(by_task(sites, "site_shard", "probe_shard"))
+        .applyInArrow(search, probes.schema.toNullable().add("weight", "long"))
     )
 
 

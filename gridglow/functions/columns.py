@@ -18,6 +18,11 @@ def quotient(value: ColumnLike, divisor: int) -> Column:
     return F.call_function("div", as_column(value), F.lit(divisor))
 
 
+def halve(value: ColumnLike, times: Column) -> Column:
+    """An integer divided by two so many times, rounded down."""
+    return F.call_function("shiftright", as_column(value), times)
+
+
 def nearest_integer(value: ColumnLike) -> Column:
     """The closest whole number; halves go up, also below zero."""
     return F.floor(as_column(value) + 0.5)

@@ -48,7 +48,11 @@ class Grid:
 
     def cell_id(self, lat: ColumnLike = "lat", lon: ColumnLike = "lon") -> Column:
         """The cell that holds a point, or null if the point is missing or off the globe."""
-        return F.when(is_valid_point(lat, lon), self.cell_at(self.row(lat), self.column(lon)))
+        return F.when(is_valid_point(lat, lon), self.locate(lat, lon))
+
+    def locate(self, lat: ColumnLike = "lat", lon: ColumnLike = "lon") -> Column:
+        """The cell that holds a point which is known to be valid. Cheaper, and never null."""
+        return self.cell_at(self.row(lat), self.column(lon))
 
     def cell_at(self, row: ColumnLike, column: ColumnLike) -> Column:
         """The id of the cell in a row and column."""

@@ -48,7 +48,9 @@ class Viewport:
 WORLD_VIEW = Viewport()
 
 
-def tile_map_pixel(size: int, lat: ColumnLike = "lat", lon: ColumnLike = "lon") -> dict[str, Column]:
+def tile_map_pixel(
+    size: int, lat: ColumnLike = "lat", lon: ColumnLike = "lon"
+) -> dict[str, Column]:
     """Whole pixel ``x, y`` of a point on a square tile map that is ``size`` pixels on a side."""
     northing = F.asinh(F.tan(F.radians(lat)))
     return {

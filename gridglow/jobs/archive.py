@@ -55,7 +55,7 @@ def backfill_history(
     posts = on_grid(first_deliveries(archive.read(spark, schemas.POSTS)), grid).dropna(subset="ts")
     if dates:
         start, end = (instant(datetime.combine(day, time())) for day in _half_open(dates))
-        posts = posts.where((F.col("ts") >= shift_time(start, -cadence.window)) & (F.col("ts") < end))
+        posts = posts.where(F.col("ts").between(shift_time(start, -cadence.window), end))
 
     history = (
         sliding_activity(posts, cadence, time="ts")

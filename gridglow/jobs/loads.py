@@ -29,7 +29,11 @@ class CreationCounts:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, grid: Grid = WORLD_GRID, load_seconds: int = LOAD_SECONDS
+        self,
+        spark: SparkSession,
+        path: str,
+        grid: Grid = WORLD_GRID,
+        load_seconds: int = LOAD_SECONDS,
     ):
         self.spark = spark
         self.grid = grid
@@ -65,9 +69,9 @@ class CreationCounts:
         if begun and (load < begun[-1] or begun[-1] not in (load, *applied)):
             raise ValueError(f"cannot apply load {load}: load {begun[-1]} is later or unfinished")
 
-        unseen = first_deliveries(posts).join(self._seen.read().select("post_id"), "post_id", "anti")
-        created = with_cell_id(unseen, self.grid).withColumn("minute_start", floor_time("ts", MINUTE))
-        self._seen.append(created, load)
+        unseen = first_deliveries(posts).join(self._seen.read(), "post_id", "anti")
+        dated = unseen.withColumn("minute_start", floor_time("ts", MINUTE))
+        self._seen.append(with_cell_id(dated, self.grid), load)
 
         added = self._seen.read_batches([load]).dropna(subset=KEYS).groupBy(*KEYS).count()
         merged = added.join(self.read(), KEYS, "left").fillna(0, ["activity", "load_count"])

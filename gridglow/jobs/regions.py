@@ -26,7 +26,8 @@ def repair_centers(writes: DataFrame, output: str, grid: Grid = WORLD_GRID) -> D
     is_cell = F.col("status") != "no_such_cell"
     true_position = {"latitude": F.col("center_lat"), "longitude": F.col("center_lon")}
     with cached(check_centers(writes, grid)) as checked:
-        repaired = write_dataset(checked.where(is_cell).withColumns(true_position), output, "repaired")
+        moved = checked.where(is_cell).withColumns(true_position)
+        repaired = write_dataset(moved, output, "repaired")
         return repaired.union(write_dataset(checked.where(~is_cell), output, "quarantine"))
 
 

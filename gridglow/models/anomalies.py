@@ -35,11 +35,12 @@ def minute_series(posts: DataFrame, grid: Grid = WORLD_GRID) -> DataFrame:
 
 
 def fit_rhythms(series: DataFrame, periods: Sequence[int] = PERIOD_MINUTES) -> DataFrame:
-    """Per cell with posts: ``share = level + cosine * cos + sine * sin`` of a wave of ``period``."""
+    """Per occupied cell: ``share = level + cosine * cos + sine * sin`` over a ``period``."""
     activity, world = F.col("activity"), F.col("world")
+    median_share = F.percentile_approx(activity / world, 0.5)
     typical = (
         series.groupBy("cell_id")
-        .agg(F.percentile_approx(activity / world, 0.5).alias("typical"), F.max(activity).alias("most"))
+        .agg(median_share.alias("typical"), F.max(activity).alias("most"))
         .where(F.col("most") > 0)
     )
     # Surges are clipped before fitting, so they do not become part of what is normal.
@@ -58,9 +59,8 @@ def fit_rhythms(series: DataFrame, periods: Sequence[int] = PERIOD_MINUTES) -> D
             F.covar_pop("share", "sin").alias("share_sin"),
         )
     )
-    return _least_squares(moments).groupBy("cell_id").agg(F.max("fit").alias("fit")).select(
-        "cell_id", "fit.period", "fit.level", "fit.cosine", "fit.sine"
-    )
+    best = _least_squares(moments).groupBy("cell_id").agg(F.max("fit").alias("fit"))
+    return best.select("cell_id", "fit.period", "fit.level", "fit.cosine", "fit.sine")
 
 
 def score_series(series: DataFrame, rhythms: DataFrame, threshold: float = 4.0) -> DataFrame:
@@ -84,7 +84,7 @@ def score_series(series: DataFrame, rhythms: DataFrame, threshold: float = 4.0)
     noise = F.percentile_approx(F.abs("residual"), 0.5) / NORMAL_MEDIAN_DEVIATION
     scales = residuals.groupBy("cell_id").agg(F.greatest(noise, F.lit(1.0)).alias("noise"))
     score = F.col("residual") / F.col("noise")
-    kind = F.when(score >= threshold, "surge").when(score <= -threshold, "silence").otherwise("normal")
+    kind = F.when(F.abs(score) < threshold, "normal").when(score > 0, "surge").otherwise("silence")
     scored = residuals.join(scales, "cell_id").withColumns({"score": score, "kind": kind})
     return scored.drop("residual", "noise")
 
@@ -110,7 +110,8 @@ def _least_squares(moments: DataFrame) -> DataFrame:
     cosine = F.try_divide(share_cos * var_sin - share_sin * cos_sin, determinant)
     sine = F.try_divide(share_sin * var_cos - share_cos * cos_sin, determinant)
     explained = cosine * share_cos + sine * share_sin
-    significant = explained * (minutes - 3) > 2 * LEAST_F_STATISTIC * (F.col("var_share") - explained)
+    unexplained = F.col("var_share") - explained
+    significant = explained * (minutes - 3) > 2 * LEAST_F_STATISTIC * unexplained
     credible = (minutes >= F.col("period")) & significant
 
     terms = {"explained": explained, "cosine": cosine, "sine": sine}

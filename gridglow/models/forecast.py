@@ -61,7 +61,8 @@ def with_forecast(history: DataFrame, drift: Column | float) -> DataFrame:
     rate = sum(weight * F.col(name) for weight, name in zip(weights, HISTORY)) / sum(weights)
     # Absolute error is least at the median, which for a Poisson count is close to this.
     median = F.floor(rate + 1 / 3).cast("double")
-    return history.withColumn("retention", 1 - gain).withColumn("predicted", median).drop("retention")
+    weighted = history.withColumn("retention", 1 - gain)
+    return weighted.withColumn("predicted", median).drop("retention")
 
 
 def fit_drift(history: DataFrame) -> float:
@@ -69,7 +70,8 @@ def fit_drift(history: DataFrame) -> float:
 
     Taking the median over minutes keeps an outage and its backlog from deciding the fit.
     """
-    trials = with_forecast(history.withColumn("drift", F.explode(F.lit(list(DRIFTS)))), F.col("drift"))
+    candidates = history.withColumn("drift", F.explode(F.lit(list(DRIFTS))))
+    trials = with_forecast(candidates, F.col("drift"))
     error, last_minute_error = _errors()
     best = (
         trials.groupBy("drift", "minute_start")

@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridglow.distributed.lookups import join_lookup
+from gridglow.distributed.lookups import Lookup
 from gridglow.distributed.workspace import materialize
 from gridglow.functions import text
 from gridglow.functions.ticks import instant
@@ -30,7 +30,7 @@ log = logging.getLogger(__name__)
 class TextLocator:
     """``clues`` as rows of ``term, guess, strength``, and the cell for a post that has none."""
 
-    clues: DataFrame
+    clues: Lookup
     commonest_cell: int | None
 
     @classmethod
@@ -49,15 +49,15 @@ class TextLocator:
             # Cubing lets one telling word outweigh many that merely reveal the language.
             .select("term", "guess", F.pow("share", 3).alias("strength"))
         )
-        return cls(clues, commonest and commonest.cell_id)
+        return cls(Lookup(clues, ["term"]), commonest and commonest.cell_id)
 
     def predict(self, posts: DataFrame) -> DataFrame:
-        """Add ``predicted_cell_id`` to distinct posts, going by their ``text`` and ``lang`` only."""
+        """Add ``predicted_cell_id`` to distinct posts, going by ``text`` and ``lang`` only."""
         terms = posts.select("post_id", F.explode(_terms()).alias("term"))
         # A decimal sum does not depend on the order of its terms, so equal posts get equal answers.
         evidence = F.sum(F.col("strength").cast("decimal(8,7)"))
         guesses = (
-            join_lookup(terms, self.clues, ["term"])
+            self.clues.join(terms)
             .groupBy("post_id", "guess")
             .agg(evidence.alias("evidence"))
             .groupBy("post_id")
@@ -69,7 +69,7 @@ class TextLocator:
 
 @dataclass(frozen=True)
 class Placement:
-    """Predictions, and the share of held-out located posts that they get right, if there are any."""
+    """Predictions, and the share of held-out located posts (if any) that they get right."""
 
     predictions: DataFrame
     accuracy: float | None
@@ -82,7 +82,9 @@ def locate_posts(posts: DataFrame, train_until: datetime) -> Placement:
     ``posts`` are distinct, and their ``cell_id`` is null where the location is unknown.
     """
     teaches = F.isnotnull("cell_id") & (F.col("received_at") < instant(train_until))
-    examples = materialize(posts.select("post_id", "cell_id", "text", "lang", teaches.alias("teaches")))
+    examples = materialize(
+        posts.select("post_id", "cell_id", "text", "lang", teaches.alias("teaches"))
+    )
     model = TextLocator.fit(examples.where("teaches"))
     placed = model.predict(examples.where(~F.col("teaches")))
     predictions = materialize(placed.select("post_id", "cell_id", "predicted_cell_id"))

@@ -48,7 +48,7 @@ def activity_hubs(
     They fit at least as well as the centres of the fullest cells of the world grid would.
     """
     vectors = points.select("lat", "lon").withColumns(unit_vector())
-    cells = [WORLD_GRID.cell_id().alias("cell_id"), SUMMARY_GRID.cell_id().alias("part")]
+    cells = [WORLD_GRID.locate().alias("cell_id"), SUMMARY_GRID.locate().alias("part")]
     means = [F.avg(axis).alias(axis) for axis in AXES]
     summary = materialize(vectors.groupBy(*cells).agg(F.count("*").alias("weight"), *means))
 

@@ -77,12 +77,13 @@ def _vocabulary(counts: DataFrame, size: int) -> DataFrame:
 
 
 def _documents(counts: DataFrame, vocabulary: DataFrame, words: list[str]) -> DataFrame:
-    """One ``features`` vector per cell, of logarithmic counts so that big cities do not drown it."""
+    """One ``features`` vector per cell, of logarithmic counts so that no city dominates."""
     repeats = F.floor(F.log2(F.col("occurrences") + 1)).cast("int")
+    known_words = F.when(F.col("known"), F.array_repeat("word", repeats))
     tokens = (
         counts.join(F.broadcast(vocabulary.withColumn("known", F.lit(True))), "word", "left")
         .groupBy("cell_id")
-        .agg(F.collect_list(F.when(F.col("known"), F.array_repeat("word", repeats))).alias("tokens"))
+        .agg(F.collect_list(known_words).alias("tokens"))
         .select("cell_id", F.flatten("tokens").alias("tokens"))
     )
     vectorizer = CountVectorizerModel.from_vocabulary(words, "tokens", "features")

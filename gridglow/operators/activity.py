@@ -6,6 +6,7 @@ shuffled, so the size of every later step depends on the grid and the time span,
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,7 +26,8 @@ def grid_cells(spark: SparkSession, grid: Grid = WORLD_GRID) -> DataFrame:
 
 def join_grid(counts: DataFrame, grid: Grid = WORLD_GRID) -> DataFrame:
     """Complete one count per cell to the whole grid; idle cells get ``activity`` 0."""
-    return grid_cells(counts.sparkSession, grid).join(counts, "cell_id", "left").fillna(0, "activity")
+    cells = grid_cells(counts.sparkSession, grid)
+    return cells.join(counts, "cell_id", "left").fillna(0, "activity")
 
 
 def cell_counts(posts: DataFrame) -> DataFrame:
@@ -69,8 +71,25 @@ def sliding_activity(
     posts: DataFrame, cadence: Cadence = LAST_MINUTE, time: str = "received_at"
 ) -> DataFrame:
     """``activity`` per cell at every tick ``as_of`` where it is positive."""
-    spread = _spread(pane_counts(posts, cadence, time), cadence, cadence.panes)
-    return spread.groupBy("cell_id", "as_of").agg(F.sum("arrivals").alias("activity"))
+    activity = lagged_activity(pane_counts(posts, cadence, time), cadence, {"activity": 0})
+    return activity.select("cell_id", "as_of", "activity")
+
+
+def lagged_activity(panes: DataFrame, cadence: Cadence, lags: Mapping[str, int]) -> DataFrame:
+    """Add up panes into a column per entry of ``lags``: the activity that many ticks earlier.
+
+    A cell has a row at every tick ``as_of`` from its first pane until the longest lag has passed.
+    """
+
+    def activity(lag: int) -> Column:
+        in_window = F.col("age").between(lag, lag + cadence.panes - 1)
+        return F.sum(F.when(in_window, F.col("arrivals")).otherwise(0))
+
+    return (
+        _spread(panes, cadence, cadence.panes + max(lags.values()))
+        .groupBy("as_of", "cell_id")
+        .agg(*[activity(lag).alias(name) for name, lag in lags.items()])
+    )
 
 
 def zero_fill(posts: DataFrame, grid: Grid = WORLD_GRID, period: int = 60) -> DataFrame:
@@ -78,8 +97,8 @@ def zero_fill(posts: DataFrame, grid: Grid = WORLD_GRID, period: int = 60) -> Da
 
     A post with a null ``cell_id`` counts nowhere, but shows that the feed was alive.
     """
-    counts = pane_counts(posts, Cadence(period, period)).toDF("cell_id", "as_of", "activity")
-    counts = materialize(counts)
+    panes = pane_counts(posts, Cadence(period, period))
+    counts = materialize(panes.withColumnsRenamed({"tick": "as_of", "arrivals": "activity"}))
     return (
         counts.select("as_of")
         .distinct()
@@ -203,13 +222,4 @@ def _spread(panes: DataFrame, cadence: Cadence, ticks: int) -> DataFrame:
 
 
 def _with_previous_tick(posts: DataFrame, cadence: Cadence) -> DataFrame:
-    """``activity`` beside its ``previous`` value, wherever either is positive."""
-    age, arrivals = F.col("age"), F.col("arrivals")
-    return (
-        _spread(pane_counts(posts, cadence), cadence, cadence.panes + 1)
-        .groupBy("as_of", "cell_id")
-        .agg(
-            F.sum(F.when(age < cadence.panes, arrivals).otherwise(0)).alias("activity"),
-            F.sum(F.when(age > 0, arrivals).otherwise(0)).alias("previous"),
-        )
-    )
+    return lagged_activity(pane_counts(posts, cadence), cadence, {"activity": 0, "previous": 1})

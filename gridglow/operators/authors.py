@@ -33,10 +33,8 @@ def distinct_author_activity(posts: DataFrame, cadence: Cadence = LAST_MINUTE) -
         bits = clamp(tick - F.col("stretch"), 0, TICKS_PER_MASK).cast("int")
         return F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
 
-    first = F.col("first_tick")
-    stretches = F.sequence(
-        first - F.pmod(first, F.lit(TICKS_PER_MASK)), first + cadence.panes - 1, F.lit(TICKS_PER_MASK)
-    )
+    first, width = F.col("first_tick"), F.lit(TICKS_PER_MASK)
+    stretches = F.sequence(first - F.pmod(first, width), first + cadence.panes - 1, width)
     masks = (
         posts.withColumn("first_tick", period_number("received_at", cadence.refresh) + 1)
         .withColumn("stretch", F.explode(stretches))
@@ -93,10 +91,11 @@ def cell_flows(posts: DataFrame) -> DataFrame:
     trail = materialize(trail.where(F.isnotnull("user_id") & F.isnotnull("ts")))
     steps = OrderedRows.sort(trail, "user_id", "ts", "post_id")
     before = F.col("before")
+    moved = (before["user_id"] == F.col("user_id")) & (before["cell_id"] != F.col("cell_id"))
     route = [before["cell_id"].alias("from_cell_id"), F.col("cell_id").alias("to_cell_id")]
     return (
         steps.with_previous("before", "user_id", "ts", "cell_id")
-        .rows.where((before["user_id"] == F.col("user_id")) & (before["cell_id"] != F.col("cell_id")))
+        .rows.where(moved)
         .groupBy(*route)
         .agg(
             F.count("*").alias("moves"),
@@ -107,7 +106,7 @@ def cell_flows(posts: DataFrame) -> DataFrame:
 
 
 def author_sketches(posts: DataFrame, period: int = 5 * MINUTE) -> DataFrame:
-    """A HyperLogLog ``sketch`` of the authors in each cell and period, to be stored and combined."""
+    """A HyperLogLog ``sketch`` of the authors in each cell and period, to store and combine."""
     return (
         posts.where(F.isnotnull("user_id"))
         .groupBy("cell_id", floor_time("received_at", period).alias("period_start"))
@@ -120,7 +119,8 @@ def author_sketches(posts: DataFrame, period: int = 5 * MINUTE) -> DataFrame:
 
 def coarsen_sketches(sketches: DataFrame, period: int) -> DataFrame:
     """Combine sketches into those of a longer period, which must be a multiple of theirs."""
-    return sketches.groupBy("cell_id", floor_time("period_start", period).alias("period_start")).agg(
+    longer = floor_time("period_start", period).alias("period_start")
+    return sketches.groupBy("cell_id", longer).agg(
         F.sum("post_count").alias("post_count"), F.hll_union_agg("sketch").alias("sketch")
     )
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridglow.distributed.lookups import join_lookup
+from gridglow.distributed.lookups import Lookup
 from gridglow.functions.geo import is_usable_box
 from gridglow.functions.grid import Grid
 from gridglow.operators.posts import LATITUDE, LONGITUDE
@@ -52,8 +52,8 @@ def match_filters(points: DataFrame, boxes: DataFrame, index: Grid = INDEX_GRID)
     def holds_point(box: Column) -> Column:
         return F.col("lat").between(box.south, box.north) & F.col("lon").between(box.west, box.east)
 
-    located = points.withColumn("index_cell", index.cell_id())
-    near = join_lookup(located, _file_boxes(boxes, index), ["index_cell"], entries=F.size("boxes"))
+    located = points.withColumn("index_cell", index.locate())
+    near = Lookup(_file_boxes(boxes, index), ["index_cell"], F.size("boxes")).join(located)
     return near.where(F.exists("boxes", holds_point)).select("filter_id", *points.columns)
 
 

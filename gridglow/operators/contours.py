@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridglow.distributed.components import connected_components
-from gridglow.distributed.workspace import materialize, ship_with_tasks
+from gridglow.distributed.tasks import ship_with_tasks
+from gridglow.distributed.workspace import materialize
 from gridglow.functions.grid import Grid
 from gridglow.operators.activity import cell_counts
 
@@ -44,7 +45,10 @@ def smooth_counts(counts: DataFrame, grid: Grid, sigma: float = 1.0) -> DataFram
 
 
 def heat_contours(
-    posts: DataFrame, grid: Grid = CONTOUR_GRID, levels: Sequence[float] = LEVELS, sigma: float = 1.0
+    posts: DataFrame,
+    grid: Grid = CONTOUR_GRID,
+    levels: Sequence[float] = LEVELS,
+    sigma: float = 1.0,
 ) -> DataFrame:
     """Outline the areas whose smoothed count reaches each of ``levels``, as shares of its peak."""
     return trace_contours(smooth_counts(cell_counts(posts), grid, sigma), grid, levels)
@@ -58,13 +62,7 @@ def trace_contours(field: DataFrame, grid: Grid, levels: Sequence[float] = LEVEL
     outline has at most four points per grid cell, whatever the number of posts.
     """
     field = materialize(field)
-    peak = field.agg(F.max("heat")).first()[0] or 0.0
-    inside = materialize(
-        field.select("*", F.posexplode(F.lit([float(level) for level in levels])).alias("layer", "level"))
-        .withColumn("threshold", F.col("level") * peak)
-        .where(F.col("heat") >= F.col("threshold"))
-        .withColumn("node", F.col("layer").cast("long") * grid.size + F.col("cell_id"))
-    )
+    inside = _cells_per_level(field, grid, levels)
     beyond = field.select(F.col("cell_id").alias("neighbour"), F.col("heat").alias("beyond"))
     sides = materialize(
         inside.select("*", F.posexplode(_neighbours(grid)).alias("side", "neighbour"))
@@ -74,22 +72,6 @@ def trace_contours(field: DataFrame, grid: Grid, levels: Sequence[float] = LEVEL
     is_open = F.col("beyond") >= F.col("threshold")
     across = F.when(is_open, F.col("node") - F.col("cell_id") + F.col("neighbour"))
     areas = connected_components(sides.select("node", F.coalesce(across, "node").alias("other")))
-
-    # At the edge of the map there is no neighbour, and the outline follows the edge itself.
-    fraction = (F.col("heat") - F.col("threshold")) / (F.col("heat") - F.col("beyond"))
-    crossings = sides.where(~is_open).join(areas, "node").select(
-        "component",
-        grid.row_of().alias("row"),
-        grid.column_of().alias("column"),
-        "side",
-        F.when(F.isnull("neighbour"), 0.5).otherwise(fraction).alias("fraction"),
-    )
-    step = float(grid.step)
-
-    def outline(area: pa.Table) -> pa.Table:
-        return pa.table({"component": area["component"][:1], "wkt": [_polygon(area, step)]})
-
-    shapes = crossings.groupBy("component").applyInArrow(outline, "component LONG, wkt STRING")
     return (
         inside.join(areas, "node")
         .groupBy("component", "level", "threshold")
@@ -99,11 +81,42 @@ def trace_contours(field: DataFrame, grid: Grid, levels: Sequence[float] = LEVEL
             F.sum(grid.area_km2()).alias("area_km2"),
             F.max("heat").alias("peak_heat"),
         )
-        .join(shapes, "component")
+        .join(_outlines(sides.where(~is_open).join(areas, "node"), grid), "component")
         .select("level", "area_id", "threshold", "cell_count", "area_km2", "peak_heat", "wkt")
     )
 
 
+def _cells_per_level(field: DataFrame, grid: Grid, levels: Sequence[float]) -> DataFrame:
+    """Each cell once for every level that it reaches, numbered as a ``node``."""
+    peak = field.agg(F.max("heat")).first()[0] or 0.0
+    every_level = F.posexplode(F.lit([float(level) for level in levels])).alias("layer", "level")
+    return (
+        field.select("*", every_level)
+        .withColumn("threshold", F.col("level") * peak)
+        .where(F.col("heat") >= F.col("threshold"))
+        .withColumn("node", F.col("layer").cast("long") * grid.size + F.col("cell_id"))
+    )
+
+
+def _outlines(outer_sides: DataFrame, grid: Grid) -> DataFrame:
+    """The ``wkt`` of each ``component``, from the cell sides at which it ends."""
+    step = float(grid.step)
+
+    def outline(area: pa.Table) -> pa.Table:
+        return pa.table({"component": area["component"][:1], "wkt": [_polygon(area, step)]})
+
+    # At the edge of the map there is no neighbour, and the outline follows the edge itself.
+    fraction = (F.col("heat") - F.col("threshold")) / (F.col("heat") - F.col("beyond"))
+    crossings = outer_sides.select(
+        "component",
+        grid.row_of().alias("row"),
+        grid.column_of().alias("column"),
+        "side",
+        F.when(F.isnull("neighbour"), 0.5).otherwise(fraction).alias("fraction"),
+    )
+    return crossings.groupBy("component").applyInArrow(outline, "component LONG, wkt STRING")
+
+
 def _neighbours(grid: Grid) -> Column:
     """The cell beyond each of ``SIDES``, or null at the edge of the map."""
     cells = []

@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridglow.distributed.lookups import join_lookup
+from gridglow.distributed.lookups import Lookup
 from gridglow.distributed.workspace import materialize
 from gridglow.functions.columns import clamp
 from gridglow.functions.ticks import arrival_minute
@@ -47,16 +47,17 @@ def arc_segments(arcs: DataFrame, units_per_degree: int = ARC_UNITS_PER_DEGREE)
 
 def country_borders(countries: DataFrame, arcs: DataFrame) -> DataFrame:
     """The segments of every country whose shape is complete: no null in it, no arc missing."""
-    whole_arcs = arcs.where(F.forall("deltas", lambda step: F.isnotnull(step.dx) & F.isnotnull(step.dy)))
+    no_nulls = F.forall("deltas", lambda step: step.dx.isNotNull() & step.dy.isNotNull())
+    whole_arcs = arcs.where(no_nulls)
     # A negative number n stands for arc -n-1 walked backwards; direction does not affect parity.
     # Flattening gives null if any polygon or ring is null, which drops the country.
     number = F.col("number")
     uses = countries.select(
         "country_id", F.explode(F.flatten(F.flatten("polygons"))).alias("number")
     ).withColumn("arc_no", F.when(number < 0, F.bitwise_not(number)).otherwise(number))
-    broken = uses.join(whole_arcs, "arc_no", "left_anti").select("country_id")
+    broken = uses.join(whole_arcs, "arc_no", "anti").select("country_id")
     return (
-        uses.join(broken, "country_id", "left_anti")
+        uses.join(broken, "country_id", "anti")
         .join(arc_segments(whole_arcs), "arc_no")
         .select("country_id", *EDGE)
     )
@@ -71,7 +72,7 @@ def with_country(points: DataFrame, borders: DataFrame) -> DataFrame:
         return (edge.y0 <= lat) & (lat < edge.y1) & (edge.x0.isNull() | to_the_east)
 
     located = points.withColumns({"band": _slot(lat, 90), "slot": _slot(lon, 180)})
-    near = join_lookup(located, _index(borders), ["band", "slot"], entries=F.size("edges"))
+    near = Lookup(_index(borders), ["band", "slot"], F.size("edges")).join(located)
     inside = F.size(F.filter("edges", is_crossed)) % 2 == 1
     return near.where(inside).select(*points.columns, "country_id")
 

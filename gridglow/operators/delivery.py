@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridglow.distributed.lookups import join_lookup
+from gridglow.distributed.lookups import Lookup
 from gridglow.distributed.ordered import OrderedRows
 from gridglow.distributed.workspace import materialize
 from gridglow.functions.ticks import (
@@ -114,7 +114,7 @@ def _delayed_by(posts: DataFrame, gaps: DataFrame, shortest: int) -> DataFrame:
     """
     narrow, long_gap, broad = 20 * shortest, 1_000 * shortest, 20_000 * shortest
 
-    def slot(time: str):
+    def slot(time: str) -> Column:
         return F.floor(F.unix_seconds(time) / F.col("slot_width"))
 
     filed = gaps.withColumn(
@@ -127,6 +127,6 @@ def _delayed_by(posts: DataFrame, gaps: DataFrame, shortest: int) -> DataFrame:
         .withColumn("slot", slot("ts"))
     )
     created, end = F.col("ts"), F.col("gap_end")
-    return join_lookup(delayed, filed, ["slot_width", "slot"]).where(
+    return Lookup(filed, ["slot_width", "slot"]).join(delayed).where(
         (created > F.col("gap_start")) & (created < end) & (F.col("received_at") >= end)
     )

@@ -27,7 +27,8 @@ def parse_feed(lines: DataFrame) -> DataFrame:
     """
     # A generator keeps Spark from copying the parser into every filter on its results.
     once = F.explode(F.array(strict_json.parse_sealed("payload", PAYLOAD)))
-    parsed = lines.withColumn("body", once).withColumn("body", strict_json.unseal("body", "payload"))
+    sealed = lines.withColumn("sealed", once)
+    parsed = sealed.withColumn("body", strict_json.unseal("sealed", "payload"))
 
     body = F.col("body")
     is_post = F.col("post_id").isNotNull()
@@ -57,7 +58,7 @@ def parse_feed(lines: DataFrame) -> DataFrame:
                 "withheld": as_integer(member(body["limit"], "track")),
             }
         )
-        .drop("body")
+        .drop("sealed", "body")
     )
 
 

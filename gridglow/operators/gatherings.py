@@ -1,7 +1,7 @@
 """Activity without a grid: posts that are close to each other on the ground.
 
 The inputs are distinct located posts. Posts at the same point are merged into one weighted site
-first, so a point that holds much of the data costs no more than any other.
+before any search, so a point that holds much of the data costs no more than any other.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gridglow.distributed import proximity
 from gridglow.distributed.components import connected_components
+from gridglow.distributed.lookups import Lookup, join_summary
 from gridglow.distributed.workspace import materialize
 from gridglow.functions.geo import AXES, chord_length, unit_vector
 from gridglow.functions.ticks import LAST_MINUTE, MICROS
@@ -28,13 +29,11 @@ def nearby_trailing_count(
     arrivals = materialize(
         posts.select("post_id", "lat", "lon", F.unix_micros("received_at").alias("t"))
     )
-    sites = materialize(
-        arrivals.groupBy(*site)
-        .agg(F.count("*").alias("weight"))
-        .withColumns(unit_vector() | {"period": F.col("t") - F.pmod("t", F.lit(lookback))})
-    )
+    sites = materialize(arrivals.groupBy(*site).agg(F.count("*").alias("weight")))
+    sites = sites.withColumns(unit_vector() | {"period": F.col("t") - F.pmod("t", F.lit(lookback))})
+
     this_and_last_period = F.explode(F.array("period", F.col("period") - lookback))
-    probes = proximity.with_cubes_in_reach(sites.drop("weight"), side, reach)
+    probes = proximity.with_cubes_in_reach(sites.withColumnRenamed("weight", "posts"), side, reach)
     found = proximity.weights_within(
         probes.withColumn("period", this_and_last_period),
         sites.withColumn("cube", proximity.cube_of(side)),
@@ -42,119 +41,108 @@ def nearby_trailing_count(
         reach,
         lookback,
     )
-    others = found.groupBy(*site).agg((F.sum("weight") - 1).alias("nearby_count"))
-    return arrivals.join(others, site).select("post_id", "nearby_count")
+    others = found.groupBy(*site, "posts").agg((F.sum("weight") - 1).alias("nearby_count"))
+    counted = join_summary(arrivals, materialize(others), site, row_count="posts")
+    return counted.select("post_id", "nearby_count")
 
 
-def density_clusters(posts: DataFrame, radius_km: float = 1.0, min_neighbours: int = 4) -> DataFrame:
+def density_clusters(
+    posts: DataFrame, radius_km: float = 1.0, min_neighbours: int = 4
+) -> DataFrame:
     """Exact DBSCAN: label each post ``core``, ``border`` or ``noise`` and name its cluster.
 
     A cluster is named after its smallest core post, and a border post joins the smallest cluster
     within reach. Space is cut into cubes so small that all posts in one are neighbours (Gan and
-    Tao, "DBSCAN revisited", 2015). A *dense* cube has enough posts to make them all core and acts
-    as a single node. Every other site is a node of its own; there are few of those per cube, so
-    listing their neighbours takes linear work.
+    Tao, "DBSCAN revisited", 2015). A *dense* cube has enough posts to make them all core, and acts
+    as one node named after its smallest post. Every other post is a node of its own; there are few
+    of those per cube, so listing their neighbours takes linear work.
     """
     reach = chord_length(radius_km)
-    points = materialize(posts.select("post_id", "lat", "lon"))
-    sites = materialize(_sites_with_nodes(points, reach, min_neighbours))
-    dense, sparse = sites.where("dense"), sites.where(~F.col("dense"))
+    cube = proximity.cube_of(0.999 * reach / math.sqrt(3)).alias("cube")
+    points = materialize(posts.withColumns(unit_vector()).select("post_id", *AXES, cube))
+    cubes = materialize(_describe_cubes(points).where(F.col("posts") > min_neighbours))
+    cube_nodes = cubes.select("cube", "node", "posts")
+    sites = materialize(
+        join_summary(points, cube_nodes, ["cube"], row_count="posts", how="left")
+        .withColumns({"dense": F.isnotnull("node"), "node": F.coalesce("node", "post_id")})
+        .groupBy("node", "dense", *AXES)
+        .agg(F.count("*").alias("weight"))
+    )
+    sparse = sites.where(~F.col("dense"))
 
     links = materialize(
-        proximity.pairs_within(sparse, sites.select(*AXES, "node", "weight"), reach)
+        proximity.pairs_within(sparse, sites, reach)
         .groupBy("node", F.col("site.node").alias("other"))
         .agg(F.sum("site.weight").alias("weight"))
     )
     crowds = links.groupBy("node").agg(F.sum("weight").alias("weight"))
-    core = crowds.where(F.col("weight") > min_neighbours).select("node")
-    core = materialize(core.union(dense.select("node").distinct()))
+    core = crowds.where(F.col("weight") > min_neighbours).select("node").union(cubes.select("node"))
     core_links = links.join(core, "node", "semi").join(core.toDF("other"), "other", "semi")
-    clusters = _link_core_nodes(core_links.select("node", "other"), dense, reach)
-
-    borders = (
-        links.join(core, "node", "anti")
-        .join(clusters.toDF("other", "component"), "other")
-        .groupBy("node")
-        .agg(F.min("component").alias("component"), F.lit("border").alias("point_kind"))
-    )
-    labels = clusters.withColumn("point_kind", F.lit("core")).unionByName(borders)
-    labelled_sites = sites.select("lat", "lon", "node").join(labels, "node", "left")
-    return points.join(labelled_sites, ["lat", "lon"]).select(
-        "post_id",
-        F.coalesce("point_kind", F.lit("noise")).alias("point_kind"),
-        F.col("component").alias("cluster_id"),
+    clusters = _link_core_nodes(core_links, cubes, sites.where("dense"), reach)
+
+    is_core = F.bool_or(F.col("node") == F.col("other"))
+    kind = F.when(is_core, "core").otherwise("border").alias("point_kind")
+    reached = links.join(clusters.toDF("other", "component"), "other").groupBy("node")
+    labels = reached.agg(kind, F.min("component").alias("cluster_id"))
+    sparse_posts = sparse.select("node").join(labels, "node", "left").fillna("noise", "point_kind")
+    dense_posts = join_summary(points, cube_nodes.join(clusters, "node"), ["cube"], "posts")
+    return sparse_posts.withColumnRenamed("node", "post_id").union(
+        dense_posts.select("post_id", F.lit("core"), "component")
     )
 
 
-def _sites_with_nodes(points: DataFrame, reach: float, min_neighbours: int) -> DataFrame:
-    """Distinct points with their ``weight`` and ``node``, which is named by its smallest post."""
-    side = 0.999 * reach / math.sqrt(3)
-    sites = materialize(
-        points.groupBy("lat", "lon")
-        .agg(F.count("*").alias("weight"), F.min("post_id").alias("node"))
-        .withColumns(unit_vector())
-        .withColumn("cube", proximity.cube_of(side))
-    )
-    dense_cubes = (
-        sites.groupBy("cube")
-        .agg(F.sum("weight").alias("cube_weight"), F.min("node").alias("cube_node"))
-        .where(F.col("cube_weight") > min_neighbours)
-    )
-    return sites.join(dense_cubes, "cube", "left").select(
-        "lat",
-        "lon",
-        *AXES,
-        "weight",
-        F.coalesce("cube_node", "node").alias("node"),
-        F.isnotnull("cube_node").alias("dense"),
+def _describe_cubes(points: DataFrame) -> DataFrame:
+    """Each cube's number of ``posts``, their bounding box, and its smallest post's position."""
+    return points.groupBy("cube").agg(
+        F.count("*").alias("posts"),
+        F.min("post_id").alias("node"),
+        F.struct(*[F.min(axis).alias(axis) for axis in AXES]).alias("low"),
+        F.struct(*[F.max(axis).alias(axis) for axis in AXES]).alias("high"),
+        *[F.min_by(axis, "post_id").alias(axis) for axis in AXES],
     )
 
 
-def _link_core_nodes(sparse_links: DataFrame, dense: DataFrame, reach: float) -> DataFrame:
+def _link_core_nodes(
+    sparse_links: DataFrame, cubes: DataFrame, dense_sites: DataFrame, reach: float
+) -> DataFrame:
     """The ``component`` of every core ``node``, adding the links between dense cubes.
 
-    Most of those show in one sample site per cube, or are implied by other links. Only cubes that
+    Most of those show in one sample post per cube, or are implied by other links. Only cubes that
     still lie in different components, yet might touch, are compared site by site.
     """
-    cubes = materialize(
-        dense.groupBy("node")
-        .agg(
-            F.min(F.struct(*AXES)).alias("sample"),
-            F.struct(*[F.min(axis).alias(axis) for axis in AXES]).alias("low"),
-            F.struct(*[F.max(axis).alias(axis) for axis in AXES]).alias("high"),
-        )
-        .select("node", "sample.*", "low", "high")
-    )
+    samples = cubes.drop("cube", "posts")
     adjacent = materialize(
-        proximity.pairs_within(cubes, cubes, 3 * reach)
+        proximity.pairs_within(samples, samples, 3 * reach)
         .where((F.col("node") >= F.col("site.node")) & _box_in_reach("low", "high", reach))
         .select("node", "site", proximity.is_within(reach).alias("linked"))
         .withColumn("other", F.col("site.node"))
     )
-    evident = connected_components(sparse_links.union(adjacent.where("linked").select("node", "other")))
+    edge = ("node", "other")
+    sure_links = sparse_links.select(*edge).union(adjacent.where("linked").select(*edge))
+    evident = connected_components(sure_links)
 
-    doubtful = materialize(
+    apart = (
         adjacent.join(evident, "node")
         .join(evident.toDF("other", "other_component"), "other")
         .where(F.col("component") != F.col("other_component"))
     )
-    if doubtful.isEmpty():
+    doubtful = Lookup(apart, ["node"])
+    if not doubtful.size:
         return evident
+    merged = connected_components(_touching_components(doubtful, dense_sites, reach).toDF(*edge))
+    relabelled = evident.join(merged.toDF("component", "merged"), "component", "left")
+    return materialize(relabelled.select("node", F.nvl("merged", "component").alias("component")))
+
+
+def _touching_components(doubtful: Lookup, dense_sites: DataFrame, reach: float) -> DataFrame:
     probes = (
-        dense.select("node", F.struct(*AXES).alias("position"))
-        .join(doubtful, "node")
+        doubtful.join(dense_sites.select("node", F.struct(*AXES).alias("position")))
         .where(_box_in_reach("position", "position", reach))
         .select("other", "component", "other_component", "position.*", F.lit(0).alias("t"))
     )
-    targets = dense.withColumns({"other": F.col("node"), "t": F.lit(0)})
-    targets = targets.join(doubtful.select("other"), "other", "semi")
-    touching = proximity.weights_within(materialize(probes), materialize(targets), ["other"], reach)
-    merged = connected_components(touching.select("component", "other_component").toDF("node", "other"))
-    return materialize(
-        evident.join(merged.toDF("component", "merged"), "component", "left").select(
-            "node", F.coalesce("merged", "component").alias("component")
-        )
-    )
+    targets = dense_sites.withColumns({"other": F.col("node"), "t": F.lit(0)})
+    touching = proximity.weights_within(probes, targets, ["other"], reach)
+    return touching.select("component", "other_component").distinct()
 
 
 def _box_in_reach(low: str, high: str, reach: float) -> Column:

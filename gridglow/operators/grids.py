@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridglow.distributed.lookups import join_lookup
+from gridglow.distributed.lookups import Lookup
 from gridglow.distributed.workspace import materialize
-from gridglow.functions.columns import wide
+from gridglow.functions.columns import halve, wide
 from gridglow.functions.grid import WORLD_GRID, Grid
 from gridglow.functions.ticks import arrival_minute
 from gridglow.operators.activity import minute_counts
@@ -25,7 +25,7 @@ def grid_pyramid(points: DataFrame, steps: Sequence[float] = ZOOM_STEPS) -> Data
     finest grid has cells and does not require the grids to nest.
     """
     grids = {f"cell_{level}": Grid(step) for level, step in enumerate(dict.fromkeys(steps))}
-    overlay = points.groupBy(*[grid.cell_id().alias(name) for name, grid in grids.items()]).count()
+    overlay = points.groupBy(*[grid.locate().alias(name) for name, grid in grids.items()]).count()
     levels = [
         F.struct(
             F.lit(float(grid.step)).alias("step"),
@@ -61,7 +61,7 @@ def adaptive_grid(
 
     for above, depth in zip(depths, depths[1:]):
         unfinished = counts.where((F.col("depth") == above) & crowded).select("row", "column")
-        inside = join_lookup(_located_at(points, grid, above), unfinished, ["row", "column"], "semi")
+        inside = Lookup(unfinished, ["row", "column"]).join(_located_at(points, grid, above))
         deeper = _count_depths(_located_at(inside, grid, depth), above + 1, depth)
         counts = counts.union(materialize(deeper))
 
@@ -93,7 +93,7 @@ def activity_density(posts: DataFrame, grid: Grid = WORLD_GRID) -> DataFrame:
 
 
 def hot_spot_scores(posts: DataFrame, grid: Grid = WORLD_GRID) -> DataFrame:
-    """The Getis-Ord Gi* score of each cell's 3 by 3 block in each minute, idle cells counted as 0."""
+    """The Getis-Ord Gi* score of each cell's 3 by 3 block per minute; idle cells count as 0."""
     world = Window.partitionBy("minute_start")
     moments = {
         "total": F.sum("activity").over(world),
@@ -106,25 +106,23 @@ def hot_spot_scores(posts: DataFrame, grid: Grid = WORLD_GRID) -> DataFrame:
         .groupBy("minute_start", "cell_id", *moments)
         .agg(F.sum("activity").alias("block_count"))
     )
-    cells, members = grid.size, F.size(grid.block()).cast("double")
+    blocks = blocks.withColumn("members", F.size(grid.block()).cast("double"))
+    cells, members = grid.size, F.col("members")
     # Exact arithmetic, so that a perfectly even minute has a deviation of exactly 0.
     deviation = F.sqrt(F.col("squares") * cells - wide("total") * wide("total")) / cells
     excess = F.col("block_count") - members * (F.col("total") / cells)
     spread = deviation * F.sqrt(members * (cells - members) / (cells - 1))
-    return blocks.withColumn("z_score", F.try_divide(excess, spread)).drop(*moments)
+    return blocks.withColumn("z_score", F.try_divide(excess, spread)).drop("members", *moments)
 
 
 def _located_at(points: DataFrame, grid: Grid, depth: int) -> DataFrame:
     fine = Grid(grid.step / 2**depth)
-    return points.select("lat", "lon", fine.row("lat").alias("row"), fine.column("lon").alias("column"))
+    return points.withColumns({"row": fine.row("lat"), "column": fine.column("lon")})
 
 
 def _count_depths(located: DataFrame, shallowest: int, deepest: int) -> DataFrame:
-    """Count points whose ``row`` and ``column`` are at depth ``deepest``, and roll the counts up."""
-    halvings = deepest - F.col("depth")
-    ancestor = [
-        F.call_function("shiftright", F.col(axis), halvings).alias(axis) for axis in ("row", "column")
-    ]
+    """Count points whose ``row`` and ``column`` are at depth ``deepest``, and roll them up."""
+    ancestor = [halve(axis, deepest - F.col("depth")).alias(axis) for axis in ("row", "column")]
     return (
         located.groupBy("row", "column")
         .count()

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridglow.distributed.workspace import ship_with_tasks, shuffle_partitions
+from gridglow.distributed.tasks import ship_with_tasks, spread_groups
 from gridglow.functions.columns import quotient
 
 BAND_ROWS = 256
@@ -38,7 +38,8 @@ def encode_images(pixels: DataFrame, sizes: DataFrame, image: Sequence[str]) ->
     band = [*image, "band"]
 
     def schema_with(fields: str) -> StructType:
-        return StructType([*sizes.select(described).schema.toNullable(), *StructType.fromDDL(fields)])
+        description = sizes.select(described).schema.toNullable()
+        return StructType([*description, *StructType.fromDDL(fields)])
 
     def compress(outline: pa.Table, lit: pa.Table) -> pa.Table:
         (row,) = outline.to_pylist()
@@ -49,14 +50,13 @@ def encode_images(pixels: DataFrame, sizes: DataFrame, image: Sequence[str]) ->
         png = pa.array([_assemble(bands.sort_by("band").to_pylist())])
         return bands.select(described).slice(0, 1).append_column("png", png)
 
-    tasks = shuffle_partitions(pixels.sparkSession)
     every_band = F.explode(F.sequence(F.lit(0), quotient(F.col("height") - 1, BAND_ROWS)))
-    outlines = sizes.where(F.least("width", "height") > 0).select(*described, every_band.alias("band"))
+    visible = sizes.where(F.least("width", "height") > 0)
+    outlines = visible.select(*described, every_band.alias("band"))
     banded = pixels.withColumn("band", quotient("py", BAND_ROWS))
     compressed = (
-        outlines.repartition(tasks, *band)
-        .groupBy(*band)
-        .cogroup(banded.repartition(tasks, *band).groupBy(*band))
+        spread_groups(outlines, band)
+        .cogroup(spread_groups(banded, band))
         .applyInArrow(compress, schema_with("band LONG, data BINARY, length LONG, checksum LONG"))
     )
     return compressed.groupBy(*image).applyInArrow(assemble, schema_with("png BINARY"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridglow.distributed.workspace import materialize
-from gridglow.functions.columns import quotient
+from gridglow.functions.columns import halve, quotient
 from gridglow.functions.grid import WORLD_GRID, Grid
 from gridglow.functions.heat import heat_intensity
 from gridglow.functions.projection import WORLD_VIEW, Viewport, tile_map_pixel
@@ -17,7 +17,9 @@ TILE_PIXELS = 256
 TILE_MAP_LATITUDE = 85
 
 
-def scale_by_peak(cells: DataFrame, frame: Sequence[str] = (), value: str = "activity") -> DataFrame:
+def scale_by_peak(
+    cells: DataFrame, frame: Sequence[str] = (), value: str = "activity"
+) -> DataFrame:
     """Add the ``peak`` of each frame and each row's ``intensity`` against it.
 
     A frame has at most one row per grid cell. Without ``frame`` columns, all rows form one frame.
@@ -30,7 +32,10 @@ def scale_by_peak(cells: DataFrame, frame: Sequence[str] = (), value: str = "act
 
 
 def heat_points(
-    cells: DataFrame, frame: Sequence[str] = (), grid: Grid = WORLD_GRID, view: Viewport = WORLD_VIEW
+    cells: DataFrame,
+    frame: Sequence[str] = (),
+    grid: Grid = WORLD_GRID,
+    view: Viewport = WORLD_VIEW,
 ) -> DataFrame:
     """Turn the active cells of each frame into points ``x, y`` with an ``intensity``."""
     scaled = scale_by_peak(cells.where(F.col("activity") > 0), frame).withColumns(grid.center())
@@ -43,10 +48,7 @@ def tile_pyramid(points: DataFrame, max_zoom: int = 6) -> DataFrame:
     Only the deepest zoom looks at the points; the others add up its pixels.
     """
     pixel = tile_map_pixel(TILE_PIXELS << max_zoom)
-    coarser = [
-        F.call_function("shiftright", F.col(axis), max_zoom - F.col("zoom")).alias(axis)
-        for axis in pixel
-    ]
+    coarser = [halve(axis, max_zoom - F.col("zoom")).alias(axis) for axis in pixel]
     counts = (
         points.where(F.col("lat").between(-TILE_MAP_LATITUDE, TILE_MAP_LATITUDE))
         .withColumns(pixel)

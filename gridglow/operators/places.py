@@ -9,15 +9,16 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridglow.distributed.lookups import join_lookup
+from gridglow.distributed.lookups import Lookup
 from gridglow.distributed.workspace import materialize
 from gridglow.functions.columns import quotient
-from gridglow.functions.geo import EARTH_RADIUS_KM, box_center, distance_km, is_usable_box
+from gridglow.functions.geo import AXES, box_center, distance_km, is_usable_box, unit_vector
 from gridglow.functions.grid import WORLD_GRID, Grid
 from gridglow.operators.posts import with_cell_id
 
 # Each step divides the one before. Add a finer one for a gazetteer with very dense cities.
-SEARCH_STEPS = (180, 22.5, 4.5, 1.5)
+SEARCH_STEPS = (180, 36, 9, 3)
+ROUNDING_SLACK = 1e-12
 
 
 def place_fallback_activity(
@@ -28,9 +29,10 @@ def place_fallback_activity(
     fallback = F.when(F.isnull("cell_id"), F.col("place_id")).alias("place_id")
     counts = with_cell_id(posts, grid).groupBy("cell_id", fallback).count()
     centres = places.where(is_usable_box()).withColumns(box_center())
+    place_cells = centres.select("place_id", grid.locate().alias("place_cell"))
     exact = F.sum(F.when(F.isnotnull("cell_id"), F.col("count")).otherwise(0))
     return (
-        counts.join(centres.select("place_id", grid.cell_id().alias("place_cell")), "place_id", "left")
+        counts.join(place_cells, "place_id", "left")
         .groupBy(F.coalesce("cell_id", "place_cell").alias("cell_id"))
         .agg(
             exact.alias("exact_count"),
@@ -60,10 +62,11 @@ def with_nearest_city(
         km = distance_km("lat", "lon", city.lat, city.lon)
         return F.struct(km.alias("city_km"), city.place_id.alias("city_id"))
 
-    located = points.withColumn("search_cell", Grid(steps[-1]).cell_id())
+    located = points.withColumn("search_cell", Grid(steps[-1]).locate())
     shortlists = _shortlists(city_centres, [Grid(step) for step in steps])
     return (
-        join_lookup(located, shortlists, ["search_cell"], entries=F.size("shortlist"))
+        Lookup(shortlists, ["search_cell"], F.size("shortlist"))
+        .join(located)
         .withColumn("nearest", F.array_min(F.transform("shortlist", offer)))
         .select(*points.columns, "nearest.city_id", "nearest.city_km")
     )
@@ -84,7 +87,8 @@ def nearest_city_activity(points: DataFrame, places: DataFrame) -> DataFrame:
 def _shortlists(city_centres: DataFrame, grids: Sequence[Grid]) -> DataFrame:
     """Narrow each cell's candidates from the coarsest grid down to the finest."""
     distinct = city_centres.groupBy("lat", "lon").agg(F.min("place_id").alias("place_id"))
-    candidates = distinct.withColumn("cell_id", F.explode(grids[0].all_cells()))
+    everywhere = F.explode(grids[0].all_cells())
+    candidates = distinct.withColumns(unit_vector()).withColumn("cell_id", everywhere)
     for coarse, fine in pairwise(grids):
         candidates = materialize(_refine(candidates, coarse, fine))
     return candidates.groupBy(F.col("cell_id").alias("search_cell")).agg(
@@ -95,21 +99,26 @@ def _shortlists(city_centres: DataFrame, grids: Sequence[Grid]) -> DataFrame:
 def _refine(candidates: DataFrame, coarse: Grid, fine: Grid) -> DataFrame:
     """Hand candidates down to the cells of a finer grid, and drop those that cannot win there.
 
-    No point is farther from its cell's centre than half the diagonal. A city that trails the one
-    nearest to the centre by more than the whole diagonal therefore loses everywhere in the cell.
+    The city nearest to a cell's centre beats another one everywhere on its own side of the plane
+    halfway between them. The other stays a candidate only if that plane comes near the cell.
     """
     ratio = fine.rows // coarse.rows
     part = F.col("part")
     child = fine.cell_at(
         coarse.row_of() * ratio + quotient(part, ratio), coarse.column_of() * ratio + part % ratio
     )
+    centre = unit_vector("center_lat", "center_lon")
     offers = (
         candidates.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(ratio * ratio - 1))))
         .withColumn("cell_id", child)
         .withColumns(fine.center())
-        .withColumn("km", distance_km("center_lat", "center_lon", "lat", "lon"))
+        .withColumn("closeness", sum(centre[axis] * F.col(axis) for axis in AXES))
     )
-    best = offers.groupBy("cell_id").agg(F.min("km").alias("best_km"))
-    diagonal_km = EARTH_RADIUS_KM * math.radians(fine.step) * math.sqrt(2)
-    contenders = offers.join(best, "cell_id").where(F.col("km") <= F.col("best_km") + diagonal_km)
-    return contenders.select(*candidates.columns)
+    leader = F.struct(*[F.max_by(name, "closeness").alias(name) for name in ("closeness", *AXES)])
+    leaders = offers.groupBy("cell_id").agg(leader.alias("leader"))
+    lead = F.col("leader.closeness") - F.col("closeness")
+    separation = F.sqrt(sum((F.col("leader")[axis] - F.col(axis)) ** 2 for axis in AXES))
+    half_diagonal = math.radians(fine.step) / math.sqrt(2)
+    # Null-safe, or Spark would infer a null check that computes the closeness many times over.
+    contends = F.coalesce(lead <= half_diagonal * separation + ROUNDING_SLACK, F.lit(True))
+    return offers.join(leaders, "cell_id").where(contends).select(*candidates.columns)

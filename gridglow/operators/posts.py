@@ -54,8 +54,7 @@ def with_cell_id(posts: DataFrame, grid: Grid = WORLD_GRID) -> DataFrame:
 
 def on_grid(posts: DataFrame, grid: Grid = WORLD_GRID) -> DataFrame:
     """Keep the posts with a valid point, and add ``lat``, ``lon`` and ``cell_id``."""
-    cell = grid.cell_at(grid.row("lat"), grid.column("lon"))
-    return drop_unlocated(posts).withColumn("cell_id", cell)
+    return drop_unlocated(posts).withColumn("cell_id", grid.locate())
 
 
 def assign_cells(posts: DataFrame, grid: Grid = WORLD_GRID) -> DataFrame:

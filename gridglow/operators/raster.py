@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridglow.distributed.workspace import materialize, ship_with_tasks, shuffle_partitions
-from gridglow.functions.columns import clamp, is_finite, nearest_integer, quotient
+from gridglow.distributed.lookups import Lookup
+from gridglow.distributed.tasks import ship_with_tasks, spread_groups
+from gridglow.functions.columns import clamp, nearest_integer, quotient
 from gridglow.functions.projection import WORLD_VIEW, Viewport
 
 # Disc of a point on the world map, and the settings of a canvas that leaves them open.
@@ -59,16 +60,12 @@ def spread_points(points: DataFrame, image: Sequence[str] = ()) -> DataFrame:
     reach = F.col("radius").cast("long") + F.col("blur")
     spread = points.select(*image, *SETTINGS, "x", "y", "intensity")
     for axis, extent in (("x", "width"), ("y", "height")):
-        position, last_pixel = F.col(axis), F.col(extent).cast("long") - 1
-        touches = (position + 0.5 >= -reach) & (position + 0.5 < last_pixel + reach + 1)
-        first, last = (
-            quotient(clamp(edge, 0, last_pixel), TILE) for edge in (position - reach, position + reach)
-        )
-        spread = (
-            spread.where(is_finite(axis) & (last_pixel >= 0) & touches)
-            .withColumn(axis, nearest_integer(axis))
-            .withColumn(f"tile_{axis}", F.explode(F.sequence(first, last)))
-        )
+        exact, pixel, size = F.col(axis), nearest_integer(axis), F.col(extent)
+        # Decided before rounding, because a far position need not fit an integer. NaN fails too.
+        touches = (exact + 0.5 >= -reach) & (exact + 0.5 < size + reach) & (size > 0)
+        ends = [quotient(clamp(end, 0, size - 1), TILE) for end in (pixel - reach, pixel + reach)]
+        tiles = F.explode(F.when(touches, F.sequence(*ends)))
+        spread = spread.withColumn(f"tile_{axis}", tiles).withColumn(axis, pixel)
     return spread
 
 
@@ -86,14 +83,8 @@ def heat_raster(
     if points_per_task is None:
         pixels = _paint(stamps.withColumn("copies", F.lit(1)), image, tile)
     else:
-        stamps = materialize(stamps.groupBy(*stamps.columns).agg(F.count("*").alias("copies")))
-        load = stamps.groupBy(*tile).agg(F.ceil(F.count("*") / points_per_task).alias("shards"))
-        crowded = materialize(load.where(F.col("shards") > 1))
-        if crowded.isEmpty():
-            pixels = _paint(stamps, image, tile)
-        else:
-            whole = _paint(stamps.join(crowded, tile, "left_anti"), image, tile)
-            pixels = whole.unionByName(_paint_in_shards(stamps.join(crowded, tile), image, tile))
+        distinct = stamps.groupBy(*stamps.columns).agg(F.count("*").alias("copies"))
+        pixels = _paint_balanced(distinct, image, tile, points_per_task)
     alpha = nearest_integer(255 * (1 - F.col("transparency"))).cast("int")
     return pixels.select(*image, "px", "py", alpha.alias("alpha")).where(F.col("alpha") > 0)
 
@@ -124,10 +115,18 @@ def disc_weights(radius: int, blur: int, dx: np.ndarray, dy: np.ndarray) -> np.n
     return np.where(weights > 1 - 1e-13, 1.0, weights) * inside
 
 
-def _paint_in_shards(stamps: DataFrame, image: Sequence[str], tile: list[str]) -> DataFrame:
+def _paint_balanced(
+    stamps: DataFrame, image: Sequence[str], tile: list[str], points_per_task: int
+) -> DataFrame:
+    """Paint crowded tiles in shards whose pixels are multiplied, and all other tiles at once."""
+    load = stamps.groupBy(*tile).agg(F.ceil(F.count("*") / points_per_task).alias("shards"))
+    crowded = Lookup(load.where(F.col("shards") > 1), tile)
+    if not crowded.size:
+        return _paint(stamps, image, tile)
     shard = F.pmod(F.xxhash64("x", "y", "intensity"), F.col("shards"))
-    layers = _paint(stamps.withColumn("shard", shard), image, [*tile, "shard"])
-    return layers.groupBy(*image, "px", "py").agg(F.product("transparency").alias("transparency"))
+    layers = _paint(crowded.join(stamps).withColumn("shard", shard), image, [*tile, "shard"])
+    merged = layers.groupBy(*image, "px", "py").agg(F.product("transparency").alias("transparency"))
+    return _paint(crowded.join(stamps, "anti"), image, tile).unionByName(merged)
 
 
 def _paint(stamps: DataFrame, image: Sequence[str], task: list[str]) -> DataFrame:
@@ -140,9 +139,7 @@ def _paint(stamps: DataFrame, image: Sequence[str], task: list[str]) -> DataFram
 
     schema = StructType([stamps.schema[name] for name in image]).toNullable()
     schema.add("px", "integer").add("py", "integer").add("transparency", "double")
-    # An explicit count stops Spark from merging these partitions: they are small but expensive.
-    tasks = stamps.repartition(shuffle_partitions(stamps.sparkSession), *task)
-    return tasks.groupBy(*task).applyInArrow(paint, schema)
+    return spread_groups(stamps, task).applyInArrow(paint, schema)
 
 
 def _paint_tile(stamps: pa.Table) -> dict[str, np.ndarray]:
@@ -163,7 +160,8 @@ def _paint_tile(stamps: pa.Table) -> dict[str, np.ndarray]:
             weights = disc_weights(radius, blur, np.arange(x0, x1) - x, np.arange(y0, y1) - y)
         else:
             weights = disc[y0 - y + reach : y1 - y + reach, x0 - x + reach : x1 - x + reach]
-        transparency[y0 - top : y1 - top, x0 - left : x1 - left] *= (1 - intensity * weights) ** copies
+        covered = transparency[y0 - top : y1 - top, x0 - left : x1 - left]
+        covered *= (1 - intensity * weights) ** copies
 
     py, px = np.nonzero(transparency < 1)
     return {

@@ -14,12 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridglow.distributed.workspace import materialize, ship_with_tasks
+from gridglow.distributed.tasks import ship_with_tasks
+from gridglow.distributed.workspace import materialize
 from gridglow.operators.words import explode_words
 
 WORDS_PER_TASK = 200_000
 MATRIX_ENTRIES = 1 << 23
-CELLS_PER_RANKING = 64
+LEAST_SHARDS = 4
+PARTIALS_PER_TASK = 256
 
 ship_with_tasks(__name__)
 
@@ -47,13 +49,13 @@ def similar_cells(
         return _best_matches(partials, cell_ids, sizes, top)
 
     shared = incidence.where(F.size("cells") > 1)
-    shards = max(shared.count() // words_per_task + 1, 4)
+    shards = max(shared.count() // words_per_task + 1, LEAST_SHARDS)
     return (
         shared.select("cells", F.pmod(F.xxhash64("word"), F.lit(shards)).cast("int").alias("shard"))
         .repartitionById(shards, "shard")
         .groupBy("shard")
         .applyInArrow(count_shared, "position LONG, shared BINARY")
-        .groupBy(F.floor(F.col("position") / max(1, CELLS_PER_RANKING * 4 // shards)))
+        .groupBy(F.floor(F.col("position") / max(1, PARTIALS_PER_TASK // shards)))
         .applyInArrow(rank, "cell_id LONG, match_rank INT, other_cell_id LONG, similarity DOUBLE")
     )
 
@@ -73,7 +75,9 @@ def _shared_counts(cell_lists: pa.ListArray, cell_ids: np.ndarray) -> Iterator[p
         yield pa.table({"position": band, "shared": [row.tobytes() for row in counts]})
 
 
-def _best_matches(partials: pa.Table, cell_ids: np.ndarray, sizes: np.ndarray, top: int) -> pa.Table:
+def _best_matches(
+    partials: pa.Table, cell_ids: np.ndarray, sizes: np.ndarray, top: int
+) -> pa.Table:
     positions, slots = np.unique(partials["position"], return_inverse=True)
     shared = np.zeros((len(positions), len(cell_ids)), dtype=np.int64)
     for slot, counts in zip(slots, partials["shared"]):

@@ -12,18 +12,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridglow.distributed.lookups import join_lookup
+from gridglow.distributed.lookups import Lookup
 from gridglow.distributed.workspace import materialize
 from gridglow.functions import text
 from gridglow.functions.ticks import MINUTE, floor_time, shift_time
 from gridglow.operators.layers import scale_by_peak
 
 
-def explode_words(posts: DataFrame, stop_words: DataFrame, once_per_post: bool = False) -> DataFrame:
+def explode_words(
+    posts: DataFrame, stop_words: DataFrame, once_per_post: bool = False
+) -> DataFrame:
     """One row per ``word`` in each post's text, stop words aside. Works on a table or a stream."""
     words = F.array_distinct(text.words()) if once_per_post else text.words()
     occurrences = posts.withColumn("word", F.explode(words)).drop("text")
-    return join_lookup(occurrences, stop_words.select(F.lower("word").alias("word")), ["word"], "anti")
+    ignored = Lookup(stop_words.select(F.lower("word").alias("word")), ["word"])
+    return ignored.join(occurrences, "anti")
 
 
 def word_counts(posts: DataFrame, stop_words: DataFrame) -> DataFrame:

@@ -15,7 +15,10 @@ from gridglow.operators.raster import heat_raster, place_on_world_map
 
 
 def draw_cells(
-    cells: DataFrame, frame: Sequence[str] = (), grid: Grid = WORLD_GRID, view: Viewport = WORLD_VIEW
+    cells: DataFrame,
+    frame: Sequence[str] = (),
+    grid: Grid = WORLD_GRID,
+    view: Viewport = WORLD_VIEW,
 ) -> DataFrame:
     """Draw each frame's active cells at their centres. A frame has at most one row per cell."""
     points = place_on_world_map(heat_points(cells, frame, grid, view), view)

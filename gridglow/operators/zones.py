@@ -94,7 +94,7 @@ def peak_basins(posts: DataFrame, grid: Grid = FINE_GRID) -> DataFrame:
 
 
 def _climb(pointers: DataFrame) -> DataFrame:
-    """Point every cell at its target's target until all targets are peaks; reach doubles per pass."""
+    """Point each cell at its target's target, doubling its reach, until all targets are peaks."""
     pointers = materialize(pointers)
     while not pointers.where(~F.col("at_peak")).isEmpty():
         onward = pointers.select(

@@ -26,7 +26,8 @@ def activity_snapshot(
 
 def join_grid(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """The whole grid at one moment, with zero for its idle cells."""
-    return activity.join_grid(activity_snapshot(spark, data_dir, as_of).select("cell_id", "activity"))
+    active = activity_snapshot(spark, data_dir, as_of)
+    return activity.join_grid(active.select("cell_id", "activity"))
 
 
 def zero_fill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -125,7 +125,8 @@ DENSITY = f"""
 WITH {POSTS}
 SELECT minute_start, cell_id, count(*) AS activity,
     count(*) / (6371 ^ 2 * radians(5) * (
-        sin(radians(90 - 5 * (cell_id // 72))) - sin(radians(85 - 5 * (cell_id // 72))))) AS per_km2,
+        sin(radians(90 - 5 * (cell_id // 72))) - sin(radians(85 - 5 * (cell_id // 72)))
+    )) AS per_km2,
     avg(lat) AS mean_lat, avg(lon) AS mean_lon
 FROM located GROUP BY minute_start, cell_id
 """

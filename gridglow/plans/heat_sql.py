@@ -68,7 +68,8 @@ FROM pixels
 
 CELL_INTENSITIES = f"""
 WITH {WRITES}
-SELECT bbid, activity, max(activity) OVER () AS peak, {intensity_of("activity", "peak")} AS intensity
+SELECT bbid, activity, max(activity) OVER () AS peak,
+    {intensity_of("activity", "peak")} AS intensity
 FROM latest WHERE activity > 0
 """
 
@@ -114,7 +115,8 @@ WITH listed AS (
     FROM canvases
 ),
 usable AS (
-    SELECT * FROM listed WHERE stop BETWEEN 0 AND 1 AND regexp_full_match(color, '#[0-9a-fA-F]{{6}}')
+    SELECT * FROM listed
+    WHERE stop BETWEEN 0 AND 1 AND regexp_full_match(color, '#[0-9a-fA-F]{{6}}')
 ),
 entries AS (
     SELECT * FROM usable
@@ -133,7 +135,8 @@ brackets AS (
     )
     GROUP BY canvas_id, alpha, t
 )
-SELECT canvas_id, alpha, {_mixed_channel(2)} AS r, {_mixed_channel(4)} AS g, {_mixed_channel(6)} AS b
+SELECT canvas_id, alpha,
+    {_mixed_channel(2)} AS r, {_mixed_channel(4)} AS g, {_mixed_channel(6)} AS b
 FROM brackets
 """
 

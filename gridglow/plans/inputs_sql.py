@@ -43,7 +43,8 @@ def intensity_of(value: str, peak: str) -> str:
 def km_between(a: str, b: str) -> str:
     return f"""2 * 6371 * asin(sqrt(least(1,
         sin(radians({b}.lat - {a}.lat) / 2) ^ 2
-        + cos(radians({a}.lat)) * cos(radians({b}.lat)) * sin(radians({b}.lon - {a}.lon) / 2) ^ 2)))"""
+        + cos(radians({a}.lat)) * cos(radians({b}.lat)) * sin(radians({b}.lon - {a}.lon) / 2) ^ 2
+    )))"""
 
 
 def at_ticks(rows: str, time: str = "t") -> str:

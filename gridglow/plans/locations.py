@@ -22,8 +22,8 @@ def drop_unlocated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery's coordinates, or the reason why it cannot be mapped."""
-    stored = separate_locations(read_table(spark, data_dir, "posts"), new_folder(spark, "locations"))
-    return stored.drop("rejected_geo")
+    deliveries = read_table(spark, data_dir, "posts")
+    return separate_locations(deliveries, new_folder(spark, "locations")).drop("rejected_geo")
 
 
 def parse_location(spark: SparkSession, data_dir: str) -> DataFrame:

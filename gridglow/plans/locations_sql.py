@@ -63,7 +63,8 @@ SELECT post_id, received_at,
     CASE WHEN abs(lat) < 90 THEN {pixel_y("lat")} END AS y,
     coalesce(x >= 0 AND x < 960 AND y >= 0 AND y < 500, false) AS on_canvas
 FROM (
-    SELECT *, CASE WHEN lon > 180 THEN lon - 360 WHEN lon < -180 THEN lon + 360 ELSE lon END AS wrapped
+    SELECT *,
+        CASE WHEN lon > 180 THEN lon - 360 WHEN lon < -180 THEN lon + 360 ELSE lon END AS wrapped
     FROM deliveries WHERE isfinite(lat) AND isfinite(lon)
 )
 """

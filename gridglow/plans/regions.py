@@ -51,4 +51,5 @@ def region_log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _writes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "region_writes").withColumn("bbid", F.col("bbid").cast("long"))
+    writes = read_table(spark, data_dir, "region_writes")
+    return writes.withColumn("bbid", F.col("bbid").cast("long"))

@@ -11,8 +11,8 @@ from gridglow.streaming import alerts, current, history, ingest, live, redeliver
 
 def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery of the post stream as it was archived, with its coordinates flattened."""
-    stored = ingest.archive_posts(spark, table_source(data_dir, "posts"), fresh_target(spark)).wait()
-    return stored.select("*", "geo.*").drop("geo")
+    job = ingest.archive_posts(spark, table_source(data_dir, "posts"), fresh_target(spark))
+    return job.wait().select("*", "geo.*").drop("geo")
 
 
 def live_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,8 @@ FROM scored QUALIFY word_rank <= 10
 TRENDING_WORDS = f"""
 WITH {WORDS},
 counts AS (
-    SELECT {floor_to("t", PERIOD)} AS period, cell_id, word, count(*) AS n FROM mentions GROUP BY ALL
+    SELECT {floor_to("t", PERIOD)} AS period, cell_id, word, count(*) AS n
+    FROM mentions GROUP BY ALL
 )
 SELECT make_timestamp(period) AS period_start, cell_id, word, n AS mentions,
     coalesce(old, 0) AS previous_mentions
@@ -71,7 +72,8 @@ HASHTAG_SPREAD = rf"""
 WITH {POSTS},
 tagged AS (
     SELECT post_id, received_at, cell_id,
-        unnest(list_distinct(regexp_extract_all(lower(text), '#([\p{{L}}\p{{N}}_]+)', 1))) AS hashtag
+        unnest(list_distinct(regexp_extract_all(lower(text), '#([\p{{L}}\p{{N}}_]+)', 1)))
+            AS hashtag
     FROM firsts
 )
 SELECT hashtag, count(*) AS post_count, count(DISTINCT cell_id) AS cell_count,

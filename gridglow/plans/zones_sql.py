@@ -16,7 +16,8 @@ labels(node, label) USING KEY (node) AS (
 def _block(columns: int) -> str:
     """A row for a cell and each that touches it. Those beyond the poles match no real cell."""
     return f"""unnest([
-        (cell_id // {columns} + i // 3 - 1) * {columns} + (cell_id + {columns} + i % 3 - 1) % {columns}
+        (cell_id // {columns} + i // 3 - 1) * {columns}
+            + (cell_id + {columns} + i % 3 - 1) % {columns}
         FOR i IN range(9)])"""
 
 

@@ -18,6 +18,11 @@ SETTINGS = {
     # Iterative and long-running jobs store many intermediate results; let Spark clear its own.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
+    # A live job plans the same steps every few seconds. These let it reuse their compiled code,
+    # and spare it a stack trace for every column expression that it builds.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

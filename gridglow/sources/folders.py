@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -29,6 +31,14 @@ class Folder:
     def remove(self) -> None:
         self._files.delete(self._location, True)
 
+    def read_text(self) -> str:
+        with closing(self._files.open(self._location)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        with closing(self._files.create(self._location)) as stream:
+            stream.write(text.encode())
+
     def numbered(self, label: str) -> list[int]:
         """The numbers of the children named ``label=<number>``, in ascending order."""
         if not self.exists():

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridglow.functions.columns import wide
 from gridglow.functions.grid import WORLD_GRID, Grid
-from gridglow.functions.ticks import LAST_MINUTE, Cadence
+from gridglow.functions.ticks import LAST_MINUTE, Cadence, shift_time
+from gridglow.operators.activity import latest_time
+from gridglow.operators.bursts import burst_onsets, lookback
 from gridglow.operators.posts import on_grid
 from gridglow.sources.stores import BatchLog, SnapshotTable
 from gridglow.streaming import windows
@@ -15,6 +16,7 @@ from gridglow.streaming.clock import paced
 from gridglow.streaming.runtime import Job, Target
 
 ALERTS = "cell_id BIGINT, as_of TIMESTAMP, activity BIGINT, baseline BIGINT"
+PANES = "cell_id BIGINT, tick TIMESTAMP, arrivals BIGINT"
 
 
 def record_burst_alerts(
@@ -23,47 +25,29 @@ def record_burst_alerts(
     target: Target,
     grid: Grid = WORLD_GRID,
     cadence: Cadence = LAST_MINUTE,
-    factor: int = 3,
-    min_activity: int = 5,
 ) -> Job:
-    """Append one alert whenever a cell's share reaches ``factor`` times that of a window earlier.
+    """Append one alert for the onset of every burst.
 
-    Shares rather than counts are compared, so a backlog that lifts all cells raises nothing. Shares
-    also shift while a silent feed drains out of the window; such alerts are held back until posts
-    arrive again, so a feed that has ended raises none.
+    A tick is examined once it is final and some post has arrived in its last pane or later. The
+    ticks of a silence thus wait for the feed to resume, and a feed that has ended raises nothing.
     """
-    run = target.open(posts.sparkSession)
+    run = target.open(posts.sparkSession, grid, cadence)
     alerts = BatchLog(run.spark, run.path("alerts"), ALERTS)
-    held = SnapshotTable(run.spark, run.path("held_back"), ALERTS)
-    window, refresh = cadence.window, cadence.refresh
-    spans = {
-        "fresh": (0, refresh),
-        "activity": (0, window),
-        "baseline": (window, 2 * window),
-        "last_activity": (refresh, window + refresh),
-        "last_baseline": (window + refresh, 2 * window + refresh),
-    }
+    recent = SnapshotTable(run.spark, run.path("recent_panes"), PANES)
 
-    def store(ticks: DataFrame, batch_id: int) -> None:
-        if batch_id <= held.last_batch():
+    def examine(closed_panes: DataFrame, batch_id: int) -> None:
+        if batch_id <= recent.last_batch():
             return
-        bursting = _is_burst("activity", "baseline", factor, min_activity)
-        already = _is_burst("last_activity", "last_baseline", factor, min_activity)
-        waiting = held.read()
-        onsets = ticks.withColumn("onset", bursting & ~already).where("onset")
-        candidates = waiting.union(onsets.select(*waiting.columns))
-        last_heard = ticks.where(F.col("fresh") > 0).agg(F.max(F.unix_micros("as_of"))).first()[0]
-        due = F.coalesce(F.unix_micros("as_of") <= F.lit(last_heard), F.lit(False))
-        alerts.append(candidates.where(due), batch_id)
-        held.replace(candidates.where(~due), batch_id)
-
-    counts = windows.counts_by_age(paced(on_grid(posts, grid), clock), cadence, spans)
-    return Job([run.for_each_result(counts, store)], alerts.read)
-
-
-def _is_burst(activity: str, baseline: str, factor: int, min_activity: int) -> Column:
-    # The clock closes a tick for all cells in the same batch, so these totals are complete.
-    world = Window.partitionBy("as_of")
-    total, baseline_total = (wide(F.sum(name).over(world)) for name in (activity, baseline))
-    jumped = wide(activity) * baseline_total >= wide(factor * (F.col(baseline) + 1)) * total
-    return (F.col(activity) >= min_activity) & jumped
+        earlier = recent.read()
+        examined_until, now = latest_time(earlier, "tick"), latest_time(closed_panes, "tick")
+        panes, as_of = earlier.unionByName(closed_panes), F.col("as_of")
+        due = (examined_until.isNull() | (as_of > examined_until)) & (as_of <= now)
+        alerts.append(burst_onsets(panes, cadence).where(due), batch_id)
+        recent.replace(panes.where(F.col("tick") > shift_time(now, -lookback(cadence))), batch_id)
+
+    closed = windows.tumbling_activity(paced(on_grid(posts, grid), clock), cadence).select(
+        "cell_id",
+        cadence.next_tick("batch_start").alias("tick"),
+        F.col("activity").alias("arrivals"),
+    )
+    return Job([run.for_each_result(closed, examine)], alerts.read)

@@ -46,11 +46,13 @@ def wall_clock(spark: SparkSession, lag: int) -> DataFrame:
 
 
 def arrival_clock(posts: DataFrame, lag: int) -> DataFrame:
-    """For a source that is in arrival order give or take ``lag`` seconds. It stops with the feed."""
+    """For a source in arrival order, give or take ``lag`` seconds. It stops with the feed."""
     return posts.select(shift_time("received_at", -lag).alias("now"))
 
 
-def paced(rows: DataFrame, clock: DataFrame, time: str = "received_at", delay: int = 0) -> DataFrame:
+def paced(
+    rows: DataFrame, clock: DataFrame, time: str = "received_at", delay: int = 0
+) -> DataFrame:
     """The same rows, with a watermark on ``time`` that trails the clock by ``delay`` seconds."""
     beats = clock.select(F.col("now").alias(time)).withWatermark(time, f"{delay} seconds")
     # The beats are discarded once the watermark has seen them. The filter names the time column,
@@ -59,7 +61,7 @@ def paced(rows: DataFrame, clock: DataFrame, time: str = "received_at", delay: i
 
 
 def with_heartbeats(rows: DataFrame, clock: DataFrame | None) -> DataFrame:
-    """Add the clock's beats as rows that are null but for ``received_at``, so time keeps passing."""
+    """Add the clock's beats as rows with only a ``received_at``, so that time keeps passing."""
     if clock is None:
         return rows
     beats = clock.select(F.col("now").alias("received_at"))

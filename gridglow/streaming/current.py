@@ -45,7 +45,7 @@ def keep_recent_points(
     clock: DataFrame | None = None,
 ) -> Job:
     """Keep one dot for each post delivered within the current window, from its latest delivery."""
-    run = target.open(posts.sparkSession)
+    run = target.open(posts.sparkSession, cadence)
     table = SnapshotTable(run.spark, run.path("dots"), DOTS)
     values = ("received_at", "lat", "lon")
 
@@ -76,7 +76,7 @@ def keep_decayed_heat(
     clock: DataFrame | None = None,
 ) -> Job:
     """Keep a ``heat`` per cell, to which each post adds 1 and which halves with every window."""
-    run = target.open(posts.sparkSession)
+    run = target.open(posts.sparkSession, grid, cadence)
     table = SnapshotTable(run.spark, run.path("heat"), HEAT)
 
     def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:

@@ -25,7 +25,9 @@ SET_ASIDE = "set_aside"
 RANKINGS = "minute_start TIMESTAMP, cell_id BIGINT, word_rank INT, word STRING, occurrences BIGINT"
 
 # Without this, every post of the busiest cell would be shuffled to the task that owns its spells.
-MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+MERGE_BEFORE_SHUFFLE = {
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
+}
 
 
 def record_tumbling_activity(
@@ -37,7 +39,7 @@ def record_tumbling_activity(
 ) -> Job:
     """Store each cell's count per refresh interval."""
     counts = windows.tumbling_activity(paced(on_grid(posts, grid), clock), cadence)
-    return _record(counts, target.open(posts.sparkSession))
+    return _record(counts, target.open(posts.sparkSession, grid, cadence))
 
 
 def record_sliding_activity(
@@ -49,7 +51,7 @@ def record_sliding_activity(
 ) -> Job:
     """Store each active cell's activity at every tick."""
     activity = windows.sliding_activity(paced(on_grid(posts, grid), clock), cadence)
-    return _record(activity, target.open(posts.sparkSession))
+    return _record(activity, target.open(posts.sparkSession, grid, cadence))
 
 
 def record_idle_decay(
@@ -61,7 +63,7 @@ def record_idle_decay(
 ) -> Job:
     """Store each cell's activity at every tick, closing each run of active ticks with a zero."""
     activity = windows.idle_decay(paced(on_grid(posts, grid), clock), cadence)
-    return _record(activity, target.open(posts.sparkSession))
+    return _record(activity, target.open(posts.sparkSession, grid, cadence))
 
 
 def record_sliding_authors(
@@ -73,7 +75,7 @@ def record_sliding_authors(
 ) -> Job:
     """Store an estimate of how many people are behind each cell's activity at every tick."""
     authors = windows.sliding_authors(paced(on_grid(posts, grid), clock), cadence)
-    return _record(authors, target.open(posts.sparkSession))
+    return _record(authors, target.open(posts.sparkSession, grid, cadence))
 
 
 def record_active_spells(
@@ -87,7 +89,7 @@ def record_active_spells(
     # A post at the very instant that the clock shows may still come, and may extend a spell.
     spells = windows.active_spells(paced(on_grid(posts, grid), clock, delay=1), cadence.window)
     with query_settings(posts.sparkSession, MERGE_BEFORE_SHUFFLE):
-        return _record(spells, target.open(posts.sparkSession))
+        return _record(spells, target.open(posts.sparkSession, grid, cadence))
 
 
 def record_filter_activity(
@@ -100,7 +102,7 @@ def record_filter_activity(
     """Store the activity inside every location filter at every tick."""
     matches = match_filters(drop_unlocated(posts).select("received_at", "lat", "lon"), boxes)
     activity = windows.sliding_activity(paced(matches, clock), cadence, key="filter_id")
-    return _record(activity, target.open(posts.sparkSession))
+    return _record(activity, target.open(posts.sparkSession, cadence))
 
 
 def record_event_time_activity(
@@ -113,7 +115,7 @@ def record_event_time_activity(
 ) -> Job:
     """Store activity by creation time, counting the posts that arrive within ``allowed_delay``.
 
-    Lateness is judged by each post's own two timestamps, so it does not depend on batch cuts. The
+    Lateness is decided by each post's own two timestamps, so it does not depend on batch cuts. The
     other located posts go to the table ``set_aside`` with their ``reason``.
     """
     delay = seconds_between("ts", "received_at")
@@ -122,11 +124,11 @@ def record_event_time_activity(
         .when(delay < 0, "future_dated")
         .when(delay > allowed_delay, "late")
     )
-    judged = on_grid(posts, grid).withColumn("reason", reason)
-    on_time = paced(judged.where(F.isnull("reason")), clock, "ts", allowed_delay)
-    rejected = judged.where(F.isnotnull("reason"))
+    located = on_grid(posts, grid).withColumn("reason", reason)
+    on_time = paced(located.where(F.isnull("reason")), clock, "ts", allowed_delay)
+    rejected = located.where(F.isnotnull("reason"))
 
-    run = target.open(posts.sparkSession)
+    run = target.open(posts.sparkSession, grid, cadence)
     counting = _record(windows.sliding_activity(on_time, cadence, time="ts"), run)
     return Job([*counting.queries, run.append(rejected, SET_ASIDE)], counting.read)
 
@@ -139,8 +141,8 @@ def record_top_words(
     grid: Grid = WORLD_GRID,
     top: int = 5,
 ) -> Job:
-    """Store each cell's ``top`` words per minute. A minute is ranked once, so no rank goes stale."""
-    run = target.open(posts.sparkSession)
+    """Store each cell's ``top`` words per minute. A minute is ranked only when complete."""
+    run = target.open(posts.sparkSession, grid)
     rankings = BatchLog(run.spark, run.path(HISTORY), RANKINGS)
     texts = on_grid(posts, grid).select("received_at", "cell_id", "text")
     counts = (

@@ -15,6 +15,7 @@ from gridglow.sources.tables import Source
 from gridglow.streaming.runtime import Job, Target
 
 LINE = "line_id BIGINT, conn_id BIGINT"
+NOTICE = "withdrawn_id BIGINT, withheld BIGINT"
 
 
 class FeedTables:
@@ -25,7 +26,7 @@ class FeedTables:
             return BatchLog(spark, f"{folder}/{name}", schema)
 
         self.posts = table("posts", f"{LINE}, {schemas.POSTS}")
-        self.notices = table("notices", f"{schemas.FEED_LINES}, withdrawn_id BIGINT, withheld BIGINT")
+        self.notices = table("notices", f"{schemas.FEED_LINES}, {NOTICE}")
         self.keep_alives = table("keep_alives", f"{LINE}, received_at TIMESTAMP")
         self.quarantine = table("quarantine", f"{schemas.FEED_LINES}, reason STRING")
 

@@ -50,7 +50,7 @@ def keep_activity(
 
     Time advances with the posts. Pass a ``clock`` to let the map fade when the feed is silent.
     """
-    run = target.open(spark)
+    run = target.open(spark, grid, cadence)
     arrivals = _arrivals(source.stream(spark, schemas.POSTS), grid, area, clock)
     return _start(run, arrivals, grid, cadence)
 
@@ -66,7 +66,7 @@ def publish_active_cells(
     clock: DataFrame | None = None,
 ) -> Job:
     """From raw feed lines, keep the activity table and publish its active cells as JSON."""
-    run = target.open(spark)
+    run = target.open(spark, grid, cadence)
     arrivals = _arrivals(parse_feed(source.stream(spark, schemas.FEED_LINES)), grid, area, clock)
     published = SnapshotTable(spark, run.path("active_cells"), ACTIVE_CELLS, format="json")
     return _start(run, arrivals, grid, cadence, (published, list_active_cells))
@@ -84,7 +84,7 @@ def keep_heat_map(
     view: Viewport = WORLD_VIEW,
 ) -> Job:
     """From a stream of posts, keep the activity table and redraw the heat map after each batch."""
-    run = target.open(spark)
+    run = target.open(spark, grid, cadence)
     arrivals = _arrivals(source.stream(spark, schemas.POSTS), grid, area, clock)
 
     def frame(activity: DataFrame) -> DataFrame:
@@ -133,10 +133,13 @@ def upsert_activity(
                 F.collect_list(F.struct("tick", "arrivals")).alias("panes"),
             )
         )
-        table.replace(join_grid(counts, grid).withColumn("as_of", as_of).hint("rebalance"), batch_id)
+        every_cell = join_grid(counts, grid).withColumn("as_of", as_of)
+        table.replace(every_cell.hint("rebalance"), batch_id)
 
 
-def _arrivals(posts: DataFrame, grid: Grid, area: BoundingBox, clock: DataFrame | None) -> DataFrame:
+def _arrivals(
+    posts: DataFrame, grid: Grid, area: BoundingBox, clock: DataFrame | None
+) -> DataFrame:
     followed = F.when(area.holds_post(), F.col("cell_id")).alias("cell_id")
     return with_heartbeats(with_cell_id(posts, grid).select(followed, "received_at"), clock)
 

@@ -25,7 +25,7 @@ def count_distinct_posts(posts: DataFrame, target: Target, grid: Grid = WORLD_GR
 
     Batches must come in order of ``received_at``; rows within a batch need not.
     """
-    run = target.open(posts.sparkSession)
+    run = target.open(posts.sparkSession, grid)
     increments = BatchLog(run.spark, run.path("increments"), MINUTE_COUNTS)
     # `dropDuplicates` would keep any of a batch's deliveries, not the earliest. An aggregate does,
     # but emits a post whenever it recurs; it is new if its first and last batch are the same.

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gridglow.distributed.workspace import cached
+from gridglow.functions.grid import Grid
+from gridglow.functions.ticks import Cadence
 from gridglow.sources.folders import Folder
 from gridglow.sources.stores import SnapshotTable
 
@@ -41,8 +44,11 @@ class Target:
     every: int | None = None
     reset: bool = False
 
-    def open(self, spark: SparkSession) -> Run:
-        """Create the job's folders if they are missing, or else continue in them."""
+    def open(self, spark: SparkSession, *settings: Grid | Cadence) -> Run:
+        """Create the job's folders if they are missing, or else continue in them.
+
+        ``settings`` give the stored counts their meaning, so they may change only with a reset.
+        """
         roots = [Folder(spark, self.table), Folder(spark, self.checkpoint)]
         found = {max(root.numbered(GENERATION), default=-1) for root in roots}
         if len(found) > 1 and not self.reset:
@@ -54,6 +60,7 @@ class Target:
         table, checkpoint = (root / f"{GENERATION}={generation}" for root in roots)
         table.create()
         checkpoint.create()
+        _remember(checkpoint / "settings.json", [asdict(setting) for setting in settings])
         return Run(spark, table.path, checkpoint.path, self.every)
 
 
@@ -159,6 +166,14 @@ def query_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
             spark.conf.unset(name)
 
 
+def _remember(file: Folder, settings: list[dict]) -> None:
+    stored = file.read_text() if file.exists() else ""
+    if not stored:
+        file.write_text(json.dumps(settings))
+    elif json.loads(stored) != settings:
+        raise ValueError(f"the job was started with {stored}; reset it to use {settings}")
+
+
 def _check_nothing_dropped(query: StreamingQuery) -> None:
     for progress in query.recentProgress:
         if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):

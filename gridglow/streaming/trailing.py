@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridglow.distributed.workspace import cached
 from gridglow.functions.grid import WORLD_GRID, Grid
-from gridglow.functions.ticks import LAST_MINUTE, shift_time
+from gridglow.functions.ticks import LAST_MINUTE, Cadence, shift_time
 from gridglow.operators.activity import latest_time, trailing_count
 from gridglow.operators.posts import on_grid
 from gridglow.sources.stores import BatchLog, SnapshotTable
@@ -20,16 +20,16 @@ RECENT = "cell_id BIGINT, received_at TIMESTAMP, arrivals BIGINT"
 
 
 def record_trailing_counts(
-    posts: DataFrame, target: Target, grid: Grid = WORLD_GRID, window: int = LAST_MINUTE.window
+    posts: DataFrame, target: Target, grid: Grid = WORLD_GRID, cadence: Cadence = LAST_MINUTE
 ) -> Job:
-    """For each post, store its cell's count over the ``window`` seconds up to and including it.
+    """For each post, store its cell's count over the window up to and including it.
 
     Batches must come in order of ``received_at``, since a stored count is never revised.
 
     The state, each cell's arrivals within the window, is a table rather than a value per key.
     Keyed state would pass every post of the busiest cell through one task.
     """
-    run = target.open(posts.sparkSession)
+    run = target.open(posts.sparkSession, grid, cadence)
     counts = BatchLog(run.spark, run.path("counts"), COUNTS)
     recent = SnapshotTable(run.spark, run.path("recent_arrivals"), RECENT)
 
@@ -39,9 +39,10 @@ def record_trailing_counts(
             return
         earlier = recent.read()
         with cached(batch):
-            counts.append(trailing_count(batch, window, earlier).withColumns(grid.center()), batch_id)
+            counted = trailing_count(batch, cadence.window, earlier)
+            counts.append(counted.withColumns(grid.center()), batch_id)
             arrivals = earlier.union(batch.select("cell_id", "received_at", F.lit(1)))
-            horizon = shift_time(latest_time(arrivals, "received_at"), -window)
+            horizon = shift_time(latest_time(arrivals, "received_at"), -cadence.window)
             still_counting = (
                 arrivals.where(F.col("received_at") >= horizon)
                 .groupBy("cell_id", "received_at")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridglow.functions.ticks import LAST_MINUTE, Cadence, seconds_between
+from gridglow.functions.ticks import LAST_MINUTE, Cadence
 
 # 2^11 registers give a standard error of 2.3% in at most 2 KB.
 SKETCH_PRECISION = 11
@@ -25,45 +25,34 @@ def tumbling_activity(posts: DataFrame, cadence: Cadence = LAST_MINUTE) -> DataF
 
 
 def sliding_activity(
-    posts: DataFrame, cadence: Cadence = LAST_MINUTE, key: str = "cell_id", time: str = "received_at"
-) -> DataFrame:
-    """``activity`` per ``key`` at every tick ``as_of`` where it is positive."""
-    return counts_by_age(posts, cadence, {"activity": (0, cadence.window)}, key, time)
-
-
-def idle_decay(posts: DataFrame, cadence: Cadence = LAST_MINUTE) -> DataFrame:
-    """Like :func:`sliding_activity`, with one closing zero whenever a cell goes quiet."""
-    # Watching the pane that has just expired keeps a cell for exactly one tick after its last post.
-    spans = {
-        "activity": (0, cadence.window),
-        "expired": (cadence.window, cadence.window + cadence.refresh),
-    }
-    return counts_by_age(posts, cadence, spans).drop("expired")
-
-
-def counts_by_age(
     posts: DataFrame,
-    cadence: Cadence,
-    spans: dict[str, tuple[int, int]],
+    cadence: Cadence = LAST_MINUTE,
     key: str = "cell_id",
     time: str = "received_at",
 ) -> DataFrame:
-    """At every tick ``as_of``, count the posts in several spans of the time before it.
+    """``activity`` per ``key`` at every tick ``as_of`` where it is positive."""
+    return (
+        _panes(posts, cadence, key, time)
+        .groupBy(_sliding(cadence.window, cadence.refresh), key)
+        .agg(F.sum("arrivals").alias("activity"))
+        .select(key, _as_of(), "activity")
+    )
 
-    A span ``(near, far)`` in seconds is ``[as_of - far, as_of - near)``. A key gets a row as long
-    as it has a post within the farthest span.
-    """
 
-    def count(near: int, far: int) -> Column:
-        within = (F.col("age") >= near) & (F.col("age") < far)
-        return F.sum(F.when(within, F.col("arrivals")).otherwise(0))
+def idle_decay(posts: DataFrame, cadence: Cadence = LAST_MINUTE) -> DataFrame:
+    """Like :func:`sliding_activity`, with one closing zero whenever a cell goes quiet.
 
-    longest = Cadence(max(far for _, far in spans.values()), cadence.refresh)
+    The window is one pane longer and that oldest pane counts as 0, which keeps a cell for exactly
+    one tick after its last post has expired.
+    """
+    counted = F.when(F.col("pane.start") > F.col("window.start"), F.col("arrivals")).otherwise(0)
     return (
-        _slide(_panes(posts, cadence, key, time), longest)
-        .groupBy("window", key)
-        .agg(*[count(*span).alias(name) for name, span in spans.items()])
-        .select(key, F.col("window.end").alias("as_of"), *spans)
+        _panes(posts, cadence, "cell_id", "received_at")
+        .withColumn("window", _sliding(cadence.window + cadence.refresh, cadence.refresh))
+        .select("window", "cell_id", counted.alias("counted"))
+        .groupBy("window", "cell_id")
+        .agg(F.sum("counted").alias("activity"))
+        .select("cell_id", _as_of(), "activity")
     )
 
 
@@ -71,18 +60,18 @@ def sliding_authors(posts: DataFrame, cadence: Cadence = LAST_MINUTE) -> DataFra
     """Exact ``activity`` and an estimate of distinct ``authors`` per cell and tick."""
     sketch = F.hll_sketch_agg("user_id", SKETCH_PRECISION).alias("sketch")
     return (
-        _slide(_panes(posts, cadence, "cell_id", "received_at", sketch), cadence)
-        .groupBy("window", "cell_id")
+        _panes(posts, cadence, "cell_id", "received_at", sketch)
+        .groupBy(_sliding(cadence.window, cadence.refresh), "cell_id")
         .agg(
             F.sum("arrivals").alias("activity"),
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("authors"),
         )
-        .select("cell_id", F.col("window.end").alias("as_of"), "activity", "authors")
+        .select("cell_id", _as_of(), "activity", "authors")
     )
 
 
 def active_spells(posts: DataFrame, quiet: int = LAST_MINUTE.window) -> DataFrame:
-    """Each cell's spells of activity, which end after more than ``quiet`` seconds without a post."""
+    """Each cell's spells of activity, ended by more than ``quiet`` seconds without a post."""
     return (
         posts.groupBy("cell_id", F.session_window("received_at", f"{quiet} seconds"))
         .agg(
@@ -99,8 +88,9 @@ def _panes(posts: DataFrame, cadence: Cadence, key: str, time: str, *more: Colum
     return posts.groupBy(pane, key).agg(F.count("*").alias("arrivals"), *more)
 
 
-def _slide(panes: DataFrame, cadence: Cadence) -> DataFrame:
-    """Copy panes to each ``window`` that holds them, with their ``age`` at its end in seconds."""
-    window = F.window("pane", f"{cadence.window} seconds", f"{cadence.refresh} seconds")
-    aged = panes.withColumn("window", window)
-    return aged.withColumn("age", seconds_between("pane.end", "window.end")).drop("pane")
+def _sliding(window: int, refresh: int) -> Column:
+    return F.window("pane", f"{window} seconds", f"{refresh} seconds")
+
+
+def _as_of() -> Column:
+    return F.col("window.end").alias("as_of")

@@ -41,7 +41,7 @@ def dbscan(points: np.ndarray, radius_km: float, min_neighbours: int) -> list[tu
     clusters = components(np.argwhere(near & core & core[:, None]).tolist())
     labels = []
     for index in range(len(points)):
-        cluster = min((clusters[other] for other in np.flatnonzero(near[index] & core)), default=None)
+        cluster = min(map(clusters.get, np.flatnonzero(near[index] & core)), default=None)
         kind = "core" if core[index] else "noise" if cluster is None else "border"
         labels.append((index, kind, cluster))
     return labels

@@ -24,7 +24,6 @@ def spark(tmp_path_factory):
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             # An awkward zone shows up any dependence on local time.
             "spark.sql.session.timeZone": "America/St_Johns",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
     )

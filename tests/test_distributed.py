@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gridglow.distributed import proximity
 from gridglow.distributed.components import connected_components
-from gridglow.distributed.lookups import BROADCAST_SETTING, join_lookup
+from gridglow.distributed.lookups import BROADCAST_SETTING, HOT_KEY_SETTING, Lookup, join_summary
 from gridglow.distributed.ordered import CHUNK, OrderedRows
 from gridglow.distributed.workspace import new_folder, shared_folder
 from gridglow.functions.geo import chord_length, unit_vector
@@ -90,7 +90,8 @@ def trailing_neighbours(points, seconds) -> np.ndarray:
     return ((brute_force.distances_km(points, points) <= 0.25) & (age >= 0) & (age <= 60)).sum(1)
 
 
-def test_nearby_counts_in_a_crowd(spark):
+def test_nearby_counts_in_a_crowd(spark, configure):
+    configure(HOT_KEY_SETTING, "3")
     points, seconds = crowd(1)
     counted = nearby_trailing_count(as_posts(spark, points, seconds))
     assert tuples(counted) == list(enumerate(trailing_neighbours(points, seconds) - 1))
@@ -110,7 +111,8 @@ def test_a_crowded_bucket_gives_the_same_counts_when_cut_into_shards(spark):
 
 
 @pytest.mark.parametrize(("radius_km", "min_neighbours"), [(0.02, 2), (0.03, 6), (1.0, 4)])
-def test_clusters_in_a_crowd(spark, radius_km, min_neighbours):
+def test_clusters_in_a_crowd(spark, configure, radius_km, min_neighbours):
+    configure(HOT_KEY_SETTING, "100")
     points, seconds = crowd(3)
     labelled = density_clusters(as_posts(spark, points, seconds), radius_km, min_neighbours)
     assert tuples(labelled) == brute_force.dbscan(points, radius_km, min_neighbours)
@@ -129,12 +131,23 @@ def test_dense_patches_that_barely_touch_or_barely_miss(spark):
 def test_a_lookup_is_broadcast_only_if_its_entries_fit(spark, configure, capsys, limit, join):
     configure(BROADCAST_SETTING, str(limit))
     lookup = spark.range(10).withColumn("entries", F.lit([1, 2, 3]))
-    joined = join_lookup(spark.range(5, 100), lookup, ["id"], entries=F.size("entries"))
+    joined = Lookup(lookup, ["id"], F.size("entries")).join(spark.range(5, 100))
     joined.explain()
     assert join in capsys.readouterr().out
     assert joined.count() == 5
 
 
+def test_a_hot_key_is_joined_to_its_summary_in_several_tasks(spark, configure):
+    configure(HOT_KEY_SETTING, "50")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = spark.range(3000).withColumn("key", F.least("id", F.lit(10)))
+    summary = rows.where("key > 0").groupBy("key").count()
+    joined = join_summary(rows, summary, ["key"], row_count="count", how="left")
+    expected = [(0, None), *[(n, 1) for n in range(1, 10)], *[(n, 2990) for n in range(10, 3000)]]
+    assert tuples(joined, "id", "count") == expected
+    assert max(tuples(joined.groupBy(F.spark_partition_id()).count(), "count")) < (1500,)
+
+
 def test_working_folders_lie_where_the_session_says(spark):
     assert new_folder(spark, "job").startswith(spark.conf.get("spark.checkpoint.dir"))
 

@@ -35,7 +35,9 @@ def test_an_export_replaces_the_last_one_and_nothing_else(spark, tmp_path):
 def test_repair_moves_writes_to_their_centre_and_quarantines_the_rest(spark, tmp_path):
     writes = log(spark, write(1, 1260, 5, 0, (-87.5, 2.5)), write(2, 2592, 5, 0, (-272.5, 0.0)))
     regions.repair_centers(writes, str(tmp_path))
-    repaired, quarantine = (spark.read.parquet(str(tmp_path / n)) for n in ("repaired", "quarantine"))
+    repaired, quarantine = (
+        spark.read.parquet(str(tmp_path / name)) for name in ("repaired", "quarantine")
+    )
     assert tuples(repaired, "write_id", "latitude", "status") == [(1, 2.5, "misplaced")]
     assert tuples(quarantine, "write_id", "latitude") == [(2, -272.5)]
 

@@ -1,4 +1,4 @@
-"""The learned models, judged on held-out or planted data."""
+"""The learned models, measured on held-out or planted data."""
 
 import math
 import random
@@ -114,7 +114,7 @@ def test_hubs_sit_amid_their_posts_and_beat_the_fullest_cells(spark, data_dir):
 def test_few_distinct_points_each_become_a_hub(spark, points):
     found = hubs.activity_hubs(spark.createDataFrame(points * 3, "lat DOUBLE, lon DOUBLE"))
     expected = [(*point, 3) for point in points]
-    np.testing.assert_allclose(tuples(found, "hub_lat", "hub_lon", "post_count"), expected, atol=1e-7)
+    np.testing.assert_allclose(tuples(found.drop("hub_id")), expected, atol=1e-7)
 
 
 def test_topics_separate_regions_that_write_about_different_things(spark):

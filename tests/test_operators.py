@@ -129,14 +129,14 @@ def test_nearest_city_among_crowded_and_remote_cities(spark):
         spread = chance.uniform((-90, -180), (90, 180), (everywhere, 2))
         return np.vstack([spread, chance.normal((48, 2), 0.05, (crowded, 2))])
 
+    def numbered(positions, key):
+        rows = [(number, *position) for number, position in enumerate(positions.tolist())]
+        return spark.createDataFrame(rows, [key, "lat", "lon"])
+
     cities, points = scatter(15, 300), scatter(1500, 500)
-    nearest = places.with_nearest_city(
-        spark.createDataFrame([(n, *p) for n, p in enumerate(points.tolist())], ["n", "lat", "lon"]),
-        spark.createDataFrame(
-            [(n, *c) for n, c in enumerate(cities.tolist())], ["place_id", "lat", "lon"]
-        ),
-    )
-    assert tuples(nearest, "n", "city_id") == list(enumerate(distances_km(points, cities).argmin(1)))
+    nearest = places.with_nearest_city(numbered(points, "post_id"), numbered(cities, "place_id"))
+    expected = distances_km(points, cities).argmin(axis=1)
+    assert tuples(nearest, "post_id", "city_id") == list(enumerate(expected))
 
 
 def test_an_adaptive_grid_of_any_depth_holds_every_point_once(spark, odd_data):

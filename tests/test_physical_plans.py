@@ -36,7 +36,12 @@ def test_picking_first_deliveries_does_not_read_unused_columns(plan_of):
 
 @pytest.mark.parametrize(
     "query",
-    [locations.assign_cells, locations.parse_location, locations.project_mercator, areas.filter_bbox],
+    [
+        locations.assign_cells,
+        locations.parse_location,
+        locations.project_mercator,
+        areas.filter_bbox,
+    ],
 )
 def test_row_by_row_queries_do_not_shuffle(plan_of, query):
     assert "Exchange" not in operators(plan_of(query))

@@ -46,6 +46,10 @@ def inbox(spark, tmp_path):
     return Inbox(spark, tmp_path)
 
 
+def function_name(parameter) -> str:
+    return getattr(parameter, "__name__", "")
+
+
 def crash_before_commit(target) -> None:
     """Make Spark forget that its last batch finished, so that the next run replays it."""
     for commits in Path(target.checkpoint).glob("*/*/commits"):
@@ -79,15 +83,16 @@ def in_arrival_order(rows):
 @pytest.mark.parametrize(
     ("job", "lookup", "sql"),
     [
-        (history.record_tumbling_activity, None, "COUNTS_PER_PANE"),
-        (history.record_sliding_activity, None, "SLIDING_COUNTS"),
-        (history.record_idle_decay, None, "SLIDING_COUNTS_WITH_ZEROS"),
-        (history.record_event_time_activity, None, "SLIDING_COUNTS_BY_CREATION"),
-        (history.record_active_spells, None, "SPELLS"),
-        (history.record_filter_activity, "watch_boxes", "SLIDING_COUNTS_PER_FILTER"),
-        (history.record_top_words, "stop_words", "TOP_WORDS_PER_MINUTE"),
-        (alerts.record_burst_alerts, None, "BURST_ONSETS"),
+        (history.record_tumbling_activity, None, streams_sql.COUNTS_PER_PANE),
+        (history.record_sliding_activity, None, streams_sql.SLIDING_COUNTS),
+        (history.record_idle_decay, None, streams_sql.SLIDING_COUNTS_WITH_ZEROS),
+        (history.record_event_time_activity, None, streams_sql.SLIDING_COUNTS_BY_CREATION),
+        (history.record_active_spells, None, streams_sql.SPELLS),
+        (history.record_filter_activity, "watch_boxes", streams_sql.SLIDING_COUNTS_PER_FILTER),
+        (history.record_top_words, "stop_words", streams_sql.TOP_WORDS_PER_MINUTE),
+        (alerts.record_burst_alerts, None, streams_sql.BURST_ONSETS),
     ],
+    ids=function_name,
 )
 def test_a_history_survives_disorder_restarts_and_a_crash(
     spark, odd_data, inbox, target, job, lookup, sql
@@ -102,7 +107,7 @@ def test_a_history_survives_disorder_restarts_and_a_crash(
     crash_before_commit(target)
     inbox.add([row for row, later in zip(rows, held_back) if later])
     inbox.marks.close()
-    assert_same_rows(inbox.record(job, target, *extra), run_sql(getattr(streams_sql, sql), odd_data))
+    assert_same_rows(inbox.record(job, target, *extra), run_sql(sql, odd_data))
 
 
 @pytest.mark.parametrize(
@@ -120,7 +125,7 @@ def test_a_history_survives_disorder_restarts_and_a_crash(
             streams_sql.DISTINCT_POSTS_PER_MINUTE,
         ),
     ],
-    ids=lambda value: getattr(value, "__name__", ""),
+    ids=function_name,
 )
 def test_a_table_survives_restarts_and_a_crash(
     spark, odd_data, tmp_path, target, job, table, cut, sql
@@ -138,7 +143,7 @@ def test_a_table_survives_restarts_and_a_crash(
         (live.keep_heat_map, "posts", streams_sql.FINAL_HEAT_MAP),
         (live.publish_active_cells, "feed_lines", streams_sql.FINAL_ACTIVE_CELLS_OF_FEED),
     ],
-    ids=lambda value: getattr(value, "__name__", ""),
+    ids=function_name,
 )
 def test_the_live_map_survives_restarts_and_a_crash(
     spark, odd_data, tmp_path, target, job, table, sql
@@ -287,3 +292,11 @@ def test_a_table_refuses_a_checkpoint_that_is_not_its_own(spark, tmp_path, targe
     target.open(spark)
     with pytest.raises(ValueError, match="does not belong"):
         replace(target, checkpoint=str(tmp_path / "other")).open(spark)
+
+
+def test_a_job_changes_its_grid_only_with_a_reset(spark, target):
+    target.open(spark, Grid(5))
+    target.open(spark, Grid(5.0))
+    with pytest.raises(ValueError, match="reset it"):
+        target.open(spark, Grid(1))
+    replace(target, reset=True).open(spark, Grid(1))
