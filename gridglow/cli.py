@@ -6,6 +6,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,7 @@ from gridglow.functions.ticks import LAST_MINUTE, Cadence
 from gridglow.jobs.archive import backfill_history
 from gridglow.jobs.loads import CreationCounts
 from gridglow.jobs.regions import export_active_regions
-from gridglow.jobs.render import render_heat_map, render_timelapse
+from gridglow.jobs.render import render_heat_map, render_timelapse, world_map_png
 from gridglow.operators.boxes import BoundingBox
 from gridglow.plans.catalog import named_queries
 from gridglow.session import build_session
@@ -79,7 +80,8 @@ def build_parser() -> ArgumentParser:
     command(upsert_regions, _source_options, _target_options)
 
     command(export_regions, _source_options, _output_options)
-    command(heat_map, _source_options, _output_options, _view_options)
+    drawing = command(heat_map, _source_options, _output_options, _view_options)
+    drawing.add_argument("--png", type=Path, help="also save a picture to this local file")
     command(timelapse, _source_options, _output_options, _grid_options, _view_options)
     command(merge_loads, _source_options, _output_options, _grid_options)
     refill = command(backfill, _source_options, _output_options, _grid_options, _cadence_options)
@@ -151,7 +153,9 @@ def export_regions(spark: SparkSession, options: Namespace) -> None:
 def heat_map(spark: SparkSession, options: Namespace) -> None:
     """Draw the heat map of a write log."""
     writes = _source(options).read(spark, schemas.REGION_WRITES)
-    render_heat_map(writes, options.output, _view(options))
+    pixels = render_heat_map(writes, options.output, _view(options))
+    if options.png:
+        options.png.write_bytes(world_map_png(pixels, _view(options)))
 
 
 def timelapse(spark: SparkSession, options: Namespace) -> None:
@@ -195,6 +199,7 @@ def _target_options(parser: ArgumentParser) -> None:
     parser.add_argument("--checkpoint", required=True, help="folder of the job's saved state")
     parser.add_argument("--once", action="store_true", help="process what is there, then end")
     parser.add_argument("--reset", action="store_true", help="start with empty tables and state")
+    parser.add_argument("--partitions", type=int, help="of the saved state; fixed once started")
     parser.set_defaults(refresh=LAST_MINUTE.refresh)
 
 
@@ -227,7 +232,7 @@ def _source(options: Namespace) -> Source:
 
 def _target(options: Namespace) -> Target:
     every = None if options.once else options.refresh
-    return Target(options.table, options.checkpoint, every, options.reset)
+    return Target(options.table, options.checkpoint, every, options.reset, options.partitions)
 
 
 def _cadence(options: Namespace) -> Cadence:

@@ -3,7 +3,8 @@
 Each task links up the edges that it happens to hold. A node that several tasks know then joins
 one of their groups at random, and the groups become the nodes of a smaller graph. That shrinks
 any graph by a constant factor per pass, so long chains take a logarithmic number of passes
-(Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+(Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). The passes end when
+a count shows that what is left fits the same fixed budget that every task has.
 """
 
 from __future__ import annotations

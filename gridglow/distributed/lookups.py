@@ -6,12 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from gridglow.distributed.workspace import materialize
 
-BROADCAST_SETTING = "spark.gridglow.maxBroadcastEntries"
-HOT_KEY_SETTING = "spark.gridglow.maxRowsPerKey"
-DEFAULT_LIMIT = "1000000"
+BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES = "spark.gridglow.maxBroadcastBytes", 64 * 2**20
+HOT_KEY_SETTING, DEFAULT_ROWS_PER_KEY = "spark.gridglow.maxRowsPerKey", 1_000_000
 STREAM_SALTS = 32
 SALT = "_salt"
 
@@ -20,13 +20,17 @@ class Lookup:
     """A table that is computed once, measured, and broadcast only if it proves small.
 
     Spark's own size estimate is of no use for a table that was built with ``explode`` or a filter.
-    ``entries`` tells how many entries a row stands for, if it holds an array.
     """
 
-    def __init__(self, table: DataFrame, on: Sequence[str], entries: Column | None = None):
+    def __init__(self, table: DataFrame, on: Sequence[str]):
         self.table = materialize(table)
         self.on = list(on)
-        self.size = self.table.agg(F.sum(F.lit(1) if entries is None else entries)).first()[0] or 0
+        row_bytes = sum(_bytes_of(F.col(field.name), field.dataType) for field in table.schema)
+        self.bytes = self.table.agg(F.sum(row_bytes)).first()[0] or 0
+
+    @property
+    def is_empty(self) -> bool:
+        return self.bytes == 0
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows``, a table or a stream, on the left to this table on the right.
@@ -34,7 +38,7 @@ class Lookup:
         Beyond the broadcast limit the join is a shuffle. Adaptive execution then splits the hot
         keys of a table; it does not run for stateful streams, so theirs are salted.
         """
-        if self.size <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, DEFAULT_LIMIT)):
+        if self.bytes <= _setting(rows, BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES):
             return rows.join(F.broadcast(self.table), self.on, how)
         if not rows.isStreaming:
             return rows.join(self.table.hint("merge"), self.on, how)
@@ -51,15 +55,32 @@ def join_summary(
     A key with too many rows for one task is salted into as many parts as it needs. The summary is
     read twice, so it should be cheap to compute.
     """
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, DEFAULT_LIMIT))
-    salts = F.ceil(F.col(row_count) / limit)
+    salts = F.ceil(F.col(row_count) / _setting(rows, HOT_KEY_SETTING, DEFAULT_ROWS_PER_KEY))
     hot = Lookup(summary.where(salts > 1).select(*on, salts.alias("salts")), on)
-    if not hot.size:
+    if hot.is_empty:
         return rows.join(summary, list(on), how)
     salted = _with_one_salt(hot.join(rows, "left"), F.coalesce("salts", F.lit(1))).drop("salts")
     return salted.join(_with_every_salt(summary, salts), [*on, SALT], how).drop(SALT)
 
 
+def _setting(rows: DataFrame, name: str, default: int) -> int:
+    return int(rows.sparkSession.conf.get(name, str(default)))
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About the room that a value takes in memory: a word of 8 bytes, plus its content."""
+    word = F.lit(8).cast("long")
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), word)
+    if isinstance(kind, ArrayType):
+        element = kind.elementType
+        items = F.aggregate(value, word, lambda size, item: size + _bytes_of(item, element))
+        return F.coalesce(items, word)
+    if isinstance(kind, StringType | BinaryType):
+        return F.coalesce(word + F.octet_length(value), word)
+    return word
+
+
 def _with_one_salt(rows: DataFrame, salts: Column) -> DataFrame:
     # A hash rather than a random number, so that a retried task deals its rows the same way.
     return rows.withColumn(SALT, F.pmod(F.xxhash64(*rows.columns), salts))

@@ -1,29 +1,31 @@
 """Exact neighbour search among unit vectors ``x, y, z``, however tightly they are packed.
 
-Space is cut into cubes, and a *probe* visits only the cubes that its reach overlaps. A cube with
-few *sites* is joined to its probes directly. A crowded one is never expanded into pairs: its sites
-go into a k-d tree, and a probe counts whole branches at once.
+Space is cut into cubes, and a *probe* visits only the buckets of *sites* that its reach overlaps.
+A bucket with few sites is joined to its probes directly. A crowded one is never expanded into
+pairs. A probe that covers its bounding box takes its total, one that misses the box is done, and
+only the others look inside: through a k-d tree if the bucket fits in a task, or else by asking the
+same of each of its slices.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridglow.distributed.kd_tree import weights_near
 from gridglow.distributed.lookups import Lookup
-from gridglow.distributed.tasks import ship_with_tasks, spread_groups
+from gridglow.distributed.tasks import spread_groups
+from gridglow.distributed.workspace import materialize
 from gridglow.functions.geo import AXES
 
 CROWDED = 256
-SHARD_SIZE = 250_000
-LEAF_SIZE = 48
+SLICES = 8
 AXIS_BITS = 21
-
-ship_with_tasks(__name__)
+DIMENSIONS = (*AXES, "t")
 
 
 def cube_of(side: float) -> Column:
@@ -43,8 +45,25 @@ def with_cubes_in_reach(probes: DataFrame, side: float, reach: float) -> DataFra
 
 def is_within(reach: float) -> Column:
     """Whether the row's position is at most ``reach`` from that of its ``site`` struct."""
-    offsets = [F.col(axis) - F.col(f"site.{axis}") for axis in AXES]
-    return sum(offset * offset for offset in offsets) <= reach * reach
+    return _no_longer_than([F.col(axis) - F.col("site")[axis] for axis in AXES], reach)
+
+
+def bounding_box(dimensions: Sequence[str] = AXES) -> list[Column]:
+    """Aggregates for the structs ``low`` and ``high``, the corners of a group's bounding box."""
+    return [
+        F.struct(*[extreme(name).alias(name) for name in dimensions]).alias(corner)
+        for corner, extreme in (("low", F.min), ("high", F.max))
+    ]
+
+
+def boxes_in_reach(one: tuple[str, str], other: tuple[str, str], reach: float) -> Column:
+    """Whether two boxes, each named by its low and high corner, come within ``reach``."""
+    (low, high), (other_low, other_high) = map(F.col, one), map(F.col, other)
+    gaps = [
+        F.greatest(low[axis] - other_high[axis], other_low[axis] - high[axis], F.lit(0.0))
+        for axis in AXES
+    ]
+    return _no_longer_than(gaps, reach)
 
 
 def pairs_within(probes: DataFrame, sites: DataFrame, reach: float) -> DataFrame:
@@ -58,38 +77,103 @@ def pairs_within(probes: DataFrame, sites: DataFrame, reach: float) -> DataFrame
     return candidates.where(is_within(reach)).drop("cube")
 
 
-def weights_within(
-    probes: DataFrame,
-    sites: DataFrame,
-    bucket: Sequence[str],
-    reach: float,
-    lookback: int = 0,
-    *,
-    shard_size: int = SHARD_SIZE,
-) -> DataFrame:
-    """Find how much site ``weight`` lies near each probe, among the sites of its ``bucket``.
-
-    Both sides have a position and an integer time ``t``. A site counts if it is within ``reach``
-    and its time is in ``[t - lookback, t]``. The result has the probes' columns and a partial
-    ``weight``; sum it per probe. Probes with nothing near are absent.
+@dataclass(frozen=True)
+class RangeSearch:
+    """Adds up the sites within ``reach`` of a probe whose time is in ``[t - lookback, t]``.
+
+    Probes and sites have a position and an integer time ``t``; sites also have a ``weight``. No
+    task is given much more than ``task_size`` of either.
     """
-    # Fresh aliases let Spark tell the sides apart when probes and sites stem from one table.
-    sites = sites.select(*[F.col(name).alias(name) for name in (*bucket, *AXES, "t", "weight")])
-    site_counts = sites.groupBy(*bucket).count().where(F.col("count") > CROWDED)
-    site_shards = F.ceil(F.col("count") / shard_size).alias("site_shards")
-    crowded = Lookup(site_counts.select(*bucket, site_shards), bucket)
-
-    def join_directly(probes: DataFrame, sites: DataFrame) -> DataFrame:
-        recent = F.col("site.t").between(F.col("t") - lookback, F.col("t"))
-        pairs = probes.join(sites.select(*bucket, F.struct("*").alias("site")), list(bucket))
-        return pairs.where(recent & is_within(reach)).select(*probes.columns, "site.weight")
 
-    if not crowded.size:
-        return join_directly(probes, sites)
-    direct = join_directly(crowded.join(probes, "anti"), crowded.join(sites, "anti"))
-    probe_shards = F.ceil(F.count("*") / shard_size).alias("probe_shards")
-    shards = Lookup(crowded.join(probes).groupBy(*bucket, "site_shards").agg(probe_shards), bucket)
-    return direct.unionByName(_search_shards(probes, sites, shards, reach, lookback))
+    reach: float
+    lookback: int = 0
+    task_size: int = 250_000
+
+    def weights(self, probes: DataFrame, sites: DataFrame, bucket: Sequence[str]) -> DataFrame:
+        """The probes' columns and a partial ``weight``, to be summed, from their own ``bucket``.
+
+        Probes with nothing near are absent.
+        """
+        # Fresh aliases let Spark tell the sides apart when both stem from one table.
+        needed = [*bucket, *DIMENSIONS, "weight"]
+        sites = sites.select(*[F.col(name).alias(name) for name in needed])
+        totals = [F.count("*").alias("site_count"), F.sum("weight").alias("total")]
+        boxes = sites.groupBy(*bucket).agg(*totals, *bounding_box(DIMENSIONS))
+        crowded = Lookup(boxes.where(F.col("site_count") > CROWDED), bucket)
+        if crowded.is_empty:
+            return self._join(probes, sites, bucket)
+
+        visits = crowded.join(probes).withColumn("position", F.struct(*AXES))
+        unsettled = visits.where(self._touches_box() & ~self._covers_box())
+        shards = F.ceil(F.count("*") / self.task_size).alias("shards")
+        asked = materialize(unsettled.groupBy(*boxes.columns).agg(shards))
+
+        whole = visits.where(self._covers_box()).select(*probes.columns, "total")
+        sparse = self._join(crowded.join(probes, "anti"), crowded.join(sites, "anti"), bucket)
+        found = sparse.unionByName(whole.withColumnRenamed("total", "weight"))
+        fits = F.col("site_count") <= self.task_size
+        for chosen, look_inside in ((fits, self._in_tasks), (~fits, self._in_slices)):
+            buckets = Lookup(asked.where(chosen), bucket)
+            if not buckets.is_empty:
+                inside = look_inside(unsettled.select(*probes.columns), sites, buckets)
+                found = found.unionByName(inside)
+        return found
+
+    def _join(self, probes: DataFrame, sites: DataFrame, bucket: Sequence[str]) -> DataFrame:
+        recent = F.col("site.t").between(F.col("t") - self.lookback, F.col("t"))
+        pairs = probes.join(sites.select(*bucket, F.struct("*").alias("site")), list(bucket))
+        return pairs.where(recent & is_within(self.reach)).select(*probes.columns, "site.weight")
+
+    def _in_tasks(self, probes: DataFrame, sites: DataFrame, buckets: Lookup) -> DataFrame:
+        """Deal each bucket's probes into shards, and give every shard a copy of its sites."""
+        columns, reach, lookback = probes.columns, self.reach, self.lookback
+
+        def search(probe_rows: pa.Table, site_rows: pa.Table) -> pa.Table:
+            weight = weights_near(probe_rows, site_rows, reach, lookback)
+            found = probe_rows.select(columns).append_column("weight", pa.array(weight))
+            return found.filter(pa.array(weight > 0))
+
+        task = [*buckets.on, "shard"]
+        one_shard = F.pmod(F.xxhash64(*DIMENSIONS), F.col("shards")).alias("shard")
+        every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
+        return (
+            spread_groups(buckets.join(probes).select(*columns, one_shard), task)
+            .cogroup(spread_groups(buckets.join(sites).select(*sites.columns, every_shard), task))
+            .applyInArrow(search, probes.schema.toNullable().add("weight", "long"))
+        )
+
+    def _in_slices(self, probes: DataFrame, sites: DataFrame, buckets: Lookup) -> DataFrame:
+        """Slice each bucket across its relatively longest dimension, and search the slices."""
+        part, last = f"slice_{len(buckets.on)}", SLICES - 1
+
+        def cut_along(name: str) -> Column:
+            low, extent = F.col("low")[name], F.col("high")[name] - F.col("low")[name]
+            index = F.least(F.floor(F.try_divide(F.col(name) - low, extent) * SLICES), F.lit(last))
+            scale = max(self.lookback, 1) if name == "t" else self.reach
+            return F.struct((extent / scale).alias("length"), index.alias("index"))
+
+        own_slice = F.greatest(*map(cut_along, DIMENSIONS))["index"].alias(part)
+        sliced = materialize(buckets.join(sites).select(*sites.columns, own_slice))
+        every_slice = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(last)))
+        asking = materialize(buckets.join(probes, "semi")).withColumn(part, every_slice)
+        return self.weights(asking, sliced, [*buckets.on, part]).drop(part)
+
+    def _touches_box(self) -> Column:
+        in_time = (F.col("low.t") <= F.col("t")) & (F.col("high.t") >= F.col("t") - self.lookback)
+        return in_time & boxes_in_reach(("position", "position"), ("low", "high"), self.reach)
+
+    def _covers_box(self) -> Column:
+        in_time = (F.col("high.t") <= F.col("t")) & (F.col("low.t") >= F.col("t") - self.lookback)
+        to_farthest_corner = [
+            F.greatest(F.col(axis) - F.col("low")[axis], F.col("high")[axis] - F.col(axis))
+            for axis in AXES
+        ]
+        return in_time & _no_longer_than(to_farthest_corner, self.reach)
+
+
+def _no_longer_than(vector: list[Column], length: float) -> Column:
+    x, y, z = vector
+    return x * x + y * y + z * z <= length * length
 
 
 def _cube_number(indices: list[Column], side: float) -> Column:
@@ -97,73 +181,3 @@ def _cube_number(indices: list[Column], side: float) -> Column:
         raise ValueError("the search distance is too small; the least supported is about 11 metres")
     x, y, z = indices
     return (x * 2**AXIS_BITS + y) * 2**AXIS_BITS + z
-
-
-def _search_shards(
-    probes: DataFrame, sites: DataFrame, shards: Lookup, reach: float, lookback: int
-) -> DataFrame:
-    """Let every shard of a crowded bucket's probes search every shard of its sites."""
-    columns = probes.columns
-
-    def search(probe_rows: pa.Table, site_rows: pa.Table) -> pa.Table:
-        weight = _search_tree(probe_rows, site_rows.sort_by("t"), reach, lookback)
-        found = probe_rows.select(columns).append_column("weight", pa.array(weight))
-        return found.filter(pa.array(weight > 0))
-
-    def by_task(rows: DataFrame, own: str, opposite: str) -> GroupedData:
-        task = [*shards.on, "probe_shard", "site_shard"]
-        return spread_groups(_deal(shards.join(rows), own, opposite), task)
-
-    return (
-        by_task(probes, "probe_shard", "site_shard")
-        .cogroup(by_task(sites, "site_shard", "probe_shard"))
-        .applyInArrow(search, probes.schema.toNullable().add("weight", "long"))
-    )
-
-
-def _deal(rows: DataFrame, own: str, opposite: str) -> DataFrame:
-    """Deal rows into their ``own`` shards, and copy each to every ``opposite`` shard."""
-    return (
-        rows.withColumn(own, F.pmod(F.xxhash64(*AXES, "t"), F.col(f"{own}s")))
-        .withColumn(opposite, F.explode(F.sequence(F.lit(0), F.col(f"{opposite}s") - 1)))
-        .drop(f"{own}s", f"{opposite}s")
-    )
-
-
-def _search_tree(probes: pa.Table, sites: pa.Table, reach: float, lookback: int) -> np.ndarray:
-    """Walk all probes down a k-d tree of the sites, whose branches stay sorted by time."""
-    probe_at, site_at = (np.column_stack([side[axis] for axis in AXES]) for side in (probes, sites))
-    probe_time, site_time = probes["t"].to_numpy(), sites["t"].to_numpy()
-    site_weight = sites["weight"].to_numpy()
-    totals = np.zeros(probes.num_rows, dtype=np.int64)
-
-    pending = [(np.arange(sites.num_rows), np.arange(probes.num_rows))]
-    while pending:
-        branch, asking = pending.pop()
-        if not (len(branch) and len(asking)):
-            continue
-        points, times, weights = site_at[branch], site_time[branch], site_weight[branch]
-        low, high = points.min(axis=0), points.max(axis=0)
-        first = np.searchsorted(times, probe_time[asking] - lookback, "left")
-        last = np.searchsorted(times, probe_time[asking], "right")
-        below, above = low - probe_at[asking], probe_at[asking] - high
-        nearest = np.square(np.maximum(np.maximum(below, above), 0)).sum(axis=1)
-        farthest = np.square(np.minimum(below, above)).sum(axis=1)
-
-        covered = farthest <= reach * reach
-        running = np.concatenate([[0], np.cumsum(weights)])
-        totals[asking[covered]] += running[last[covered]] - running[first[covered]]
-
-        unsettled = ~covered & (nearest <= reach * reach) & (first < last)
-        asking, first, last = asking[unsettled], first[unsettled], last[unsettled]
-        if (last - first).max(initial=0) > LEAF_SIZE:
-            axis = np.argmax(high - low)
-            upper = points[:, axis] - low[axis] > (high[axis] - low[axis]) / 2
-            pending += [(branch[upper], asking), (branch[~upper], asking)]
-            continue
-        while len(asking):
-            near = np.square(probe_at[asking] - points[first]).sum(axis=1) <= reach * reach
-            totals[asking] += near * weights[first]
-            more = first + 1 < last
-            asking, first, last = asking[more], first[more] + 1, last[more]
-    return totals

@@ -8,9 +8,11 @@ from collections.abc import Sequence
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(PARTITIONS_SETTING))
 
 
 def spread_groups(rows: DataFrame, keys: Sequence[str]) -> GroupedData:

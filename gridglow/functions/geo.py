@@ -24,6 +24,13 @@ def is_usable_box() -> Column:
     return corners_valid & (F.col("south") <= F.col("north"))
 
 
+def box_holds(lat: ColumnLike, lon: ColumnLike) -> Column:
+    """Whether the usable box in ``west, south, east, north`` holds a point, edges included."""
+    west, east, lon = F.col("west"), F.col("east"), as_column(lon)
+    across = F.when(west <= east, lon.between(west, east)).otherwise((lon >= west) | (lon <= east))
+    return as_column(lat).between(F.col("south"), F.col("north")) & across
+
+
 def box_center() -> dict[str, Column]:
     """``lat`` and ``lon`` of the middle of the box in ``west, south, east, north``."""
     middle = (F.col("west") + F.col("east")) / 2

@@ -12,6 +12,7 @@ from gridglow.functions.columns import ColumnLike, quotient
 
 MICROS = 1_000_000
 MINUTE = 60
+HOUR = 3600
 DAY = 86400
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 

@@ -61,6 +61,7 @@ def backfill_history(
         sliding_activity(posts, cadence, time="ts")
         .withColumns(grid.center() | {"date": utc_date("as_of")})
         .select("cell_id", "as_of", "center_lat", "center_lon", "activity", "date")
+        .hint("rebalance", "date")
     )
     if not dates:
         return write_dataset(history, output, HISTORY, partition_by=["date"])

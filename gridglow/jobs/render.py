@@ -25,6 +25,15 @@ def render_heat_map(writes: DataFrame, output: str, view: Viewport = WORLD_VIEW)
     return write_dataset(draw_active_cells(active, view), output, "heat_map")
 
 
+def world_map_png(pixels: DataFrame, view: Viewport = WORLD_VIEW) -> bytes:
+    """One frame's coloured pixels as a PNG image, whose size is fixed by the viewport."""
+    size = pixels.sparkSession.range(1).withColumns(
+        {"width": F.lit(view.width), "height": F.lit(view.height)}
+    )
+    image = encode_images(pixels.withColumn("id", F.lit(0).cast("long")), size, ["id"])
+    return bytes(image.first().png)
+
+
 def render_timelapse(
     posts: DataFrame, output: str, grid: Grid = WORLD_GRID, view: Viewport = WORLD_VIEW
 ) -> DataFrame:

@@ -1,31 +1,48 @@
 """Topics learned from what regions write, and each region's mix of them.
 
-Single posts are too short for a topic model, so a cell's posts are pooled into one document
-(Mehrotra et al., "Improving LDA topic models for microblogs", 2013). Counting the words is the only
-step that grows with the posts: the corpus is at most the grid times the model's vocabulary.
+Single posts are too short for a topic model, so a cell's posts are pooled into one document. Words
+are hashed into a fixed number of slots, so all of them take part while the model stays at topics
+times slots and the corpus at cells times slots. Only counting the words grows with the posts.
+
+The model is probabilistic latent semantic analysis (Hofmann, 1999), fitted by EM passes over the
+corpus. It starts from a k-means clustering of the documents, because from a random start distinct
+themes often end up sharing one topic.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridglow.distributed.tasks import ship_with_tasks
 from gridglow.distributed.workspace import materialize
 from gridglow.operators.words import word_counts
 
-TOPIC_MIX = "cell_id BIGINT, topic_id INT, share DOUBLE, top_words STRING"
+# Imagined occurrences, which keep every topic possible in a cell and every word in a topic.
+MIX_PRIOR = 0.05
+WORD_PRIOR = 0.01
+INFERENCE_STEPS = 15
+
+ship_with_tasks(__name__)
 
 
 @dataclass(frozen=True)
 class TopicSettings:
+    """A cell weighs as at most ``document_weight`` words, so that no city dominates the topics."""
+
     topics: int = 12
-    vocabulary: int = 5000
-    iterations: int = 15
+    slots: int = 2**14
+    document_weight: int = 500
+    passes: int = 6
+    partitions: int = 8
     label_words: int = 8
     seed: int = 1
 
@@ -35,58 +52,117 @@ def regional_topics(
 ) -> DataFrame:
     """Each topic's ``share`` of each cell that has words, with the topic's ``top_words``.
 
-    A cell's shares sum to 1; a cell that uses no word of the vocabulary gets an even mix.
+    A cell's shares sum to 1. There are fewer topics if there are not enough different cells.
     """
     settings = settings or TopicSettings()
-    spark = posts.sparkSession
-    counts = materialize(word_counts(posts, stop_words))
-    vocabulary = materialize(_vocabulary(counts, settings.vocabulary))
-    words = [row.word for row in vocabulary.collect()]
-    if not words:
-        return spark.createDataFrame([], TOPIC_MIX)
-
-    corpus = materialize(_documents(counts, vocabulary, words))
-    model = LDA(
-        k=settings.topics,
-        maxIter=settings.iterations,
-        optimizer="online",
-        subsamplingRate=0.5,
-        learningOffset=1.0,
-        seed=settings.seed,
-    ).fit(corpus)
-
-    labels = [
-        " ".join(words[index] for index in topic.termIndices)
-        for topic in sorted(model.describeTopics(settings.label_words).collect())
-    ]
-    mix = vector_to_array("topicDistribution")
-    even = F.array_repeat(F.lit(1 / settings.topics), settings.topics)
-    shares = F.posexplode(F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(even))
+    slot = F.pmod(F.hash("word"), F.lit(settings.slots))
+    counts = materialize(word_counts(posts, stop_words).withColumn("slot", slot))
+    if counts.isEmpty():
+        schema = "cell_id BIGINT, topic_id INT, share DOUBLE, top_words STRING"
+        return posts.sparkSession.createDataFrame([], schema)
+
+    corpus = materialize(_documents(counts, settings))
+    topics = _clustered_topics(corpus, settings)
+    for _ in range(settings.passes):
+        topics = _improve(corpus, topics)
+    labelled = _mixes(corpus, topics).join(_labels(counts, topics, settings), "topic_id")
+    return labelled.select("cell_id", "topic_id", "share", "top_words")
+
+
+def _documents(counts: DataFrame, settings: TopicSettings) -> DataFrame:
+    """Each cell's ``slots``, their ``weights`` and its total ``weight``, in a repeatable order."""
     return (
-        model.transform(corpus)
-        .withColumn("mix", mix)
-        .select("cell_id", shares.alias("topic_id", "share"))
-        .withColumn("top_words", F.get(F.lit(labels), "topic_id"))
+        counts.groupBy("cell_id", "slot")
+        .agg(F.sum("occurrences").alias("count"))
+        .repartition(settings.partitions, "cell_id")
+        .groupBy("cell_id")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("slot", "count"))).alias("entries"),
+            F.sum("count").alias("total"),
+        )
+        .withColumn("weight", F.least("total", F.lit(settings.document_weight)))
+        .withColumn("scale", F.col("weight") / F.col("total"))
+        .select(
+            "cell_id",
+            "weight",
+            F.col("entries.slot").alias("slots"),
+            F.transform("entries.count", lambda count: count * F.col("scale")).alias("weights"),
+        )
+        .sortWithinPartitions("cell_id")
     )
 
 
-def _vocabulary(counts: DataFrame, size: int) -> DataFrame:
-    """The model's words: those with most occurrences, damped so that no one cell decides."""
-    weights = counts.groupBy("word").agg(F.sum(F.ceil(F.sqrt("occurrences"))).alias("weight"))
-    return weights.orderBy(F.desc("weight"), "word").limit(size).select("word")
+def _clustered_topics(corpus: DataFrame, settings: TopicSettings) -> np.ndarray:
+    size = settings.slots
 
+    # The cosine of square roots measures how much two word distributions overlap.
+    @F.udf(VectorUDT(), useArrow=False)
+    def roots(slots, weights):
+        return Vectors.sparse(size, slots, np.sqrt(weights))
 
-def _documents(counts: DataFrame, vocabulary: DataFrame, words: list[str]) -> DataFrame:
-    """One ``features`` vector per cell, of logarithmic counts so that no city dominates."""
-    repeats = F.floor(F.log2(F.col("occurrences") + 1)).cast("int")
-    known_words = F.when(F.col("known"), F.array_repeat("word", repeats))
-    tokens = (
-        counts.join(F.broadcast(vocabulary.withColumn("known", F.lit(True))), "word", "left")
-        .groupBy("cell_id")
-        .agg(F.collect_list(known_words).alias("tokens"))
-        .select("cell_id", F.flatten("tokens").alias("tokens"))
+    clustering = KMeans(
+        k=settings.topics,
+        distanceMeasure="cosine",
+        weightCol="weight",
+        maxIter=settings.passes,
+        seed=settings.seed,
+    ).fit(materialize(corpus.select("weight", roots("slots", "weights").alias("features"))))
+    return _as_topics(settings.document_weight * np.square(clustering.clusterCenters()))
+
+
+def _improve(corpus: DataFrame, topics: np.ndarray) -> np.ndarray:
+    """One EM pass: each task shares out its words among the topics and returns the totals."""
+
+    def share_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals = np.zeros_like(topics)
+        for batch in batches:
+            for slots, weights in zip(batch["slots"], batch["weights"]):
+                totals[:, slots] += _attribute(topics[:, slots], weights)
+        yield pd.DataFrame({"totals": [totals.tobytes()]})
+
+    # One matrix of the model's size for each of the corpus's few partitions.
+    partials = corpus.mapInPandas(share_out, "totals BINARY").collect()
+    return _as_topics(sum(np.frombuffer(row.totals) for row in partials).reshape(topics.shape))
+
+
+def _mixes(corpus: DataFrame, topics: np.ndarray) -> DataFrame:
+    def mix(slots: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        amounts = _attribute(topics[:, slots], weights).sum(axis=1) + MIX_PRIOR
+        return amounts / amounts.sum()
+
+    @F.pandas_udf("ARRAY<DOUBLE>")
+    def mixes(slots: pd.Series, weights: pd.Series) -> pd.Series:
+        return pd.Series(map(mix, slots, weights))
+
+    shares = F.posexplode(mixes("slots", "weights")).alias("topic_id", "share")
+    return corpus.select("cell_id", shares)
+
+
+def _attribute(likelihoods: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """How much of each word's weight in one document stems from each topic."""
+    mix = np.ones(len(likelihoods))
+    for _ in range(INFERENCE_STEPS):
+        mix = mix * (likelihoods @ (weights / (mix @ likelihoods))) + MIX_PRIOR
+    return mix[:, None] * likelihoods * (weights / (mix @ likelihoods))
+
+
+def _as_topics(word_weights: np.ndarray) -> np.ndarray:
+    smoothed = word_weights + WORD_PRIOR
+    return smoothed / smoothed.sum(axis=1, keepdims=True)
+
+
+def _labels(counts: DataFrame, topics: np.ndarray, settings: TopicSettings) -> DataFrame:
+    """Each topic's heaviest slots, each spelled as the commonest word that falls into it."""
+    slots = np.argsort(-topics, axis=1)[:, : settings.label_words]
+    topic_ids, places = np.indices(slots.shape, dtype=np.int32).reshape(2, -1)
+    heaviest = pa.table({"topic_id": topic_ids, "place": places, "slot": slots.ravel()})
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return (
+        counts.join(F.broadcast(counts.sparkSession.createDataFrame(heaviest)), "slot")
+        .groupBy("topic_id", "place", "word")
+        .agg(F.sum("occurrences").alias("occurrences"))
+        .groupBy("topic_id", "place")
+        .agg(F.min_by("word", F.struct(-F.col("occurrences"), "word")).alias("word"))
+        .groupBy("topic_id")
+        .agg(F.array_join(in_order, " ").alias("top_words"))
     )
-    vectorizer = CountVectorizerModel.from_vocabulary(words, "tokens", "features")
-    tasks = counts.sparkSession.sparkContext.defaultParallelism
-    documents = vectorizer.transform(tokens).select("cell_id", "features")
-    return documents.repartition(tasks, "cell_id").sortWithinPartitions("cell_id")

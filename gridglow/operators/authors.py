@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from gridglow.distributed.ordered import OrderedRows
 from gridglow.distributed.workspace import materialize
 from gridglow.functions.columns import clamp
+from gridglow.functions.geo import distance_km
 from gridglow.functions.ticks import (
+    HOUR,
     LAST_MINUTE,
     MINUTE,
     Cadence,
@@ -84,24 +86,50 @@ def stationary_sources(posts: DataFrame, min_posts: int = 3, min_percent: int =
     )
 
 
-def cell_flows(posts: DataFrame) -> DataFrame:
-    """Moves between cells from one of an author's distinct posts to the next, by creation time."""
-    trail = posts.select("user_id", "ts", "post_id", "cell_id")
+def consecutive_posts(posts: DataFrame, *columns: str) -> DataFrame:
+    """Each distinct post with a struct ``before``: ``ts`` and ``columns`` of its author's last one.
+
+    Posts are ordered by creation time; those without one, or without an author, are left out.
+    """
+    trail = posts.select("user_id", "ts", "post_id", *columns).dropna(subset=["user_id", "ts"])
     # Sorting samples its input before it reads it; storing the input avoids computing it twice.
-    trail = materialize(trail.where(F.isnotnull("user_id") & F.isnotnull("ts")))
-    steps = OrderedRows.sort(trail, "user_id", "ts", "post_id")
-    before = F.col("before")
-    moved = (before["user_id"] == F.col("user_id")) & (before["cell_id"] != F.col("cell_id"))
-    route = [before["cell_id"].alias("from_cell_id"), F.col("cell_id").alias("to_cell_id")]
+    ordered = OrderedRows.sort(materialize(trail), "user_id", "ts", "post_id")
+    steps = ordered.with_previous("before", "user_id", "ts", *columns).rows
+    return steps.where(F.col("before.user_id") == F.col("user_id"))
+
+
+def cell_flows(posts: DataFrame) -> DataFrame:
+    """Moves between cells from one of an author's distinct posts to the next."""
+    origin, destination = F.col("before.cell_id"), F.col("cell_id")
     return (
-        steps.with_previous("before", "user_id", "ts", "cell_id")
-        .rows.where(moved)
-        .groupBy(*route)
+        consecutive_posts(posts, "cell_id")
+        .where(origin != destination)
+        .groupBy(origin.alias("from_cell_id"), destination.alias("to_cell_id"))
         .agg(
             F.count("*").alias("moves"),
             F.count_distinct("user_id").alias("authors"),
-            F.avg(seconds_between(before["ts"], "ts")).alias("mean_seconds"),
+            F.avg(seconds_between("before.ts", "ts")).alias("mean_seconds"),
+        )
+    )
+
+
+def impossible_travel(posts: DataFrame, max_kmh: float = 1000, slack_km: float = 100) -> DataFrame:
+    """Authors whose consecutive posts lie farther apart than ``max_kmh`` and ``slack_km`` allow.
+
+    Their coordinates are made up or their account is shared, so the heat they cause is suspect.
+    """
+    km = F.col("km")
+    is_jump = km > slack_km + max_kmh * seconds_between("before.ts", "ts") / HOUR
+    return (
+        consecutive_posts(posts, "lat", "lon")
+        .withColumn("km", distance_km("before.lat", "before.lon", "lat", "lon"))
+        .groupBy("user_id")
+        .agg(
+            F.count("*").alias("steps"),
+            F.count_if(is_jump).alias("jumps"),
+            F.max(F.when(is_jump, km)).alias("longest_jump_km"),
         )
+        .where(F.col("jumps") > 0)
     )
 
 

@@ -53,7 +53,7 @@ def match_filters(points: DataFrame, boxes: DataFrame, index: Grid = INDEX_GRID)
         return F.col("lat").between(box.south, box.north) & F.col("lon").between(box.west, box.east)
 
     located = points.withColumn("index_cell", index.locate())
-    near = Lookup(_file_boxes(boxes, index), ["index_cell"], F.size("boxes")).join(located)
+    near = Lookup(_file_boxes(boxes, index), ["index_cell"]).join(located)
     return near.where(F.exists("boxes", holds_point)).select("filter_id", *points.columns)
 
 

@@ -72,7 +72,7 @@ def with_country(points: DataFrame, borders: DataFrame) -> DataFrame:
         return (edge.y0 <= lat) & (lat < edge.y1) & (edge.x0.isNull() | to_the_east)
 
     located = points.withColumns({"band": _slot(lat, 90), "slot": _slot(lon, 180)})
-    near = Lookup(_index(borders), ["band", "slot"], F.size("edges")).join(located)
+    near = Lookup(_index(borders), ["band", "slot"]).join(located)
     inside = F.size(F.filter("edges", is_crossed)) % 2 == 1
     return near.where(inside).select(*points.columns, "country_id")
 

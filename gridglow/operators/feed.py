@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, VariantType
 
 from gridglow.functions import strict_json
 from gridglow.functions.strict_json import as_integer, as_number, as_string, is_object, member
+from gridglow.functions.ticks import arrival_minute
 
 # Members are read as variants and typed one by one, so one of the wrong type spoils no other.
 MEMBERS = ("post_id", "user_id", "place_id", "ts_ms", "text", "lang", "geo", "delete", "limit")
@@ -64,8 +65,6 @@ def parse_feed(lines: DataFrame) -> DataFrame:
 
 def feed_health(lines: DataFrame) -> DataFrame:
     """Per connection: the lines and posts that it delivered, and the posts the source withheld."""
-    # A limit notice carries the connection's total so far, so the greatest one is the total.
-    withheld = F.greatest(F.max("withheld"), F.lit(0))
     offered = F.col("post_count") + F.col("withheld").cast("double")
     return (
         parse_feed(lines)
@@ -75,12 +74,43 @@ def feed_health(lines: DataFrame) -> DataFrame:
             F.min("received_at").alias("first_received"),
             F.max("received_at").alias("last_received"),
             F.count("post_id").alias("post_count"),
-            withheld.alias("withheld"),
+            _total_withheld().alias("withheld"),
         )
         .withColumn("delivered_share", F.try_divide("post_count", offered))
     )
 
 
+def withheld_per_minute(lines: DataFrame) -> DataFrame:
+    """Per minute: the posts delivered, those the source reported as withheld, and a ``correction``.
+
+    The source throttles when the world is busiest, which flattens every peak on the map. A minute's
+    activity times its correction estimates the true volume.
+    """
+    minutes = (
+        parse_feed(lines)
+        .groupBy("conn_id", arrival_minute())
+        .agg(F.count("post_id").alias("posts"), _total_withheld().alias("total"))
+    )
+    # A connection has just one row per minute here, however many lines it delivered.
+    earlier = (
+        Window.partitionBy("conn_id")
+        .orderBy("minute_start")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    increase = F.col("total") - F.coalesce(F.max("total").over(earlier), F.lit(0))
+    return (
+        minutes.withColumn("withheld", F.greatest(increase, F.lit(0)))
+        .groupBy("minute_start")
+        .agg(F.sum("posts").alias("post_count"), F.try_sum("withheld").alias("withheld"))
+        .withColumn("correction", 1 + F.try_divide("withheld", "post_count"))
+    )
+
+
+def _total_withheld() -> Column:
+    # A limit notice carries its connection's total so far, so the greatest one is the total.
+    return F.greatest(F.max("withheld"), F.lit(0))
+
+
 def _coordinate(name: str) -> Column:
     number = as_number(member(F.col("body.geo"), name))
     # A variant holds -0.0 as the decimal 0, so the sign of a zero is looked up in the text.

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridglow.distributed import proximity
@@ -18,6 +18,8 @@ from gridglow.distributed.workspace import materialize
 from gridglow.functions.geo import AXES, chord_length, unit_vector
 from gridglow.functions.ticks import LAST_MINUTE, MICROS
 
+SITE_BOX = ("site.low", "site.high")
+
 
 def nearby_trailing_count(
     posts: DataFrame, radius_km: float = 0.25, window: int = LAST_MINUTE.window
@@ -34,12 +36,10 @@ def nearby_trailing_count(
 
     this_and_last_period = F.explode(F.array("period", F.col("period") - lookback))
     probes = proximity.with_cubes_in_reach(sites.withColumnRenamed("weight", "posts"), side, reach)
-    found = proximity.weights_within(
+    found = proximity.RangeSearch(reach, lookback).weights(
         probes.withColumn("period", this_and_last_period),
         sites.withColumn("cube", proximity.cube_of(side)),
         ["cube", "period"],
-        reach,
-        lookback,
     )
     others = found.groupBy(*site, "posts").agg((F.sum("weight") - 1).alias("nearby_count"))
     counted = join_summary(arrivals, materialize(others), site, row_count="posts")
@@ -96,8 +96,7 @@ def _describe_cubes(points: DataFrame) -> DataFrame:
     return points.groupBy("cube").agg(
         F.count("*").alias("posts"),
         F.min("post_id").alias("node"),
-        F.struct(*[F.min(axis).alias(axis) for axis in AXES]).alias("low"),
-        F.struct(*[F.max(axis).alias(axis) for axis in AXES]).alias("high"),
+        *proximity.bounding_box(),
         *[F.min_by(axis, "post_id").alias(axis) for axis in AXES],
     )
 
@@ -113,7 +112,8 @@ def _link_core_nodes(
     samples = cubes.drop("cube", "posts")
     adjacent = materialize(
         proximity.pairs_within(samples, samples, 3 * reach)
-        .where((F.col("node") >= F.col("site.node")) & _box_in_reach("low", "high", reach))
+        .where(F.col("node") >= F.col("site.node"))
+        .where(proximity.boxes_in_reach(("low", "high"), SITE_BOX, reach))
         .select("node", "site", proximity.is_within(reach).alias("linked"))
         .withColumn("other", F.col("site.node"))
     )
@@ -127,7 +127,7 @@ def _link_core_nodes(
         .where(F.col("component") != F.col("other_component"))
     )
     doubtful = Lookup(apart, ["node"])
-    if not doubtful.size:
+    if doubtful.is_empty:
         return evident
     merged = connected_components(_touching_components(doubtful, dense_sites, reach).toDF(*edge))
     relabelled = evident.join(merged.toDF("component", "merged"), "component", "left")
@@ -137,22 +137,9 @@ def _link_core_nodes(
 def _touching_components(doubtful: Lookup, dense_sites: DataFrame, reach: float) -> DataFrame:
     probes = (
         doubtful.join(dense_sites.select("node", F.struct(*AXES).alias("position")))
-        .where(_box_in_reach("position", "position", reach))
+        .where(proximity.boxes_in_reach(("position", "position"), SITE_BOX, reach))
         .select("other", "component", "other_component", "position.*", F.lit(0).alias("t"))
     )
     targets = dense_sites.withColumns({"other": F.col("node"), "t": F.lit(0)})
-    touching = proximity.weights_within(probes, targets, ["other"], reach)
+    touching = proximity.RangeSearch(reach).weights(materialize(probes), targets, ["other"])
     return touching.select("component", "other_component").distinct()
-
-
-def _box_in_reach(low: str, high: str, reach: float) -> Column:
-    """Whether the box between two corners comes within ``reach`` of the box of ``site``."""
-    gaps = [
-        F.greatest(
-            F.col(low)[axis] - F.col("site.high")[axis],
-            F.col("site.low")[axis] - F.col(high)[axis],
-            F.lit(0.0),
-        )
-        for axis in AXES
-    ]
-    return sum(gap * gap for gap in gaps) <= reach * reach

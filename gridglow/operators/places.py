@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from gridglow.distributed.lookups import Lookup
 from gridglow.distributed.workspace import materialize
 from gridglow.functions.columns import quotient
-from gridglow.functions.geo import AXES, box_center, distance_km, is_usable_box, unit_vector
+from gridglow.functions.geo import (
+    AXES,
+    box_center,
+    box_holds,
+    distance_km,
+    is_usable_box,
+    unit_vector,
+)
 from gridglow.functions.grid import WORLD_GRID, Grid
 from gridglow.operators.posts import with_cell_id
 
@@ -43,6 +50,25 @@ def place_fallback_activity(
     )
 
 
+def place_agreement(points: DataFrame, places: DataFrame) -> DataFrame:
+    """Per tagged place with a usable box: how many of its posts' points lie inside or elsewhere.
+
+    A point that fits only with latitude and longitude exchanged counts as swapped. Such points pass
+    every range check, yet light up the wrong part of the map.
+    """
+    inside, fits_swapped = box_holds("lat", "lon"), box_holds("lon", "lat")
+    return (
+        Lookup(places.where(is_usable_box()).drop("place_name", "kind"), ["place_id"])
+        .join(points.select("place_id", "lat", "lon"))
+        .groupBy("place_id")
+        .agg(
+            F.count_if(inside).alias("inside_count"),
+            F.count_if(~inside & fits_swapped).alias("swapped_count"),
+            F.count_if(~inside & ~fits_swapped).alias("elsewhere_count"),
+        )
+    )
+
+
 def cities(places: DataFrame) -> DataFrame:
     """``place_id``, ``place_name`` and the centre ``lat, lon`` of every city with a usable box."""
     usable = places.where((F.col("kind") == "city") & is_usable_box())
@@ -65,7 +91,7 @@ def with_nearest_city(
     located = points.withColumn("search_cell", Grid(steps[-1]).locate())
     shortlists = _shortlists(city_centres, [Grid(step) for step in steps])
     return (
-        Lookup(shortlists, ["search_cell"], F.size("shortlist"))
+        Lookup(shortlists, ["search_cell"])
         .join(located)
         .withColumn("nearest", F.array_min(F.transform("shortlist", offer)))
         .select(*points.columns, "nearest.city_id", "nearest.city_km")

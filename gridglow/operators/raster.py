@@ -121,7 +121,7 @@ def _paint_balanced(
     """Paint crowded tiles in shards whose pixels are multiplied, and all other tiles at once."""
     load = stamps.groupBy(*tile).agg(F.ceil(F.count("*") / points_per_task).alias("shards"))
     crowded = Lookup(load.where(F.col("shards") > 1), tile)
-    if not crowded.size:
+    if crowded.is_empty:
         return _paint(stamps, image, tile)
     shard = F.pmod(F.xxhash64("x", "y", "intensity"), F.col("shards"))
     layers = _paint(crowded.join(stamps).withColumn("shard", shard), image, [*tile, "shard"])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridglow.operators import boxes, countries, places
+from gridglow.operators.posts import drop_unlocated
 from gridglow.plans.inputs import located_posts
 from gridglow.sources.tables import read_table
 
@@ -23,8 +24,14 @@ def place_fallback_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_city_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts per nearest city, which give the activity a name."""
+    points = drop_unlocated(read_table(spark, data_dir, "posts", spread=True))
+    return places.nearest_city_activity(points, read_table(spark, data_dir, "places"))
+
+
+def place_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each place, whether the posts tagged with it have points that lie in it."""
     gazetteer = read_table(spark, data_dir, "places")
-    return places.nearest_city_activity(located_posts(spark, data_dir), gazetteer)
+    return places.place_agreement(located_posts(spark, data_dir), gazetteer)
 
 
 def country_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,18 @@
 
 from gridglow.plans.inputs_sql import POSTS, USABLE_BOX, cell_of, km_between
 
+
+def _box_holds(lat: str, lon: str) -> str:
+    return f"""({lat} BETWEEN south AND north AND CASE WHEN west > east
+        THEN {lon} >= west OR {lon} <= east ELSE {lon} BETWEEN west AND east END)"""
+
+
 # matches: every located delivery, once for each filter that holds it.
 FILTER_MATCHES = f"""
 matches AS (
     SELECT DISTINCT delivery, filter_id, post_id, received_at, t, lat, lon
     FROM (SELECT row_number() OVER () AS delivery, * FROM located)
-    JOIN (SELECT * FROM watch_boxes WHERE {USABLE_BOX})
-        ON lat BETWEEN south AND north
-        AND CASE WHEN west > east THEN lon >= west OR lon <= east ELSE lon BETWEEN west AND east END
+    JOIN (SELECT * FROM watch_boxes WHERE {USABLE_BOX}) ON {_box_holds("lat", "lon")}
 )"""
 
 POSTS_PER_FILTER = f"""
@@ -46,6 +50,18 @@ FROM cities LEFT JOIN choices ON nearest.id = place_id
 GROUP BY place_id, place_name
 """
 
+POINTS_INSIDE_THEIR_PLACE = f"""
+WITH {POSTS}
+SELECT place_id, count(*) FILTER (inside) AS inside_count,
+    count(*) FILTER (swapped AND NOT inside) AS swapped_count,
+    count(*) - inside_count - swapped_count AS elsewhere_count
+FROM (
+    SELECT place_id, {_box_holds("lat", "lon")} AS inside, {_box_holds("lon", "lat")} AS swapped
+    FROM located JOIN places USING (place_id) WHERE {USABLE_BOX}
+)
+GROUP BY place_id
+"""
+
 COUNTS_PER_COUNTRY = f"""
 WITH {POSTS},
 steps AS (

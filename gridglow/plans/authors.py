@@ -30,3 +30,8 @@ def stationary_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def cell_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """How authors move between cells from one post to their next."""
     return authors.cell_flows(distinct_posts(spark, data_dir))
+
+
+def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that move faster than an airliner between posts, and so fake their location."""
+    return authors.impossible_travel(distinct_posts(spark, data_dir))

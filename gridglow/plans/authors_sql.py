@@ -1,6 +1,6 @@
 """The results of :mod:`gridglow.plans.authors` in DuckDB SQL."""
 
-from gridglow.plans.inputs_sql import POSTS, SECOND, at_ticks
+from gridglow.plans.inputs_sql import MINUTE, POSTS, SECOND, at_ticks, floor_to, km_between
 
 AUTHORS_PER_TICK = f"""
 WITH {POSTS}
@@ -31,3 +31,28 @@ SELECT from_cell_id, to_cell_id, count(*) AS moves, count(DISTINCT user_id) AS a
     avg(seconds) AS mean_seconds
 FROM steps WHERE from_cell_id <> to_cell_id GROUP BY ALL
 """
+
+IMPOSSIBLE_JUMPS = f"""
+WITH {POSTS},
+trails AS (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY created, post_id) AS place
+    FROM firsts WHERE created IS NOT NULL
+),
+steps AS (
+    SELECT a.user_id, {km_between("a", "b")} AS km,
+        km > 100 + 1000 * ((b.created - a.created) / {3600 * SECOND}) AS is_jump
+    FROM trails a JOIN trails b ON b.user_id = a.user_id AND b.place = a.place + 1
+)
+SELECT user_id, count(*) AS steps, count(*) FILTER (is_jump) AS jumps,
+    max(km) FILTER (is_jump) AS longest_jump_km
+FROM steps GROUP BY user_id HAVING jumps > 0
+"""
+
+EXACT_AUTHORS_PER_PERIOD = f"""
+WITH {POSTS}
+SELECT DISTINCT cell_id, make_timestamp({floor_to("t", 5 * MINUTE)}) AS period_start,
+    count(*) OVER (PARTITION BY cell_id, period_start) AS post_count,
+    count(DISTINCT user_id) OVER (PARTITION BY cell_id, period_start) AS authors,
+    count(DISTINCT user_id) OVER (PARTITION BY cell_id ORDER BY period_start) AS so_far
+FROM located WHERE user_id IS NOT NULL
+"""

@@ -30,6 +30,11 @@ def feed_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.feed_health(read_table(spark, data_dir, "feed_lines"))
 
 
+def withheld_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many posts the source withheld in each minute, and the factor that makes up for them."""
+    return feed.withheld_per_minute(read_table(spark, data_dir, "feed_lines"))
+
+
 def coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each minute's deliveries reaches the map, and what is wrong with the rest."""
     return delivery.coverage_report(read_table(spark, data_dir, "posts"))

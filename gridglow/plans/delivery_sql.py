@@ -40,6 +40,21 @@ FROM (SELECT *, {json_integer("limit.track")} AS track FROM lines)
 GROUP BY conn_id
 """
 
+WITHHELD_PER_MINUTE = f"""
+WITH {LINES},
+totals AS (
+    SELECT *, greatest(max({json_integer("limit.track")}) OVER in_order, 0) AS total
+    FROM lines WINDOW in_order AS (PARTITION BY conn_id ORDER BY t, line_id)
+)
+SELECT make_timestamp({floor_to("t", MINUTE)}) AS minute_start, count(post_id) AS post_count,
+    sum(increase)::BIGINT AS withheld, 1 + withheld / nullif(post_count, 0) AS correction
+FROM (
+    SELECT *, total - lag(total, 1, 0) OVER (PARTITION BY conn_id ORDER BY t, line_id) AS increase
+    FROM totals
+)
+GROUP BY 1
+"""
+
 COVERAGE = f"""
 WITH {POSTS}
 SELECT minute_start, count(*) AS row_count, count(cell_id) AS located_count,
@@ -75,3 +90,9 @@ FULL JOIN (
     FROM dated GROUP BY 1, 2
 ) USING (minute_start, cell_id)
 """
+
+SORTED_DELAYS = f"""
+WITH {POSTS}
+SELECT cell_id, list_sort(list((t - created) / {SECOND})) AS delays
+FROM located WHERE created IS NOT NULL GROUP BY cell_id
+"""

@@ -181,3 +181,10 @@ SELECT zoom, x // 256 AS tile_x, y // 256 AS tile_y, x % 256 AS px, y % 256 AS p
     {intensity_of("post_count", "max(post_count) OVER (PARTITION BY zoom)")} AS intensity
 FROM counts
 """
+
+ALL_DOTS = f"""
+WITH {POSTS}
+SELECT post_id, cell_id, lat, lon, count(*) OVER (PARTITION BY cell_id) AS n,
+    row_number() OVER (PARTITION BY cell_id ORDER BY t, post_id) <= n // 2 AS early
+FROM firsts
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridglow.distributed.tasks import shuffle_partitions
 from gridglow.distributed.workspace import new_folder
 from gridglow.functions.grid import WORLD_GRID, Grid
 from gridglow.operators.posts import drop_unlocated, first_deliveries, on_grid
@@ -27,10 +28,17 @@ def distinct_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_grid(first_deliveries(read_table(spark, data_dir, "posts")))
 
 
+def regional_texts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The located deliveries, spread over all cores for the work on text, and the stop words."""
+    posts = read_table(spark, data_dir, "posts", spread=True)
+    return on_grid(posts), read_table(spark, data_dir, "stop_words")
+
+
 def fresh_target(spark: SparkSession) -> Target:
-    """A target for a streaming job that reads what is there and ends."""
+    """A target for a streaming job that reads what is there and ends, with a task per core."""
     folder = new_folder(spark, "stream")
-    return Target(f"{folder}/table", f"{folder}/checkpoint")
+    partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return Target(f"{folder}/table", f"{folder}/checkpoint", partitions=partitions)
 
 
 def replayed_posts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Target]:

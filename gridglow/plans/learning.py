@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridglow.models import anomalies, forecast, geolocation, hubs, topics
 from gridglow.operators.posts import first_deliveries, with_cell_id
-from gridglow.plans.inputs import gridded_posts, located_posts
+from gridglow.plans.inputs import gridded_posts, located_posts, regional_texts
 from gridglow.sources.tables import read_table
 
 FORECAST_FROM = datetime(2024, 1, 1, 0, 5)
@@ -37,8 +37,7 @@ def activity_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regional_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell's mix of the topics that are learned from all cells."""
-    stop_words = read_table(spark, data_dir, "stop_words")
-    return topics.regional_topics(gridded_posts(spark, data_dir), stop_words)
+    return topics.regional_topics(*regional_texts(spark, data_dir))
 
 
 def activity_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,38 +6,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridglow.operators import similarity, words
 from gridglow.operators.posts import first_deliveries, on_grid
-from gridglow.plans.inputs import gridded_posts
+from gridglow.plans.inputs import gridded_posts, regional_texts
 from gridglow.sources.tables import read_table
 
 
 def top_words_per_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent words of each cell."""
-    return words.top_words_per_cell(gridded_posts(spark, data_dir), _stop_words(spark, data_dir))
+    return words.top_words_per_cell(*regional_texts(spark, data_dir))
 
 
 def distinctive_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten words that best set each cell apart from the others."""
-    return words.distinctive_words(gridded_posts(spark, data_dir), _stop_words(spark, data_dir))
+    return words.distinctive_words(*regional_texts(spark, data_dir))
 
 
 def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that rise sharply in a cell from one five-minute period to the next."""
-    return words.trending_words(gridded_posts(spark, data_dir), _stop_words(spark, data_dir))
+    return words.trending_words(*regional_texts(spark, data_dir))
 
 
 def word_heat_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """A heat layer for each of the world's twenty most used words."""
-    return words.word_heat_maps(gridded_posts(spark, data_dir), _stop_words(spark, data_dir))
+    return words.word_heat_maps(*regional_texts(spark, data_dir))
 
 
 def similar_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each cell, the five whose vocabulary is most like its own."""
-    return similarity.similar_cells(gridded_posts(spark, data_dir), _stop_words(spark, data_dir))
+    return similarity.similar_cells(*regional_texts(spark, data_dir))
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The world's dominant words in each five-minute period, located or not."""
-    return words.frequent_words(read_table(spark, data_dir, "posts"), _stop_words(spark, data_dir))
+    posts = read_table(spark, data_dir, "posts", spread=True)
+    return words.frequent_words(posts, read_table(spark, data_dir, "stop_words"))
 
 
 def hashtag_spread(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,3 @@ def hashtag_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell's posts by language, with the leading one marked."""
     return words.language_mix(gridded_posts(spark, data_dir))
-
-
-def _stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "stop_words")

@@ -97,3 +97,15 @@ SELECT *, post_count / sum(post_count) OVER (PARTITION BY cell_id) AS share,
         PARTITION BY cell_id ORDER BY lang = 'und', post_count DESC, lang) = 1 AS is_leading
 FROM counts
 """
+
+EXACT_WORD_COUNTS_PER_PERIOD = rf"""
+WITH {POSTS},
+words AS (
+    SELECT make_timestamp({floor_to("t", 5 * MINUTE)}) AS period_start,
+        unnest(regexp_extract_all(lower(text), '[\p{{L}}\p{{N}}]+')) AS word
+    FROM deliveries
+)
+SELECT period_start, word, count(*) AS occurrences,
+    sum(count(*)) OVER (PARTITION BY period_start)::BIGINT AS total
+FROM words WHERE word NOT IN (SELECT lower(word) FROM stop_words) GROUP BY 1, 2
+"""

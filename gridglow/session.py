@@ -6,6 +6,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from gridglow.distributed.tasks import PARTITIONS_SETTING
+from gridglow.distributed.workspace import is_single_machine
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -34,4 +37,7 @@ def build_session(
     builder = SparkSession.builder.appName("gridglow").config(map={**SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if is_single_machine(spark) and spark.conf.get(PARTITIONS_SETTING, None) is None:
+        spark.conf.set(PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    return spark

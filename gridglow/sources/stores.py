@@ -85,6 +85,11 @@ class SnapshotTable:
         self._snapshots = BatchLog(spark, path, schema, format)
         self._written: deque[Folder] = deque()
 
+    def create(self) -> SnapshotTable:
+        """Create the empty table, unless it exists."""
+        self._snapshots.folder.create()
+        return self
+
     def last_batch(self) -> int:
         """The id of the batch that wrote the current content, or -1 for a new table."""
         return max(self._snapshots.batch_ids(), default=-1)

@@ -14,15 +14,20 @@ from gridglow.sources.folders import Folder
 
 @dataclass(frozen=True)
 class Source:
-    """A file or folder in any file format that Spark reads, with that format's options."""
+    """A file or folder in any file format that Spark reads, with that format's options.
+
+    A lone file is often one block, which only one task can read. ``spread`` then deals its rows
+    out to all cores; that pays when each row is costly, as with text. It never affects a folder.
+    """
 
     path: str
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    spread: bool = False
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """Everything that the source holds now."""
-        return spark.read.load(self.path, self.format, schema, **self.options)
+        return self._dealt(spark.read.load(self.path, self.format, schema, **self.options))
 
     def stream(self, spark: SparkSession, schema: str) -> DataFrame:
         """What the source holds now, followed by every file that is added to it."""
@@ -31,20 +36,26 @@ class Source:
             # A file stream takes a folder or a pattern, so name the one file as a pattern.
             parent, name = os.path.split(path)
             path = os.path.join(parent, f"{{{name}}}")
-        return spark.readStream.load(path, self.format, schema, **self.options)
+        return self._dealt(spark.readStream.load(path, self.format, schema, **self.options))
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        spark = rows.sparkSession
+        if self.spread and Folder(spark, self.path).is_file():
+            return rows.repartition(spark.sparkContext.defaultParallelism)
+        return rows
 
 
-def table_source(data_dir: str, name: str) -> Source:
+def table_source(data_dir: str, name: str, spread: bool = False) -> Source:
     """The input table ``name`` of a data folder, which keeps each as ``<name>.parquet``."""
-    return Source(f"{data_dir}/{name}.parquet")
+    return Source(f"{data_dir}/{name}.parquet", spread=spread)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return table_source(data_dir, name).read(spark, schemas.BY_TABLE[name])
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    return table_source(data_dir, name, spread).read(spark, schemas.BY_TABLE[name])
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return table_source(data_dir, name).stream(spark, schemas.BY_TABLE[name])
+def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    return table_source(data_dir, name, spread).stream(spark, schemas.BY_TABLE[name])
 
 
 def write_dataset(

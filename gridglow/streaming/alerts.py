@@ -10,7 +10,7 @@ from gridglow.functions.ticks import LAST_MINUTE, Cadence, shift_time
 from gridglow.operators.activity import latest_time
 from gridglow.operators.bursts import burst_onsets, lookback
 from gridglow.operators.posts import on_grid
-from gridglow.sources.stores import BatchLog, SnapshotTable
+from gridglow.sources.stores import BatchLog
 from gridglow.streaming import windows
 from gridglow.streaming.clock import paced
 from gridglow.streaming.runtime import Job, Target
@@ -33,7 +33,7 @@ def record_burst_alerts(
     """
     run = target.open(posts.sparkSession, grid, cadence)
     alerts = BatchLog(run.spark, run.path("alerts"), ALERTS)
-    recent = SnapshotTable(run.spark, run.path("recent_panes"), PANES)
+    recent = run.snapshot_table("recent_panes", PANES)
 
     def examine(closed_panes: DataFrame, batch_id: int) -> None:
         if batch_id <= recent.last_batch():

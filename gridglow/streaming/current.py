@@ -12,7 +12,6 @@ from gridglow.operators.activity import latest_time
 from gridglow.operators.posts import extract_location, with_cell_id
 from gridglow.operators.regions import latest_per_cell
 from gridglow.sources import schemas
-from gridglow.sources.stores import SnapshotTable
 from gridglow.streaming.clock import with_heartbeats
 from gridglow.streaming.runtime import Job, Target
 
@@ -26,7 +25,7 @@ HEAT = "cell_id BIGINT, heat DOUBLE, last_received TIMESTAMP, as_of TIMESTAMP"
 def keep_latest_writes(writes: DataFrame, target: Target) -> Job:
     """Apply a stream of writes to a table keyed by ``bbid``; an older write never wins."""
     run = target.open(writes.sparkSession)
-    table = SnapshotTable(run.spark, run.path("regions"), schemas.REGION_WRITES)
+    table = run.snapshot_table("regions", schemas.REGION_WRITES)
 
     def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
         return latest_per_cell(stored.unionByName(batch))
@@ -46,7 +45,7 @@ def keep_recent_points(
 ) -> Job:
     """Keep one dot for each post delivered within the current window, from its latest delivery."""
     run = target.open(posts.sparkSession, cadence)
-    table = SnapshotTable(run.spark, run.path("dots"), DOTS)
+    table = run.snapshot_table("dots", DOTS)
     values = ("received_at", "lat", "lon")
 
     def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -77,7 +76,7 @@ def keep_decayed_heat(
 ) -> Job:
     """Keep a ``heat`` per cell, to which each post adds 1 and which halves with every window."""
     run = target.open(posts.sparkSession, grid, cadence)
-    table = SnapshotTable(run.spark, run.path("heat"), HEAT)
+    table = run.snapshot_table("heat", HEAT)
 
     def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
         as_of = _current_tick(stored, batch, cadence)

@@ -7,10 +7,9 @@ A post that is too old for the window cannot affect it, so posts may arrive in a
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from gridglow.distributed.workspace import cached
 from gridglow.functions.grid import WORLD_GRID, Grid
@@ -26,8 +25,9 @@ from gridglow.sources import schemas
 from gridglow.sources.stores import SnapshotTable
 from gridglow.sources.tables import Source
 from gridglow.streaming.clock import with_heartbeats
-from gridglow.streaming.runtime import Job, Run, Target, current_generation
+from gridglow.streaming.runtime import BatchHandler, Job, Run, Target, current_generation
 
+ACTIVITY_TABLE = "activity"
 ACTIVITY = """
     cell_id BIGINT, center_lat DOUBLE, center_lon DOUBLE, activity BIGINT, as_of TIMESTAMP,
     panes ARRAY<STRUCT<tick: TIMESTAMP, arrivals: BIGINT>>
@@ -52,7 +52,7 @@ def keep_activity(
     """
     run = target.open(spark, grid, cadence)
     arrivals = _arrivals(source.stream(spark, schemas.POSTS), grid, area, clock)
-    return _start(run, arrivals, grid, cadence)
+    return Job([_start(run, arrivals, grid, cadence)], lambda: scan_activity(spark, target.table))
 
 
 def publish_active_cells(
@@ -68,8 +68,12 @@ def publish_active_cells(
     """From raw feed lines, keep the activity table and publish its active cells as JSON."""
     run = target.open(spark, grid, cadence)
     arrivals = _arrivals(parse_feed(source.stream(spark, schemas.FEED_LINES)), grid, area, clock)
-    published = SnapshotTable(spark, run.path("active_cells"), ACTIVE_CELLS, format="json")
-    return _start(run, arrivals, grid, cadence, (published, list_active_cells))
+    published = run.snapshot_table("active_cells", ACTIVE_CELLS, format="json")
+
+    def publish(activity: DataFrame, batch_id: int) -> None:
+        published.replace(list_active_cells(activity), batch_id)
+
+    return Job([_start(run, arrivals, grid, cadence, publish)], published.read)
 
 
 def keep_heat_map(
@@ -86,17 +90,23 @@ def keep_heat_map(
     """From a stream of posts, keep the activity table and redraw the heat map after each batch."""
     run = target.open(spark, grid, cadence)
     arrivals = _arrivals(source.stream(spark, schemas.POSTS), grid, area, clock)
+    frame = run.snapshot_table("frame", FRAME)
+
+    def redraw(activity: DataFrame, batch_id: int) -> None:
+        frame.replace(draw_cells(activity, grid=grid, view=view), batch_id)
+
+    return Job([_start(run, arrivals, grid, cadence, redraw)], frame.read)
 
-    def frame(activity: DataFrame) -> DataFrame:
-        return draw_cells(activity, grid=grid, view=view)
 
-    frames = SnapshotTable(spark, run.path("frame"), FRAME)
-    return _start(run, arrivals, grid, cadence, (frames, frame))
+def init_activity_table(run: Run) -> SnapshotTable:
+    """The activity table of an opened target, created empty if it is missing or was reset."""
+    return run.snapshot_table(ACTIVITY_TABLE, ACTIVITY)
 
 
 def scan_activity(spark: SparkSession, table: str) -> DataFrame:
     """The current content of the activity table that any of these jobs keeps in ``table``."""
-    return _activity_table(spark, current_generation(spark, table)).read().drop("panes")
+    path = f"{current_generation(spark, table)}/{ACTIVITY_TABLE}"
+    return SnapshotTable(spark, path, ACTIVITY).read().drop("panes")
 
 
 def list_active_cells(activity: DataFrame) -> DataFrame:
@@ -149,22 +159,14 @@ def _start(
     arrivals: DataFrame,
     grid: Grid,
     cadence: Cadence,
-    publication: tuple[SnapshotTable, Callable[[DataFrame], DataFrame]] | None = None,
-) -> Job:
-    """Keep the activity table and, optionally, a second table that is derived from it."""
-    table = _activity_table(run.spark, run.table)
-    published, derive = publication or (None, None)
+    publish: BatchHandler | None = None,
+) -> StreamingQuery:
+    """Upsert every batch into the activity table, then hand its new content to ``publish``."""
+    table = init_activity_table(run)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         upsert_activity(table, batch, batch_id, grid, cadence)
-        if published:
-            published.replace(derive(table.read()), batch_id)
-
-    def read() -> DataFrame:
-        return published.read() if published else table.read().drop("panes")
-
-    return Job([run.for_each_batch(arrivals, handle)], read)
-
+        if publish:
+            publish(table.read(), batch_id)
 
-def _activity_table(spark: SparkSession, generation: str) -> SnapshotTable:
-    return SnapshotTable(spark, f"{generation}/activity", ACTIVITY)
+    return run.for_each_batch(arrivals, handle)

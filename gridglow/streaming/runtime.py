@@ -10,6 +10,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from gridglow.distributed.tasks import PARTITIONS_SETTING
 from gridglow.distributed.workspace import cached
 from gridglow.functions.grid import Grid
 from gridglow.functions.ticks import Cadence
@@ -36,13 +37,15 @@ class Target:
     With ``every`` the job runs a batch every so many seconds until it is stopped; without, it
     processes what is available and ends. ``reset`` drops the tables and the saved state together,
     by starting a new, empty *generation* of both. Older generations stay until their owner
-    clears them.
+    clears them. ``partitions`` overrides the session's number of shuffle partitions; Spark keeps
+    the number that a checkpoint began with, and every partition costs a file per batch.
     """
 
     table: str
     checkpoint: str
     every: int | None = None
     reset: bool = False
+    partitions: int | None = None
 
     def open(self, spark: SparkSession, *settings: Grid | Cadence) -> Run:
         """Create the job's folders if they are missing, or else continue in them.
@@ -61,7 +64,7 @@ class Target:
         table.create()
         checkpoint.create()
         _remember(checkpoint / "settings.json", [asdict(setting) for setting in settings])
-        return Run(spark, table.path, checkpoint.path, self.every)
+        return Run(spark, table.path, checkpoint.path, self.every, self.partitions)
 
 
 def current_generation(spark: SparkSession, table: str) -> str:
@@ -77,10 +80,15 @@ class Run:
     table: str
     checkpoint: str
     every: int | None
+    partitions: int | None
 
     def path(self, name: str) -> str:
         return f"{self.table}/{name}"
 
+    def snapshot_table(self, name: str, schema: str, format: str = "parquet") -> SnapshotTable:
+        """The job's table ``name`` of current state, created empty if it is missing."""
+        return SnapshotTable(self.spark, self.path(name), schema, format).create()
+
     def append(self, stream: DataFrame, name: str) -> StreamingQuery:
         """Append a stream to the Parquet table ``name``, each row exactly once."""
         writer = stream.writeStream.format("parquet").option("path", self.path(name))
@@ -123,7 +131,9 @@ class Run:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.every} seconds")
-        return writer.option("checkpointLocation", f"{self.checkpoint}/{name}-progress").start()
+        sized = {PARTITIONS_SETTING: str(self.partitions)} if self.partitions else {}
+        with query_settings(self.spark, sized):
+            return writer.option("checkpointLocation", f"{self.checkpoint}/{name}-progress").start()
 
 
 @dataclass(frozen=True)
@@ -155,15 +165,18 @@ class Job:
 
 @contextmanager
 def query_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Defaults for the queries started inside. Whatever the session sets itself is respected."""
-    added = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in added:
-        spark.conf.set(name, settings[name])
+    """Settings for the queries started inside, which each take a copy of the session's."""
+    previous = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in added:
-            spark.conf.unset(name)
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def _remember(file: Folder, settings: list[dict]) -> None:

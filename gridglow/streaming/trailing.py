@@ -10,7 +10,7 @@ from gridglow.functions.grid import WORLD_GRID, Grid
 from gridglow.functions.ticks import LAST_MINUTE, Cadence, shift_time
 from gridglow.operators.activity import latest_time, trailing_count
 from gridglow.operators.posts import on_grid
-from gridglow.sources.stores import BatchLog, SnapshotTable
+from gridglow.sources.stores import BatchLog
 from gridglow.streaming.runtime import Job, Target
 
 COUNTS = """
@@ -31,7 +31,7 @@ def record_trailing_counts(
     """
     run = target.open(posts.sparkSession, grid, cadence)
     counts = BatchLog(run.spark, run.path("counts"), COUNTS)
-    recent = SnapshotTable(run.spark, run.path("recent_arrivals"), RECENT)
+    recent = run.snapshot_table("recent_arrivals", RECENT)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # The state is written last, so a batch that it covers has been stored completely.

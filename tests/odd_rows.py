@@ -78,6 +78,7 @@ def posts() -> list[dict]:
 
 def feed_lines() -> list[dict]:
     chance = random.Random(11)
+    # Made-up payloads, most of them damaged or mistyped on purpose.
     payloads = [
         *[None, "", " \t\r\n", " ", "null", "[]", "17", '"text"', "{}", "<html></html>"],
         *['{"post_id":1', '{"post_id":1} tail', '{"post_id":1}{"post_id":2}', "{'post_id':1}"],
@@ -109,6 +110,7 @@ def feed_lines() -> list[dict]:
 
 
 def location_strings() -> list[dict]:
+    # Made-up strings, most of them malformed on purpose.
     texts = [
         *[None, "", ",", "(no location)", " (no location)", "12.5", "a,b", "1,", ",1", "1;2"],
         *["1.0E-4,-0.0", " 5 ,\t-5\r\n", "+.5,5.", "1,2,3,x", "90,180", "-90,-180", "\v1\f,2"],

@@ -97,15 +97,14 @@ def test_nearby_counts_in_a_crowd(spark, configure):
     assert tuples(counted) == list(enumerate(trailing_neighbours(points, seconds) - 1))
 
 
-def test_a_crowded_bucket_gives_the_same_counts_when_cut_into_shards(spark):
+def test_a_bucket_too_large_for_one_task_is_searched_in_slices(spark):
     points, seconds = crowd(2)
     sites = as_posts(spark, points, seconds).withColumns(
         unit_vector() | {"t": F.unix_seconds("received_at"), "weight": F.lit(1).cast("long")}
     )
     sites = sites.select("post_id", "x", "y", "z", "t", "weight", F.lit(0).alias("bucket"))
-    found = proximity.weights_within(
-        sites.drop("weight"), sites, ["bucket"], chord_length(0.25), 60, shard_size=500
-    )
+    search = proximity.RangeSearch(chord_length(0.25), lookback=60, task_size=500)
+    found = search.weights(sites.drop("weight"), sites, ["bucket"])
     totals = found.groupBy("post_id").agg(F.sum("weight").alias("total"))
     assert tuples(totals) == list(enumerate(trailing_neighbours(points, seconds)))
 
@@ -127,11 +126,11 @@ def test_dense_patches_that_barely_touch_or_barely_miss(spark):
     assert tuples(density_clusters(as_posts(spark, points, np.zeros(1200)))) == expected
 
 
-@pytest.mark.parametrize(("limit", "join"), [(30, "BroadcastHashJoin"), (29, "SortMergeJoin")])
-def test_a_lookup_is_broadcast_only_if_its_entries_fit(spark, configure, capsys, limit, join):
+@pytest.mark.parametrize(("limit", "join"), [(4000, "BroadcastHashJoin"), (3000, "SortMergeJoin")])
+def test_a_lookup_is_broadcast_only_if_its_content_fits(spark, configure, capsys, limit, join):
     configure(BROADCAST_SETTING, str(limit))
-    lookup = spark.range(10).withColumn("entries", F.lit([1, 2, 3]))
-    joined = Lookup(lookup, ["id"], F.size("entries")).join(spark.range(5, 100))
+    lookup = spark.range(10).withColumn("entries", F.lit(["x" * 100] * 3))
+    joined = Lookup(lookup, ["id"]).join(spark.range(5, 100))
     joined.explain()
     assert join in capsys.readouterr().out
     assert joined.count() == 5

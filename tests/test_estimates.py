@@ -8,14 +8,21 @@ from pyspark.sql import functions as F
 from gridglow.operators import layers
 from gridglow.operators.authors import author_sketches, coarsen_sketches, estimate_authors
 from gridglow.operators.words import frequent_words
-from gridglow.plans import authors, authors_sql, delivery, heat, streams, words
-from gridglow.plans.inputs_sql import MINUTE, POSTS, SECOND, floor_to
+from gridglow.plans import (
+    authors,
+    authors_sql,
+    delivery,
+    delivery_sql,
+    heat,
+    heat_sql,
+    streams,
+    words,
+    words_sql,
+)
 from gridglow.sources import schemas
 from tests.comparison import run_sql
 from tests.rows import frame, tuples
 
-PERIOD_START = f"make_timestamp({floor_to('t', 5 * MINUTE)})"
-
 
 def side_by_side(result, sql, data_dir, keys) -> pd.DataFrame:
     """A full join of a result with the exact answer, whose columns get the suffix ``_exact``."""
@@ -33,14 +40,7 @@ def assert_close(estimate: pd.Series, exact: pd.Series, share: float) -> None:
 
 
 def test_authors_per_period_and_so_far(spark, data_dir):
-    sql = f"""
-        WITH {POSTS}
-        SELECT DISTINCT cell_id, {PERIOD_START} AS period_start,
-            count(*) OVER (PARTITION BY cell_id, period_start) AS post_count,
-            count(DISTINCT user_id) OVER (PARTITION BY cell_id, period_start) AS authors,
-            count(DISTINCT user_id) OVER (PARTITION BY cell_id ORDER BY period_start) AS so_far
-        FROM located WHERE user_id IS NOT NULL
-    """
+    sql = authors_sql.EXACT_AUTHORS_PER_PERIOD
     result = authors.approx_cell_authors(spark, data_dir)
     both = side_by_side(result, sql, data_dir, ["cell_id", "period_start"])
     assert both.post_count.equals(both.post_count_exact)
@@ -67,11 +67,7 @@ def test_authors_in_the_sliding_window(spark, data_dir):
 
 
 def test_delay_quantiles_are_real_delays_of_about_the_right_rank(spark, data_dir):
-    sql = f"""
-        WITH {POSTS}
-        SELECT cell_id, list_sort(list((t - created) / {SECOND})) AS delays
-        FROM located WHERE created IS NOT NULL GROUP BY cell_id
-    """
+    sql = delivery_sql.SORTED_DELAYS
     result = delivery.approx_delay_quantiles(spark, data_dir)
     for cell in side_by_side(result, sql, data_dir, ["cell_id"]).itertuples():
         assert cell.post_count == len(cell.delays)
@@ -82,17 +78,7 @@ def test_delay_quantiles_are_real_delays_of_about_the_right_rank(spark, data_dir
 
 
 def test_frequent_words_are_all_found_and_rare_ones_never(spark, data_dir):
-    sql = rf"""
-        WITH {POSTS},
-        words AS (
-            SELECT {PERIOD_START} AS period_start,
-                unnest(regexp_extract_all(lower(text), '[\p{{L}}\p{{N}}]+')) AS word
-            FROM deliveries
-        )
-        SELECT period_start, word, count(*) AS occurrences,
-            sum(count(*)) OVER (PARTITION BY period_start)::BIGINT AS total
-        FROM words WHERE word NOT IN (SELECT lower(word) FROM stop_words) GROUP BY 1, 2
-    """
+    sql = words_sql.EXACT_WORD_COUNTS_PER_PERIOD
     result = words.approx_frequent_words(spark, data_dir)
     both = side_by_side(result, sql, data_dir, ["period_start", "word"])
     reported, missing = both[both.occurrences.notna()], both[both.occurrences.isna()]
@@ -114,12 +100,7 @@ def test_a_frequent_word_stands_out_of_a_vocabulary_larger_than_the_sketch(spark
 
 
 def test_sampled_dots_are_real_posts_whose_weights_restore_the_totals(spark, data_dir):
-    sql = f"""
-        WITH {POSTS}
-        SELECT post_id, cell_id, lat, lon, count(*) OVER (PARTITION BY cell_id) AS n,
-            row_number() OVER (PARTITION BY cell_id ORDER BY t, post_id) <= n // 2 AS early
-        FROM firsts
-    """
+    sql = heat_sql.ALL_DOTS
     keys = ["post_id", "cell_id", "lat", "lon"]
     both = side_by_side(heat.sampled_dots(spark, data_dir), sql, data_dir, keys)
     assert both.n.notna().all()

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from gridglow.models import anomalies, forecast, geolocation, hubs, topics
 from gridglow.operators.posts import first_deliveries, on_grid, with_cell_id
-from gridglow.plans import learning
+from gridglow.plans import learning, learning_sql
 from gridglow.plans.inputs import gridded_posts, located_posts
-from gridglow.plans.inputs_sql import POSTS, center_of
 from gridglow.sources import schemas
 from gridglow.sources.tables import read_table
 from tests.brute_force import unit_vectors
@@ -31,13 +30,7 @@ def posts_per_minute(spark, series: dict[int, list[int]]):
 
 
 def test_forecasts_cover_every_trained_cell_and_later_minute(spark, data_dir):
-    sql = f"""
-        WITH {POSTS},
-        cells AS (SELECT DISTINCT cell_id FROM located WHERE received_at < '2024-01-01 00:05'),
-        later AS (SELECT DISTINCT minute_start FROM located WHERE received_at >= '2024-01-01 00:05')
-        SELECT cell_id, minute_start, count(t) AS actual
-        FROM (FROM cells, later) LEFT JOIN located USING (cell_id, minute_start) GROUP BY ALL
-    """
+    sql = learning_sql.ACTUAL_COUNTS_AFTER_TRAINING
     forecasts = learning.activity_forecast(spark, data_dir)
     assert_same_rows(forecasts.drop("predicted"), run_sql(sql, data_dir))
     assert all(0 <= value < math.inf for (value,) in tuples(forecasts, "predicted"))
@@ -71,11 +64,7 @@ def test_text_places_held_out_posts_far_better_than_the_commonest_cell(spark, sa
 
 
 def test_every_post_outside_training_is_placed_in_a_known_cell(spark, odd_data):
-    sql = f"""
-        WITH {POSTS}
-        SELECT post_id, cell_id, cell_id IS NOT NULL AND received_at < '2024-01-01 00:10' AS teaches
-        FROM deliveries QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY t) = 1
-    """
+    sql = learning_sql.TRAINING_SPLIT
     placed = learning.locate_posts_from_text(spark, odd_data)
     others = run_sql(f"SELECT post_id, cell_id FROM ({sql}) WHERE NOT teaches", odd_data)
     assert_same_rows(placed.drop("predicted_cell_id"), others)
@@ -98,8 +87,7 @@ def test_hubs_sit_amid_their_posts_and_beat_the_fullest_cells(spark, data_dir):
         total = members.sum(axis=0)
         assert position @ total / np.linalg.norm(total) >= math.cos(math.radians(0.5))
 
-    sql = f"WITH {POSTS} SELECT {center_of()} FROM located GROUP BY cell_id ORDER BY count(*) DESC"
-    fullest = run_sql(sql, data_dir).to_pandas().to_numpy()[:20]
+    fullest = run_sql(learning_sql.FULLEST_CELL_CENTERS, data_dir).to_pandas().to_numpy()
     assert distances.min(axis=1).sum() <= squared_distances(vectors, fullest).min(axis=1).sum()
 
 
@@ -117,7 +105,8 @@ def test_few_distinct_points_each_become_a_hub(spark, points):
     np.testing.assert_allclose(tuples(found.drop("hub_id")), expected, atol=1e-7)
 
 
-def test_topics_separate_regions_that_write_about_different_things(spark):
+@pytest.mark.parametrize("seed", [0, 1, 3])
+def test_topics_separate_regions_that_write_about_different_things(spark, seed):
     chance = random.Random(2)
     themes = [[f"{theme}{n}" for n in range(15)] for theme in ("sea", "snow", "sand")]
     rows = [
@@ -126,7 +115,8 @@ def test_topics_separate_regions_that_write_about_different_things(spark):
     ]
     rows += [post(98, 0, (50.0, 0.0), text="the"), post(99, 0, (60.0, 0.0), text=None)]
     stop_words = frame(spark, [{"word": "The"}], schemas.STOP_WORDS)
-    mix = topics.regional_topics(on_grid(frame(spark, rows)), stop_words).toPandas()
+    settings = topics.TopicSettings(seed=seed)
+    mix = topics.regional_topics(on_grid(frame(spark, rows)), stop_words, settings).toPandas()
 
     np.testing.assert_allclose(mix.groupby("cell_id").share.sum(), np.ones(30))
     for leader in mix.loc[mix.groupby("cell_id").share.idxmax()].itertuples():

@@ -92,15 +92,18 @@ SQL = {
     authors.distinct_author_activity: authors_sql.AUTHORS_PER_TICK,
     authors.stationary_sources: authors_sql.STATIONARY_ACCOUNTS,
     authors.cell_flows: authors_sql.MOVES_BETWEEN_CELLS,
+    authors.impossible_travel: authors_sql.IMPOSSIBLE_JUMPS,
     delivery.feed_ingest_job: delivery_sql.TYPED_LINES,
     delivery.stream_delete_notices: delivery_sql.POSTS_NOT_WITHDRAWN,
     delivery.feed_health_report: delivery_sql.CONNECTION_HEALTH,
+    delivery.withheld_per_minute: delivery_sql.WITHHELD_PER_MINUTE,
     delivery.coverage_report: delivery_sql.COVERAGE,
     delivery.arrival_gaps: delivery_sql.SILENCES,
     delivery.clock_comparison: delivery_sql.COUNTS_BY_BOTH_CLOCKS,
     areas.filter_bbox: areas_sql.POSTS_PER_FILTER,
     areas.place_fallback_activity: areas_sql.COUNTS_WITH_PLACE_FALLBACK,
     areas.nearest_city_activity: areas_sql.COUNTS_PER_NEAREST_CITY,
+    areas.place_agreement: areas_sql.POINTS_INSIDE_THEIR_PLACE,
     areas.country_activity: areas_sql.COUNTS_PER_COUNTRY,
     zones.hot_zones: zones_sql.ZONES,
     zones.hot_zone_tracks: zones_sql.TRACKS,
