@@ -21,6 +21,7 @@ from gridglow.operators.boxes import BoundingBox
 from gridglow.plans.catalog import named_queries
 from gridglow.session import build_session
 from gridglow.sources import schemas
+from gridglow.sources.feed import feed_lines
 from gridglow.sources.tables import Source, write_dataset
 from gridglow.streaming import alerts, current, history, ingest, live, redelivery
 from gridglow.streaming.clock import END_OF_TIME, ProgressMarks, arrival_clock, wall_clock
@@ -135,8 +136,7 @@ def ingest_feed(spark: SparkSession, options: Namespace) -> None:
 
 def live_posts(spark: SparkSession, options: Namespace) -> None:
     """Keep the posts of a raw feed that no notice has withdrawn."""
-    lines = _source(options).stream(spark, schemas.FEED_LINES)
-    redelivery.keep_live_posts(lines, _target(options)).wait()
+    redelivery.keep_live_posts(feed_lines(spark, _source(options)), _target(options)).wait()
 
 
 def upsert_regions(spark: SparkSession, options: Namespace) -> None:

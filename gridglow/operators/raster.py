@@ -42,6 +42,7 @@ def place_on_canvases(points: DataFrame, canvases: DataFrame) -> DataFrame:
     for name in CANVAS_DEFAULTS:
         settled = settled.where((F.col(name) >= 0) & (F.col(name) < math.inf))
     intensity = clamp(F.col("activity") / F.col("max_value"), F.col("min_opacity"), 1.0)
+    # Both sides are plain scans, so adaptive execution splits a canvas that has many points.
     return (
         points.where(F.isnotnull("activity"))
         .join(settled.where(F.col("max_value") > 0), "canvas_id")

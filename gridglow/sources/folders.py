@@ -29,6 +29,7 @@ class Folder:
         self._files.mkdirs(self._location)
 
     def remove(self) -> None:
+        """Delete a folder. Callers use this only on folders that they have just written."""
         self._files.delete(self._location, True)
 
     def read_text(self) -> str:

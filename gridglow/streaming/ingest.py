@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 from gridglow.distributed.workspace import cached
 from gridglow.operators.feed import parse_feed
 from gridglow.sources import schemas
+from gridglow.sources.feed import feed_lines
 from gridglow.sources.stores import BatchLog
 from gridglow.sources.tables import Source
 from gridglow.streaming.runtime import Job, Target
 
 LINE = "line_id BIGINT, conn_id BIGINT"
 NOTICE = "withdrawn_id BIGINT, withheld BIGINT"
+# An id that no stream gives a batch. Nothing records which files a batch load read, so loading
+# anything beside it could store a line twice.
+ARCHIVE_BATCH = -1
 
 
 class FeedTables:
@@ -59,15 +63,13 @@ def ingest_feed(spark: SparkSession, source: Source, target: Target, *, stream:
     """
     run = target.open(spark)
     tables = FeedTables(spark, run.table)
-    # An archive's batch id is one that no stream uses, so the two can tell each other's work.
-    archive = -1
-    if any((batch_id == archive) == stream for batch_id in tables.posts.batch_ids()):
-        raise ValueError(f"{target.table} cannot mix streamed and batch loads; reset it first")
+    loaded = tables.posts.started_ids()
+    if ARCHIVE_BATCH in loaded or (loaded and not stream):
+        raise ValueError(f"a batch load must be all that {target.table} holds; reset it first")
     if not stream:
-        tables.store(source.read(spark, schemas.FEED_LINES), archive)
+        tables.store(feed_lines(spark, source, stream=False), ARCHIVE_BATCH)
         return Job([], tables.read_all)
-    lines = source.stream(spark, schemas.FEED_LINES)
-    return Job([run.for_each_batch(lines, tables.store)], tables.read_all)
+    return Job([run.for_each_batch(feed_lines(spark, source), tables.store)], tables.read_all)
 
 
 def archive_posts(spark: SparkSession, source: Source, target: Target) -> Job:

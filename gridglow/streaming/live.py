@@ -22,6 +22,7 @@ from gridglow.operators.posts import with_cell_id
 from gridglow.operators.regions import active_cells
 from gridglow.operators.world_map import draw_cells
 from gridglow.sources import schemas
+from gridglow.sources.feed import feed_lines
 from gridglow.sources.stores import SnapshotTable
 from gridglow.sources.tables import Source
 from gridglow.streaming.clock import with_heartbeats
@@ -67,7 +68,7 @@ def publish_active_cells(
 ) -> Job:
     """From raw feed lines, keep the activity table and publish its active cells as JSON."""
     run = target.open(spark, grid, cadence)
-    arrivals = _arrivals(parse_feed(source.stream(spark, schemas.FEED_LINES)), grid, area, clock)
+    arrivals = _arrivals(parse_feed(feed_lines(spark, source)), grid, area, clock)
     published = run.snapshot_table("active_cells", ACTIVE_CELLS, format="json")
 
     def publish(activity: DataFrame, batch_id: int) -> None:

@@ -1,7 +1,10 @@
-"""Slow and obvious versions of the geometric operators."""
+"""Slow and obvious versions of the geometric operators, and a reader for images."""
 
 from __future__ import annotations
 
+import struct
+import zlib
+
 import numpy as np
 
 
@@ -58,3 +61,17 @@ def disc_weight(radius: int, blur: int, dx: int, dy: int) -> float:
     glow = np.exp(-((u - dx) ** 2 + (v - dy) ** 2) / (2 * variance)) / (2 * np.pi * variance)
     total = glow[u * u + v * v <= radius * radius].sum()
     return 1.0 if total > 1 - 1e-13 else total
+
+
+def decode_png(png: bytes) -> np.ndarray:
+    assert png[:8] == b"\x89PNG\r\n\x1a\n"
+    chunks, rest = {}, png[8:]
+    while rest:
+        end = 8 + int.from_bytes(rest[:4], "big")
+        assert zlib.crc32(rest[4:end]) == int.from_bytes(rest[end : end + 4], "big")
+        chunks[rest[4:8]], rest = rest[8:end], rest[end + 4 :]
+    width, height, *layout = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
+    assert layout == [8, 6, 0, 0, 0]
+    rows = np.frombuffer(zlib.decompress(chunks[b"IDAT"]), np.uint8).reshape(height, -1)
+    assert not rows[:, 0].any()
+    return rows[:, 1:].reshape(height, width, 4)

@@ -6,6 +6,7 @@ from gridglow.cli import main
 from gridglow.plans import activity_sql, streams_sql
 from gridglow.streaming.live import scan_activity
 from gridglow.streaming.runtime import current_generation
+from tests.brute_force import decode_png
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -45,10 +46,18 @@ def test_a_history_follows_its_marks(spark, odd_data, target, tmp_path):
     ("command", "table", "dataset"),
     [
         ("export-regions", "region_writes", "active_regions"),
-        ("heat-map --width 60 --height 40", "region_writes", "heat_map"),
         ("backfill --dates 2024-01-01 2024-01-02", "posts", "activity_history/date=2024-01-01"),
     ],
 )
 def test_batch_jobs_store_their_dataset(spark, odd_data, tmp_path, command, table, dataset):
     main([*command.split(), "--source", f"{odd_data}/{table}.parquet", "--output", str(tmp_path)])
     assert list((tmp_path / dataset).glob("part-*"))
+
+
+def test_the_heat_map_can_be_saved_as_a_picture(spark, odd_data, tmp_path):
+    picture = tmp_path / "map.png"
+    files = ["--source", f"{odd_data}/region_writes.parquet", "--output", str(tmp_path)]
+    main(["heat-map", *files, "--width", "300", "--height", "270", "--png", str(picture)])
+    rgba = decode_png(picture.read_bytes())
+    assert rgba.shape == (270, 300, 4)
+    assert (rgba[..., 3] > 0).sum() == spark.read.parquet(str(tmp_path / "heat_map")).count() > 0

@@ -1,8 +1,6 @@
 """Rasters, images and contours."""
 
 import re
-import struct
-import zlib
 
 import numpy as np
 import pytest
@@ -16,7 +14,7 @@ from gridglow.operators.raster import disc_weights, heat_raster, place_on_canvas
 from gridglow.plans import heat, heat_sql
 from gridglow.plans.inputs import gridded_posts
 from gridglow.sources.tables import read_table
-from tests.brute_force import disc_weight
+from tests.brute_force import decode_png, disc_weight
 from tests.comparison import assert_same_rows, run_sql
 from tests.rows import tuples
 
@@ -47,20 +45,6 @@ def test_crowded_tiles_painted_in_shards_give_the_same_pixels(spark, odd_data):
     assert_same_rows(raster, run_sql(heat_sql.CANVAS_RASTERS, odd_data))
 
 
-def decode_png(png: bytes) -> np.ndarray:
-    assert png[:8] == b"\x89PNG\r\n\x1a\n"
-    chunks, rest = {}, png[8:]
-    while rest:
-        end = 8 + int.from_bytes(rest[:4], "big")
-        assert zlib.crc32(rest[4:end]) == int.from_bytes(rest[end : end + 4], "big")
-        chunks[rest[4:8]], rest = rest[8:end], rest[end + 4 :]
-    width, height, *layout = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
-    assert layout == [8, 6, 0, 0, 0]
-    rows = np.frombuffer(zlib.decompress(chunks[b"IDAT"]), np.uint8).reshape(height, -1)
-    assert not rows[:, 0].any()
-    return rows[:, 1:].reshape(height, width, 4)
-
-
 def test_images_decode_to_exactly_the_coloured_pixels(spark, odd_data, tmp_path):
     points, canvases = (read_table(spark, odd_data, name) for name in ("heat_points", "canvases"))
     pixels = render_canvases(points, canvases, str(tmp_path))

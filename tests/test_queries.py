@@ -13,6 +13,7 @@ from gridglow.plans import (
     delivery_sql,
     heat,
     heat_sql,
+    learning,
     locations,
     locations_sql,
     regions,
@@ -118,3 +119,28 @@ def test_query_equals_its_sql(spark, data_dir, query):
     expected = run_sql(SQL[query], data_dir)
     assert expected.num_rows > 0
     assert_same_rows(query(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        activity.adaptive_grid,
+        activity.late_arrival_merge,
+        areas.nearest_city_activity,
+        delivery.arrival_gaps,
+        heat.heat_contours,
+        heat.heat_map_timelapse,
+        learning.activity_forecast,
+        learning.activity_hubs,
+        learning.locate_posts_from_text,
+        learning.regional_topics,
+        regions.region_table_as_of,
+        streams.live_heat_map_job,
+        streams.recent_points,
+        streams.stream_burst_alerts,
+        words.similar_cells,
+        zones.density_clusters,
+    ],
+)
+def test_queries_that_measure_their_input_accept_an_empty_one(spark, empty_data, query):
+    assert query(spark, empty_data).toArrow().num_rows == 0

@@ -1,6 +1,7 @@
 """Streaming jobs across batch cuts, restarts, crashes and resets."""
 
 import json
+import os
 import random
 import time
 from dataclasses import replace
@@ -169,6 +170,9 @@ def test_ingestion_stores_each_line_once_as_a_stream_or_a_batch(spark, odd_data,
     loaded = ingest.ingest_feed(spark, archive, replace(target, reset=True), stream=False).wait()
     assert_same_rows(loaded.select("line_id", "kind"), expected)
 
+    with pytest.raises(ValueError, match="reset"):
+        ingest.ingest_feed(spark, inbox.source, target, stream=False)
+
     tables = ingest.FeedTables(spark, current_generation(spark, target.table))
     reasons = dict(tuples(tables.quarantine.read(), "payload", "reason"))
     assert (reasons["<html></html>"], reasons["{}"]) == ("malformed", "invalid")
@@ -264,6 +268,18 @@ def test_the_published_list_drops_cells_that_went_quiet(spark, tmp_path, target)
     assert tuples(live.publish_active_cells(spark, inbox.source, target).wait()) == []
 
 
+def test_bare_json_lines_arrive_when_their_file_was_written(spark, tmp_path, target):
+    folder = tmp_path / "lines"
+    folder.mkdir()
+    for written, longitude in [(0, 1), (70, 6), (80, 6)]:
+        file = folder / f"{written}.jsonl"
+        payload = json.dumps({"post_id": 1, "geo": {"latitude": 1, "longitude": longitude}})
+        file.write_text(f"{payload}\n\n{payload}\n")
+        os.utime(file, (at(written).timestamp(),) * 2)
+    published = live.publish_active_cells(spark, Source(str(folder), "text"), target).wait()
+    assert tuples(published) == [(1261, 4, 2.5, 7.5)]
+
+
 def test_a_wall_clock_lets_the_map_fade_while_the_feed_is_silent(spark, inbox, target):
     inbox.add([post(1, 0)])
     job = live.keep_activity(
