@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridglow.distributed.workspace import cached
+from gridglow.distributed.workspace import materialize
 from gridglow.functions.grid import WORLD_GRID, Grid
 from gridglow.operators.regions import active_cells, check_centers, compact_log, latest_per_cell
 from gridglow.sources.tables import write_dataset
@@ -25,10 +25,9 @@ def repair_centers(writes: DataFrame, output: str, grid: Grid = WORLD_GRID) -> D
     """
     is_cell = F.col("status") != "no_such_cell"
     true_position = {"latitude": F.col("center_lat"), "longitude": F.col("center_lon")}
-    with cached(check_centers(writes, grid)) as checked:
-        moved = checked.where(is_cell).withColumns(true_position)
-        repaired = write_dataset(moved, output, "repaired")
-        return repaired.union(write_dataset(checked.where(~is_cell), output, "quarantine"))
+    checked = materialize(check_centers(writes, grid))
+    repaired = write_dataset(checked.where(is_cell).withColumns(true_position), output, "repaired")
+    return repaired.union(write_dataset(checked.where(~is_cell), output, "quarantine"))
 
 
 def compact_history(writes: DataFrame, output: str) -> DataFrame:

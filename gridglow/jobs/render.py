@@ -21,7 +21,8 @@ from gridglow.sources.tables import write_dataset
 
 def render_heat_map(writes: DataFrame, output: str, view: Viewport = WORLD_VIEW) -> DataFrame:
     """Draw the current state of a write log and store its coloured pixels as ``heat_map``."""
-    active = active_cells(latest_per_cell(writes))
+    # Drawing reads the cells several times; this way the log is read once.
+    active = materialize(active_cells(latest_per_cell(writes)))
     return write_dataset(draw_active_cells(active, view), output, "heat_map")
 
 

@@ -22,7 +22,8 @@ def scale_by_peak(
 ) -> DataFrame:
     """Add the ``peak`` of each frame and each row's ``intensity`` against it.
 
-    A frame has at most one row per grid cell. Without ``frame`` columns, all rows form one frame.
+    A frame has at most one row per grid cell. Without ``frame`` columns, all rows form one frame
+    of any size, and the input is read twice.
     """
     if frame:
         peak = F.max(value).over(Window.partitionBy(*frame))

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from gridglow.distributed.lookups import Lookup
 from gridglow.distributed.tasks import ship_with_tasks, spread_groups
+from gridglow.distributed.workspace import materialize
 from gridglow.functions.columns import clamp, nearest_integer, quotient
 from gridglow.functions.projection import WORLD_VIEW, Viewport
 
@@ -85,7 +86,7 @@ def heat_raster(
         pixels = _paint(stamps.withColumn("copies", F.lit(1)), image, tile)
     else:
         distinct = stamps.groupBy(*stamps.columns).agg(F.count("*").alias("copies"))
-        pixels = _paint_balanced(distinct, image, tile, points_per_task)
+        pixels = _paint_balanced(materialize(distinct), image, tile, points_per_task)
     alpha = nearest_integer(255 * (1 - F.col("transparency"))).cast("int")
     return pixels.select(*image, "px", "py", alpha.alias("alpha")).where(F.col("alpha") > 0)
 

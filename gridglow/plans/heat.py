@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridglow.distributed.workspace import new_folder
+from gridglow.distributed.workspace import materialize, new_folder
 from gridglow.jobs import render
 from gridglow.operators import colors, contours, layers, raster, regions
 from gridglow.operators.activity import sliding_activity
@@ -15,7 +15,7 @@ from gridglow.sources.tables import read_table
 def heat_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each active cell of the current-activity table is drawn."""
     current = regions.latest_per_cell(read_table(spark, data_dir, "region_writes"))
-    scaled = layers.scale_by_peak(regions.active_cells(current))
+    scaled = layers.scale_by_peak(materialize(regions.active_cells(current)))
     return scaled.select("bbid", "activity", "peak", "intensity")
 
 
