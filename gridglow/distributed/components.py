@@ -1,15 +1,14 @@
 """Connected components of a graph given as a table of edges.
 
-Each task links up the edges that it happens to hold. A node that several tasks know then joins
-one of their groups at random, and the groups become the nodes of a smaller graph. That shrinks
-any graph by a constant factor per pass, so long chains take a logarithmic number of passes
-(Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). The passes end when
-a count shows that what is left fits the same fixed budget that every task has.
+Two steps alternate (Kiveris et al., "Connected components in MapReduce and beyond", 2014). Each
+task links up the edges that it holds and points every node at the smallest one it reaches there.
+Then every pointer jumps on to the smallest node that its target points at. Chains of any length
+take a logarithmic number of passes, and no step needs all the edges of one node in one task. The
+passes end when all tasks agree on every node, which means that no edge joins two groups.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,74 +16,46 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridglow.distributed.lookups import join_summary
 from gridglow.distributed.tasks import ship_with_tasks
 from gridglow.distributed.workspace import materialize
 
 EDGES = "node BIGINT, other BIGINT"
-EDGES_PER_TASK = 2_000_000
+EDGES_IN_MEMORY = 1_000_000
 
 ship_with_tasks(__name__)
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` with its ``component``: the smallest node that it is connected to.
 
     ``edges`` has the columns ``node`` and ``other``, in either direction. An edge from a node to
     itself gets a lone node into the result.
     """
-    return _components(edges.select("node", "other"), edges_per_task, depth=0)
-
-
-def _components(edges: DataFrame, edges_per_task: int, depth: int) -> DataFrame:
-    forest = materialize(_link_within_tasks(edges, edges_per_task))
-    tasks = math.ceil(forest.count() / edges_per_task)
-    if tasks <= 1:
-        remainder = _link_within_tasks(forest.coalesce(1), math.inf)
-        return materialize(remainder.withColumnRenamed("other", "component"))
-
-    groups = materialize(_merge_neighbours(forest, tasks, seed=depth))
-    between_groups = (
-        forest.join(groups, "node")
-        .join(groups.toDF("other", "other_group"), "other")
-        .where(F.col("group") != F.col("other_group"))
-        .select(
-            F.greatest("group", "other_group").alias("node"),
-            F.least("group", "other_group").alias("other"),
-        )
-        .distinct()
+    pointers = edges.select(
+        F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
     )
-    merged = _components(between_groups, edges_per_task, depth + 1).toDF("group", "component")
-    labelled = groups.join(merged, "group", "left")
-    return materialize(labelled.select("node", F.coalesce("component", "group").alias("component")))
-
-
-def _merge_neighbours(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
-    """Put each node in a connected ``group``, which is named after its smallest member."""
-    both_ways = edges.union(edges.select("other", "node"))
-    # Ranges keep a node's edges together, yet cut those of a hub over several tasks.
-    offers = _link_within_tasks(both_ways.repartitionByRange(2 * tasks, "node", "other"), math.inf)
-    choice = F.min_by("other", F.xxhash64("other", F.lit(seed)))
-    chosen = materialize(offers.groupBy("node").agg(choice.alias("choice")))
-    names = chosen.groupBy("choice").agg(F.min("node").alias("group"), F.count("*").alias("size"))
-    return join_summary(chosen, names, ["choice"], row_count="size").select("node", "group")
-
-
-def _link_within_tasks(edges: DataFrame, buffer_size: float) -> DataFrame:
-    """Replace each task's edges by one edge per node, to the smallest node it reaches there."""
+    while True:
+        forest = materialize(pointers.hint("rebalance", "node").mapInArrow(_link, EDGES))
+        labels = forest.groupBy("node").agg(
+            F.min("other").alias("component"), F.max("other").alias("rival")
+        )
+        if not labels.where(F.col("component") != F.col("rival")).count():
+            return materialize(labels.drop("rival"))
+        onward = labels.select(F.col("node").alias("other"), "component")
+        pointers = forest.join(onward, "other").select("node", F.col("component").alias("other"))
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        buffer, held = [], 0
-        for batch in batches:
-            buffer.append(batch)
-            held += batch.num_rows
-            if held >= buffer_size:
-                yield _smallest_reachable(pa.Table.from_batches(buffer))
-                buffer, held = [], 0
-        if buffer:
-            yield _smallest_reachable(pa.Table.from_batches(buffer))
 
-    return edges.mapInArrow(link, EDGES)
+def _link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace a task's edges by one edge per node, to the smallest node that it reaches there."""
+    buffer, held = [], 0
+    for batch in batches:
+        buffer.append(batch)
+        held += batch.num_rows
+        # Folding the buffer keeps memory in proportion to the task's nodes, not its edges.
+        if held >= max(EDGES_IN_MEMORY, buffer[0].num_rows):
+            buffer, held = [_smallest_reachable(pa.Table.from_batches(buffer))], 0
+    if buffer:
+        yield _smallest_reachable(pa.Table.from_batches(buffer))
 
 
 def _smallest_reachable(edges: pa.Table) -> pa.RecordBatch:
@@ -98,4 +69,4 @@ def _smallest_reachable(edges: pa.Table) -> pa.RecordBatch:
             root = higher
         apart = root[left] != root[right]
         left, right = root[left[apart]], root[right[apart]]
-    return pa.record_batch({"node": nodes, "other": nodes[root]})
+    return pa.record_batch([nodes, nodes[root]], schema=edges.schema)

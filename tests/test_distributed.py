@@ -59,10 +59,10 @@ def graphs():
 
 
 @pytest.mark.parametrize("shape", graphs())
-def test_components_of_graphs_too_large_for_one_task(spark, shape):
+def test_components_of_graphs_that_span_partitions(spark, shape):
     edges = graphs()[shape]
     table = spark.createDataFrame(edges, "node BIGINT, other BIGINT")
-    found = connected_components(table, edges_per_task=150)
+    found = connected_components(table)
     assert tuples(found) == sorted(brute_force.components(edges).items())
 
 
