@@ -19,6 +19,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The full address, with the scheme of its file system."""
+        return self._files.makeQualified(self._location).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._location)
 

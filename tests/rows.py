@@ -43,8 +43,10 @@ def line(line_id: int, payload: str | None, received: float = 0, conn_id: int =
     return {"line_id": line_id, "conn_id": conn_id, "received_at": at(received), "payload": payload}
 
 
-def as_arrow(rows: list[dict], schema: str) -> pa.Table:
-    return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(schema)))
+def as_arrow(rows: list[dict] | list[tuple], schema: str) -> pa.Table:
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
 
 
 def frame(spark: SparkSession, rows: list[dict], schema: str = schemas.POSTS) -> DataFrame:
