@@ -23,7 +23,7 @@ class Training:
     steps: int = 400
     batch: int = 32
     crop: int = 80
-    rate: float = 0.02
+    rate: float = 0.01
     seed: int = 0
 
 
@@ -97,26 +97,27 @@ class BiLstmCrf:
             scores[~step] += backward
         return scores
 
-    def decode(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The best tags, and what each step adds to their lead over tagging everything 0.
+    def decode(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """By Viterbi's algorithm: the sequences whose best tags are not all 0, and those tags.
 
-        Viterbi is skipped where no tag could make up for its emission even with the best
-        transitions, since the best path is then all 0.
+        The third result is what each step adds to their lead over tagging everything 0.
         """
         scores = self.emissions(symbols)
+        scores -= scores[:, :1].copy()
         moves = self.transitions - self.transitions[0, 0]
-        at_most = np.maximum(moves.max(axis=0), 0) + np.maximum(moves[:, 0], 0)
-        open_ = np.zeros(symbols.shape[1], bool)
-        for tag in range(1, len(moves)):
-            open_ |= (scores[:, tag] - scores[:, 0]).max(axis=0) > -at_most[tag]
-        tags, lead = np.zeros(symbols.shape, np.uint8), np.zeros(symbols.shape, np.float32)
-        if open_.any():
-            scores = scores[:, :, open_] - scores[:, :1, open_]
-            tags[:, open_] = best = _viterbi(scores, moves)
-            gained = np.take_along_axis(scores, best[:, None], 1)[:, 0]
-            gained[1:] += moves[best[:-1], best[1:]]
-            lead[:, open_] = gained
-        return tags, lead
+        best = scores.copy()
+        for step in range(1, len(best)):
+            best[step] += (best[step - 1, :, None] + moves[:, :, None]).max(axis=0)
+
+        tagged = np.flatnonzero(best[-1].max(axis=0) > 0)
+        best, scores = best[:, :, tagged], scores[:, :, tagged]
+        tags, onward = np.zeros((len(best), len(tagged)), np.int64), 0
+        for step in reversed(range(len(best))):
+            tags[step] = (best[step] + onward).argmax(axis=0)
+            onward = moves[:, tags[step]]
+        leads = np.take_along_axis(scores, tags[:, None], 1)[:, 0]
+        leads[1:] += moves[tags[:-1], tags[1:]]
+        return tagged, tags, leads
 
     def loss_and_gradients(
         self, symbols: np.ndarray, tags: np.ndarray
@@ -180,14 +181,3 @@ def _crf(
     expected = moves * (forward[:-1] @ onward[1:].swapaxes(1, 2)).sum(axis=0)
     loss = np.log(scale).sum() - relative[truth].sum() - (taken * transitions).sum()
     return float(loss), (forward * backward - truth).astype(scores.dtype), expected - taken
-
-
-def _viterbi(scores: np.ndarray, moves: np.ndarray) -> np.ndarray:
-    best = np.array(scores, order="C")
-    for step in range(1, len(best)):
-        best[step] += (best[step - 1, :, None] + moves[:, :, None]).max(axis=0)
-    tags = np.empty((len(best), best.shape[2]), np.int64)
-    tags[-1] = best[-1].argmax(axis=0)
-    for step in range(len(best) - 2, -1, -1):
-        tags[step] = (best[step] + moves[:, tags[step + 1]]).argmax(axis=0)
-    return tags

@@ -8,11 +8,11 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from gridglow.llm.arrays import runs
 from gridglow.llm.pii.network import BiLstmCrf, Training
 from gridglow.llm.pii.patterns import KINDS, Span
 
-# Tag 0 is outside; kind k has the tag 2k + 1 on its first character and 2k + 2 on the others.
-N_TAGS = 2 * len(KINDS) + 1
+TAGS = ("outside", *KINDS)
 # Symbols are the ASCII characters and one more for all others.
 BEYOND_ASCII = 128
 PADDING_STEP = 64
@@ -42,10 +42,9 @@ class Tagger:
             symbols.append(_symbols(f"{text} "))
             tags.append(np.zeros_like(symbols[-1]))
             for kind, start, end in spans:
-                tags[-1][start:end] = 2 * KINDS.index(kind) + 2
-                tags[-1][start:end][:1] -= 1
+                tags[-1][start:end] = TAGS.index(kind)
         sequence = np.concatenate(symbols), np.concatenate(tags)
-        return cls(BiLstmCrf.fit(*sequence, _symbol_classes(), N_TAGS, plan))
+        return cls(BiLstmCrf.fit(*sequence, _symbol_classes(), len(TAGS), plan))
 
     def spans(self, texts: Sequence[str]) -> list[list[Span]]:
         """The spans of each text, in order. They do not depend on the other texts."""
@@ -70,14 +69,12 @@ class Tagger:
     def _decode(self, pieces: Sequence[str]) -> Iterator[tuple[int, str, int, int, float]]:
         """The spans of equally long windows: the window's index, kind, start, end and lead."""
         symbols = _symbols("".join(pieces)).reshape(len(pieces), -1)
-        tags, leads = self.network.decode(np.ascontiguousarray(symbols.T, np.intp))
-        for index in np.flatnonzero(tags.any(axis=0)).tolist():
-            path = np.concatenate([[0], tags[:, index], [0]])
-            kinds = (path + 1) // 2
-            cuts = np.flatnonzero((kinds[1:] != kinds[:-1]) | (path[1:] % 2 == 1)).tolist()
-            for start, end in zip(cuts, cuts[1:]):
-                if kind := kinds[start + 1]:
-                    yield index, KINDS[kind - 1], start, end, leads[start : end + 1, index].sum()
+        tagged, paths, leads = self.network.decode(np.ascontiguousarray(symbols.T, np.intp))
+        for index, path, lead in zip(tagged.tolist(), paths.T, leads.T):
+            starts, sizes = runs(path)
+            for start, end in zip(starts.tolist(), (starts + sizes).tolist()):
+                if path[start]:
+                    yield index, TAGS[path[start]], start, end, lead[start : end + 1].sum()
 
     def _reconcile(self, found: list[tuple[int, int, str, float]]) -> Iterator[Span]:
         """Unite the spans of all windows of a text where they meet, under the strongest kind.
