@@ -62,10 +62,17 @@ class Tagger:
                 rows, offsets, pieces = zip(*windows[first : first + WINDOWS_AT_ONCE])
                 for index, kind, start, end, lead in self._decode(pieces):
                     row, offset = rows[index], offsets[index]
-                    end = min(offset + end, len(texts[row]))
-                    found[row].append((offset + start, end, kind, lead))
+                    low, high = self._core(offset, len(texts[row]))
+                    start, end = max(offset + start, low), min(offset + end, high)
+                    if start < end:
+                        found[row].append((start, end, kind, lead))
         return [list(self._reconcile(sorted(own))) for own in found]
 
+    def _core(self, offset: int, length: int) -> tuple[int, int]:
+        """The stretch of a text on which the window at ``offset`` has more context than others."""
+        margin, end = self.overlap // 2, offset + self.window
+        return offset + margin if offset else 0, end - margin if end < length else length
+
     def _decode(self, pieces: Sequence[str]) -> Iterator[tuple[int, str, int, int, float]]:
         """The spans of equally long windows: the window's index, kind, start, end and lead."""
         symbols = _symbols("".join(pieces)).reshape(len(pieces), -1)
@@ -77,9 +84,9 @@ class Tagger:
                     yield index, TAGS[path[start]], start, end, lead[start : end + 1].sum()
 
     def _reconcile(self, found: list[tuple[int, int, str, float]]) -> Iterator[Span]:
-        """Unite the spans of all windows of a text where they meet, under the strongest kind.
+        """Join the parts of spans from all windows of a text, and judge each span as a whole.
 
-        This also joins the parts of a value that window borders have cut.
+        The window that is surest of a span decides its kind and whether it is reported.
         """
         clusters: list[list] = []
         for start, end, kind, lead in found:
@@ -90,7 +97,7 @@ class Tagger:
             cluster[2][kind] = max(cluster[2][kind], lead)
         for start, end, leads in clusters:
             [(kind, lead)] = leads.most_common(1)
-            if lead >= self.min_lead and start < end:
+            if lead >= self.min_lead:
                 yield kind, start, end
 
 
