@@ -29,10 +29,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH) ->
 
     Spans are the maximal runs of hit words, counted from 0 with the end excluded.
     """
+    n_words = F.regexp_count(F.coalesce("row.text", F.lit("")), F.lit(WORD))
     n_hit = F.aggregate("spans", F.lit(0), lambda total, span: total + span.end - span.start)
     return _with_hits(docs.select("doc_id", "text"), benchmark, width).select(
         "row.doc_id",
-        F.regexp_count(F.coalesce("row.text", F.lit("")), F.lit(WORD)).cast("long").alias("n_words"),
+        n_words.cast("long").alias("n_words"),
         n_hit.cast("long").alias("n_hit"),
         "item_ids",
         "spans",

@@ -100,8 +100,8 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     prefix = F.slice("tokens", 1, (shared - F.ceil(F.col("size") * percent / 100) + 1).cast("int"))
     return (
         sets.where(F.isnotnull("tokens"))
-        .select("text_id", "size", shared.alias("shared"), F.posexplode(prefix).alias("at", "token"))
-        .select("token", "text_id", "size", (F.col("shared") - F.col("at")).alias("rest"))
+        .select("text_id", "size", shared.alias("shared"), F.posexplode(prefix))
+        .selectExpr("col AS token", "text_id", "size", "shared - pos AS rest")
     )
 
 

@@ -74,7 +74,8 @@ def squared_distance(dimensions: int) -> Column:
     """The squared Mahalanobis distance of ``point`` from the estimate that it was joined with."""
     whitened = (
         " + ".join(
-            f"whitening[{row * dimensions + i}] * (point[{i}] - center[{i}])" for i in range(row + 1)
+            f"whitening[{row * dimensions + i}] * (point[{i}] - center[{i}])"
+            for i in range(row + 1)
         )
         for row in range(dimensions)
     )
@@ -122,13 +123,13 @@ def _refit(
 def _best_start(sample: pa.Table, search: Search) -> pa.Table:
     points = np.unique(_matrix(sample["point"]), axis=0)
     (size, dimensions), random = points.shape, np.random.default_rng(0)
-    tried = []
+    core, tried = math.ceil(search.support * size), []
     for _ in range(search.starts):
         subset = points[random.permutation(size)[: dimensions + 1]]
         for _ in range(4):
             covariance = np.cov(subset.T, bias=True) + np.eye(dimensions)
             distances = _distances(points, subset.mean(axis=0), _whitening(covariance))
-            subset = points[np.argsort(distances, kind="stable")[: math.ceil(search.support * size)]]
+            subset = points[np.argsort(distances, kind="stable")[:core]]
         tried.append((np.linalg.slogdet(covariance)[1], subset))
     best = min(tried, key=lambda each: each[0])[1]
     terms = np.column_stack([np.ones(len(best)), best])

@@ -71,7 +71,8 @@ def labelled_examples(
             continue
         kind = chance.choice(KINDS)
         shape = chance.choice(SHAPES[kind])
-        before, value, after = re.split("[‹›]", _fill(shape if "‹" in shape else f"‹{shape}›", chance))
+        marked = _fill(shape if "‹" in shape else f"‹{shape}›", chance)
+        before, value, after = re.split("[‹›]", marked)
         start = len(prose + before)
         text = prose + before + value + after + chance.choice(["", "", "", ".", ","])
         yield text, [*spans, (kind, start, start + len(value))]

@@ -60,7 +60,7 @@ def chat_digests(records: DataFrame) -> DataFrame:
     """Format rows of ``conv_id`` and a JSON ``record``, and describe what can be read back."""
     converted = records.select("conv_id", canonical_turns("record").alias("converted"))
     formatted = converted.withColumn("formatted", format_chat("converted.turns"))
-    lines = F.transform("read.turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
+    lines = F.transform("read.turns", lambda t: F.format_string("%s\n%s\n", t.role, t.text))
     return formatted.withColumn("read", read_chat("formatted")).select(
         "conv_id",
         _count("read.turns").alias("n_turns"),

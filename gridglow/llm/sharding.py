@@ -27,9 +27,9 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0, by: str = "source
 
     Shards differ by at most one row. The result depends on the rows and the seed, not on how they
     are stored. All columns are kept, except that ``shard`` and ``slot`` are replaced; they are
-    shuffled twice, so pass only those needed. Texts are never read, so they may be null, empty or
-    huge. Null is a source like any other. Rows that share a ``doc_id``, or have none, take
-    successive ranks in their source. An empty table gives an empty result.
+    shuffled twice, so pass only those needed. Null, empty and long texts each count as one row.
+    Null is a source like any other. Rows that share a ``doc_id``, or have none, take successive
+    ranks in their source, by a hash of their content. An empty table gives an empty result.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -40,7 +40,7 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0, by: str = "source
         F.xxhash64(F.lit(seed), "doc_id").alias("draw"),
     )
     drawn = F.shiftrightunsigned("draw", 11) / 2.0**53
-    shuffled = _ranked(keyed, ["stratum"], drawn, ["draw", F.col("row").cast("string")])
+    shuffled = _ranked(keyed, ["stratum"], drawn, ["draw", F.xxhash64(F.col("row").cast("string"))])
     fractions = shuffled.select("row", "stratum", F.expr("(rank + 0.5D) / total AS fraction"))
     return (
         _ranked(fractions, [], F.col("fraction"), ["fraction", "stratum"])
@@ -52,7 +52,7 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0, by: str = "source
 def write_shards(
     rows: DataFrame, folder: str, shards: int, seed: int = 0, rows_per_file: int = 50_000
 ) -> None:
-    """Store rows in a new ``folder`` as ``shard=<n>/part=<m>``, each part one file in slot order."""
+    """Store rows in a new ``folder`` as ``shard=<n>/part=<m>``, each a file in slot order."""
     (
         assign_shards(rows, shards, seed)
         .withColumn("part", F.expr(f"slot div {rows_per_file}"))

@@ -90,7 +90,7 @@ class _Anchors:
 
 
 def _lowest_hashes(data: np.ndarray, reach: int, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where the leftmost lowest hash of ``reach`` places changes, and the place that it moves to."""
+    """Where the leftmost lowest hash of ``reach`` places changes, and where it moves to."""
     words = words_at_every_byte(data, "<u8")
     places = np.arange(SCANNED_AT_ONCE + reach, dtype=np.uint64)
     changes, anchors = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
@@ -179,7 +179,7 @@ def _repeated_windows(bucket: pa.Table, length: int) -> pa.Table:
     at, size = at[repeated[at]], size[repeated[at]]
     per_piece = np.bincount(owner[at], minlength=len(windows))
     run = ranges(offsets_of(per_piece)[piece], per_piece[piece])
-    block, start = (np.repeat(sent[name].to_numpy(), per_piece[piece]) for name in ("block", "start"))
+    block, start = (sent[name].to_numpy().repeat(per_piece[piece]) for name in ("block", "start"))
     found = pa.table({"block": block, "start": start + shift[at[run]], "windows": size[run]})
     return pa.concat_tables([known, found])
 

@@ -103,8 +103,8 @@ def with_originals(records: DataFrame, *columns: str) -> DataFrame:
         .groupBy(F.col("record_id").alias("original_id"))
         .agg(F.max(F.struct(*columns)).alias("original"))
     )
-    linked = records.drop("original").withColumn("original_id", F.coalesce("refers_to", "record_id"))
-    return linked.join(responses, "original_id", "left").drop("original_id")
+    linked = records.withColumn("original_id", F.coalesce("refers_to", "record_id"))
+    return linked.drop("original").join(responses, "original_id", "left").drop("original_id")
 
 
 def _write_file(

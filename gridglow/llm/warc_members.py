@@ -30,8 +30,8 @@ class Member:
 def compress_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """One record as a gzip member. Fields that are None are left out."""
     named = {**fields, "Content-Length": len(block)}
-    lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in named.items() if value is not None)]
-    record = b"".join(["\r\n".join(lines).encode(), BLANK_LINE, block, BLANK_LINE])
+    lines = [f"{name}: {value}" for name, value in named.items() if value is not None]
+    record = b"".join(["\r\n".join(["WARC/1.1", *lines]).encode(), BLANK_LINE, block, BLANK_LINE])
     return gzip.compress(record, compresslevel=4, mtime=0)
 
 

@@ -33,8 +33,8 @@ def empty_corpus(spark, tmp_path_factory) -> str:
 def odd_corpus(spark, tmp_path_factory) -> str:
     """A folder whose documents are ``ODD_TEXTS``, numbered from 0."""
     folder = tmp_path_factory.mktemp("odd_corpus")
-    write_rows(folder / "documents.parquet", document_rows(ODD_TEXTS), SCHEMAS["documents"], files=3)
-    items = [(1, "ONE two"), (2, None), (None, "漢字")]
+    rows, items = document_rows(ODD_TEXTS), [(1, "ONE two"), (2, None), (None, "漢字")]
+    write_rows(folder / "documents.parquet", rows, SCHEMAS["documents"], files=3)
     write_rows(folder / "benchmark.parquet", items, SCHEMAS["benchmark"])
     return str(folder)
 

@@ -15,6 +15,7 @@ from gridglow.llm.bpe import DEFAULT_FILE, SHORT_WORD, ByteBpe, decode_ids, enco
 from tests.llm.corpus import by_id, keyed_texts, prose, sha256
 
 FRAGMENTS = ["<|endoftext|>", "<|", " ", "  ", "\n", "'s", "'LL", "the", "aaa", "12", "é", "\x1c"]
+mixed_texts = st.lists(st.text(max_size=5) | st.sampled_from(FRAGMENTS)).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +35,7 @@ def assert_same_ids(ours: ByteBpe, library: Tokenizer, texts: list[str]) -> None
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.text(max_size=5) | st.sampled_from(FRAGMENTS)).map("".join), max_size=4))
+@given(st.lists(mixed_texts, max_size=4))
 def test_any_text_is_encoded_like_the_library(ours, library, texts):
     assert_same_ids(ours, library, texts)
 

@@ -74,7 +74,8 @@ def test_a_fingerprint_can_be_pinned_to_a_mapping(spark):
 
 
 def test_rows_are_gathered_in_a_defined_order(spark):
-    rows = [(1, None, "user", "z"), (1, 2, "b", None), (1, 2, None, "y"), *[(1, 0, "user", "x")] * 2]
+    rows = [(1, None, "user", "z"), (1, 2, "b", None), (1, 2, None, "y")]
+    rows += [(1, 0, "user", "x")] * 2
     table = with_clashes(frame(spark, [*rows, (None, 0, "user", "")], SCHEMAS["conversations"]))
     assert by_id(gather_turns(table), "turns") == {
         1: ([("user", "x"), ("user", "x"), ("", "y"), ("b", ""), ("user", "z")],),

@@ -72,7 +72,8 @@ def test_crowds_chains_and_the_exact_threshold(spark, small_blocks):
     # 75 of 100 shingles link; 74 do not.
     borders = [prose(3, 104), prose(3, 79), prose(4, 104), prose(4, 78)]
     texts = [*borders, *crowd, *chain, *crowded_texts(), *[prose(1, 150)] * 200]
-    found = by_id(jaccard.near_duplicate_groups(documents(spark, texts)), "n_shingles", "component_id")
+    grouped = jaccard.near_duplicate_groups(documents(spark, texts))
+    found = by_id(grouped, "n_shingles", "component_id")
     assert [found[i] for i in range(4)] == [(100, 0), (75, 0), (100, 2), (74, 3)]
     assert found == groups(dict(enumerate(texts)))
 

@@ -23,9 +23,9 @@ from tests.rows import frame
 FRAGMENTS = ["a", "@", ".", " ", "-", "+", "(", "0", "25", "256", "1.2", "4111", "1111", "é", "b.c"]
 
 
-def passes_luhn(digits: str) -> bool:
+def is_card_number(digits: str) -> bool:
     doubled = "".join(str(int(digit) << place % 2) for place, digit in enumerate(digits[::-1]))
-    return sum(map(int, doubled)) % 10 == 0
+    return 16 <= len(digits) <= 19 and sum(map(int, doubled)) % 10 == 0
 
 
 def by_plain_patterns(text: str) -> list[tuple]:
@@ -35,7 +35,7 @@ def by_plain_patterns(text: str) -> list[tuple]:
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda m: max(map(int, m.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda m: 16 <= len(digits(m)) <= 19 and passes_luhn(digits(m))),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda m: is_card_number(digits(m))),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 8 <= len(digits(m)) <= 15),
     }
     return [
@@ -66,7 +66,8 @@ def test_the_patterns_find_what_their_plain_forms_find(text):
 def test_a_failed_match_is_not_retried_and_long_runs_take_linear_time():
     assert pattern_spans("😀 4111 1111 1111 1111 x") == [("card", 2, 21)]
     assert pattern_spans("1 4111 1111 1111 1111 or 300.1.1.1.1") == []
-    assert pattern_spans("0" * 300_000 + "@ " + "0" * 9_000 + ".1.2.3") == [("ip", 300_002, 309_008)]
+    runs = "0" * 300_000 + "@ " + "0" * 9_000 + ".1.2.3"
+    assert pattern_spans(runs) == [("ip", 300_002, 309_008)]
 
 
 def test_gradients_equal_finite_differences(tiny_network):
@@ -120,7 +121,7 @@ def test_whole_tables_keep_every_pattern_span(spark, corpus, tagger, monkeypatch
     for doc_id, (*counts, digest, spans) in rows.items():
         base = by_plain_patterns(texts[doc_id] or "")
         entries = [f"{kind}:{start}:{end}" for kind, start, end in base]
-        assert counts == [sum(s[0] == kind for s in base) for kind in ("email", "ip", "card", "phone")]
+        assert counts == [sum(f"n_{s[0]}" == name for s in base) for name in found.columns[1:5]]
         assert digest == sha256(",".join(entries))
         assert [entry for entry in spans.split(",") if entry in entries] == entries
 

@@ -16,7 +16,8 @@ MIXTURE = {"web": 1500, "books": 700, None: 200, "rare": 9}
 
 @pytest.fixture
 def mixed(spark):
-    return frame(spark, list(enumerate(Counter(MIXTURE).elements())), "doc_id BIGINT, source STRING")
+    rows = list(enumerate(Counter(MIXTURE).elements()))
+    return frame(spark, rows, "doc_id BIGINT, source STRING")
 
 
 def assert_even_and_gapless(places: list[tuple[int, int]], shards: int) -> None:

@@ -34,7 +34,7 @@ def without_repeats(texts: dict, length: int) -> dict:
     return results
 
 
-@given(st.lists(st.sampled_from([b"a" * 19, b"ab", b"\xff", b"\0"]), max_size=25), st.integers(1, 45))
+@given(st.lists(st.sampled_from([b"a" * 19, b"ab", b"\xff", b"\0"])), st.integers(1, 45))
 def test_suffixes_come_out_sorted_with_their_ties(parts, depth):
     data = b"".join(parts) + b"a" * depth
     starts = np.arange(len(data) - depth + 1)
@@ -65,7 +65,8 @@ def test_hot_anchors_and_block_borders_change_nothing(spark, small_blocks, lengt
 
 def test_the_length_is_exact_and_matches_stop_at_a_documents_end(spark):
     long, short, halves = prose(1, 99)[:400], prose(2, 99)[:399], prose(3, 99)[:400]
-    texts = [f"<{long}>", f"({long})", f"<{short}>", f"({short})", halves[:200], halves[200:], halves]
+    texts = [f"<{long}>", f"({long})", f"<{short}>", f"({short})"]
+    texts += [halves[:200], halves[200:], halves]
     found = by_id(remove_repeated_passages(documents(spark, texts)), "kept")
     assert [found[i][0].decode() for i in range(7)] == ["<>", "()", *texts[2:]]
 
