@@ -1,168 +1,126 @@
 """Topics learned from what regions write, and each region's mix of them.
 
-Single posts are too short for a topic model, so a cell's posts are pooled into one document. Words
-are hashed into a fixed number of slots, so all of them take part while the model stays at topics
-times slots and the corpus at cells times slots. Only counting the words grows with the posts.
+Single posts are too short for a topic model, so a cell's posts are pooled into one document. Every
+occurrence of every word counts. The model is probabilistic latent semantic analysis (Hofmann,
+1999), held in two tables: how many occurrences each topic explains per word, and per cell. An EM
+pass joins the word counts to both and sums them anew, so the vocabulary may be of any size.
 
-The model is probabilistic latent semantic analysis (Hofmann, 1999), fitted by EM passes over the
-corpus. It starts from a k-means clustering of the documents, because from a random start distinct
-themes often end up sharing one topic.
+It starts from a k-means clustering of the cells, because from a random start distinct themes often
+end up sharing one topic.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.linalg import Vectors, VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridglow.distributed.tasks import ship_with_tasks
-from gridglow.distributed.workspace import materialize
-from gridglow.operators.words import word_counts
+from gridglow.distributed.lookups import Lookup
+from gridglow.distributed.workspace import cached, materialize
+from gridglow.operators.words import rank_words, word_counts
 
 # Imagined occurrences, which keep every topic possible in a cell and every word in a topic.
 MIX_PRIOR = 0.05
 WORD_PRIOR = 0.01
-INFERENCE_STEPS = 15
-
-ship_with_tasks(__name__)
+# The clustering compares cells by random projections of this length; the model does not use them.
+PROJECTION = 1024
+# The part of a cell's words that starts out evenly spread instead of in its cluster's topic.
+UNDECIDED = 0.1
 
 
 @dataclass(frozen=True)
 class TopicSettings:
-    """A cell weighs as at most ``document_weight`` words, so that no city dominates the topics."""
-
     topics: int = 12
-    slots: int = 2**14
-    document_weight: int = 500
-    passes: int = 6
-    partitions: int = 8
+    passes: int = 8
     label_words: int = 8
     seed: int = 1
 
 
 def regional_topics(
-    posts: DataFrame, stop_words: DataFrame, settings: TopicSettings | None = None
+    posts: DataFrame, stop_words: DataFrame, settings: TopicSettings = TopicSettings()
 ) -> DataFrame:
     """Each topic's ``share`` of each cell that has words, with the topic's ``top_words``.
 
     A cell's shares sum to 1. There are fewer topics if there are not enough different cells.
     """
-    settings = settings or TopicSettings()
-    slot = F.pmod(F.hash("word"), F.lit(settings.slots))
-    counts = materialize(word_counts(posts, stop_words).withColumn("slot", slot))
+    counts = materialize(word_counts(posts, stop_words))
     if counts.isEmpty():
         schema = "cell_id BIGINT, topic_id INT, share DOUBLE, top_words STRING"
         return posts.sparkSession.createDataFrame([], schema)
 
-    corpus = materialize(_documents(counts, settings))
-    topics = _clustered_topics(corpus, settings)
+    clusters, topics = _cluster_cells(counts, settings)
+    even = UNDECIDED / topics
+    odds = [f"{even}D + if(cluster = {t}, {1 - UNDECIDED}D, 0)" for t in range(topics)]
+    words, cells = _share_out(clusters.join(counts), odds)
     for _ in range(settings.passes):
-        topics = _improve(corpus, topics)
-    labelled = _mixes(corpus, topics).join(_labels(counts, topics, settings), "topic_id")
+        sizes = cells.table.agg(_sums("in_cell", topics)).first()[0]
+        known = cells.join(counts.join(words, "word")).withColumn("sizes", F.lit(sizes))
+        odds = [
+            f"(in_cell[{t}] + {MIX_PRIOR}) * (of_word[{t}] + {WORD_PRIOR}) / (sizes[{t}] + 1)"
+            for t in range(topics)
+        ]
+        words, cells = _share_out(known, odds)
+
+    total = F.aggregate("in_cell", F.lit(topics * MIX_PRIOR), lambda so_far, part: so_far + part)
+    shares = F.transform("in_cell", lambda part: (part + MIX_PRIOR) / total)
+    mixes = cells.table.select("cell_id", F.posexplode(shares).alias("topic_id", "share"))
+    labelled = mixes.join(F.broadcast(_one_label_per_topic(words, settings)), "topic_id")
     return labelled.select("cell_id", "topic_id", "share", "top_words")
 
 
-def _documents(counts: DataFrame, settings: TopicSettings) -> DataFrame:
-    """Each cell's ``slots``, their ``weights`` and its total ``weight``, in a repeatable order."""
-    return (
-        counts.groupBy("cell_id", "slot")
-        .agg(F.sum("occurrences").alias("count"))
-        .repartition(settings.partitions, "cell_id")
+def _cluster_cells(counts: DataFrame, settings: TopicSettings) -> tuple[Lookup, int]:
+    """Each cell's ``cluster``, and the number of clusters."""
+    # The cosine of square roots measures how much two word distributions overlap.
+    signed_root = F.sqrt("occurrences") * F.when(F.xxhash64("word") < 0, -1).otherwise(1)
+    slots = F.sequence(F.lit(0), F.lit(PROJECTION))
+    # The last slot is never filled, and keeps a vector from being zero.
+    vector = F.transform(slots, lambda slot: F.coalesce(F.col("sums")[slot], F.lit(1e-6)))
+    cells = materialize(
+        counts.groupBy("cell_id", F.pmod(F.hash("word"), F.lit(PROJECTION)).alias("slot"))
+        .agg(F.sum(signed_root).alias("sum"))
         .groupBy("cell_id")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("slot", "count"))).alias("entries"),
-            F.sum("count").alias("total"),
-        )
-        .withColumn("weight", F.least("total", F.lit(settings.document_weight)))
-        .withColumn("scale", F.col("weight") / F.col("total"))
-        .select(
-            "cell_id",
-            "weight",
-            F.col("entries.slot").alias("slots"),
-            F.transform("entries.count", lambda count: count * F.col("scale")).alias("weights"),
-        )
+        .agg(F.map_from_entries(F.collect_list(F.struct("slot", "sum"))).alias("sums"))
+        .withColumns({"evidence": F.size("sums"), "features": array_to_vector(vector)})
+        .drop("sums")
         .sortWithinPartitions("cell_id")
     )
-
-
-def _clustered_topics(corpus: DataFrame, settings: TopicSettings) -> np.ndarray:
-    size = settings.slots
-
-    # The cosine of square roots measures how much two word distributions overlap.
-    @F.udf(VectorUDT(), useArrow=False)
-    def roots(slots, weights):
-        return Vectors.sparse(size, slots, np.sqrt(weights))
-
-    clustering = KMeans(
+    model = KMeans(
         k=settings.topics,
         distanceMeasure="cosine",
-        weightCol="weight",
+        weightCol="evidence",
+        predictionCol="cluster",
         maxIter=settings.passes,
         seed=settings.seed,
-    ).fit(materialize(corpus.select("weight", roots("slots", "weights").alias("features"))))
-    return _as_topics(settings.document_weight * np.square(clustering.clusterCenters()))
-
-
-def _improve(corpus: DataFrame, topics: np.ndarray) -> np.ndarray:
-    """One EM pass: each task shares out its words among the topics and returns the totals."""
-
-    def share_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = np.zeros_like(topics)
-        for batch in batches:
-            for slots, weights in zip(batch["slots"], batch["weights"]):
-                totals[:, slots] += _attribute(topics[:, slots], weights)
-        yield pd.DataFrame({"totals": [totals.tobytes()]})
-
-    # One matrix of the model's size for each of the corpus's few partitions.
-    partials = corpus.mapInPandas(share_out, "totals BINARY").collect()
-    return _as_topics(sum(np.frombuffer(row.totals) for row in partials).reshape(topics.shape))
-
-
-def _mixes(corpus: DataFrame, topics: np.ndarray) -> DataFrame:
-    def mix(slots: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        amounts = _attribute(topics[:, slots], weights).sum(axis=1) + MIX_PRIOR
-        return amounts / amounts.sum()
-
-    @F.pandas_udf("ARRAY<DOUBLE>")
-    def mixes(slots: pd.Series, weights: pd.Series) -> pd.Series:
-        return pd.Series(map(mix, slots, weights))
-
-    shares = F.posexplode(mixes("slots", "weights")).alias("topic_id", "share")
-    return corpus.select("cell_id", shares)
-
-
-def _attribute(likelihoods: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """How much of each word's weight in one document stems from each topic."""
-    mix = np.ones(len(likelihoods))
-    for _ in range(INFERENCE_STEPS):
-        mix = mix * (likelihoods @ (weights / (mix @ likelihoods))) + MIX_PRIOR
-    return mix[:, None] * likelihoods * (weights / (mix @ likelihoods))
+    ).fit(cells)
+    clusters = Lookup(model.transform(cells).select("cell_id", "cluster"), ["cell_id"])
+    return clusters, len(model.clusterCenters())
+
+
+def _share_out(counts: DataFrame, odds: list[str]) -> tuple[DataFrame, Lookup]:
+    """Split each count among the topics by their ``odds``; sum the parts per word and per cell."""
+    topics = range(len(odds))
+    total = " + ".join(f"odds[{t}]" for t in topics)
+    parts = ", ".join(f"odds[{t}] * scale" for t in topics)
+    shared = (
+        counts.withColumn("odds", F.expr(f"array({', '.join(odds)})"))
+        .withColumn("scale", F.expr(f"occurrences / ({total})"))
+        .select("cell_id", "word", F.expr(f"array({parts})").alias("parts"))
+    )
+    with cached(shared):
+        sums = _sums("parts", len(odds))
+        words = materialize(shared.groupBy("word").agg(sums.alias("of_word")))
+        return words, Lookup(shared.groupBy("cell_id").agg(sums.alias("in_cell")), ["cell_id"])
 
 
-def _as_topics(word_weights: np.ndarray) -> np.ndarray:
-    smoothed = word_weights + WORD_PRIOR
-    return smoothed / smoothed.sum(axis=1, keepdims=True)
+def _sums(arrays: str, length: int) -> Column:
+    return F.array(*(F.sum(F.col(arrays)[index]) for index in range(length)))
 
 
-def _labels(counts: DataFrame, topics: np.ndarray, settings: TopicSettings) -> DataFrame:
-    """Each topic's heaviest slots, each spelled as the commonest word that falls into it."""
-    slots = np.argsort(-topics, axis=1)[:, : settings.label_words]
-    topic_ids, places = np.indices(slots.shape, dtype=np.int32).reshape(2, -1)
-    heaviest = pa.table({"topic_id": topic_ids, "place": places, "slot": slots.ravel()})
-    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
-    return (
-        counts.join(F.broadcast(counts.sparkSession.createDataFrame(heaviest)), "slot")
-        .groupBy("topic_id", "place", "word")
-        .agg(F.sum("occurrences").alias("occurrences"))
-        .groupBy("topic_id", "place")
-        .agg(F.min_by("word", F.struct(-F.col("occurrences"), "word")).alias("word"))
-        .groupBy("topic_id")
-        .agg(F.array_join(in_order, " ").alias("top_words"))
-    )
+def _one_label_per_topic(words: DataFrame, settings: TopicSettings) -> DataFrame:
+    weights = words.select("word", F.posexplode("of_word").alias("topic_id", "weight"))
+    heaviest = rank_words(weights, ["topic_id"], F.col("weight"), settings.label_words)
+    in_order = F.sort_array(F.collect_list(F.struct("word_rank", "word")))["word"]
+    return heaviest.groupBy("topic_id").agg(F.array_join(in_order, " ").alias("top_words"))

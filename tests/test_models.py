@@ -123,6 +123,24 @@ def test_topics_separate_regions_that_write_about_different_things(spark, seed):
         assert set(leader.top_words.split()) <= set(themes[(leader.cell_id - 1260) % 3])
 
 
+def test_planted_themes_are_named_by_their_own_words_in_a_large_vocabulary(spark):
+    chance = random.Random(3)
+    themes = [[f"{theme}{n}" for n in range(8)] for theme in ("sea", "snow", "sand", "moss")]
+
+    def text(cell: int) -> str:
+        rare = (f"w{cell}x{n}" for n in range(1400))
+        return " ".join([*chance.choices(themes[cell % 4], k=700), *rare])
+
+    # The first cell holds a third of all posts.
+    cells = [*range(40), *[0] * 20]
+    rows = [post(cell, 0, (1.0, 5.0 * cell - 99), text=text(cell)) for cell in cells]
+    assert len({word for row in rows for word in row["text"].split()}) > 50_000
+    no_stop_words, settings = frame(spark, [], schemas.STOP_WORDS), topics.TopicSettings(topics=8)
+    mix = topics.regional_topics(on_grid(frame(spark, rows)), no_stop_words, settings).toPandas()
+    leaders = mix.loc[mix.groupby("cell_id").share.idxmax()].sort_values("cell_id")
+    assert [sorted(words.split()) for words in leaders.top_words] == themes * 10
+
+
 def test_planted_anomalies_are_found_but_a_rhythm_and_a_backlog_are_not(spark):
     chance = np.random.default_rng(1)
     rates = {cell: np.full(48, 150.0) for cell in range(60)}
