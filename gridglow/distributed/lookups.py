@@ -63,6 +63,23 @@ def join_summary(
     return salted.join(_with_every_salt(summary, salts), [*on, SALT], how).drop(SALT)
 
 
+def join_crowded(few: DataFrame, many: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Join rows that are few per key to distinct rows of which one key may hold any number.
+
+    A key that would give one task too many pairs is salted. Both sides are read twice.
+    """
+    sizes = few.groupBy(*on).count().toDF(*on, "few").join(many.groupBy(*on).count(), list(on))
+    pairs_per_task = _setting(many, HOT_KEY_SETTING, DEFAULT_ROWS_PER_KEY)
+    salts = F.least(F.ceil(F.col("few") / pairs_per_task * F.col("count")), F.col("count"))
+    hot = Lookup(sizes.where(salts > 1).select(*on, salts.alias("salts")), on)
+    if hot.is_empty:
+        return few.join(many, list(on))
+    salts = F.coalesce("salts", F.lit(1))
+    copies = _with_every_salt(hot.join(few, "left"), salts).drop("salts")
+    dealt = _with_one_salt(hot.join(many, "left"), salts).drop("salts")
+    return copies.join(dealt, [*on, SALT]).drop(SALT)
+
+
 def _setting(rows: DataFrame, name: str, default: int) -> int:
     return int(rows.sparkSession.conf.get(name, str(default)))
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridglow.distributed.kd_tree import weights_near
-from gridglow.distributed.lookups import Lookup
+from gridglow.distributed.lookups import Lookup, join_crowded
 from gridglow.distributed.tasks import spread_groups
 from gridglow.distributed.workspace import materialize
 from gridglow.functions.geo import AXES
@@ -69,11 +69,12 @@ def boxes_in_reach(one: tuple[str, str], other: tuple[str, str], reach: float) -
 def pairs_within(probes: DataFrame, sites: DataFrame, reach: float) -> DataFrame:
     """Each probe with every ``site`` within reach, as a struct.
 
-    The result is linear in the input only if one side has a bounded number of rows per cube.
+    The result is linear in the input only if there is a bounded number of probes per cube. A cube
+    with very many sites is split over tasks.
     """
     side = 4 * reach
     placed = sites.select(cube_of(side).alias("cube"), F.struct("*").alias("site"))
-    candidates = with_cubes_in_reach(probes, side, reach).join(placed, "cube")
+    candidates = join_crowded(with_cubes_in_reach(probes, side, reach), placed, ["cube"])
     return candidates.where(is_within(reach)).drop("cube")
 
 

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from gridglow.distributed import proximity
 from gridglow.distributed.components import connected_components
-from gridglow.distributed.lookups import BROADCAST_SETTING, HOT_KEY_SETTING, Lookup, join_summary
+from gridglow.distributed.lookups import (
+    BROADCAST_SETTING,
+    HOT_KEY_SETTING,
+    Lookup,
+    join_crowded,
+    join_summary,
+)
 from gridglow.distributed.ordered import CHUNK, OrderedRows
 from gridglow.distributed.workspace import new_folder, shared_folder
 from gridglow.functions.geo import chord_length, unit_vector
@@ -147,6 +153,17 @@ def test_a_hot_key_is_joined_to_its_summary_in_several_tasks(spark, configure):
     assert max(tuples(joined.groupBy(F.spark_partition_id()).count(), "count")) < (1500,)
 
 
+def test_a_crowded_key_meets_its_few_partners_in_several_tasks(spark, configure):
+    configure(HOT_KEY_SETTING, "100")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    many = spark.range(2000).withColumn("key", F.least("id", F.lit(2)))
+    few = frame(spark, [(1, "a"), (2, "b"), (2, "c"), (3, "d")], "key BIGINT, name STRING")
+    joined = join_crowded(few, many, ["key"])
+    expected = [("a", 1), *[(name, n) for name in "bc" for n in range(2, 2000)]]
+    assert tuples(joined, "name", "id") == expected
+    assert max(tuples(joined.groupBy(F.spark_partition_id()).count(), "count")) < (2000,)
+
+
 def test_working_folders_lie_where_the_session_says(spark):
     assert new_folder(spark, "job").startswith(spark.conf.get("spark.checkpoint.dir"))
 
