@@ -6,9 +6,12 @@ For a feed that would let spliced lines and mistyped members pass as good data.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType, VariantType
 
 from gridglow.functions.columns import ColumnLike, as_column
 
@@ -16,7 +19,15 @@ READER_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
+    "maxNumLen": str(2**31 - 1),
+    "maxStringLen": str(2**31 - 1),
+    # Variants are built by recursion, so without any limit one line could overflow the stack.
+    "maxNestingDepth": "1500",
 }
+# Unless this is true, a repeated name anywhere inside a member makes the whole payload unreadable.
+REPEATED_NAMES_SETTING = "spark.sql.variant.allowDuplicateKeys"
+# Types to which every object or array can be cast without descending into it.
+ANY_OBJECT, ANY_ARRAY = "struct<any: boolean>", "array<boolean>"
 
 
 def parse_sealed(payload: ColumnLike, members: StructType) -> Column:
@@ -26,7 +37,7 @@ def parse_sealed(payload: ColumnLike, members: StructType) -> Column:
     payload is exactly one complete value, and a payload cannot imitate it.
     """
     payload = as_column(payload)
-    element = StructType([*members.fields, StructField("payload hash", LongType())])
+    element = StructType([*members.fields, StructField("payload hash", VariantType())])
     schema = StructType().add("elements", ArrayType(element)).add("damage", StringType())
     document = F.concat(
         F.lit('{"elements":['),
@@ -41,31 +52,40 @@ def parse_sealed(payload: ColumnLike, members: StructType) -> Column:
 def unseal(parsed: ColumnLike, payload: ColumnLike) -> Column:
     """The members found by :func:`parse_sealed`; null unless the payload is one whole object."""
     parsed = as_column(parsed)
-    seal = F.get(parsed["elements"], 1)["payload hash"]
+    seal = F.get(parsed["elements"], 1)["payload hash"].try_cast("long")
     intact = parsed["damage"].isNull() & (seal == F.xxhash64(payload))
     return F.when(intact, F.get(parsed["elements"], 0))
 
 
 def member(value: Column, name: str) -> Column:
-    """A member of a variant, or null if the variant is no object or lacks it."""
-    return F.try_variant_get(value, f"$.{name}", "variant")
+    """A variant's member, or null if there is none or it is an object or array itself."""
+    return _if_scalar(partial(F.try_variant_get, value, f"$.{name}"))
 
 
 def is_object(value: Column) -> Column:
-    return F.schema_of_variant(value).startswith("OBJECT")
+    return value.try_cast(ANY_OBJECT).isNotNull()
 
 
 def as_integer(value: Column) -> Column:
     """A variant's value if it is a 64-bit JSON integer, else null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
+    return F.when(_scalar_type(value) == "BIGINT", value.try_cast("long"))
 
 
 def as_string(value: Column) -> Column:
     """A variant's value if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    return F.when(_scalar_type(value) == "STRING", value.try_cast("string"))
 
 
 def as_number(value: Column) -> Column:
     """A variant's value if it is any JSON number, else null."""
-    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
+    kind = F.substring_index(_scalar_type(value), "(", 1)
     return F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), value.try_cast("double"))
+
+
+def _scalar_type(value: Column) -> Column:
+    return F.schema_of_variant(_if_scalar(value.try_cast))
+
+
+def _if_scalar(read_as: Callable[[str], Column]) -> Column:
+    # Copying or typing a deeply nested value would overflow the stack and end the executor.
+    return F.when(read_as(ANY_OBJECT).isNull() & read_as(ANY_ARRAY).isNull(), read_as("variant"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, VariantType
@@ -12,26 +14,31 @@ from gridglow.functions.ticks import arrival_minute
 
 # Members are read as variants and typed one by one, so one of the wrong type spoils no other.
 MEMBERS = ("post_id", "user_id", "place_id", "ts_ms", "text", "lang", "geo", "delete", "limit")
-PAYLOAD = StructType([StructField(name, VariantType()) for name in MEMBERS])
 
 # Epoch milliseconds of the first and last instant of the years 1 to 9999.
 EARLIEST_MS = -62_135_596_800_000
 LATEST_MS = 253_402_300_799_999
 
 
-def parse_feed(lines: DataFrame) -> DataFrame:
+def parse_feed(lines: DataFrame, members: Sequence[str] = MEMBERS) -> DataFrame:
     """Add each line's ``kind`` and typed content. Works on a table or a stream.
 
     ``post`` lines fill the columns of the posts table. ``withdrawn_id`` is the post that a delete
     notice names, and ``withheld`` the running total in a limit notice. The other kinds are
     ``notice``, ``keep_alive`` (blank), ``malformed`` (not one JSON object) and ``invalid``.
+
+    Only the given top-level ``members`` are decoded; the others count as absent. Of a repeated
+    name the last value counts, for which this turns on a setting of the session.
     """
+    lines.sparkSession.conf.set(strict_json.REPEATED_NAMES_SETTING, "true")
+    decoded = StructType([StructField(name, VariantType()) for name in members])
     # A generator keeps Spark from copying the parser into every filter on its results.
-    once = F.explode(F.array(strict_json.parse_sealed("payload", PAYLOAD)))
+    once = F.explode(F.array(strict_json.parse_sealed("payload", decoded)))
     sealed = lines.withColumn("sealed", once)
     parsed = sealed.withColumn("body", strict_json.unseal("sealed", "payload"))
 
-    body = F.col("body")
+    absent = F.lit(None).cast("variant")
+    body = {name: F.col("body")[name] if name in members else absent for name in MEMBERS}
     is_post = F.col("post_id").isNotNull()
     created_ms = as_integer(body["ts_ms"])
     post_columns = {
@@ -39,12 +46,12 @@ def parse_feed(lines: DataFrame) -> DataFrame:
         "ts": F.when(created_ms.between(EARLIEST_MS, LATEST_MS), F.timestamp_millis(created_ms)),
         "text": as_string(body["text"]),
         "lang": as_string(body["lang"]),
-        "geo": F.struct(_coordinate("latitude"), _coordinate("longitude")),
+        "geo": F.struct(*(_coordinate(body["geo"], name) for name in ("latitude", "longitude"))),
         "place_id": as_integer(body["place_id"]),
     }
     kind = (
         F.when(F.isnull("payload") | F.col("payload").rlike(r"\A\s*+\z"), "keep_alive")
-        .when(body.isNull(), "malformed")
+        .when(F.isnull("body"), "malformed")
         .when(is_post, "post")
         .when(is_object(body["delete"]) | is_object(body["limit"]), "notice")
         .otherwise("invalid")
@@ -63,11 +70,16 @@ def parse_feed(lines: DataFrame) -> DataFrame:
     )
 
 
+def locate_lines(lines: DataFrame) -> DataFrame:
+    """Each line's ``received_at``, and its ``geo`` if it is a post: all that the live map needs."""
+    return parse_feed(lines, ["post_id", "geo"]).select("received_at", "geo")
+
+
 def feed_health(lines: DataFrame) -> DataFrame:
     """Per connection: the lines and posts that it delivered, and the posts the source withheld."""
     offered = F.col("post_count") + F.col("withheld").cast("double")
     return (
-        parse_feed(lines)
+        parse_feed(lines, ["post_id", "limit"])
         .groupBy("conn_id")
         .agg(
             F.count("*").alias("line_count"),
@@ -87,7 +99,7 @@ def withheld_per_minute(lines: DataFrame) -> DataFrame:
     activity times its correction estimates the true volume.
     """
     minutes = (
-        parse_feed(lines)
+        parse_feed(lines, ["post_id", "limit"])
         .groupBy("conn_id", arrival_minute())
         .agg(F.count("post_id").alias("posts"), _total_withheld().alias("total"))
     )
@@ -111,8 +123,8 @@ def _total_withheld() -> Column:
     return F.greatest(F.max("withheld"), F.lit(0))
 
 
-def _coordinate(name: str) -> Column:
-    number = as_number(member(F.col("body.geo"), name))
+def _coordinate(geo: Column, name: str) -> Column:
+    number = as_number(member(geo, name))
     # A variant holds -0.0 as the decimal 0, so the sign of a zero is looked up in the text.
     spelled = F.get_json_object("payload", f"$.geo.{name}").try_cast("double")
     return F.when(number == 0, F.coalesce(spelled, F.lit(0.0))).otherwise(number).alias(name)
