@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,15 +22,35 @@ DEFAULT_GRADIENT: Gradient = (
     (1.0, "#FF0000"),
 )
 
-# On the world map, three quarters of the peak is already fully opaque and no point is invisible.
-SATURATION = 0.75
-LEAST_INTENSITY = 0.0005
 
+@dataclass(frozen=True)
+class HeatStyle:
+    """How a world map is drawn: as discs of ``radius`` with a soft edge of ``blur`` pixels.
 
-def heat_intensity(activity: ColumnLike, peak: ColumnLike) -> Column:
+    The share ``saturation`` of the peak is already fully opaque, and no point is fainter than
+    ``min_opacity``.
+    """
+
+    radius: int = 20
+    blur: int = 20
+    saturation: float = 0.75
+    min_opacity: float = 0.0005
+    gradient: Gradient = WORLD_GRADIENT
+
+    def __post_init__(self) -> None:
+        if min(self.radius, self.blur, self.min_opacity) < 0 or self.saturation <= 0:
+            raise ValueError(f"a style needs a positive saturation and nothing negative: {self}")
+
+
+WORLD_STYLE = HeatStyle()
+
+
+def heat_intensity(
+    activity: ColumnLike, peak: ColumnLike, style: HeatStyle = WORLD_STYLE
+) -> Column:
     """How strongly to draw ``activity`` in a frame with that ``peak``; null without a scale."""
-    share = F.try_divide(as_column(activity), SATURATION * as_column(peak))
-    return F.when(share.isNotNull(), clamp(share, LEAST_INTENSITY, 1.0))
+    share = F.try_divide(as_column(activity), style.saturation * as_column(peak))
+    return F.when(share.isNotNull(), clamp(share, style.min_opacity, 1.0))
 
 
 def gradient_literal(gradient: Gradient) -> Column:
@@ -41,7 +62,7 @@ def gradient_literal(gradient: Gradient) -> Column:
     return F.array(*entries)
 
 
-def color_stops(gradient: ColumnLike) -> Column:
+def color_stops(gradient: ColumnLike, default: Gradient = DEFAULT_GRADIENT) -> Column:
     """The well-formed entries of a gradient in ascending order, or the default if it has none.
 
     Entries with equal stops keep their order in the list, which makes a hard edge.
@@ -50,7 +71,7 @@ def color_stops(gradient: ColumnLike) -> Column:
         gradient,
         lambda entry: entry.stop.between(0, 1) & entry.color.rlike(r"\A#[0-9A-Fa-f]{6}\z"),
     )
-    entries = F.when(F.array_size(usable) > 0, usable).otherwise(gradient_literal(DEFAULT_GRADIENT))
+    entries = F.when(F.array_size(usable) > 0, usable).otherwise(gradient_literal(default))
     numbered = F.transform(
         entries,
         lambda entry, position: F.struct(

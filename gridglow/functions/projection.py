@@ -28,14 +28,19 @@ class Viewport:
 
         A longitude beyond the date line is taken once around the globe.
         """
+        east, north = self.offsets(lat, lon).values()
+        return {"x": self.width / 2 + east, "y": self.height / 2 - north}
+
+    def offsets(self, lat: ColumnLike = "lat", lon: ColumnLike = "lon") -> dict[str, Column]:
+        """Pixels ``east`` and ``north`` of the centre, which do not depend on the canvas's size."""
         lat, lon = as_column(lat), as_column(lon)
         scale = self.equator / (2 * math.pi)
         wrapped = F.when(F.abs(lon) > 180, lon - 360 * F.signum(lon)).otherwise(lon)
         northing = F.log(F.tan(math.pi / 4 + F.radians(lat) / 2))
         off_pole = F.abs(lat) < 90
         return {
-            "x": F.when(off_pole, self.width / 2 + scale * F.radians(wrapped)),
-            "y": F.when(off_pole, self.height / 2 - scale * northing),
+            "east": F.when(off_pole, scale * F.radians(wrapped)),
+            "north": F.when(off_pole, scale * northing),
         }
 
     def contains(self, x: ColumnLike = "x", y: ColumnLike = "y") -> Column:

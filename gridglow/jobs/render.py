@@ -7,23 +7,52 @@ from pyspark.sql import functions as F
 
 from gridglow.distributed.workspace import materialize
 from gridglow.functions.grid import WORLD_GRID, Grid
+from gridglow.functions.heat import WORLD_STYLE, HeatStyle
 from gridglow.functions.projection import WORLD_VIEW, Viewport
 from gridglow.operators.activity import minute_counts
-from gridglow.operators.colors import colorize_canvases
+from gridglow.operators.colors import CHANNELS, colorize_canvases
 from gridglow.operators.images import encode_images
 from gridglow.operators.layers import tile_pyramid
 from gridglow.operators.posts import drop_unlocated, on_grid
 from gridglow.operators.raster import heat_raster, place_on_canvases
 from gridglow.operators.regions import active_cells, latest_per_cell
-from gridglow.operators.world_map import draw_active_cells, draw_cells
+from gridglow.operators.world_map import (
+    draw_active_cells,
+    draw_cells,
+    draw_for_viewers,
+    viewer_canvases,
+)
 from gridglow.sources.tables import write_dataset
 
 
-def render_heat_map(writes: DataFrame, output: str, view: Viewport = WORLD_VIEW) -> DataFrame:
+def render_heat_map(
+    writes: DataFrame, output: str, view: Viewport = WORLD_VIEW, style: HeatStyle = WORLD_STYLE
+) -> DataFrame:
     """Draw the current state of a write log and store its coloured pixels as ``heat_map``."""
     # Drawing reads the cells several times; this way the log is read once.
     active = materialize(active_cells(latest_per_cell(writes)))
-    return write_dataset(draw_active_cells(active, view), output, "heat_map")
+    return write_dataset(draw_active_cells(active, view, style), output, "heat_map")
+
+
+def render_for_viewers(
+    writes: DataFrame, canvases: DataFrame, output: str, style: HeatStyle = WORLD_STYLE
+) -> DataFrame:
+    """Draw the current state of a write log on every viewer's canvas, with its own settings.
+
+    ``viewer_images`` gets one row per drawable canvas with its RGBA ``png``, replacing earlier
+    ones. The result has each image's number of lit pixels, channel sums and moments of opacity.
+    """
+    active = materialize(active_cells(latest_per_cell(writes)))
+    viewers = viewer_canvases(canvases, active, style)
+    # Painting twice, for the images and for the sums, costs less than storing the pixels.
+    pixels = draw_for_viewers(active, viewers, style)
+    write_dataset(encode_images(pixels, viewers, ["canvas_id"]), output, "viewer_images")
+    sums = pixels.groupBy("canvas_id").agg(
+        F.count("*").alias("lit_pixels"),
+        *[F.sum(channel).alias(f"{channel}_sum") for channel in ("alpha", *CHANNELS)],
+        *[F.expr(f"sum(bigint(p{axis}) * alpha) AS {axis}_moment") for axis in "xy"],
+    )
+    return viewers.select("canvas_id").join(sums, "canvas_id", "left").fillna(0)
 
 
 def world_map_png(pixels: DataFrame, view: Viewport = WORLD_VIEW) -> bytes:

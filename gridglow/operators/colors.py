@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from gridglow.distributed.lookups import Lookup
 from gridglow.functions.columns import clamp
 from gridglow.functions.heat import (
+    DEFAULT_GRADIENT,
     WORLD_GRADIENT,
     Gradient,
     color_stops,
@@ -19,8 +21,13 @@ from gridglow.functions.heat import (
 LEVELS = 256
 CHANNELS = ("r", "g", "b")
 
+# A live map draws with the same gradient every few seconds, so each is sampled only once.
+_palettes: dict[tuple, list[Row]] = {}
 
-def color_scale(gradients: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+
+def color_scale(
+    gradients: DataFrame, keys: Sequence[str] = (), default: Gradient = DEFAULT_GRADIENT
+) -> DataFrame:
     """Sample each row's ``gradient`` at the middle of every ``alpha`` level from 0 to 255."""
 
     def first_level_from(stop: Column) -> Column:
@@ -36,7 +43,7 @@ def color_scale(gradients: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     lower, upper = F.col("lower"), F.col("upper")
     start, end = first_level_from(lower.stop), first_level_from(upper.stop)
     return (
-        gradients.select(*keys, color_stops("gradient").alias("stops"))
+        gradients.select(*keys, color_stops("gradient", default).alias("stops"))
         .select(*keys, F.inline(bands))
         .where(start < end)
         .withColumn("alpha", F.explode(F.sequence(start, end - 1)))
@@ -47,13 +54,19 @@ def color_scale(gradients: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def colorize(raster: DataFrame, gradient: Gradient = WORLD_GRADIENT) -> DataFrame:
     """Add ``r, g, b`` to every pixel from one gradient."""
-    one_gradient = raster.sparkSession.range(1, numPartitions=1)
-    palette = color_scale(one_gradient.select(gradient_literal(gradient).alias("gradient")))
-    return raster.join(F.broadcast(palette), "alpha").select(*raster.columns, *CHANNELS)
+    stops = tuple(map(tuple, gradient))
+    if stops not in _palettes:
+        one_gradient = raster.sparkSession.range(1, numPartitions=1)
+        levels = color_scale(one_gradient.select(gradient_literal(stops).alias("gradient")))
+        _palettes[stops] = sorted(levels.collect())
+    ramps = {name: ",".join(str(level[name]) for level in _palettes[stops]) for name in CHANNELS}
+    return raster.withColumns({name: F.expr(f"array({ramps[name]})[alpha]") for name in CHANNELS})
 
 
-def colorize_canvases(raster: DataFrame, canvases: DataFrame) -> DataFrame:
-    """Add ``r, g, b`` to every pixel from the gradient of its own canvas."""
-    # The palettes are 256 times as many rows as Spark estimates, so rule out a broadcast.
-    palettes = color_scale(canvases, ["canvas_id"]).hint("shuffle_hash")
-    return raster.join(palettes, ["canvas_id", "alpha"]).select(*raster.columns, *CHANNELS)
+def colorize_canvases(
+    raster: DataFrame, canvases: DataFrame, default: Gradient = DEFAULT_GRADIENT
+) -> DataFrame:
+    """Add ``r, g, b`` to every pixel from the gradient of its own canvas, or else the default."""
+    # The palettes are 256 times as many rows as Spark estimates, so they have to be measured.
+    palettes = Lookup(color_scale(canvases, ["canvas_id"], default), ["canvas_id", "alpha"])
+    return palettes.join(raster).select(*raster.columns, *CHANNELS)

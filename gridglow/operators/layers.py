@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridglow.distributed.workspace import materialize
 from gridglow.functions.columns import halve, quotient
 from gridglow.functions.grid import WORLD_GRID, Grid
-from gridglow.functions.heat import heat_intensity
+from gridglow.functions.heat import WORLD_STYLE, HeatStyle, heat_intensity
 from gridglow.functions.projection import WORLD_VIEW, Viewport, tile_map_pixel
 
 TILE_PIXELS = 256
@@ -18,7 +18,10 @@ TILE_MAP_LATITUDE = 85
 
 
 def scale_by_peak(
-    cells: DataFrame, frame: Sequence[str] = (), value: str = "activity"
+    cells: DataFrame,
+    frame: Sequence[str] = (),
+    value: str = "activity",
+    style: HeatStyle = WORLD_STYLE,
 ) -> DataFrame:
     """Add the ``peak`` of each frame and each row's ``intensity`` against it.
 
@@ -29,7 +32,8 @@ def scale_by_peak(
         peak = F.max(value).over(Window.partitionBy(*frame))
     else:
         peak = cells.agg(F.max(value)).scalar()
-    return cells.withColumn("peak", peak).withColumn("intensity", heat_intensity(value, "peak"))
+    intensity = heat_intensity(value, "peak", style)
+    return cells.withColumn("peak", peak).withColumn("intensity", intensity)
 
 
 def heat_points(
@@ -37,10 +41,11 @@ def heat_points(
     frame: Sequence[str] = (),
     grid: Grid = WORLD_GRID,
     view: Viewport = WORLD_VIEW,
+    style: HeatStyle = WORLD_STYLE,
 ) -> DataFrame:
     """Turn the active cells of each frame into points ``x, y`` with an ``intensity``."""
-    scaled = scale_by_peak(cells.where(F.col("activity") > 0), frame).withColumns(grid.center())
-    return scaled.withColumns(view.project("center_lat", "center_lon"))
+    scaled = scale_by_peak(cells.where(F.col("activity") > 0), frame, style=style)
+    return scaled.withColumns(grid.center()).withColumns(view.project("center_lat", "center_lon"))
 
 
 def tile_pyramid(points: DataFrame, max_zoom: int = 6) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,11 +21,10 @@ from gridglow.distributed.lookups import Lookup
 from gridglow.distributed.tasks import ship_with_tasks, spread_groups
 from gridglow.distributed.workspace import materialize
 from gridglow.functions.columns import clamp, nearest_integer, quotient
+from gridglow.functions.heat import WORLD_STYLE, HeatStyle
 from gridglow.functions.projection import WORLD_VIEW, Viewport
 
-# Disc of a point on the world map, and the settings of a canvas that leaves them open.
-WORLD_RADIUS = 20
-WORLD_BLUR = 20
+# The settings of a canvas that leaves them open.
 CANVAS_DEFAULTS = {"radius": 25, "blur": 15, "max_value": 1.0, "min_opacity": 0.05}
 
 TILE = 128
@@ -35,25 +34,33 @@ SETTINGS = ("width", "height", "radius", "blur")
 ship_with_tasks(__name__)
 
 
-def place_on_canvases(points: DataFrame, canvases: DataFrame) -> DataFrame:
-    """Give each point its canvas's settings and its ``intensity``; skip what cannot be drawn."""
-    settled = canvases.select("canvas_id", "width", "height", *CANVAS_DEFAULTS).withColumns(
+def drawable_canvases(canvases: DataFrame) -> DataFrame:
+    """Fill in open settings, and skip the canvases whose settings cannot be drawn with."""
+    settled = canvases.withColumns(
         {name: F.coalesce(name, F.lit(default)) for name, default in CANVAS_DEFAULTS.items()}
     )
     for name in CANVAS_DEFAULTS:
         settled = settled.where((F.col(name) >= 0) & (F.col(name) < math.inf))
-    intensity = clamp(F.col("activity") / F.col("max_value"), F.col("min_opacity"), 1.0)
-    # Both sides are plain scans, so adaptive execution splits a canvas that has many points.
-    return (
-        points.where(F.isnotnull("activity"))
-        .join(settled.where(F.col("max_value") > 0), "canvas_id")
-        .withColumn("intensity", intensity)
-    )
+    return settled.where(F.col("max_value") > 0)
+
+
+def canvas_intensity() -> Column:
+    """How strongly a point's ``activity`` is drawn under its canvas's settings."""
+    return clamp(F.col("activity") / F.col("max_value"), F.col("min_opacity"), 1.0)
 
 
-def place_on_world_map(points: DataFrame, view: Viewport = WORLD_VIEW) -> DataFrame:
+def place_on_canvases(points: DataFrame, canvases: DataFrame) -> DataFrame:
+    """Give each point its canvas's settings and its ``intensity``; skip what cannot be drawn."""
+    settings = canvases.select("canvas_id", "width", "height", *CANVAS_DEFAULTS)
+    placed = Lookup(drawable_canvases(settings), ["canvas_id"]).join(points)
+    return placed.where(F.isnotnull("activity")).withColumn("intensity", canvas_intensity())
+
+
+def place_on_world_map(
+    points: DataFrame, view: Viewport = WORLD_VIEW, style: HeatStyle = WORLD_STYLE
+) -> DataFrame:
     """Give projected points the world map's canvas and disc."""
-    values = (view.width, view.height, WORLD_RADIUS, WORLD_BLUR)
+    values = (view.width, view.height, style.radius, style.blur)
     return points.withColumns({name: F.lit(value) for name, value in zip(SETTINGS, values)})
 
 

@@ -4,14 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from gridglow.distributed.lookups import Lookup
+from gridglow.functions.columns import clamp
 from gridglow.functions.geo import is_valid_point
 from gridglow.functions.grid import WORLD_GRID, Grid
+from gridglow.functions.heat import WORLD_STYLE, HeatStyle
 from gridglow.functions.projection import WORLD_VIEW, Viewport
-from gridglow.operators.colors import colorize
+from gridglow.operators.colors import colorize, colorize_canvases
 from gridglow.operators.layers import heat_points, scale_by_peak
-from gridglow.operators.raster import heat_raster, place_on_world_map
+from gridglow.operators.raster import (
+    canvas_intensity,
+    drawable_canvases,
+    heat_raster,
+    place_on_world_map,
+)
+
+# Points are filed in squares of this many pixels. The outermost squares extend without end.
+SQUARE, OUTERMOST_SQUARE = 64, 8
 
 
 def draw_cells(
@@ -19,21 +31,75 @@ def draw_cells(
     frame: Sequence[str] = (),
     grid: Grid = WORLD_GRID,
     view: Viewport = WORLD_VIEW,
+    style: HeatStyle = WORLD_STYLE,
 ) -> DataFrame:
     """Draw each frame's active cells at their centres. A frame has at most one row per cell."""
-    points = place_on_world_map(heat_points(cells, frame, grid, view), view)
-    return colorize(heat_raster(points, frame, points_per_task=None))
+    points = place_on_world_map(heat_points(cells, frame, grid, view, style), view, style)
+    return colorize(heat_raster(points, frame, points_per_task=None), style.gradient)
 
 
-def stored_points(active: DataFrame, view: Viewport = WORLD_VIEW) -> DataFrame:
+def stored_points(
+    active: DataFrame, view: Viewport = WORLD_VIEW, style: HeatStyle = WORLD_STYLE
+) -> DataFrame:
     """Heat points at the ``latitude`` and ``longitude`` that a list of active cells states.
 
     A cell without a valid position is not drawn, but its activity still sets the scale.
     """
-    placed = scale_by_peak(active).where(is_valid_point("latitude", "longitude"))
+    placed = scale_by_peak(active, style=style).where(is_valid_point("latitude", "longitude"))
     return placed.withColumns(view.project("latitude", "longitude"))
 
 
-def draw_active_cells(active: DataFrame, view: Viewport = WORLD_VIEW) -> DataFrame:
+def draw_active_cells(
+    active: DataFrame, view: Viewport = WORLD_VIEW, style: HeatStyle = WORLD_STYLE
+) -> DataFrame:
     """Draw a list of active cells as one frame."""
-    return colorize(heat_raster(place_on_world_map(stored_points(active, view), view)))
+    points = place_on_world_map(stored_points(active, view, style), view, style)
+    return colorize(heat_raster(points), style.gradient)
+
+
+def viewer_canvases(
+    canvases: DataFrame, active: DataFrame, style: HeatStyle = WORLD_STYLE
+) -> DataFrame:
+    """The drawable canvases, with the settings that they leave open taken from a style."""
+    peak = active.agg(F.max("activity")).first()[0] or 1
+    defaults = {
+        "radius": style.radius,
+        "blur": style.blur,
+        "max_value": style.saturation * peak,
+        "min_opacity": style.min_opacity,
+    }
+    filled = {name: F.coalesce(name, F.lit(default)) for name, default in defaults.items()}
+    return drawable_canvases(canvases.withColumns(filled))
+
+
+def draw_for_viewers(
+    active: DataFrame, viewers: DataFrame, style: HeatStyle = WORLD_STYLE
+) -> DataFrame:
+    """Draw a list of active cells on each of :func:`viewer_canvases`, centred and at one scale.
+
+    A canvas is joined only to the points in the squares of the world that it can show.
+    """
+
+    def square(offset: Column) -> Column:
+        return clamp(F.floor(offset / SQUARE), -OUTERMOST_SQUARE, OUTERMOST_SQUARE)
+
+    extents = {"east": "width", "north": "height"}
+    squares = {f"square_{axis}": square(F.col(axis)) for axis in extents}
+    points = (
+        active.where(is_valid_point("latitude", "longitude") & (F.abs("latitude") < 90))
+        .withColumns(WORLD_VIEW.offsets("latitude", "longitude"))
+        .select("activity", *extents)
+        .withColumns(squares)
+    )
+    shown = viewers.drop("gradient")
+    for axis, extent in extents.items():
+        limit = F.abs(F.col(extent) / 2) + F.col("radius") + F.col("blur") + 1
+        visible = F.explode(F.sequence(square(-limit), square(limit)))
+        shown = shown.withColumn(f"square_{axis}", visible)
+    position = {
+        "x": F.col("width") / 2 + F.col("east"),
+        "y": F.col("height") / 2 - F.col("north"),
+        "intensity": canvas_intensity(),
+    }
+    placed = Lookup(points, list(squares)).join(shown).withColumns(position)
+    return colorize_canvases(heat_raster(placed, ["canvas_id"]), viewers, style.gradient)

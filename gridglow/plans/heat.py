@@ -53,6 +53,12 @@ def heat_map_render(spark: SparkSession, data_dir: str) -> DataFrame:
     return render.render_heat_map(writes, new_folder(spark, "heat-map"))
 
 
+def viewer_heat_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A summary of the current world map as it is stored for each viewer's own canvas."""
+    writes, canvases = (read_table(spark, data_dir, name) for name in ("region_writes", "canvases"))
+    return render.render_for_viewers(writes, canvases, new_folder(spark, "viewers"))
+
+
 def heat_map_timelapse(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of the stored world map of every minute."""
     posts = read_table(spark, data_dir, "posts")

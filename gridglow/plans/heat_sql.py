@@ -109,7 +109,8 @@ def _mixed_channel(start: int) -> str:
     return f"floor(coalesce({between}, {low}, {high}) + 0.5)::INT"
 
 
-PALETTES = f"""
+def _palettes(default_stops: list[float], default_colors: list[str]) -> str:
+    return f"""
 WITH listed AS (
     SELECT canvas_id, unnest(gradient, recursive := true), generate_subscripts(gradient, 1) AS place
     FROM canvases
@@ -121,8 +122,7 @@ usable AS (
 entries AS (
     SELECT * FROM usable
     UNION ALL
-    SELECT canvas_id, unnest([0.4, 0.6, 0.7, 0.8, 1]::DOUBLE[]),
-        unnest(['#0000FF', '#00FFFF', '#00FF00', '#FFFF00', '#FF0000']), 0
+    SELECT canvas_id, unnest({default_stops}::DOUBLE[]), unnest({default_colors}), 0
     FROM canvases WHERE canvas_id NOT IN (SELECT canvas_id FROM usable)
 ),
 brackets AS (
@@ -140,6 +140,11 @@ SELECT canvas_id, alpha,
 FROM brackets
 """
 
+
+PALETTES = _palettes(
+    [0.4, 0.6, 0.7, 0.8, 1], ["#0000FF", "#00FFFF", "#00FF00", "#FFFF00", "#FF0000"]
+)
+
 COLOURED_CANVASES = f"""
 SELECT * FROM ({CANVAS_RASTERS}) JOIN ({PALETTES}) USING (canvas_id, alpha)
 """
@@ -155,6 +160,36 @@ points AS (
 {COLOURED_PIXELS}
 """
 
+VIEWER_IMAGE_SUMMARIES = f"""
+WITH {WRITES},
+viewers AS (
+    FROM (
+        SELECT canvas_id, width, height, coalesce(radius, 20) AS radius, coalesce(blur, 20) AS blur,
+            coalesce(max_value, 0.75 * peak) AS top, coalesce(min_opacity, 0.0005) AS faintest
+        FROM canvases, (SELECT greatest(max(activity), 1)::DOUBLE AS peak FROM latest)
+    )
+    WHERE radius >= 0 AND blur >= 0 AND top > 0 AND isfinite(top) AND faintest >= 0
+        AND isfinite(faintest)
+),
+points AS (
+    SELECT canvas_id AS image, width, height, radius, blur,
+        width / 2 + 961 / (2 * pi()) * radians(longitude) AS x,
+        height / 2 - 961 / (2 * pi()) * ln(tan(pi() / 4 + radians(latitude) / 2)) AS y,
+        least(greatest(activity / top, faintest), 1) AS intensity
+    FROM viewers, (FROM latest WHERE activity > 0 AND abs(latitude) < 90 AND abs(longitude) <= 180)
+),
+{BLENDED_PIXELS},
+coloured AS (
+    FROM (SELECT image AS canvas_id, px, py, alpha FROM pixels)
+    JOIN ({_palettes([0, 0.5, 1], ["#114B5F", "#E4FDE1", "#F45B69"])}) USING (canvas_id, alpha)
+    UNION ALL SELECT canvas_id, 0, 0, 0, 0, 0, 0 FROM viewers
+)
+SELECT canvas_id, count(*) - 1 AS lit_pixels, sum(alpha)::BIGINT AS alpha_sum,
+    sum(r)::BIGINT AS r_sum, sum(g)::BIGINT AS g_sum, sum(b)::BIGINT AS b_sum,
+    sum(px * alpha)::BIGINT AS x_moment, sum(py * alpha)::BIGINT AS y_moment
+FROM coloured GROUP BY canvas_id
+"""
+
 MINUTE_FRAME_SUMMARIES = f"""
 WITH {POSTS},
 counts AS (SELECT minute_start AS image, cell_id, count(*) AS n FROM located GROUP BY ALL),
