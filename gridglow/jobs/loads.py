@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridglow.distributed.workspace import new_folder
 from gridglow.functions.grid import WORLD_GRID, Grid
-from gridglow.functions.ticks import MINUTE, floor_time, period_number
+from gridglow.functions.ticks import HOUR, MINUTE, floor_time, period_number
 from gridglow.operators.posts import first_deliveries, with_cell_id
 from gridglow.sources.folders import Folder
-from gridglow.sources.stores import BatchLog, KeyedTable
-from gridglow.sources.tables import write_dataset
+from gridglow.sources.stores import BatchLog, PartitionedTable
 
 LOAD_SECONDS = 10 * MINUTE
 KEYS = ["minute_start", "cell_id"]
-SEEN = "post_id BIGINT, minute_start TIMESTAMP, cell_id BIGINT"
+SEEN = "post_id BIGINT, minute_start TIMESTAMP, cell_id BIGINT, load BIGINT"
 COUNTS = """
     minute_start TIMESTAMP, cell_id BIGINT, activity BIGINT, load_count BIGINT, last_load TIMESTAMP
 """
@@ -25,7 +25,8 @@ class CreationCounts:
     """A stored count of distinct posts per cell and minute of creation.
 
     A *load* is the posts received in one period of ``load_seconds``; loads are numbered from the
-    epoch. Beside the counts, the table remembers which posts it has seen.
+    epoch. Beside the counts, the table remembers which posts it has seen. A backlog of any length
+    reads those once, and each of its loads reads only the hours of creation that it adds to.
     """
 
     def __init__(
@@ -39,22 +40,15 @@ class CreationCounts:
         self.grid = grid
         self.load_seconds = load_seconds
         self._seen = BatchLog(spark, f"{path}/seen_posts", SEEN)
-        self._counts = KeyedTable(spark, f"{path}/counts", COUNTS, KEYS)
+        hour = period_number("minute_start", HOUR)
+        self._counts = PartitionedTable(spark, f"{path}/counts", COUNTS, hour)
 
     def read(self) -> DataFrame:
         return self._counts.read()
 
     def apply_all(self, posts: DataFrame) -> None:
-        """Cut posts into their loads with a single scan, and apply those oldest first."""
-        load = period_number("received_at", self.load_seconds).alias("load")
-        staging = Folder(self.spark, new_folder(self.spark, "loads"))
-        try:
-            deliveries = posts.select("post_id", "ts", "received_at", "geo", load)
-            staged = write_dataset(deliveries, staging.path, "posts", partition_by=["load"])
-            for number in (staging / "posts").numbered("load"):
-                self.apply(staged.where(F.col("load") == number), number)
-        finally:
-            staging.remove()
+        """Cut posts into their loads, and apply those oldest first."""
+        self._apply(posts, period_number("received_at", self.load_seconds))
 
     def apply(self, posts: DataFrame, load: int) -> None:
         """Merge one load: add to the minutes and cells that exist, and insert the others.
@@ -62,22 +56,56 @@ class CreationCounts:
         Applying a load again changes nothing. A new load must be later than all applied ones,
         because they have already decided which delivery of a post was its first.
         """
+        self._apply(posts, F.lit(load).cast("long"))
+
+    def _apply(self, posts: DataFrame, load: Column) -> None:
+        self._merge_admitted()
+        deliveries = posts.select("post_id", "ts", "received_at", "geo", load.alias("load"))
         applied = self._counts.batch_ids()
-        if load in applied:
+        given = {row.load for row in deliveries.select("load").distinct().collect()}
+        new = sorted(given.difference(applied))
+        if new and applied and new[0] < applied[-1]:
+            raise ValueError(f"cannot apply load {new[0]}: load {applied[-1]} is later")
+        if new:
+            self._admit(deliveries.where(F.col("load") >= new[0]), new)
+            self._merge_admitted()
+
+    def _admit(self, deliveries: DataFrame, loads: list[int]) -> None:
+        """Store the posts that are new, under the number of the last of their loads."""
+        unseen = first_deliveries(deliveries).join(self._seen.read(), "post_id", "anti")
+        dated = with_cell_id(unseen, self.grid).withColumn("minute_start", floor_time("ts", MINUTE))
+        # A row without a post for every load, so that one of only redeliveries is applied too.
+        every_load = self.spark.createDataFrame(pa.table({"load": loads}))
+        self._seen.append(dated.unionByName(every_load, allowMissingColumns=True), loads[-1])
+
+    def _merge_admitted(self) -> None:
+        """Merge the loads of the latest backlog that are not yet in the counts, one by one."""
+        backlog, applied = self._seen.batch_ids()[-1:], self._counts.batch_ids()[-1:]
+        if backlog == applied:
             return
-        begun = self._seen.started_ids()
-        if begun and (load < begun[-1] or begun[-1] not in (load, *applied)):
-            raise ValueError(f"cannot apply load {load}: load {begun[-1]} is later or unfinished")
-
-        unseen = first_deliveries(posts).join(self._seen.read(), "post_id", "anti")
-        dated = unseen.withColumn("minute_start", floor_time("ts", MINUTE))
-        self._seen.append(with_cell_id(dated, self.grid), load)
-
-        added = self._seen.read_batches([load]).dropna(subset=KEYS).groupBy(*KEYS).count()
-        merged = added.join(self.read(), KEYS, "left").fillna(0, ["activity", "load_count"])
-        updates = {
-            "activity": F.col("activity") + F.col("count"),
-            "load_count": F.col("load_count") + 1,
-            "last_load": F.timestamp_seconds(F.lit(load * self.load_seconds)),
-        }
-        self._counts.merge(merged.withColumns(updates), load)
+        admitted = self._seen.read_batches(backlog)
+        pending = admitted.where(F.col("load") > applied[0]) if applied else admitted
+        staging = Folder(self.spark, new_folder(self.spark, "loads"))
+        try:
+            self._stage(pending, staging.path)
+            for load in staging.numbered("load"):
+                added = self.spark.read.schema(COUNTS).parquet(f"{staging.path}/load={load}")
+                self._counts.merge(added.dropna(subset=KEYS), load, _add_counts)
+        finally:
+            staging.remove()
+
+    def _stage(self, posts: DataFrame, path: str) -> None:
+        start = F.timestamp_seconds(F.col("load") * self.load_seconds)
+        (
+            posts.groupBy("load", *KEYS)
+            .agg(F.count("*").alias("activity"))
+            .withColumns({"load_count": F.lit(1).cast("long"), "last_load": start})
+            .hint("rebalance", "load")
+            .write.parquet(path, partitionBy="load")
+        )
+
+
+def _add_counts(stored: DataFrame, added: DataFrame) -> DataFrame:
+    merges = {"activity": F.sum, "load_count": F.sum, "last_load": F.max}
+    totals = [merge(name).alias(name) for name, merge in merges.items()]
+    return stored.union(added).groupBy(*KEYS).agg(*totals)

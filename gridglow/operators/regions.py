@@ -10,6 +10,7 @@ from gridglow.distributed.workspace import materialize
 from gridglow.functions.columns import is_finite
 from gridglow.functions.grid import WORLD_GRID, Grid
 from gridglow.functions.ticks import MINUTE, floor_time, shift_time
+from gridglow.operators.activity import latest_time
 
 
 def latest_per_cell(writes: DataFrame, *also_by: str) -> DataFrame:
@@ -20,7 +21,7 @@ def latest_per_cell(writes: DataFrame, *also_by: str) -> DataFrame:
     return writes.groupBy(*keys).agg(newest.alias("write")).select(*keys, "write.*")
 
 
-def active_cells(current: DataFrame) -> DataFrame:
+def active_cells(current: DataFrame, *also: str) -> DataFrame:
     """The list that a map draws, from a table with one row per cell.
 
     Apply this after :func:`latest_per_cell`; applied before, stale positive writes would win.
@@ -30,6 +31,7 @@ def active_cells(current: DataFrame) -> DataFrame:
         F.col("bbid").cast("long"),
         "activity",
         *[F.when(is_finite(name), F.col(name)).alias(name) for name in ("latitude", "longitude")],
+        *also,
     )
 
 
@@ -74,6 +76,16 @@ def table_as_of(writes: DataFrame, period: int = MINUTE) -> DataFrame:
     )
 
 
+def retained_writes(writes: DataFrame, retention: int) -> DataFrame:
+    """The distinct writes that a read within the log's last ``retention`` seconds can see.
+
+    Those are all writes of that period, and each cell's last one before it.
+    """
+    recent = F.col("written_at") >= shift_time(latest_time(writes, "written_at"), -retention)
+    in_force_at_cutoff = latest_per_cell(writes.where(~recent))
+    return writes.where(recent).dropDuplicates(["write_id"]).unionByName(in_force_at_cutoff)
+
+
 def compact_log(writes: DataFrame) -> DataFrame:
     """One row per period during which a cell's stored activity stayed the same.
 

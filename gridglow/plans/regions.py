@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridglow.distributed.workspace import new_folder
 from gridglow.jobs.regions import compact_history, export_active_regions, repair_centers
+from gridglow.jobs.retention import WriteLog
 from gridglow.operators import regions
 from gridglow.plans.inputs import fresh_target
 from gridglow.sources.tables import read_table, stream_table
@@ -50,6 +51,14 @@ def region_log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return compact_history(_writes(spark, data_dir), new_folder(spark, "compaction"))
 
 
+def region_log_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored log after the writes that no read of its last ten minutes needs have expired."""
+    log = WriteLog(spark, new_folder(spark, "write-log"))
+    log.append(read_table(spark, data_dir, "region_writes"))
+    log.expire()
+    return log.read().withColumn("bbid", F.col("bbid").cast("long"))
+
+
 def _writes(spark: SparkSession, data_dir: str) -> DataFrame:
     writes = read_table(spark, data_dir, "region_writes")
     return writes.withColumn("bbid", F.col("bbid").cast("long"))

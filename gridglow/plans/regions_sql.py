@@ -49,3 +49,10 @@ SELECT bbid, valid_from, lead(valid_from) OVER (PARTITION BY bbid ORDER BY valid
     activity, write_count
 FROM runs
 """
+
+RETAINED_WRITES = f"""
+WITH {WRITES}
+SELECT write_id, bbid, latitude, longitude, activity, written_at
+FROM (SELECT *, t >= max(t) OVER () - {10 * MINUTE} AS recent FROM writes)
+QUALIFY recent OR row_number() OVER (PARTITION BY bbid, recent ORDER BY t DESC, write_id DESC) = 1
+"""

@@ -3,20 +3,25 @@
 Every batch writes a folder of its own, which counts only once Spark has marked it complete.
 Readers therefore never see half a batch, and a batch that is replayed after a failure is
 recognised by its id and has no second effect. Each table expects one writer at a time.
+
+A table removes only batches that the very same object wrote. What earlier runs left behind is
+listed by ``clear_superseded`` for the folder's owner to remove.
 """
 
 from __future__ import annotations
 
-from collections import deque
-from collections.abc import Sequence
+from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridglow.sources.folders import Folder
 
 BATCH_ID = "batch_id"
+PART = "part"
 
 
 class BatchLog:
@@ -27,6 +32,7 @@ class BatchLog:
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema)
         self.format = format
+        self._written: set[int] = set()
 
     def batch_folder(self, batch_id: int) -> Folder:
         return self.folder / f"{BATCH_ID}={batch_id}"
@@ -52,6 +58,20 @@ class BatchLog:
             .option("ignoreNullFields", False)
             .save(self.batch_folder(batch_id).path, self.format, mode="overwrite")
         )
+        self._written.add(batch_id)
+
+    def written_ids(self) -> list[int]:
+        """Ids of the batches that this object wrote and has not discarded."""
+        return sorted(self._written)
+
+    def discard(self, batch_ids: Iterable[int]) -> list[str]:
+        """Remove those of some batches that this object wrote; return the paths of the others."""
+        unwanted = set(batch_ids)
+        others = [f"{self.folder.path}/{BATCH_ID}={n}" for n in sorted(unwanted - self._written)]
+        for batch_id in unwanted & self._written:
+            self.batch_folder(batch_id).remove()
+        self._written -= unwanted
+        return others
 
     def read(self) -> DataFrame:
         return self.read_batches(self.batch_ids()).drop(BATCH_ID)
@@ -60,8 +80,7 @@ class BatchLog:
         """The rows of some batches, each with its ``batch_id``."""
         schema = StructType(list(self.schema)).add(BATCH_ID, "long")
         if not batch_ids:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).limit(0).select(*nulls)
+            return _no_rows(self.spark, schema)
         paths = [f"{self.folder.path}/{BATCH_ID}={batch_id}" for batch_id in batch_ids]
         return self.spark.read.load(paths, self.format, schema, basePath=self.folder.path)
 
@@ -69,8 +88,7 @@ class BatchLog:
 class SnapshotTable:
     """A table of current state that each batch rewrites whole. It is empty until first written.
 
-    The last ``retained`` snapshots stay, for readers that are still scanning them. Older ones are
-    removed, but only if this very object wrote them.
+    The last ``retained`` snapshots stay, for readers that are still scanning them.
     """
 
     def __init__(
@@ -83,7 +101,6 @@ class SnapshotTable:
     ):
         self.retained = retained
         self._snapshots = BatchLog(spark, path, schema, format)
-        self._written: deque[Folder] = deque()
 
     def create(self) -> SnapshotTable:
         """Create the empty table, unless it exists."""
@@ -102,9 +119,83 @@ class SnapshotTable:
         if batch_id <= self.last_batch():
             return
         self._snapshots.append(rows, batch_id)
-        self._written.append(self._snapshots.batch_folder(batch_id))
-        if len(self._written) > self.retained:
-            self._written.popleft().remove()
+        self._snapshots.discard(self._snapshots.written_ids()[: -self.retained])
+
+    def clear_superseded(self) -> list[str]:
+        """Remove this object's snapshots but for the current one; return older runs' paths."""
+        return self._snapshots.discard(self._snapshots.batch_ids()[:-1])
+
+
+class PartitionedTable:
+    """A table split by the number ``part``, of which a batch rewrites only the parts it changes.
+
+    A part's versions lie in ``<path>/part=<p>/batch_id=<n>``. They count once the batch has been
+    entered in ``<path>/_applied``, which makes all of a batch's parts change at once. The version
+    before the current one stays, for readers that are still scanning it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, part: Column):
+        self.spark = spark
+        self.folder = Folder(spark, path)
+        self.schema = StructType.fromDDL(schema)
+        self.part = part.alias(PART)
+        self._written: dict[int, list[int]] = defaultdict(list)
+
+    def batch_ids(self) -> list[int]:
+        return (self.folder / "_applied").numbered(BATCH_ID)
+
+    def last_batch(self) -> int:
+        return max(self.batch_ids(), default=-1)
+
+    def merge(
+        self, changes: DataFrame, batch_id: int, apply: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> None:
+        """Replace the parts that ``changes`` fall in by ``apply(their rows, changes)``."""
+        parts = [row[0] for row in changes.select(self.part).distinct().collect()]
+        (
+            apply(self.read(parts), changes)
+            .select(*self.schema.names, self.part, F.lit(batch_id).alias(BATCH_ID))
+            .hint("rebalance", PART)
+            .write.option("partitionOverwriteMode", "dynamic")
+            .parquet(self.folder.path, mode="overwrite", partitionBy=[PART, BATCH_ID])
+        )
+        # Spark writes no folder for a part that has lost all its rows.
+        for part in parts:
+            self._version(part, batch_id).create()
+        self._entry(batch_id).create()
+        for part in parts:
+            self._written[part].append(batch_id)
+            self._remove_own_versions(part, keep=2)
+
+    def read(self, parts: Iterable[int] | None = None) -> DataFrame:
+        """The current rows of some parts, or of all."""
+        parts = self.folder.numbered(PART) if parts is None else parts
+        paths = [self._version(part, n).path for part in parts for n in self._versions(part)[-1:]]
+        if not paths:
+            return _no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def clear_superseded(self) -> list[str]:
+        """Remove this object's versions but for the current ones; return older runs' paths."""
+        others = []
+        for part in self.folder.numbered(PART):
+            self._remove_own_versions(part, keep=1)
+            others += [self._version(part, n).path for n in self._versions(part)[:-1]]
+        return others
+
+    def _remove_own_versions(self, part: int, keep: int) -> None:
+        while len(self._written[part]) > keep:
+            self._version(part, self._written[part].pop(0)).remove()
+
+    def _versions(self, part: int) -> list[int]:
+        begun = (self.folder / f"{PART}={part}").numbered(BATCH_ID)
+        return [batch_id for batch_id in begun if self._entry(batch_id).exists()]
+
+    def _version(self, part: int, batch_id: int) -> Folder:
+        return self.folder / f"{PART}={part}/{BATCH_ID}={batch_id}"
+
+    def _entry(self, batch_id: int) -> Folder:
+        return self.folder / f"_applied/{BATCH_ID}={batch_id}"
 
 
 class KeyedTable:
@@ -112,6 +203,7 @@ class KeyedTable:
 
     A batch stores only its upserts and deletions, and readers take each key's newest entry.
     Every ``compact_every`` batches the entries are folded into a base that later reads start from.
+    If a ``part`` can be computed from the keys, only the parts that changed are folded anew.
     """
 
     def __init__(
@@ -121,27 +213,42 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         compact_every: int = 200,
+        part: Column | int = 0,
     ):
         self.keys = list(keys)
         self.compact_every = compact_every
         self._changes = BatchLog(spark, f"{path}/changes", f"{schema}, deleted BOOLEAN")
-        self._base = SnapshotTable(spark, f"{path}/base", schema)
+        self._base = PartitionedTable(spark, f"{path}/base", schema, F.lit(part))
 
-    def batch_ids(self) -> list[int]:
-        return self._changes.batch_ids()
+    def last_batch(self) -> int:
+        """The id of the latest batch that was merged, or -1 for a new table."""
+        return max([self._base.last_batch(), *self._changes.batch_ids()])
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
         """Insert or replace one row per key; a row whose ``deleted`` is true removes its key."""
+        if batch_id <= self._base.last_batch():
+            return
         if "deleted" not in changes.columns:
             changes = changes.withColumn("deleted", F.lit(False))
         self._changes.append(changes, batch_id)
-        pending = self._batches_since_base()
+        folded, pending = self._folded_and_pending()
         if len(pending) >= self.compact_every:
-            self._base.replace(self.read(), pending[-1])
+            self._base.merge(self._changes.read_batches(pending), pending[-1], self._newest)
+            # These were folded the time before, so no reader has opened them for a long while.
+            self._changes.discard(folded)
 
     def read(self) -> DataFrame:
-        changes = self._changes.read_batches(self._batches_since_base())
-        base = self._base.read()
+        _, pending = self._folded_and_pending()
+        changes = self._changes.read_batches(pending)
+        if len(pending) == 1 and not self._base.batch_ids():
+            return changes.where(~F.col("deleted")).drop("deleted", BATCH_ID)
+        return self._newest(self._base.read(), changes)
+
+    def clear_superseded(self) -> list[str]:
+        """Remove this object's batches that the base has absorbed; return older runs' paths."""
+        return self._changes.discard(self._folded_and_pending()[0]) + self._base.clear_superseded()
+
+    def _newest(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         values = [name for name in base.columns if name not in self.keys]
         in_base = {"deleted": F.lit(False), BATCH_ID: F.lit(-1)}
         return (
@@ -152,6 +259,12 @@ class KeyedTable:
             .select(*base.columns)
         )
 
-    def _batches_since_base(self) -> list[int]:
-        folded = self._base.last_batch()
-        return [batch_id for batch_id in self.batch_ids() if batch_id > folded]
+    def _folded_and_pending(self) -> tuple[list[int], list[int]]:
+        batch_ids = self._changes.batch_ids()
+        cut = bisect_right(batch_ids, self._base.last_batch())
+        return batch_ids[:cut], batch_ids[cut:]
+
+
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).limit(0).select(*nulls)

@@ -8,7 +8,10 @@ import pytest
 from gridglow import Source, Viewport
 from gridglow.jobs import archive, regions, render
 from gridglow.jobs.loads import LOAD_SECONDS, CreationCounts
+from gridglow.jobs.retention import WriteLog
 from gridglow.sources import schemas
+from gridglow.sources.stores import BatchLog, PartitionedTable
+from tests.brute_force import decode_png
 from tests.rows import START, at, frame, post, tuples, write, write_rows
 
 NEW_YEAR = date(2024, 1, 1)
@@ -99,3 +102,59 @@ def test_loads_correct_old_minutes_and_can_be_applied_twice(spark, tmp_path):
     assert tuples(table.read()) == [(0, 1260, 2, 2, 600), (660, 1260, 1, 1, 600)]
     with pytest.raises(ValueError, match="cannot apply"):
         table.apply(first, FIRST_LOAD - 1)
+
+
+def test_a_backlog_costs_the_same_per_load_and_resumes_after_a_crash(spark, tmp_path, monkeypatch):
+    posts = frame(spark, [post(n, n * LOAD_SECONDS) for n in range(30)] + [post(0, 18_000)])
+    read_parts, read_seen, rows_read, scans_of_seen = PartitionedTable.read, BatchLog.read, [], []
+
+    def counting_rows(table, parts):
+        rows = read_parts(table, parts)
+        rows_read.append(rows.count())
+        if len(rows_read) == 13:
+            raise ConnectionError("lost")
+        return rows
+
+    with monkeypatch.context() as patched:
+        patched.setattr(PartitionedTable, "read", counting_rows)
+        patched.setattr(BatchLog, "read", lambda log: scans_of_seen.append(1) or read_seen(log))
+        with pytest.raises(ConnectionError):
+            CreationCounts(spark, str(tmp_path)).apply_all(posts)
+        for _ in range(2):
+            CreationCounts(spark, str(tmp_path)).apply_all(posts)
+    an_hour = [0, 1, 2, 3, 4, 5]
+    assert (rows_read, scans_of_seen) == ([*an_hour * 2, 0, *an_hour * 3, 0], [1])
+    counts = tuples(CreationCounts(spark, str(tmp_path)).read())
+    assert counts == [(600 * n, 1260, 1, 1, 600 * n) for n in range(30)]
+
+
+def test_expiry_keeps_what_a_recent_read_can_see_and_frees_its_own_files(spark, tmp_path):
+    WriteLog(spark, str(tmp_path)).append(log(spark, write(1, 7, 5, 0), write(2, 9999, 5, -5000)))
+    stored = WriteLog(spark, str(tmp_path))
+    stored.append(log(spark, write(4, 7, None, 99), write(3, 7, 8, 99), write(5, 7, 1, 100)))
+    stored.append(log(spark, write(5, 7, 1, 100), write(6, 8, 1, 700)))
+    # What an expiry leaves behind if it is stopped while it writes.
+    write_rows(tmp_path / "kept/batch_id=3", [write(6, 8, 1, 700)], schemas.REGION_WRITES)
+    assert stored.read().count() == 7
+    for _ in range(2):
+        assert stored.expire() == [f"{tmp_path}/segments/batch_id=0"]
+        assert tuples(WriteLog(spark, str(tmp_path)).read(), "write_id") == [(2,), (4,), (5,), (6,)]
+    assert (children(tmp_path / "segments"), children(tmp_path / "kept")) == (
+        ["batch_id=0"],
+        ["batch_id=4"],
+    )
+
+
+def test_a_viewer_without_settings_sees_the_world_map_and_a_rerun_replaces_images(spark, tmp_path):
+    writes = log(spark, write(1, 7, 5, 0, (10.0, 20.0)), write(2, 8, 2, 0, (12.0, 179.0)))
+
+    def images(*canvases) -> dict:
+        render.render_for_viewers(writes, frame(spark, canvases, schemas.CANVASES), str(tmp_path))
+        stored = spark.read.parquet(str(tmp_path / "viewer_images"))
+        return {canvas: decode_png(png) for canvas, png in tuples(stored, "canvas_id", "png")}
+
+    world = decode_png(render.world_map_png(render.render_heat_map(writes, str(tmp_path))))
+    drawn = images((1, 960, 500), (2, 100, 40), (3, 9, 9, -1))
+    assert list(drawn) == [1, 2] and drawn[2].any()
+    assert (drawn[1] == world).all() and (drawn[2] == world[230:270, 430:530]).all()
+    assert list(images((4, 2, 2))) == [4]

@@ -1,10 +1,14 @@
 """Stored tables under replays and failures."""
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridglow.sources.stores import BatchLog, KeyedTable, SnapshotTable
-from tests.rows import tuples, write_rows
+from gridglow.sources.stores import BatchLog, KeyedTable, PartitionedTable, SnapshotTable
+from gridglow.sources.timed_log import MAX_STRETCHES, TimedLog, cover
+from tests.rows import at, frame, tuples, write_rows
 
 SCHEMA = "key BIGINT, value STRING"
 
@@ -59,3 +63,45 @@ def test_a_keyed_table_inserts_replaces_and_deletes(spark, tmp_path, compact_eve
         table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_every)
         table.merge(rows(spark, *changes, schema=f"{SCHEMA}, deleted BOOLEAN"), batch_id)
     assert tuples(table.read()) == [(2, None), (3, "back")]
+
+
+def test_a_keyed_table_clears_the_changes_that_it_has_folded(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), SCHEMA, ["key"]).merge(rows(spark, (0, "earlier run")), 0)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_every=2)
+    for batch_id in (1, 2, 3, 4, 1):
+        table.merge(rows(spark, (1, str(batch_id))), batch_id)
+    assert table.clear_superseded() == [f"{tmp_path}/changes/batch_id=0"]
+    folders = tmp_path.glob("**/[!_]*/batch_id=*")
+    stored = sorted(str(path.relative_to(tmp_path)) for path in folders)
+    assert stored == ["base/part=0/batch_id=3", "changes/batch_id=0", "changes/batch_id=4"]
+    assert tuples(table.read()) == [(0, "earlier run"), (1, "4")]
+
+
+def test_parts_change_one_by_one_and_only_once_their_batch_is_entered(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), SCHEMA, F.col("key"))
+    table.merge(rows(spark, (1, "a"), (-2, "b")), 0, DataFrame.union)
+    write_rows(tmp_path / "part=1/batch_id=1", [(1, "torn")], SCHEMA)
+    assert tuples(table.read()) == [(-2, "b"), (1, "a")]
+    table.merge(rows(spark, (1, "whole")), 1, DataFrame.union)
+    assert tuples(table.read([1, 7])) == [(1, "a"), (1, "whole")]
+    assert not (tmp_path / "part=-2/batch_id=1").exists()
+    table.merge(rows(spark, (-2, "b")), 2, DataFrame.subtract)
+    assert tuples(table.read()) == [(1, "a"), (1, "whole")]
+
+
+def test_a_timed_log_opens_only_the_batches_of_the_time_asked_for(spark, tmp_path):
+    log = TimedLog(spark, str(tmp_path), "time TIMESTAMP", "time")
+    for batch_id, hours in enumerate([[0, 1], [2], [-9000, 5], [], [3]]):
+        log.append(frame(spark, [(at(3600 * hour),) for hour in hours], "time TIMESTAMP"), batch_id)
+    wanted = [tuple(int(at(3600 * hour).timestamp()) * 10**6 for hour in (2, 3))]
+    found = TimedLog(spark, str(tmp_path), "time TIMESTAMP", "time").read(wanted, through=4)
+    assert (tuples(found), len(found.inputFiles())) == ([(7200,), (10800,)], 2)
+
+
+@given(st.lists(st.tuples(st.integers(0, 300), st.integers(-1, 3))))
+def test_a_cover_is_short_and_misses_nothing(starts_and_lengths):
+    stretches = [(first, first + length) for first, length in starts_and_lengths]
+    found = cover(stretches)
+    wanted, covered = ({t for a, b in each for t in range(a, b + 1)} for each in (stretches, found))
+    assert len(found) <= MAX_STRETCHES and wanted <= covered
+    assert wanted == covered or len(found) == MAX_STRETCHES
