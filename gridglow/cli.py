@@ -5,12 +5,13 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridglow.functions.grid import WORLD_GRID, Grid
+from gridglow.functions.heat import WORLD_STYLE, HeatStyle
 from gridglow.functions.projection import WORLD_VIEW, Viewport
 from gridglow.functions.ticks import LAST_MINUTE, Cadence
 from gridglow.jobs.archive import backfill_history
@@ -24,7 +25,7 @@ from gridglow.sources import schemas
 from gridglow.sources.feed import feed_lines
 from gridglow.sources.tables import Source, write_dataset
 from gridglow.streaming import alerts, current, history, ingest, live, redelivery
-from gridglow.streaming.clock import END_OF_TIME, ProgressMarks, arrival_clock, wall_clock
+from gridglow.streaming.clock import wall_clock
 from gridglow.streaming.runtime import Target
 
 HISTORIES = {
@@ -34,7 +35,6 @@ HISTORIES = {
     "event-time": history.record_event_time_activity,
     "authors": history.record_sliding_authors,
     "spells": history.record_active_spells,
-    "bursts": alerts.record_burst_alerts,
 }
 
 
@@ -63,17 +63,13 @@ def build_parser() -> ArgumentParser:
     counting = (_source_options, _target_options, _grid_options, _cadence_options)
     command(live_activity, *counting, _live_options)
     command(live_cells, *counting, _live_options)
-    command(live_heat_map, *counting, _live_options, _view_options)
+    command(live_heat_map, *counting, _live_options, _view_options, _style_options)
 
     recording = command(record, *counting)
     recording.add_argument("history", choices=HISTORIES)
-    clock = recording.add_mutually_exclusive_group(required=True)
-    clock.add_argument("--marks", help="follow the progress marks in this folder")
-    clock.add_argument("--wall-clock", type=int, metavar="LAG", help="trail the time of day")
-    clock.add_argument("--arrival-clock", type=int, metavar="LAG", help="trail the newest post")
-    marking = command(mark)
-    marking.add_argument("--marks", required=True, help="folder of progress marks")
-    marking.add_argument("--until", type=datetime.fromisoformat, help="default: for good")
+    recording.add_argument("--wall-clock", type=int, metavar="LAG", help="go on during a silence")
+    recording.add_argument("--output", help="when the job ends, export the whole history here")
+    command(burst_alerts, *counting)
 
     ingesting = command(ingest_feed, _source_options, _target_options)
     ingesting.add_argument("--batch", action="store_true", help="load an archive in one batch")
@@ -81,7 +77,7 @@ def build_parser() -> ArgumentParser:
     command(upsert_regions, _source_options, _target_options)
 
     command(export_regions, _source_options, _output_options)
-    drawing = command(heat_map, _source_options, _output_options, _view_options)
+    drawing = command(heat_map, _source_options, _output_options, _view_options, _style_options)
     drawing.add_argument("--png", type=Path, help="also save a picture to this local file")
     command(timelapse, _source_options, _output_options, _grid_options, _view_options)
     command(merge_loads, _source_options, _output_options, _grid_options)
@@ -108,25 +104,24 @@ def live_cells(spark: SparkSession, options: Namespace) -> None:
 
 def live_heat_map(spark: SparkSession, options: Namespace) -> None:
     """Keep redrawing the heat map from a stream of posts."""
-    live.keep_heat_map(spark, **_live_arguments(spark, options), view=_view(options)).wait()
+    drawing = {"view": _view(options), "style": _style(options)}
+    live.keep_heat_map(spark, **_live_arguments(spark, options), **drawing).wait()
 
 
 def record(spark: SparkSession, options: Namespace) -> None:
-    """Append to a history from a stream of posts."""
-    posts = _source(options).stream(spark, schemas.POSTS)
-    if options.marks:
-        clock = ProgressMarks(spark, options.marks).stream()
-    elif options.wall_clock is not None:
-        clock = wall_clock(spark, options.wall_clock)
-    else:
-        clock = arrival_clock(posts, options.arrival_clock)
-    start = HISTORIES[options.history]
-    start(posts, clock, _target(options), Grid(options.step), _cadence(options)).wait()
+    """Keep a history from a stream of posts."""
+    posts, start = _source(options).stream(spark, schemas.POSTS), HISTORIES[options.history]
+    clock = _live_clock(spark, options)
+    job = start(posts, _target(options), Grid(options.step), _cadence(options), clock)
+    recorded = job.wait()
+    if options.output:
+        write_dataset(recorded, options.output, options.history)
 
 
-def mark(spark: SparkSession, options: Namespace) -> None:
-    """Declare a source complete up to a time, for the jobs that follow its marks."""
-    ProgressMarks(spark, options.marks).advance(options.until or END_OF_TIME)
+def burst_alerts(spark: SparkSession, options: Namespace) -> None:
+    """Append an alert whenever a cell's share of the world's activity jumps."""
+    posts, grid = _source(options).stream(spark, schemas.POSTS), Grid(options.step)
+    alerts.record_burst_alerts(posts, _target(options), grid, _cadence(options)).wait()
 
 
 def ingest_feed(spark: SparkSession, options: Namespace) -> None:
@@ -153,7 +148,7 @@ def export_regions(spark: SparkSession, options: Namespace) -> None:
 def heat_map(spark: SparkSession, options: Namespace) -> None:
     """Draw the heat map of a write log."""
     writes = _source(options).read(spark, schemas.REGION_WRITES)
-    pixels = render_heat_map(writes, options.output, _view(options))
+    pixels = render_heat_map(writes, options.output, _view(options), _style(options))
     if options.png:
         options.png.write_bytes(world_map_png(pixels, _view(options)))
 
@@ -218,6 +213,13 @@ def _view_options(parser: ArgumentParser) -> None:
     parser.add_argument("--equator", type=float, default=WORLD_VIEW.equator, help="in pixels")
 
 
+def _style_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--radius", type=int, default=WORLD_STYLE.radius, help="in pixels")
+    parser.add_argument("--blur", type=int, default=WORLD_STYLE.blur, help="in pixels")
+    opaque = "share of the peak that is fully opaque"
+    parser.add_argument("--saturation", type=float, default=WORLD_STYLE.saturation, help=opaque)
+
+
 def _live_options(parser: ArgumentParser) -> None:
     edges = ("WEST", "SOUTH", "EAST", "NORTH")
     parser.add_argument("--area", nargs=4, type=float, metavar=edges, default=())
@@ -243,6 +245,10 @@ def _view(options: Namespace) -> Viewport:
     return Viewport(options.width, options.height, options.equator)
 
 
+def _style(options: Namespace) -> HeatStyle:
+    return HeatStyle(options.radius, options.blur, options.saturation)
+
+
 def _live_clock(spark: SparkSession, options: Namespace) -> DataFrame | None:
     return None if options.wall_clock is None else wall_clock(spark, options.wall_clock)
 

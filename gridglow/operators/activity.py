@@ -86,7 +86,7 @@ def lagged_activity(panes: DataFrame, cadence: Cadence, lags: Mapping[str, int])
         return F.sum(F.when(in_window, F.col("arrivals")).otherwise(0))
 
     return (
-        _spread(panes, cadence, cadence.panes + max(lags.values()))
+        spread_panes(panes, cadence, cadence.panes + max(lags.values()))
         .groupBy("as_of", "cell_id")
         .agg(*[activity(lag).alias(name) for name, lag in lags.items()])
     )
@@ -169,7 +169,7 @@ def cell_activity_profile(posts: DataFrame, cadence: Cadence = LAST_MINUTE) -> D
     ]
     fresh = F.sum(F.when(F.col("age") == 0, F.col("arrivals")))
     return (
-        _spread(panes, cadence, cadence.panes)
+        spread_panes(panes, cadence, cadence.panes)
         .groupBy("cell_id", "as_of")
         .agg(F.sum("arrivals").alias("activity"), fresh.alias("fresh"), *span)
         .groupBy("cell_id")
@@ -215,7 +215,7 @@ def trailing_count(
     )
 
 
-def _spread(panes: DataFrame, cadence: Cadence, ticks: int) -> DataFrame:
+def spread_panes(panes: DataFrame, cadence: Cadence, ticks: int) -> DataFrame:
     """Copy each pane to its own tick and the following ones; ``age`` counts ticks from 0."""
     aged = panes.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(ticks - 1))))
     return aged.withColumn("as_of", shift_time("tick", F.col("age") * cadence.refresh))

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from gridglow.distributed.tasks import shuffle_partitions
 from gridglow.distributed.workspace import new_folder
 from gridglow.functions.grid import WORLD_GRID, Grid
 from gridglow.operators.posts import drop_unlocated, first_deliveries, on_grid
-from gridglow.sources.tables import read_table, stream_table
-from gridglow.streaming.clock import ProgressMarks
+from gridglow.sources import schemas
+from gridglow.sources.tables import read_table, table_source
 from gridglow.streaming.runtime import Target
 
+REPLAY_SETTING, DEFAULT_REPLAY_BYTES = "spark.gridglow.replayBatchBytes", 256 * 2**30
+
 
 def located_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery that has a valid point."""
@@ -35,14 +38,13 @@ def regional_texts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 
 
 def fresh_target(spark: SparkSession) -> Target:
-    """A target for a streaming job that reads what is there and ends, with a task per core."""
+    """A target for a streaming job that reads what is there and ends."""
     folder = new_folder(spark, "stream")
-    partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    return Target(f"{folder}/table", f"{folder}/checkpoint", partitions=partitions)
+    return Target(f"{folder}/table", f"{folder}/checkpoint")
 
 
-def replayed_posts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Target]:
-    """The posts as a stream, a clock that declares them complete, and a fresh target."""
-    marks = ProgressMarks(spark, new_folder(spark, "clock"))
-    marks.close()
-    return stream_table(spark, data_dir, "posts"), marks.stream(), fresh_target(spark)
+def replayed_posts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Target]:
+    """The posts as a stream of bounded batches in no particular order, and a fresh target."""
+    options = {"maxBytesPerTrigger": spark.conf.get(REPLAY_SETTING, str(DEFAULT_REPLAY_BYTES))}
+    source = replace(table_source(data_dir, "posts"), options=options)
+    return source.stream(spark, schemas.POSTS), fresh_target(spark)

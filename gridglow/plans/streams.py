@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridglow.distributed.workspace import new_folder
+from gridglow.operators.feed import locate_lines
 from gridglow.plans.inputs import fresh_target, replayed_posts
+from gridglow.sources.stores import KeyedTable
 from gridglow.sources.tables import read_table, stream_table, table_source
 from gridglow.streaming import alerts, current, history, ingest, live, redelivery, trailing
 
@@ -38,6 +41,15 @@ def live_heat_map_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.keep_heat_map(spark, table_source(data_dir, "posts"), fresh_target(spark)).wait()
 
 
+def multi_source_live_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last list of active cells from posts and raw feed together, which also fill a store."""
+    posts, lines = (stream_table(spark, data_dir, name) for name in ("posts", "feed_lines"))
+    cells = "cell_id BIGINT, activity BIGINT"
+    store = KeyedTable(spark, new_folder(spark, "store"), cells, keys=["cell_id"])
+    streams = [posts, locate_lines(lines)]
+    return live.keep_live_map(streams, fresh_target(spark), on_change=store.merge).wait()
+
+
 def recent_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last minute's posts as dots on the map."""
     posts = stream_table(spark, data_dir, "posts")

@@ -53,6 +53,22 @@ SELECT cell_id AS bbid, activity, center_lat AS latitude, center_lon AS longitud
 FROM (SELECT *, {center_of()} FROM counts)
 """
 
+FINAL_ACTIVE_CELLS_OF_BOTH_SOURCES = f"""
+WITH {POSTS}, {LINES},
+arrivals AS (
+    SELECT post_id, lat, lon, t FROM deliveries UNION ALL SELECT post_id, lat, lon, t FROM lines
+),
+counts AS (
+    SELECT {cell_of()} AS cell_id, tick, count(*) AS activity
+    FROM (SELECT *, {floor_to("max(t) OVER ()", TICK)} + {TICK} AS tick FROM arrivals)
+    WHERE post_id IS NOT NULL AND abs(lat) <= 90 AND abs(lon) <= 180 AND t >= tick - {MINUTE}
+    GROUP BY ALL
+)
+SELECT cell_id AS bbid, activity, center_lat AS latitude, center_lon AS longitude,
+    make_timestamp(tick) AS as_of
+FROM (SELECT *, {center_of()} FROM counts)
+"""
+
 FINAL_HEAT_MAP = f"""
 WITH {POSTS},
 counts AS (SELECT 0 AS image, cell_id, activity AS n FROM activity WHERE tick = {NOW}),

@@ -2,52 +2,59 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from gridglow.distributed.workspace import materialize
 from gridglow.functions.grid import WORLD_GRID, Grid
-from gridglow.functions.ticks import LAST_MINUTE, Cadence, shift_time
-from gridglow.operators.activity import latest_time
+from gridglow.functions.ticks import LAST_MINUTE, Cadence
 from gridglow.operators.bursts import burst_onsets, lookback
 from gridglow.operators.posts import on_grid
 from gridglow.sources.stores import BatchLog
-from gridglow.streaming import windows
-from gridglow.streaming.clock import paced
+from gridglow.sources.timed_log import within
+from gridglow.streaming.recording import PaneLog
 from gridglow.streaming.runtime import Job, Target
+from gridglow.streaming.windows import Windowed
 
 ALERTS = "cell_id BIGINT, as_of TIMESTAMP, activity BIGINT, baseline BIGINT"
-PANES = "cell_id BIGINT, tick TIMESTAMP, arrivals BIGINT"
 
 
 def record_burst_alerts(
-    posts: DataFrame,
-    clock: DataFrame,
-    target: Target,
-    grid: Grid = WORLD_GRID,
-    cadence: Cadence = LAST_MINUTE,
+    posts: DataFrame, target: Target, grid: Grid = WORLD_GRID, cadence: Cadence = LAST_MINUTE
 ) -> Job:
-    """Append one alert for the onset of every burst.
+    """Append one alert for the onset of every burst to the table ``alerts``.
+
+    A tick is examined once a post has arrived after it, so the ticks of a silence wait for the
+    feed to resume. Reading adds the alerts of the newest tick as they stand.
 
-    A tick is examined once it is final and some post has arrived in its last pane or later. The
-    ticks of a silence thus wait for the feed to resume, and a feed that has ended raises nothing.
+    A late post may add alerts, but an alert is never taken back. If a post would change one that
+    is stored, the job fails before storing anything more, and does so again until it is reset.
     """
     run = target.open(posts.sparkSession, grid, cadence)
+    onsets = Windowed(cadence.refresh, partial(burst_onsets, cadence=cadence), lookback(cadence))
+    panes = PaneLog(run, on_grid(posts, grid), onsets)
     alerts = BatchLog(run.spark, run.path("alerts"), ALERTS)
-    recent = run.snapshot_table("recent_panes", PANES)
+    examined = max(alerts.batch_ids(), default=-1)
 
-    def examine(closed_panes: DataFrame, batch_id: int) -> None:
-        if batch_id <= recent.last_batch():
+    def examine(batch_id: int, ended: bool) -> None:
+        nonlocal examined
+        if batch_id <= examined:
             return
-        earlier = recent.read()
-        examined_until, now = latest_time(earlier, "tick"), latest_time(closed_panes, "tick")
-        panes, as_of = earlier.unionByName(closed_panes), F.col("as_of")
-        due = (examined_until.isNull() | (as_of > examined_until)) & (as_of <= now)
-        alerts.append(burst_onsets(panes, cadence).where(due), batch_id)
-        recent.replace(panes.where(F.col("tick") > shift_time(now, -lookback(cadence))), batch_id)
-
-    closed = windows.tumbling_activity(paced(on_grid(posts, grid), clock), cadence).select(
-        "cell_id",
-        cadence.next_tick("batch_start").alias("tick"),
-        F.col("activity").alias("arrivals"),
-    )
-    return Job([run.for_each_result(closed, examine)], alerts.read)
+        ticks = panes.due_ticks(examined, batch_id)
+        found = panes.results(ticks, batch_id)
+        if any(first < panes.open_ticks(examined)[0] for first, _ in ticks):
+            found = _not_yet_stored(materialize(found), alerts.read().where(within("as_of", ticks)))
+        alerts.append(found, batch_id)
+        examined = batch_id
+
+    def read() -> DataFrame:
+        return alerts.read().union(panes.results([(panes.open_ticks(examined)[0],) * 2], examined))
+
+    return panes.start(examine, read)
+
+
+def _not_yet_stored(found: DataFrame, stored: DataFrame) -> DataFrame:
+    if outdated := stored.subtract(found).first():
+        raise RuntimeError(f"late posts contradict the stored alert {outdated}; reset the job")
+    return found.subtract(stored)

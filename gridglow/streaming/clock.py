@@ -1,67 +1,25 @@
-"""Clocks, which tell a streaming job when a result is final.
+"""Clocks, which keep a job's time passing while its feed is silent.
 
-A clock is a stream with one column, ``now``, that promises: every post received before ``now`` has
-been delivered. Only the clock moves the watermark. Posts may therefore come in any order until the
-clock passes them, and windows still close when the feed falls silent.
+A clock is any stream with a column ``now``. It decides only how soon results appear and the map
+fades; a post that arrives behind the clock still counts.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridglow.functions.ticks import instant, shift_time
-from gridglow.sources.folders import Folder
-
-END_OF_TIME = datetime(9999, 12, 31)
-
-
-class ProgressMarks:
-    """A clock that is set by hand, through a folder: by the feed's collector, or for a replay."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-        Folder(spark, path).create()
-
-    def advance(self, now: datetime) -> None:
-        """Declare that all posts received before ``now`` are in the source."""
-        mark = self.spark.range(1, numPartitions=1).select(instant(now).alias("now"))
-        mark.write.parquet(self.path, mode="append")
-
-    def close(self) -> None:
-        """Declare that the source is complete, which makes every open result final."""
-        self.advance(END_OF_TIME)
-
-    def stream(self) -> DataFrame:
-        return self.spark.readStream.schema("now TIMESTAMP").parquet(self.path)
+from gridglow.functions.ticks import shift_time
 
 
 def wall_clock(spark: SparkSession, lag: int) -> DataFrame:
-    """For a live feed whose posts reach the source within ``lag`` seconds of being received."""
+    """For a live feed whose posts mostly reach the source within ``lag`` seconds."""
     beats = spark.readStream.format("rate").option("numPartitions", 1).load()
     return beats.select(shift_time("timestamp", -lag).alias("now"))
 
 
-def arrival_clock(posts: DataFrame, lag: int) -> DataFrame:
-    """For a source in arrival order, give or take ``lag`` seconds. It stops with the feed."""
-    return posts.select(shift_time("received_at", -lag).alias("now"))
-
-
-def paced(
-    rows: DataFrame, clock: DataFrame, time: str = "received_at", delay: int = 0
-) -> DataFrame:
-    """The same rows, with a watermark on ``time`` that trails the clock by ``delay`` seconds."""
-    beats = clock.select(F.col("now").alias(time)).withWatermark(time, f"{delay} seconds")
-    # The beats are discarded once the watermark has seen them. The filter names the time column,
-    # because Spark would move any other filter ahead of the watermark.
-    return beats.where(F.isnull(time)).unionByName(rows, allowMissingColumns=True)
-
-
 def with_heartbeats(rows: DataFrame, clock: DataFrame | None) -> DataFrame:
-    """Add the clock's beats as rows with only a ``received_at``, so that time keeps passing."""
+    """Add the clock's beats as rows with only a ``received_at``."""
     if clock is None:
         return rows
     beats = clock.select(F.col("now").alias("received_at"))

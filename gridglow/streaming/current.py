@@ -5,20 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridglow.distributed.workspace import cached
 from gridglow.functions.grid import WORLD_GRID, Grid
 from gridglow.functions.projection import WORLD_VIEW, Viewport
-from gridglow.functions.ticks import LAST_MINUTE, Cadence, seconds_between, shift_time
+from gridglow.functions.ticks import LAST_MINUTE, MICROS, Cadence, seconds_between, shift_time
 from gridglow.operators.activity import latest_time
 from gridglow.operators.posts import extract_location, with_cell_id
 from gridglow.operators.regions import latest_per_cell
 from gridglow.sources import schemas
+from gridglow.sources.timed_log import Stretch, TimedLog
 from gridglow.streaming.clock import with_heartbeats
 from gridglow.streaming.runtime import Job, Target
 
-DOTS = """
-    post_id BIGINT, received_at TIMESTAMP, lat DOUBLE, lon DOUBLE, x DOUBLE, y DOUBLE,
-    as_of TIMESTAMP
-"""
+DOTS = "post_id BIGINT, received_at TIMESTAMP, lat DOUBLE, lon DOUBLE, x DOUBLE, y DOUBLE"
 HEAT = "cell_id BIGINT, heat DOUBLE, last_received TIMESTAMP, as_of TIMESTAMP"
 
 
@@ -27,13 +26,13 @@ def keep_latest_writes(writes: DataFrame, target: Target) -> Job:
     run = target.open(writes.sparkSession)
     table = run.snapshot_table("regions", schemas.REGION_WRITES)
 
-    def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return latest_per_cell(stored.unionByName(batch))
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        table.replace(latest_per_cell(table.read().unionByName(batch)), batch_id)
 
     def read() -> DataFrame:
         return table.read().drop("write_id").withColumn("bbid", F.col("bbid").cast("long"))
 
-    return Job([run.fold(writes, table, merge)], read)
+    return Job([run.for_each_batch(writes, handle)], read, tables=[table])
 
 
 def keep_recent_points(
@@ -43,28 +42,38 @@ def keep_recent_points(
     view: Viewport = WORLD_VIEW,
     clock: DataFrame | None = None,
 ) -> Job:
-    """Keep one dot for each post delivered within the current window, from its latest delivery."""
+    """Keep one dot for each post delivered within the current window, from its latest delivery.
+
+    A batch appends its own dots and removes the batches that have left the window. Readers take
+    the dots that are still inside it.
+    """
     run = target.open(posts.sparkSession, cadence)
-    table = run.snapshot_table("dots", DOTS)
-    values = ("received_at", "lat", "lon")
-
-    def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        as_of = _current_tick(stored, batch, cadence)
-        recent = F.col("received_at") >= shift_time(as_of, -cadence.window)
-        dots = (
-            stored.select(*batch.columns)
-            .union(batch)
-            .where(recent & (F.abs("lat") < 90))
+    dots = TimedLog(run.spark, run.path("dots"), DOTS, "received_at")
+    values = ("received_at", "lat", "lon", "x", "y")
+
+    def window_at(newest: int) -> Stretch:
+        as_of = (newest // (cadence.refresh * MICROS) + 1) * cadence.refresh * MICROS
+        return as_of - cadence.window * MICROS, as_of
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            newest = latest_time(batch, "received_at")
+            recent = F.col("received_at") >= shift_time(newest, -cadence.window)
+            drawn = batch.where(recent & (F.abs("lat") < 90)).withColumns(view.project())
+            extent = dots.append(_with_time_row(drawn, "received_at", newest), batch_id)
+        dots.forget_before(window_at(extent.newest)[0])
+
+    def read() -> DataFrame:
+        last = dots.last_batch()
+        return (
+            dots.read([window_at(dots.extent(last).newest)], last)
+            .where(F.isnotnull("post_id"))
             .groupBy("post_id")
             .agg(*[F.max_by(name, "received_at").alias(name) for name in values])
         )
-        return _stamped(dots.withColumns(view.project()), as_of)
 
-    def read() -> DataFrame:
-        return table.read().where(F.isnotnull("post_id")).drop("as_of")
-
-    points = with_heartbeats(extract_location(posts).select("post_id", *values), clock)
-    return Job([run.fold(points, table, merge)], read)
+    points = with_heartbeats(extract_location(posts).select("post_id", *values[:3]), clock)
+    return Job([run.for_each_batch(points, handle)], read)
 
 
 def keep_decayed_heat(
@@ -78,30 +87,30 @@ def keep_decayed_heat(
     run = target.open(posts.sparkSession, grid, cadence)
     table = run.snapshot_table("heat", HEAT)
 
-    def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        as_of = _current_tick(stored, batch, cadence)
-        sparks = batch.select("cell_id", F.lit(1.0), "received_at", "received_at")
-        faded = F.col("heat") * F.pow(0.5, seconds_between("as_of", as_of) / cadence.window)
-        heat = (
-            stored.union(sparks)
-            .where(F.isnotnull("cell_id"))
-            .groupBy("cell_id")
-            .agg(F.sum(faded).alias("heat"), F.max("last_received").alias("last_received"))
+    def fade(heat: DataFrame, until: Column) -> DataFrame:
+        faded = F.col("heat") * F.pow(0.5, seconds_between("as_of", until) / cadence.window)
+        return (
+            heat.withColumns({"heat": faded, "as_of": until})
+            .groupBy("cell_id", "as_of")
+            .agg(F.sum("heat").alias("heat"), F.max("last_received").alias("last_received"))
         )
-        return _stamped(heat, as_of)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        arrival = F.col("received_at")
+        sparks = batch.withColumns({"heat": F.lit(1.0), "last_received": arrival, "as_of": arrival})
+        with cached(table.read().unionByName(fade(sparks, cadence.next_tick()))) as heat:
+            as_of = latest_time(heat, "as_of")
+            current = fade(heat.where(F.isnotnull("cell_id")), as_of)
+            table.replace(_with_time_row(current, "as_of", as_of), batch_id)
 
     def read() -> DataFrame:
         return table.read().where(F.isnotnull("cell_id"))
 
     arrivals = with_heartbeats(with_cell_id(posts, grid).select("cell_id", "received_at"), clock)
-    return Job([run.fold(arrivals, table, merge)], read)
-
-
-def _current_tick(stored: DataFrame, batch: DataFrame, cadence: Cadence) -> Column:
-    return latest_time(stored.select("as_of").union(batch.select(cadence.next_tick())), "as_of")
+    return Job([run.for_each_batch(arrivals, handle)], read, tables=[table])
 
 
-def _stamped(rows: DataFrame, as_of: Column) -> DataFrame:
-    """Set ``as_of``, and add a row without a key, which keeps the time when no other row does."""
-    keyless = rows.sparkSession.range(1, numPartitions=1).drop("id")
-    return rows.unionByName(keyless, allowMissingColumns=True).withColumn("as_of", as_of)
+def _with_time_row(rows: DataFrame, name: str, time: Column) -> DataFrame:
+    """Add a row without a key, which keeps the time when no other row does."""
+    keyless = rows.sparkSession.range(1, numPartitions=1).select(time.alias(name))
+    return rows.unionByName(keyless, allowMissingColumns=True)

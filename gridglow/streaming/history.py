@@ -1,116 +1,120 @@
-"""Jobs that turn the stream of posts into an append-only history.
+"""Jobs that turn the stream of posts into a history.
 
-Each takes the posts, a clock (see :mod:`gridglow.streaming.clock`) and a target, and writes every
-result once, when the clock has passed it.
+Their results do not depend on batch cuts, arrival order or restarts; see
+:mod:`gridglow.streaming.recording`. A ``clock`` lets a running job write ticks during a silence.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridglow.functions.grid import WORLD_GRID, Grid
-from gridglow.functions.ticks import LAST_MINUTE, MINUTE, Cadence, seconds_between
+from gridglow.functions.ticks import LAST_MINUTE, MINUTE, Cadence, seconds_between, shift_time
 from gridglow.operators.boxes import match_filters
 from gridglow.operators.delivery import ALLOWED_DELAY
 from gridglow.operators.posts import drop_unlocated, on_grid
-from gridglow.operators.words import explode_words, rank_words
-from gridglow.sources.stores import BatchLog
+from gridglow.operators.words import explode_words
 from gridglow.streaming import windows
-from gridglow.streaming.clock import paced
-from gridglow.streaming.runtime import LARGE_STATE, Job, Run, Target, query_settings
+from gridglow.streaming.clock import with_heartbeats
+from gridglow.streaming.recording import record
+from gridglow.streaming.runtime import Job, Target
 
-HISTORY = "history"
 SET_ASIDE = "set_aside"
-RANKINGS = "minute_start TIMESTAMP, cell_id BIGINT, word_rank INT, word STRING, occurrences BIGINT"
-
-# Without this, every post of the busiest cell would be shuffled to the task that owns its spells.
-MERGE_BEFORE_SHUFFLE = {
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
-}
 
 
 def record_tumbling_activity(
     posts: DataFrame,
-    clock: DataFrame,
     target: Target,
     grid: Grid = WORLD_GRID,
     cadence: Cadence = LAST_MINUTE,
+    clock: DataFrame | None = None,
 ) -> Job:
     """Store each cell's count per refresh interval."""
-    counts = windows.tumbling_activity(paced(on_grid(posts, grid), clock), cadence)
-    return _record(counts, target.open(posts.sparkSession, grid, cadence))
+    run = target.open(posts.sparkSession, grid, cadence)
+    located = with_heartbeats(on_grid(posts, grid), clock)
+    by_start = partial(_name_by_start, "batch_start", cadence.refresh)
+    return record(run, located, windows.tumbling_activity(cadence), by_start)
 
 
 def record_sliding_activity(
     posts: DataFrame,
-    clock: DataFrame,
     target: Target,
     grid: Grid = WORLD_GRID,
     cadence: Cadence = LAST_MINUTE,
+    clock: DataFrame | None = None,
 ) -> Job:
     """Store each active cell's activity at every tick."""
-    activity = windows.sliding_activity(paced(on_grid(posts, grid), clock), cadence)
-    return _record(activity, target.open(posts.sparkSession, grid, cadence))
+    run = target.open(posts.sparkSession, grid, cadence)
+    located = with_heartbeats(on_grid(posts, grid), clock)
+    return record(run, located, windows.sliding_activity(cadence))
 
 
 def record_idle_decay(
     posts: DataFrame,
-    clock: DataFrame,
     target: Target,
     grid: Grid = WORLD_GRID,
     cadence: Cadence = LAST_MINUTE,
+    clock: DataFrame | None = None,
 ) -> Job:
     """Store each cell's activity at every tick, closing each run of active ticks with a zero."""
-    activity = windows.idle_decay(paced(on_grid(posts, grid), clock), cadence)
-    return _record(activity, target.open(posts.sparkSession, grid, cadence))
+    run = target.open(posts.sparkSession, grid, cadence)
+    return record(run, with_heartbeats(on_grid(posts, grid), clock), windows.idle_decay(cadence))
 
 
 def record_sliding_authors(
     posts: DataFrame,
-    clock: DataFrame,
     target: Target,
     grid: Grid = WORLD_GRID,
     cadence: Cadence = LAST_MINUTE,
+    clock: DataFrame | None = None,
 ) -> Job:
     """Store an estimate of how many people are behind each cell's activity at every tick."""
-    authors = windows.sliding_authors(paced(on_grid(posts, grid), clock), cadence)
-    return _record(authors, target.open(posts.sparkSession, grid, cadence))
+    run = target.open(posts.sparkSession, grid, cadence)
+    located = with_heartbeats(on_grid(posts, grid), clock)
+    return record(run, located, windows.sliding_authors(cadence))
 
 
 def record_active_spells(
     posts: DataFrame,
-    clock: DataFrame,
     target: Target,
     grid: Grid = WORLD_GRID,
     cadence: Cadence = LAST_MINUTE,
+    clock: DataFrame | None = None,
 ) -> Job:
-    """Store each cell's spells of activity; a spell ends when a whole window passes quietly."""
-    # A post at the very instant that the clock shows may still come, and may extend a spell.
-    spells = windows.active_spells(paced(on_grid(posts, grid), clock, delay=1), cadence.window)
-    with query_settings(posts.sparkSession, MERGE_BEFORE_SHUFFLE):
-        return _record(spells, target.open(posts.sparkSession, grid, cadence))
+    """Store each cell's spells of activity; a spell ends when a whole window passes quietly.
+
+    Spells are stored in pieces and joined when read, since a late post can bridge two of them.
+    """
+    run = target.open(posts.sparkSession, grid, cadence)
+    located = with_heartbeats(on_grid(posts, grid), clock)
+    whole = partial(windows.join_spell_pieces, quiet=cadence.window)
+    return record(run, located, windows.spell_pieces(cadence.window), whole)
 
 
 def record_filter_activity(
     posts: DataFrame,
-    clock: DataFrame,
     target: Target,
     boxes: DataFrame,
     cadence: Cadence = LAST_MINUTE,
+    clock: DataFrame | None = None,
 ) -> Job:
     """Store the activity inside every location filter at every tick."""
+    run = target.open(posts.sparkSession, cadence)
     matches = match_filters(drop_unlocated(posts).select("received_at", "lat", "lon"), boxes)
-    activity = windows.sliding_activity(paced(matches, clock), cadence, key="filter_id")
-    return _record(activity, target.open(posts.sparkSession, cadence))
+    per_filter = windows.sliding_activity(cadence, "filter_id")
+    return record(run, with_heartbeats(matches, clock), per_filter)
 
 
 def record_event_time_activity(
     posts: DataFrame,
-    clock: DataFrame,
     target: Target,
     grid: Grid = WORLD_GRID,
     cadence: Cadence = LAST_MINUTE,
+    clock: DataFrame | None = None,
     allowed_delay: int = ALLOWED_DELAY,
 ) -> Job:
     """Store activity by creation time, counting the posts that arrive within ``allowed_delay``.
@@ -125,43 +129,30 @@ def record_event_time_activity(
         .when(delay > allowed_delay, "late")
     )
     located = on_grid(posts, grid).withColumn("reason", reason)
-    on_time = paced(located.where(F.isnull("reason")), clock, "ts", allowed_delay)
+    on_time = located.where(F.isnull("reason")).withColumn("received_at", F.col("ts"))
     rejected = located.where(F.isnotnull("reason"))
 
     run = target.open(posts.sparkSession, grid, cadence)
-    counting = _record(windows.sliding_activity(on_time, cadence, time="ts"), run)
-    return Job([*counting.queries, run.append(rejected, SET_ASIDE)], counting.read)
+    sliding = windows.sliding_activity(cadence)
+    counting = record(run, with_heartbeats(on_time, clock), sliding, hold=allowed_delay)
+    return replace(counting, queries=[*counting.queries, run.append(rejected, SET_ASIDE)])
 
 
 def record_top_words(
     posts: DataFrame,
-    clock: DataFrame,
     target: Target,
     stop_words: DataFrame,
     grid: Grid = WORLD_GRID,
     top: int = 5,
+    clock: DataFrame | None = None,
 ) -> Job:
-    """Store each cell's ``top`` words per minute. A minute is ranked only when complete."""
+    """Store each cell's ``top`` words per minute. A late post has its minute ranked again."""
     run = target.open(posts.sparkSession, grid)
-    rankings = BatchLog(run.spark, run.path(HISTORY), RANKINGS)
-    texts = on_grid(posts, grid).select("received_at", "cell_id", "text")
-    counts = (
-        paced(explode_words(texts, stop_words), clock)
-        .groupBy(F.window("received_at", f"{MINUTE} seconds"), "cell_id", "word")
-        .agg(F.count("*").alias("occurrences"))
-        .select(F.col("window.start").alias("minute_start"), "cell_id", "word", "occurrences")
-    )
-
-    def store(minutes: DataFrame, batch_id: int) -> None:
-        ranked = rank_words(minutes, ["minute_start", "cell_id"], F.col("occurrences"), top)
-        rankings.append(ranked, batch_id)
-
-    with query_settings(run.spark, LARGE_STATE):
-        return Job([run.for_each_result(counts, store)], rankings.read)
-
+    words = with_heartbeats(explode_words(on_grid(posts, grid), stop_words), clock)
+    by_start = partial(_name_by_start, "minute_start", MINUTE)
+    return record(run, words, windows.top_words(top), by_start)
 
-def _record(results: DataFrame, run: Run) -> Job:
-    def read() -> DataFrame:
-        return run.spark.read.schema(results.schema).parquet(run.path(HISTORY))
 
-    return Job([run.append(results, HISTORY)], read)
+def _name_by_start(name: str, seconds: int, periods: DataFrame) -> DataFrame:
+    starts = periods.withColumn("as_of", shift_time("as_of", -seconds))
+    return starts.withColumnRenamed("as_of", name)

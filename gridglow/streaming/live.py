@@ -7,17 +7,21 @@ A post that is too old for the window cannot affect it, so posts may arrive in a
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from gridglow.distributed.workspace import cached
 from gridglow.functions.grid import WORLD_GRID, Grid
+from gridglow.functions.heat import WORLD_STYLE, HeatStyle
 from gridglow.functions.projection import WORLD_VIEW, Viewport
 from gridglow.functions.ticks import LAST_MINUTE, Cadence, shift_time
 from gridglow.operators.activity import join_grid, latest_time, pane_counts
 from gridglow.operators.boxes import WHOLE_WORLD, BoundingBox
-from gridglow.operators.feed import parse_feed
+from gridglow.operators.feed import locate_lines
 from gridglow.operators.posts import with_cell_id
 from gridglow.operators.regions import active_cells
 from gridglow.operators.world_map import draw_cells
@@ -28,58 +32,93 @@ from gridglow.sources.tables import Source
 from gridglow.streaming.clock import with_heartbeats
 from gridglow.streaming.runtime import BatchHandler, Job, Run, Target, current_generation
 
-ACTIVITY_TABLE = "activity"
+ACTIVITY_TABLE, LIST_TABLE, FRAME_TABLE = "activity", "active_cells", "frame"
 ACTIVITY = """
     cell_id BIGINT, center_lat DOUBLE, center_lon DOUBLE, activity BIGINT, as_of TIMESTAMP,
-    panes ARRAY<STRUCT<tick: TIMESTAMP, arrivals: BIGINT>>
+    panes ARRAY<STRUCT<tick: TIMESTAMP, arrivals: BIGINT>>, changed BOOLEAN
 """
 ACTIVE_CELLS = "bbid BIGINT, activity BIGINT, latitude DOUBLE, longitude DOUBLE"
+DATED_ACTIVE_CELLS = f"{ACTIVE_CELLS}, as_of TIMESTAMP"
 FRAME = "px INT, py INT, alpha INT, r INT, g INT, b INT"
 
 
+def keep_live_map(
+    streams: Sequence[DataFrame],
+    target: Target,
+    grid: Grid = WORLD_GRID,
+    cadence: Cadence = LAST_MINUTE,
+    *,
+    area: BoundingBox = WHOLE_WORLD,
+    clock: DataFrame | None = None,
+    view: Viewport = WORLD_VIEW,
+    style: HeatStyle = WORLD_STYLE,
+    on_change: BatchHandler | None = None,
+) -> Job:
+    """Count several streams together, and publish the list and the frame after each batch.
+
+    A stream may come from anywhere and at its own pace; it needs ``geo`` and ``received_at``.
+    Readers use :func:`scan_active_cells` and :func:`scan_frame`.
+
+    ``on_change(cells, batch_id)`` gets the rows of the activity table whose activity a batch has
+    changed, zeros included, to upsert into a store of the caller's. After a failure it may get the
+    same rows again.
+    """
+    run = target.open(streams[0].sparkSession, grid, cadence)
+    arrivals = reduce(DataFrame.union, (_arrivals(posts, grid, area, None) for posts in streams))
+    published = run.snapshot_table(LIST_TABLE, DATED_ACTIVE_CELLS, format="json")
+    frame = run.snapshot_table(FRAME_TABLE, FRAME)
+    views = {
+        published: lambda activity: list_active_cells(activity, "as_of"),
+        frame: partial(draw_cells, grid=grid, view=view, style=style),
+    }
+    job = _start(run, with_heartbeats(arrivals, clock), grid, cadence, views, on_change)
+    return replace(job, read=published.read)
+
+
 def keep_activity(
     spark: SparkSession,
-    source: Source,
+    source: Source | DataFrame,
     target: Target,
     grid: Grid = WORLD_GRID,
     cadence: Cadence = LAST_MINUTE,
     *,
     area: BoundingBox = WHOLE_WORLD,
     clock: DataFrame | None = None,
+    on_change: BatchHandler | None = None,
 ) -> Job:
-    """Keep one current row for every cell of the grid from a stream of posts.
+    """Keep one current row for every cell of the grid, from files or any stream of posts.
 
     Time advances with the posts. Pass a ``clock`` to let the map fade when the feed is silent.
+    ``on_change`` is as in :func:`keep_live_map`.
     """
     run = target.open(spark, grid, cadence)
-    arrivals = _arrivals(source.stream(spark, schemas.POSTS), grid, area, clock)
-    return Job([_start(run, arrivals, grid, cadence)], lambda: scan_activity(spark, target.table))
+    arrivals = _arrivals(_posts(spark, source), grid, area, clock)
+    return _start(run, arrivals, grid, cadence, {}, on_change)
 
 
 def publish_active_cells(
     spark: SparkSession,
-    source: Source,
+    source: Source | DataFrame,
     target: Target,
     grid: Grid = WORLD_GRID,
     cadence: Cadence = LAST_MINUTE,
     *,
     area: BoundingBox = WHOLE_WORLD,
     clock: DataFrame | None = None,
+    on_change: BatchHandler | None = None,
 ) -> Job:
     """From raw feed lines, keep the activity table and publish its active cells as JSON."""
     run = target.open(spark, grid, cadence)
-    arrivals = _arrivals(parse_feed(feed_lines(spark, source)), grid, area, clock)
-    published = run.snapshot_table("active_cells", ACTIVE_CELLS, format="json")
-
-    def publish(activity: DataFrame, batch_id: int) -> None:
-        published.replace(list_active_cells(activity), batch_id)
-
-    return Job([_start(run, arrivals, grid, cadence, publish)], published.read)
+    lines = feed_lines(spark, source) if isinstance(source, Source) else source
+    arrivals = _arrivals(locate_lines(lines), grid, area, clock)
+    published = run.snapshot_table(LIST_TABLE, ACTIVE_CELLS, format="json")
+    job = _start(run, arrivals, grid, cadence, {published: list_active_cells}, on_change)
+    return replace(job, read=published.read)
 
 
 def keep_heat_map(
     spark: SparkSession,
-    source: Source,
+    source: Source | DataFrame,
     target: Target,
     grid: Grid = WORLD_GRID,
     cadence: Cadence = LAST_MINUTE,
@@ -87,16 +126,15 @@ def keep_heat_map(
     area: BoundingBox = WHOLE_WORLD,
     clock: DataFrame | None = None,
     view: Viewport = WORLD_VIEW,
+    style: HeatStyle = WORLD_STYLE,
+    on_change: BatchHandler | None = None,
 ) -> Job:
     """From a stream of posts, keep the activity table and redraw the heat map after each batch."""
     run = target.open(spark, grid, cadence)
-    arrivals = _arrivals(source.stream(spark, schemas.POSTS), grid, area, clock)
-    frame = run.snapshot_table("frame", FRAME)
-
-    def redraw(activity: DataFrame, batch_id: int) -> None:
-        frame.replace(draw_cells(activity, grid=grid, view=view), batch_id)
-
-    return Job([_start(run, arrivals, grid, cadence, redraw)], frame.read)
+    arrivals = _arrivals(_posts(spark, source), grid, area, clock)
+    frame = run.snapshot_table(FRAME_TABLE, FRAME)
+    draw = partial(draw_cells, grid=grid, view=view, style=style)
+    return replace(_start(run, arrivals, grid, cadence, {frame: draw}, on_change), read=frame.read)
 
 
 def init_activity_table(run: Run) -> SnapshotTable:
@@ -106,14 +144,23 @@ def init_activity_table(run: Run) -> SnapshotTable:
 
 def scan_activity(spark: SparkSession, table: str) -> DataFrame:
     """The current content of the activity table that any of these jobs keeps in ``table``."""
-    path = f"{current_generation(spark, table)}/{ACTIVITY_TABLE}"
-    return SnapshotTable(spark, path, ACTIVITY).read().drop("panes")
+    return _scan(spark, table, ACTIVITY_TABLE, ACTIVITY).drop("panes", "changed")
+
+
+def scan_active_cells(spark: SparkSession, table: str) -> DataFrame:
+    """The list that a job last published in ``table``; ``as_of`` is null if it is undated."""
+    return _scan(spark, table, LIST_TABLE, DATED_ACTIVE_CELLS, format="json")
+
 
+def scan_frame(spark: SparkSession, table: str) -> DataFrame:
+    """The pixels that a job last drew in ``table``."""
+    return _scan(spark, table, FRAME_TABLE, FRAME)
 
-def list_active_cells(activity: DataFrame) -> DataFrame:
+
+def list_active_cells(activity: DataFrame, *also: str) -> DataFrame:
     """The activity table's active cells, under the names that map clients expect."""
     names = {"cell_id": "bbid", "center_lat": "latitude", "center_lon": "longitude"}
-    return active_cells(activity.withColumnsRenamed(names))
+    return active_cells(activity.withColumnsRenamed(names), *also)
 
 
 def upsert_activity(
@@ -126,23 +173,22 @@ def upsert_activity(
     if batch_id <= table.last_batch():
         return
     stored = table.read()
-    kept = stored.select("cell_id", F.inline("panes"))
+    kept = stored.select("cell_id", F.inline("panes")).withColumn("before", F.col("arrivals"))
     last_tick = stored.select(F.col("as_of").alias("tick"))
     panes = (
-        kept.unionByName(pane_counts(arrivals, cadence))
+        kept.unionByName(pane_counts(arrivals, cadence), allowMissingColumns=True)
         .unionByName(last_tick, allowMissingColumns=True)
         .groupBy("cell_id", "tick")
-        .agg(F.sum("arrivals").alias("arrivals"))
+        .agg(F.sum("arrivals").alias("arrivals"), F.sum("before").alias("before"))
     )
     with cached(panes):
         as_of = latest_time(panes, "tick")
-        counts = (
-            panes.where(F.col("tick") > shift_time(as_of, -cadence.window))
-            .groupBy("cell_id")
-            .agg(
-                F.sum("arrivals").alias("activity"),
-                F.collect_list(F.struct("tick", "arrivals")).alias("panes"),
-            )
+        in_window = F.col("tick") > shift_time(as_of, -cadence.window)
+        activity = F.sum(F.when(in_window, F.col("arrivals")).otherwise(0))
+        counts = panes.groupBy("cell_id").agg(
+            activity.alias("activity"),
+            F.collect_list(F.when(in_window, F.struct("tick", "arrivals"))).alias("panes"),
+            (activity != F.coalesce(F.sum("before"), F.lit(0))).alias("changed"),
         )
         every_cell = join_grid(counts, grid).withColumn("as_of", as_of)
         table.replace(every_cell.hint("rebalance"), batch_id)
@@ -155,19 +201,33 @@ def _arrivals(
     return with_heartbeats(with_cell_id(posts, grid).select(followed, "received_at"), clock)
 
 
+def _posts(spark: SparkSession, source: Source | DataFrame) -> DataFrame:
+    return source.stream(spark, schemas.POSTS) if isinstance(source, Source) else source
+
+
+def _scan(
+    spark: SparkSession, table: str, name: str, schema: str, format: str = "parquet"
+) -> DataFrame:
+    return SnapshotTable(spark, f"{current_generation(spark, table)}/{name}", schema, format).read()
+
+
 def _start(
     run: Run,
     arrivals: DataFrame,
     grid: Grid,
     cadence: Cadence,
-    publish: BatchHandler | None = None,
-) -> StreamingQuery:
-    """Upsert every batch into the activity table, then hand its new content to ``publish``."""
+    views: Mapping[SnapshotTable, Callable[[DataFrame], DataFrame]],
+    on_change: BatchHandler | None,
+) -> Job:
+    """Upsert every batch into the activity table, then derive each of ``views`` from it."""
     table = init_activity_table(run)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         upsert_activity(table, batch, batch_id, grid, cadence)
-        if publish:
-            publish(table.read(), batch_id)
+        if on_change:
+            on_change(table.read().where("changed").drop("panes", "changed"), batch_id)
+        for view, derive in views.items():
+            view.replace(derive(table.read()), batch_id)
 
-    return run.for_each_batch(arrivals, handle)
+    query = run.for_each_batch(arrivals, handle)
+    return Job([query], lambda: table.read().drop("panes", "changed"), tables=[table, *views])

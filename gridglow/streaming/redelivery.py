@@ -64,7 +64,7 @@ def keep_live_posts(lines: DataFrame, target: Target) -> Job:
         "received_at", "line_id", F.col(LATITUDE).alias("lat"), F.col(LONGITUDE).alias("lon")
     )
     changes = (
-        parse_feed(lines)
+        parse_feed(lines, ["post_id", "geo", "delete"])
         .select(
             F.coalesce("post_id", "withdrawn_id").alias("post_id"),
             F.when(F.isnotnull("post_id"), delivery).alias("delivery"),
@@ -75,4 +75,5 @@ def keep_live_posts(lines: DataFrame, target: Target) -> Job:
         .select("post_id", "first.received_at", "first.lat", "first.lon", "deleted")
     )
     with query_settings(run.spark, LARGE_STATE):
-        return Job([run.for_each_result(changes, table.merge, mode="update")], table.read)
+        query = run.for_each_result(changes, table.merge, mode="update")
+    return Job([query], table.read, tables=[table])

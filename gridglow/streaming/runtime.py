@@ -15,7 +15,7 @@ from gridglow.distributed.workspace import cached
 from gridglow.functions.grid import Grid
 from gridglow.functions.ticks import Cadence
 from gridglow.sources.folders import Folder
-from gridglow.sources.stores import SnapshotTable
+from gridglow.sources.stores import KeyedTable, SnapshotTable
 
 BatchHandler = Callable[[DataFrame, int], None]
 GENERATION = "generation"
@@ -112,20 +112,6 @@ class Run:
 
         return self._start(aggregate.writeStream.outputMode(mode).foreachBatch(consume), "results")
 
-    def fold(
-        self,
-        stream: DataFrame,
-        table: SnapshotTable,
-        merge: Callable[[DataFrame, DataFrame], DataFrame],
-    ) -> StreamingQuery:
-        """Replace ``table`` by ``merge(table, batch)``, exactly once per batch."""
-
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            if batch_id > table.last_batch():
-                table.replace(merge(table.read(), batch), batch_id)
-
-        return self.for_each_batch(stream, handle)
-
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         if self.every is None:
             writer = writer.trigger(availableNow=True)
@@ -138,30 +124,40 @@ class Run:
 
 @dataclass(frozen=True)
 class Job:
-    """A started job: its queries, and a way to ``read`` what it has stored so far."""
+    """A started job: its queries, and a way to ``read`` what it has stored so far.
+
+    ``finish`` stores what is still open once the queries have ended. ``tables`` are the tables of
+    current state that the job keeps.
+    """
 
     queries: Sequence[StreamingQuery]
     read: Callable[[], DataFrame]
+    finish: Callable[[], None] | None = None
+    tables: Sequence[SnapshotTable | KeyedTable] = ()
 
     def wait(self) -> DataFrame:
-        """Block until the job ends, and read its result.
-
-        Raises if a query fails or if rows arrive behind the job's clock, which would lose them.
-        """
+        """Block until the job ends, and read its result. Raises if a query fails."""
         try:
             running = list(self.queries)
             while running:
                 running = [query for query in running if not query.awaitTermination(5)]
-                for query in self.queries:
-                    _check_nothing_dropped(query)
         finally:
             self.stop()
+        if self.finish:
+            self.finish()
         return self.read()
 
     def stop(self) -> None:
         for query in self.queries:
             query.stop()
 
+    def clear_superseded(self) -> list[str]:
+        """Remove the batches that this run wrote and has since replaced, and nothing else.
+
+        Returns the superseded folders of earlier runs, which are left for their owner to remove.
+        """
+        return [path for table in self.tables for path in table.clear_superseded()]
+
 
 @contextmanager
 def query_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
@@ -185,12 +181,3 @@ def _remember(file: Folder, settings: list[dict]) -> None:
         file.write_text(json.dumps(settings))
     elif json.loads(stored) != settings:
         raise ValueError(f"the job was started with {stored}; reset it to use {settings}")
-
-
-def _check_nothing_dropped(query: StreamingQuery) -> None:
-    for progress in query.recentProgress:
-        if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
-            raise RuntimeError(
-                f"batch {progress.batchId} held rows from a time that the clock had declared "
-                "complete; give the clock more lag and reset the job"
-            )

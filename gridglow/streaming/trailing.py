@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridglow.distributed.workspace import cached
 from gridglow.functions.grid import WORLD_GRID, Grid
-from gridglow.functions.ticks import LAST_MINUTE, Cadence, shift_time
-from gridglow.operators.activity import latest_time, trailing_count
+from gridglow.functions.ticks import LAST_MINUTE, MICROS, Cadence
+from gridglow.operators.activity import trailing_count
 from gridglow.operators.posts import on_grid
 from gridglow.sources.stores import BatchLog
+from gridglow.sources.timed_log import TimedLog, within
 from gridglow.streaming.runtime import Job, Target
 
 COUNTS = """
     cell_id BIGINT, received_at TIMESTAMP, center_lat DOUBLE, center_lon DOUBLE, activity BIGINT
 """
-RECENT = "cell_id BIGINT, received_at TIMESTAMP, arrivals BIGINT"
+ARRIVALS = "post_id BIGINT, cell_id BIGINT, received_at TIMESTAMP"
+TOTALS = "cell_id BIGINT, arrivals BIGINT"
 
 
 def record_trailing_counts(
@@ -24,31 +25,43 @@ def record_trailing_counts(
 ) -> Job:
     """For each post, store its cell's count over the window up to and including it.
 
-    Batches must come in order of ``received_at``, since a stored count is never revised.
+    A stored count is never revised, so a batch that is out of ``received_at`` order fails the job.
 
-    The state, each cell's arrivals within the window, is a table rather than a value per key.
-    Keyed state would pass every post of the busiest cell through one task.
+    The state is one total per cell and a log of recent arrivals. A batch sorts only its own posts
+    and the arrivals that expire during it. Keyed state would instead pass every post of the
+    busiest cell through one task.
     """
     run = target.open(posts.sparkSession, grid, cadence)
     counts = BatchLog(run.spark, run.path("counts"), COUNTS)
-    recent = run.snapshot_table("recent_arrivals", RECENT)
+    log = TimedLog(run.spark, run.path("arrivals"), ARRIVALS, "received_at")
+    totals = run.snapshot_table("totals", TOTALS)
+    window = cadence.window * MICROS
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # The state is written last, so a batch that it covers has been stored completely.
-        if batch_id <= recent.last_batch():
+        # The totals are written last, so a batch that they cover has been stored completely.
+        if batch_id <= totals.last_batch():
             return
-        earlier = recent.read()
-        with cached(batch):
-            counted = trailing_count(batch, cadence.window, earlier)
-            counts.append(counted.withColumns(grid.center()), batch_id)
-            arrivals = earlier.union(batch.select("cell_id", "received_at", F.lit(1)))
-            horizon = shift_time(latest_time(arrivals, "received_at"), -cadence.window)
-            still_counting = (
-                arrivals.where(F.col("received_at") >= horizon)
-                .groupBy("cell_id", "received_at")
-                .agg(F.sum("arrivals").alias("arrivals"))
-            )
-            recent.replace(still_counting, batch_id)
+        before, extent = log.extent(batch_id - 1).newest, log.append(batch, batch_id)
+        if any(first < before for first, _ in extent.stretches):
+            raise ValueError(f"batch {batch_id} has posts from before those of an earlier batch")
+        arrived = log.read_batch(batch_id)
+        expiring = log.read([(before - window, extent.newest - window - 1)], batch_id - 1)
+        # What does not expire counts for the whole batch, as if it had arrived just before it.
+        staying = _add(totals.read(), expiring, -1)
+        earlier = staying.withColumn("received_at", F.timestamp_micros(F.lit(before))).unionByName(
+            expiring.select("cell_id", "received_at", F.lit(1).alias("arrivals"))
+        )
+        counted = trailing_count(arrived, cadence.window, earlier)
+        counts.append(counted.withColumns(grid.center()), batch_id)
+
+        recent = arrived.where(within("received_at", [(extent.newest - window, extent.newest)]))
+        totals.replace(_add(staying, recent, 1), batch_id)
+        log.forget_before(extent.newest - window)
 
     located = on_grid(posts, grid).select("post_id", "cell_id", "received_at")
-    return Job([run.for_each_batch(located, handle)], counts.read)
+    return Job([run.for_each_batch(located, handle)], counts.read, tables=[totals])
+
+
+def _add(totals: DataFrame, posts: DataFrame, each: int) -> DataFrame:
+    by_cell = totals.union(posts.select("cell_id", F.lit(each))).groupBy("cell_id")
+    return by_cell.agg(F.sum("arrivals").alias("arrivals")).where(F.col("arrivals") > 0)

@@ -1,96 +1,119 @@
-"""Windowed aggregations from stream to stream. Each row is emitted once, when it is final.
+"""Windowed aggregations in two steps: a summary per pane, and results from those summaries.
 
-The inputs are streams that were given a watermark by :func:`gridglow.streaming.clock.paced`.
-Sliding windows are built from panes (Li et al., "No pane, no gain", 2005): a post is aggregated
-once, into its pane, and only pane totals are copied to the windows that hold them. State is
-dropped as soon as its result is out.
+Summaries can be merged, so it does not matter how posts are cut into batches. A post is aggregated
+once, into its pane, and only pane totals are copied to the windows that hold them (Li et al., "No
+pane, no gain", 2005).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridglow.functions.ticks import LAST_MINUTE, Cadence
+from gridglow.functions.ticks import LAST_MINUTE, MINUTE, Cadence, shift_time
+from gridglow.operators.activity import spread_panes
+from gridglow.operators.words import rank_words
 
 # 2^11 registers give a standard error of 2.3% in at most 2 KB.
 SKETCH_PRECISION = 11
 
 
-def tumbling_activity(posts: DataFrame, cadence: Cadence = LAST_MINUTE) -> DataFrame:
-    """Each cell's count per refresh interval."""
-    return _panes(posts, cadence, "cell_id", "received_at").select(
-        "cell_id", F.col("pane.start").alias("batch_start"), F.col("arrivals").alias("activity")
-    )
+@dataclass(frozen=True)
+class Windowed:
+    """An aggregation over panes of ``pane`` seconds, each named by the ``tick`` at its end.
+
+    A summary has the ``arrivals`` per tick and ``group``, and any ``extra`` aggregates, which may
+    use the columns ``needs``. ``combine`` turns summaries into results, one per ``as_of`` and
+    ``keys``. A tick's result depends on its own panes and those of ``reach`` seconds before it.
+    """
+
+    pane: int
+    combine: Callable[[DataFrame], DataFrame]
+    reach: int = 0
+    group: Sequence[str] = ("cell_id",)
+    keys: Sequence[str] = ("cell_id",)
+    extra: Sequence[Column] = ()
+    needs: Sequence[str] = ()
+
+    def summarise(self, rows: DataFrame) -> DataFrame:
+        tick = Cadence(self.pane, self.pane).next_tick().alias("tick")
+        return rows.groupBy(tick, *self.group).agg(F.count("*").alias("arrivals"), *self.extra)
+
+    def results(self, summaries: DataFrame) -> DataFrame:
+        """Combine summaries. Those without a group stem from heartbeats and count nowhere."""
+        return self.combine(summaries.dropna(subset=list(self.group)))
+
+
+def tumbling_activity(cadence: Cadence = LAST_MINUTE) -> Windowed:
+    """Each cell's ``activity`` per refresh interval."""
+    return sliding_activity(Cadence(cadence.refresh, cadence.refresh))
 
 
 def sliding_activity(
-    posts: DataFrame,
-    cadence: Cadence = LAST_MINUTE,
-    key: str = "cell_id",
-    time: str = "received_at",
-) -> DataFrame:
-    """``activity`` per ``key`` at every tick ``as_of`` where it is positive."""
-    return (
-        _panes(posts, cadence, key, time)
-        .groupBy(_sliding(cadence.window, cadence.refresh), key)
-        .agg(F.sum("arrivals").alias("activity"))
-        .select(key, _as_of(), "activity")
-    )
+    cadence: Cadence = LAST_MINUTE, key: str = "cell_id", *more: Column, ticks: int | None = None
+) -> Windowed:
+    """``activity`` and ``more`` aggregates per ``key``, for ``ticks`` ticks from each pane on."""
+    ticks = ticks or cadence.panes
+    activity = F.sum(F.when(F.col("age") < cadence.panes, F.col("arrivals")).otherwise(0))
 
+    def combine(panes: DataFrame) -> DataFrame:
+        windows = spread_panes(panes, cadence, ticks).groupBy(key, "as_of")
+        return windows.agg(activity.alias("activity"), *more)
 
-def idle_decay(posts: DataFrame, cadence: Cadence = LAST_MINUTE) -> DataFrame:
-    """Like :func:`sliding_activity`, with one closing zero whenever a cell goes quiet.
+    return Windowed(cadence.refresh, combine, (ticks - 1) * cadence.refresh, [key], [key])
 
-    The window is one pane longer and that oldest pane counts as 0, which keeps a cell for exactly
-    one tick after its last post has expired.
-    """
-    counted = F.when(F.col("pane.start") > F.col("window.start"), F.col("arrivals")).otherwise(0)
-    return (
-        _panes(posts, cadence, "cell_id", "received_at")
-        .withColumn("window", _sliding(cadence.window + cadence.refresh, cadence.refresh))
-        .select("window", "cell_id", counted.alias("counted"))
-        .groupBy("window", "cell_id")
-        .agg(F.sum("counted").alias("activity"))
-        .select("cell_id", _as_of(), "activity")
-    )
 
+def idle_decay(cadence: Cadence = LAST_MINUTE) -> Windowed:
+    """Sliding activity that lasts one tick longer, which closes every run of ticks with a zero."""
+    return sliding_activity(cadence, ticks=cadence.panes + 1)
 
-def sliding_authors(posts: DataFrame, cadence: Cadence = LAST_MINUTE) -> DataFrame:
+
+def sliding_authors(cadence: Cadence = LAST_MINUTE) -> Windowed:
     """Exact ``activity`` and an estimate of distinct ``authors`` per cell and tick."""
     sketch = F.hll_sketch_agg("user_id", SKETCH_PRECISION).alias("sketch")
-    return (
-        _panes(posts, cadence, "cell_id", "received_at", sketch)
-        .groupBy(_sliding(cadence.window, cadence.refresh), "cell_id")
-        .agg(
-            F.sum("arrivals").alias("activity"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("authors"),
-        )
-        .select("cell_id", _as_of(), "activity", "authors")
-    )
+    authors = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("authors")
+    return replace(sliding_activity(cadence, "cell_id", authors), extra=[sketch], needs=["user_id"])
 
 
-def active_spells(posts: DataFrame, quiet: int = LAST_MINUTE.window) -> DataFrame:
-    """Each cell's spells of activity, ended by more than ``quiet`` seconds without a post."""
-    return (
-        posts.groupBy("cell_id", F.session_window("received_at", f"{quiet} seconds"))
-        .agg(
-            F.min("received_at").alias("spell_start"),
-            F.max("received_at").alias("spell_end"),
-            F.count("*").alias("post_count"),
-        )
-        .drop("session_window")
-    )
+def top_words(top: int) -> Windowed:
+    """Each cell's ``top`` words per minute, from one row per occurrence of a ``word``."""
+
+    def combine(panes: DataFrame) -> DataFrame:
+        words = panes.groupBy(F.col("tick").alias("as_of"), "cell_id", "word")
+        counts = words.agg(F.sum("arrivals").alias("occurrences"))
+        return rank_words(counts, ["as_of", "cell_id"], F.col("occurrences"), top)
 
+    return Windowed(MINUTE, combine, group=["cell_id", "word"], keys=["cell_id", "word_rank"])
 
-def _panes(posts: DataFrame, cadence: Cadence, key: str, time: str, *more: Column) -> DataFrame:
-    pane = F.window(time, f"{cadence.refresh} seconds").alias("pane")
-    return posts.groupBy(pane, key).agg(F.count("*").alias("arrivals"), *more)
 
+def spell_pieces(quiet: int = LAST_MINUTE.window) -> Windowed:
+    """Each cell's posts per pane of ``quiet`` seconds, which is too short to hold two spells."""
 
-def _sliding(window: int, refresh: int) -> Column:
-    return F.window("pane", f"{window} seconds", f"{refresh} seconds")
+    def combine(panes: DataFrame) -> DataFrame:
+        pieces = panes.withColumnsRenamed({"tick": "as_of", "arrivals": "post_count"})
+        return pieces.groupBy("cell_id", "as_of").agg(*_spell())
+
+    ends = [F.min("received_at").alias("spell_start"), F.max("received_at").alias("spell_end")]
+    return Windowed(quiet, combine, extra=ends)
+
+
+def join_spell_pieces(pieces: DataFrame, quiet: int = LAST_MINUTE.window) -> DataFrame:
+    """Each cell's spells of activity, ended by more than ``quiet`` seconds without a post."""
+    # A cell has one piece per pane here, however many posts it got.
+    in_order = Window.partitionBy("cell_id").orderBy("spell_start")
+    continues = F.col("spell_start") <= shift_time(F.lag("spell_end").over(in_order), quiet)
+    return (
+        pieces.withColumn("begins", F.when(continues, 0).otherwise(1))
+        .withColumn("spell", F.sum("begins").over(in_order))
+        .groupBy("cell_id", "spell")
+        .agg(*_spell())
+        .drop("spell")
+    )
 
 
-def _as_of() -> Column:
-    return F.col("window.end").alias("as_of")
+def _spell() -> list[Column]:
+    merges = {"spell_start": F.min, "spell_end": F.max, "post_count": F.sum}
+    return [merge(name).alias(name) for name, merge in merges.items()]

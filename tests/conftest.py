@@ -9,6 +9,7 @@ from gridglow import build_session
 from gridglow.sources.schemas import BY_TABLE
 from gridglow.streaming.runtime import Target
 from tests import odd_rows
+from tests.inbox import Inbox
 from tests.rows import write_rows
 
 
@@ -79,3 +80,8 @@ def data_dir(request) -> str:
 @pytest.fixture
 def target(tmp_path) -> Target:
     return Target(str(tmp_path / "table"), str(tmp_path / "checkpoint"))
+
+
+@pytest.fixture
+def inbox(spark, tmp_path) -> Inbox:
+    return Inbox(spark, tmp_path)

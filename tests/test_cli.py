@@ -5,7 +5,6 @@ import pytest
 from gridglow.cli import main
 from gridglow.plans import activity_sql, streams_sql
 from gridglow.streaming.live import scan_activity
-from gridglow.streaming.runtime import current_generation
 from tests.brute_force import decode_png
 from tests.comparison import assert_same_rows, run_sql
 
@@ -34,11 +33,9 @@ def test_the_live_job(spark, odd_data, target):
     assert scan_activity(spark, target.table).count() == 8
 
 
-def test_a_history_follows_its_marks(spark, odd_data, target, tmp_path):
-    marks = ["--marks", str(tmp_path / "marks")]
-    main(["mark", *marks])
-    main(["record", "tumbling", *marks, *once(odd_data, "posts", target)])
-    stored = spark.read.parquet(f"{current_generation(spark, target.table)}/history")
+def test_a_history_is_recorded_and_exported(spark, odd_data, target, tmp_path):
+    main(["record", "tumbling", *once(odd_data, "posts", target), "--output", str(tmp_path)])
+    stored = spark.read.parquet(str(tmp_path / "tumbling"))
     assert_same_rows(stored, run_sql(streams_sql.COUNTS_PER_PANE, odd_data))
 
 

@@ -57,11 +57,13 @@ SQL = {
     regions.cell_center_repair: regions_sql.CHECKED_CENTERS,
     regions.region_table_as_of: regions_sql.ACTIVE_CELLS_PER_MINUTE,
     regions.region_log_compaction: regions_sql.UNCHANGED_PERIODS,
+    regions.region_log_retention: regions_sql.RETAINED_WRITES,
     streams.read_posts: streams_sql.FLATTENED_POSTS,
     streams.live_activity_job: streams_sql.FINAL_ACTIVITY,
     streams.scan_activity: streams_sql.FINAL_ACTIVE_CELLS,
     streams.feed_to_active_cells_job: streams_sql.FINAL_ACTIVE_CELLS_OF_FEED,
     streams.live_heat_map_job: streams_sql.FINAL_HEAT_MAP,
+    streams.multi_source_live_job: streams_sql.FINAL_ACTIVE_CELLS_OF_BOTH_SOURCES,
     streams.recent_points: streams_sql.FINAL_DOTS,
     streams.stream_decayed_heat: streams_sql.FINAL_DECAYED_HEAT,
     streams.stateful_trailing_count: streams_sql.RUNNING_COUNTS,
@@ -81,6 +83,7 @@ SQL = {
     heat.color_scale: heat_sql.PALETTES,
     heat.colorize_raster: heat_sql.COLOURED_CANVASES,
     heat.heat_map_render: heat_sql.CURRENT_HEAT_MAP,
+    heat.viewer_heat_maps: heat_sql.VIEWER_IMAGE_SUMMARIES,
     heat.heat_map_timelapse: heat_sql.MINUTE_FRAME_SUMMARIES,
     heat.heat_tile_pyramid: heat_sql.TILE_PIXELS,
     words.top_words_per_cell: words_sql.TOP_WORDS,
@@ -134,9 +137,12 @@ def test_query_equals_its_sql(spark, data_dir, query):
         learning.activity_hubs,
         learning.locate_posts_from_text,
         learning.regional_topics,
+        regions.region_log_retention,
         regions.region_table_as_of,
         streams.live_heat_map_job,
         streams.recent_points,
+        streams.sliding_activity,
+        streams.stateful_trailing_count,
         streams.stream_burst_alerts,
         words.similar_cells,
         zones.density_clusters,

@@ -2,113 +2,33 @@
 
 import json
 import os
-import random
 import time
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
-from gridglow import Cadence, Grid, Source
+from gridglow import Cadence, Grid, HeatStyle, Source
 from gridglow.distributed.lookups import BROADCAST_SETTING
 from gridglow.operators.boxes import BoundingBox
 from gridglow.plans import delivery_sql, regions_sql, streams, streams_sql
 from gridglow.sources import schemas
-from gridglow.sources.tables import read_table, table_source
-from gridglow.streaming import alerts, current, history, ingest, live, redelivery, trailing
-from gridglow.streaming.clock import ProgressMarks, arrival_clock, wall_clock
+from gridglow.sources.tables import table_source
+from gridglow.streaming import current, history, ingest, live, redelivery, trailing
+from gridglow.streaming.clock import wall_clock
 from gridglow.streaming.runtime import current_generation
 from tests import odd_rows
 from tests.comparison import assert_same_rows, run_sql
-from tests.rows import at, line, post, tuples, write, write_rows
-
-
-class Inbox:
-    """A source folder that a test fills step by step, with a clock that it sets by hand."""
-
-    def __init__(self, spark, folder: Path, schema: str = schemas.POSTS):
-        self.spark, self.schema, self.folder = spark, schema, folder / "inbox"
-        self.folder.mkdir()
-        self.source = Source(str(self.folder))
-        self.marks = ProgressMarks(spark, str(folder / "marks"))
-
-    def add(self, rows: list[dict]) -> None:
-        write_rows(self.folder, rows, self.schema)
-
-    def stream(self):
-        return self.source.stream(self.spark, self.schema)
-
-    def record(self, job, target, *extra):
-        return job(self.stream(), self.marks.stream(), target, *extra).wait()
-
-
-@pytest.fixture
-def inbox(spark, tmp_path):
-    return Inbox(spark, tmp_path)
-
-
-def function_name(parameter) -> str:
-    return getattr(parameter, "__name__", "")
-
-
-def crash_before_commit(target) -> None:
-    """Make Spark forget that its last batch finished, so that the next run replays it."""
-    for commits in Path(target.checkpoint).glob("*/*/commits"):
-        last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
-        (commits / str(last)).unlink()
-        (commits / f".{last}.crc").unlink(missing_ok=True)
-
-
-def deliver(inbox, batches, target, run):
-    """Restart a job for each batch, crashing it once, and return its final result."""
-    for number, batch in enumerate(batches):
-        if number == 2:
-            crash_before_commit(target)
-        inbox.add(batch)
-        result = run()
-    return result
-
-
-def in_any_order(rows):
-    return [rows[part::3] for part in range(3)]
-
-
-def in_arrival_order(rows):
-    """Three batches, of which the second begins in the middle of a run of simultaneous rows."""
-    rows = sorted(rows, key=lambda row: row["received_at"])
-    cut = [row["post_id"] for row in rows].index(5000) + 20
-    batches = [rows[:cut], rows[cut:-300], rows[-300:]]
-    return [random.Random(0).sample(batch, len(batch)) for batch in batches]
-
-
-@pytest.mark.parametrize(
-    ("job", "lookup", "sql"),
-    [
-        (history.record_tumbling_activity, None, streams_sql.COUNTS_PER_PANE),
-        (history.record_sliding_activity, None, streams_sql.SLIDING_COUNTS),
-        (history.record_idle_decay, None, streams_sql.SLIDING_COUNTS_WITH_ZEROS),
-        (history.record_event_time_activity, None, streams_sql.SLIDING_COUNTS_BY_CREATION),
-        (history.record_active_spells, None, streams_sql.SPELLS),
-        (history.record_filter_activity, "watch_boxes", streams_sql.SLIDING_COUNTS_PER_FILTER),
-        (history.record_top_words, "stop_words", streams_sql.TOP_WORDS_PER_MINUTE),
-        (alerts.record_burst_alerts, None, streams_sql.BURST_ONSETS),
-    ],
-    ids=function_name,
+from tests.inbox import (
+    Inbox,
+    crash_before_commit,
+    deliver,
+    function_name,
+    in_any_order,
+    in_arrival_order,
+    stored_batches,
 )
-def test_a_history_survives_disorder_restarts_and_a_crash(
-    spark, odd_data, inbox, target, job, lookup, sql
-):
-    extra = [read_table(spark, odd_data, lookup)] if lookup else []
-    rows = odd_rows.posts()
-    held_back = [row["received_at"] >= at(320) and n % 2 == 1 for n, row in enumerate(rows)]
-
-    inbox.add([row for row, later in zip(rows, held_back) if not later])
-    inbox.marks.advance(at(320))
-    assert inbox.record(job, target, *extra).count() > 0
-    crash_before_commit(target)
-    inbox.add([row for row, later in zip(rows, held_back) if later])
-    inbox.marks.close()
-    assert_same_rows(inbox.record(job, target, *extra), run_sql(sql, odd_data))
+from tests.rows import at, line, post, tuples, write, write_rows
 
 
 @pytest.mark.parametrize(
@@ -178,66 +98,95 @@ def test_ingestion_stores_each_line_once_as_a_stream_or_a_batch(spark, odd_data,
     assert (reasons["<html></html>"], reasons["{}"]) == ("malformed", "invalid")
 
 
-def test_ticks_are_written_as_the_clock_passes_them_and_idle_cells_are_forgotten(inbox, target):
-    def run():
-        job = history.record_idle_decay(inbox.stream(), inbox.marks.stream(), target)
-        stored = tuples(job.wait(), "as_of", "activity")
-        return stored, sum(s.numRowsTotal for s in job.queries[0].lastProgress.stateOperators)
-
-    inbox.add([post(n, second) for n, second in enumerate([0, 1, 1, 30, 60, 62])])
-    levels = [(3, 30, 3), (33, 60, 4), (63, 90, 3), (93, 120, 2), (123, 123, 0)]
-    expected = [(tick, n) for first, last, n in levels for tick in range(first, last + 1, 3)]
-    inbox.marks.advance(at(64))
-    stored, state_rows = run()
-    assert stored == expected[:21]
-    assert state_rows > 0
-    inbox.marks.advance(at(123))
-    assert run() == (expected, 0)
-
-
-def test_rows_behind_the_clock_fail_the_job_instead_of_vanishing(inbox, target):
-    inbox.add([post(1, 0)])
-    inbox.marks.advance(at(100))
-    inbox.record(history.record_tumbling_activity, target)
-    inbox.add([post(2, 5)])
-    with pytest.raises(RuntimeError, match="clock"):
-        inbox.record(history.record_tumbling_activity, target)
-
-
-def test_an_arrival_clock_trails_the_newest_post(inbox, target):
-    inbox.add([post(1, 0), post(2, 20), post(3, 30, None)])
-    posts = inbox.stream()
-    stored = history.record_tumbling_activity(posts, arrival_clock(posts, lag=15), target).wait()
-    assert tuples(stored) == [(1260, 0, 1)]
-
+@pytest.mark.parametrize(
+    "job",
+    [
+        current.keep_recent_points,
+        current.keep_decayed_heat,
+        trailing.record_trailing_counts,
+        history.record_idle_decay,
+    ],
+)
+def test_a_batch_is_read_once(inbox, target, job):
+    inbox.add([post(number, number) for number in range(50)])
+    started = job(inbox.stream(), target)
+    started.wait()
+    assert [progress.numInputRows for progress in started.queries[0].recentProgress] == [50]
+
+
+def test_running_counts_are_carried_over_small_batches_and_old_arrivals_go(spark, inbox, target):
+    for seconds in ([0, 0], [0, 30], [60], [60, 60.5], [90, 200], [260], [261]):
+        inbox.add([post(1, second) for second in seconds])
+    counts = trailing.record_trailing_counts(inbox.stream(files_per_batch=1), target).wait()
+    assert tuples(counts, "received_at", "activity") == [
+        *[(0, 1), (0, 2), (0, 3), (30, 4), (60, 5), (60, 6)],
+        *[(60.5, 4), (90, 5), (200, 1), (260, 2), (261, 2)],
+    ]
+    assert stored_batches(target, "arrivals") == [5, 6]
+
+    inbox.add([post(1, 260)])
+    for _ in range(2):
+        with pytest.raises(Exception, match="from before"):
+            trailing.record_trailing_counts(inbox.stream(), target).wait()
+
+
+def test_a_batch_stores_only_its_own_dots_and_expired_ones_go(spark, inbox, target):
+    for rows in ([post(1, 0)], [post(2, 30), post(3, 31)], [post(2, 40)], [post(9, 70, None)]):
+        inbox.add(rows)
+    dots = current.keep_recent_points(inbox.stream(files_per_batch=1), target).wait()
+    assert tuples(dots, "post_id", "received_at") == [(2, 40), (3, 31)]
+    assert stored_batches(target, "dots") == [1, 2, 3]
+    stored = spark.read.parquet(f"{current_generation(spark, target.table)}/dots")
+    assert tuples(stored.dropna(), "batch_id", "post_id") == [(1, 2), (1, 3), (2, 2)]
+
+
+def test_a_notice_with_a_repeated_member_withdraws_its_post(spark, tmp_path, target):
+    inbox = Inbox(spark.newSession(), tmp_path, schemas.FEED_LINES)
+    notice = '{"delete":{"post_id":5,"user_id":1,"user_id":1}}'
+    inbox.add([line(1, '{"post_id":5}'), line(2, '{"post_id":6}'), line(3, notice)])
+    assert tuples(redelivery.keep_live_posts(inbox.stream(), target).wait(), "post_id") == [(6,)]
+
+
+def test_several_streams_feed_a_store_and_one_folder_across_restarts(spark, tmp_path, target):
+    fast, slow = (Inbox(spark, tmp_path / name) for name in ("fast", "slow"))
+    handed, style = [], HeatStyle(radius=0, blur=0, gradient=[(0, "#010203")])
 
-def test_a_spell_continues_over_exactly_a_quiet_minute_and_a_restart(inbox, target):
-    inbox.add([post(1, 0)])
-    inbox.marks.advance(at(60))
-    assert tuples(inbox.record(history.record_active_spells, target)) == []
-    inbox.add([post(2, 60), post(3, 120.000001)])
-    inbox.marks.close()
-    spells = tuples(inbox.record(history.record_active_spells, target))
-    assert spells == [(1260, 0, 60, 2), (1260, 120.000001, 120.000001, 1)]
-
-
-def test_an_alert_raised_by_silence_waits_until_the_feed_resumes(inbox, target):
-    elsewhere = [post(100 + n, n - 100, (50.0, 50.0)) for n in range(130)]
-    inbox.add([*elsewhere, *[post(1, -20)] * 4, *[post(2, 45)] * 6])
-    inbox.marks.advance(at(200))
-    assert tuples(inbox.record(alerts.record_burst_alerts, target)) == []
-    inbox.add([post(999, 300)])
-    inbox.marks.close()
-    assert tuples(inbox.record(alerts.record_burst_alerts, target)) == [(1260, 72, 6, 4)]
-
-
-def test_posts_that_miss_the_lateness_limit_are_set_aside_with_a_reason(spark, inbox, target):
-    created = [at(4), at(3.9), at(10.1), None]
-    inbox.add([post(number, 10, ts=ts) for number, ts in enumerate(created)])
-    inbox.marks.close()
-    assert inbox.record(history.record_event_time_activity, target).count() == 20
-    aside = spark.read.parquet(f"{current_generation(spark, target.table)}/{history.SET_ASIDE}")
-    assert tuples(aside, "post_id", "reason") == [(1, "late"), (2, "future_dated"), (3, "undated")]
+    def run():
+        job = live.keep_live_map(
+            [fast.stream(files_per_batch=1), slow.stream()],
+            target,
+            style=style,
+            on_change=lambda cells, _: handed.append(tuples(cells, "cell_id", "activity")),
+        )
+        job.wait()
+        return job
+
+    fast.add([post(1, 0), post(2, 50, (1.0, 6.0))])
+    run()
+    crash_before_commit(target)
+    fast.add([post(3, 61, None)])
+    fast.add([post(4, 62, None)])
+    slow.add([post(5, 10, (1.0, 11.0)), post(6, -500)])
+    job = run()
+    assert handed == [[(1260, 1), (1261, 1)]] * 2 + [[(1260, 0), (1262, 1)], []]
+
+    left_behind = job.clear_superseded()
+    assert [path.rsplit("/", 2)[1:] for path in left_behind] == [
+        [name, "batch_id=0"] for name in ("activity", "active_cells", "frame")
+    ]
+    assert stored_batches(target, "frame") == [0, 2]
+    listed = tuples(live.scan_active_cells(spark, target.table))
+    assert listed == [(1261, 1, 2.5, 7.5, 63), (1262, 1, 2.5, 12.5, 63)]
+    pixels = tuples(live.scan_frame(spark, target.table))
+    assert pixels == [(500, 243, 255, 1, 2, 3), (513, 243, 255, 1, 2, 3)]
+
+
+def test_the_live_job_takes_a_stream_that_is_not_files(spark, target):
+    beats = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 7).load()
+    point = "named_struct('latitude', 1D, 'longitude', 1D) AS geo"
+    posts = beats.selectExpr("timestamp AS received_at", point)
+    activity = live.keep_activity(spark, posts, target).wait()
+    assert tuples(activity.where("activity > 0"), "cell_id", "activity") == [(1260, 7)]
 
 
 def test_a_lookup_too_large_to_broadcast_is_joined_with_salt(spark, odd_data, configure):
