@@ -58,6 +58,16 @@ def decode_ids(ids: Column | str, tokenizer: ByteBpe) -> Column:
     return per_chunk(tokenizer.decode, ids, "STRING")
 
 
+def encode_and_decode(text: Column | str, tokenizer: ByteBpe) -> Column:
+    """A struct of a text's ``ids`` and what they are ``decoded`` to, from one Python worker."""
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = tokenizer.encode(texts)
+        return pa.StructArray.from_arrays([ids, tokenizer.decode(ids)], ["ids", "decoded"])
+
+    return per_chunk(there_and_back, text, "ids ARRAY<INT>, decoded STRING")
+
+
 class ByteBpe:
     """A vocabulary, read from a file of the tokenizers library.
 

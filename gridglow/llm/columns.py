@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +19,8 @@ CHUNK_BYTES = 2 * 2**20
 def per_chunk(work: Callable[[pa.Array], pa.Array], values: Column | str, kind: str) -> Column:
     """Apply ``work`` to a column, a few megabytes at a time however large Spark's batches are."""
 
-    def apply(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([work(batch[part]) for part in _chunks(batch)])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (work(batch[part]) for batch in batches for part in _chunks(batch))
 
     # Marked so that Spark does not repeat the work for each filter or field that uses the result.
     return F.arrow_udf(apply, kind).asNondeterministic()(values)
@@ -32,9 +32,9 @@ def per_value(work: Callable, values: Column | str, kind: str) -> Column:
     return per_chunk(lambda chunk: pa.array(map(work, chunk.to_pylist()), arrow_type), values, kind)
 
 
-def _chunks(batch: pa.Array) -> list[slice]:
+def _chunks(batch: pa.Array) -> Iterator[slice]:
     if pa.types.is_string(batch.type):
         sizes = byte_lengths(batch)
     else:
         sizes = np.full(len(batch), batch.nbytes // max(len(batch), 1))
-    return list(slices_of(sizes, CHUNK_BYTES)) or [slice(0)]
+    return slices_of(sizes, CHUNK_BYTES)

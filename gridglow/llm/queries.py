@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridglow.distributed.workspace import materialize, new_folder
-from gridglow.llm.bpe import ByteBpe, decode_ids, encode_text
+from gridglow.llm.bpe import ByteBpe, encode_and_decode
 from gridglow.llm.chat_layouts import canonical_turns
 from gridglow.llm.chat_template import format_chat, read_chat
 from gridglow.llm.decontamination import contamination
@@ -147,13 +147,13 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text they decode to."""
-    tokenizer = ByteBpe()
     docs = read_corpus_table(spark, data_dir, "documents")
-    return docs.select("doc_id", encode_text("text", tokenizer).alias("ids")).select(
+    coded = docs.select("doc_id", encode_and_decode("text", ByteBpe()).alias("coded"))
+    return coded.select("doc_id", "coded.*").select(
         "doc_id",
         _count("ids").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode_ids("ids", tokenizer), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
