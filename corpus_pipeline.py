@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridglow.distributed.workspace import new_folder
-from gridglow.llm.bpe import ByteBpe, decode_ids, encode_text
+from gridglow.llm.bpe import ByteBpe, encode_and_decode
 from gridglow.llm.decontamination import drop_contaminated
 from gridglow.llm.jaccard import drop_near_duplicates
 from gridglow.llm.pii.scrubbing import bootstrap_tagger, mask_personal_data
@@ -60,13 +60,13 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Texts are encoded whole; null and empty ones have no tokens. Every row stays, with its id,
     language and source, null or not. Other columns are dropped.
     """
-    tokenizer, labels = ByteBpe(), ("doc_id", "lang", "source")
-    encoded = docs.select(*labels, "text", encode_text("text", tokenizer).alias("token_ids"))
-    return encoded.select(
+    labels = ("doc_id", "lang", "source")
+    coded = docs.select(*labels, "text", encode_and_decode("text", ByteBpe()).alias("coded"))
+    return coded.select(
         *labels,
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (decode_ids("token_ids", tokenizer) == F.coalesce("text", F.lit(""))).alias("lossless"),
+        F.col("coded.ids").alias("token_ids"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        (F.col("coded.decoded") == F.coalesce("text", F.lit(""))).alias("lossless"),
     )
 
 
