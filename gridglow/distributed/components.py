@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridglow.distributed.lookups import join_summary
 from gridglow.distributed.tasks import ship_with_tasks
 from gridglow.distributed.workspace import materialize
 
@@ -36,13 +37,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     while True:
         forest = materialize(pointers.hint("rebalance", "node").mapInArrow(_link, EDGES))
-        labels = forest.groupBy("node").agg(
-            F.min("other").alias("component"), F.max("other").alias("rival")
-        )
+        labels = materialize(_labels(forest))
         if not labels.where(F.col("component") != F.col("rival")).count():
-            return materialize(labels.drop("rival"))
-        onward = labels.select(F.col("node").alias("other"), "component")
-        pointers = forest.join(onward, "other").select("node", F.col("component").alias("other"))
+            return labels.select("node", "component")
+        jumped = join_summary(forest, labels.withColumnRenamed("node", "other"), ["other"], "edges")
+        pointers = jumped.select("node", F.col("component").alias("other"))
+
+
+def _labels(forest: DataFrame) -> DataFrame:
+    """Per node: the least and the greatest node that it points at, and its number of ``edges``."""
+    ends = forest.union(forest.select("other", F.lit(None))).groupBy("node")
+    return ends.agg(F.min("other"), F.max("other"), F.count("*")).toDF(
+        "node", "component", "rival", "edges"
+    )
 
 
 def _link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -55,12 +55,7 @@ def join_summary(
     A key with too many rows for one task is salted into as many parts as it needs. The summary is
     read twice, so it should be cheap to compute.
     """
-    salts = F.ceil(F.col(row_count) / _setting(rows, HOT_KEY_SETTING, DEFAULT_ROWS_PER_KEY))
-    hot = Lookup(summary.where(salts > 1).select(*on, salts.alias("salts")), on)
-    if hot.is_empty:
-        return rows.join(summary, list(on), how)
-    salted = _with_one_salt(hot.join(rows, "left"), F.coalesce("salts", F.lit(1))).drop("salts")
-    return salted.join(_with_every_salt(summary, salts), [*on, SALT], how).drop(SALT)
+    return join_salted(rows, summary, hot_keys(summary, on, F.col(row_count)), how)
 
 
 def join_crowded(few: DataFrame, many: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -69,15 +64,23 @@ def join_crowded(few: DataFrame, many: DataFrame, on: Sequence[str]) -> DataFram
     A key that would give one task too many pairs is salted. Both sides are read twice.
     """
     sizes = few.groupBy(*on).count().toDF(*on, "few").join(many.groupBy(*on).count(), list(on))
-    pairs_per_task = _setting(many, HOT_KEY_SETTING, DEFAULT_ROWS_PER_KEY)
-    salts = F.least(F.ceil(F.col("few") / pairs_per_task * F.col("count")), F.col("count"))
-    hot = Lookup(sizes.where(salts > 1).select(*on, salts.alias("salts")), on)
+    return join_salted(many, few, hot_keys(sizes, on, F.col("few") * F.col("count")))
+
+
+def hot_keys(keys: DataFrame, on: Sequence[str], rows: Column) -> Lookup:
+    """Those of some distinct keys that have too many ``rows`` for a task, with their ``salts``."""
+    salts = F.ceil(rows / _setting(keys, HOT_KEY_SETTING, DEFAULT_ROWS_PER_KEY))
+    return Lookup(keys.where(salts > 1).select(*on, salts.alias("salts")), on)
+
+
+def join_salted(many: DataFrame, few: DataFrame, hot: Lookup, how: str = "inner") -> DataFrame:
+    """Join on the columns of :func:`hot_keys`, dealing out ``many`` and copying ``few``."""
     if hot.is_empty:
-        return few.join(many, list(on))
+        return many.join(few, hot.on, how)
     salts = F.coalesce("salts", F.lit(1))
-    copies = _with_every_salt(hot.join(few, "left"), salts).drop("salts")
     dealt = _with_one_salt(hot.join(many, "left"), salts).drop("salts")
-    return copies.join(dealt, [*on, SALT]).drop(SALT)
+    copies = _with_every_salt(hot.join(few, "left"), salts).drop("salts")
+    return dealt.join(copies, [*hot.on, SALT], how).drop(SALT)
 
 
 def _setting(rows: DataFrame, name: str, default: int) -> int:

@@ -65,7 +65,8 @@ def graphs():
 
 
 @pytest.mark.parametrize("shape", graphs())
-def test_components_of_graphs_that_span_partitions(spark, shape):
+def test_components_of_graphs_that_span_partitions(spark, configure, shape):
+    configure(HOT_KEY_SETTING, "100")
     edges = graphs()[shape]
     table = spark.createDataFrame(edges, "node BIGINT, other BIGINT")
     found = connected_components(table)
