@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gridglow.distributed.lookups import Lookup
+from gridglow.distributed.lookups import Lookup, join_summary
 from gridglow.distributed.tasks import shuffle_partitions
 from gridglow.distributed.workspace import materialize
 from gridglow.llm.arrays import byte_lengths, slices_of
@@ -98,13 +98,11 @@ def with_originals(records: DataFrame, *columns: str) -> DataFrame:
 
     It is null if that response is not among the records, which are read twice.
     """
-    responses = (
-        records.where(F.col("record_type") == "response")
-        .groupBy(F.col("record_id").alias("original_id"))
-        .agg(F.max(F.struct(*columns)).alias("original"))
-    )
-    linked = records.withColumn("original_id", F.coalesce("refers_to", "record_id"))
-    return linked.drop("original").join(responses, "original_id", "left").drop("original_id")
+    linked = records.drop("original").withColumn("_group", F.coalesce("refers_to", "record_id"))
+    original = F.max(F.when(F.col("record_type") == "response", F.struct(*columns)))
+    groups = linked.groupBy("_group").agg(original.alias("original"), F.count("*").alias("_size"))
+    joined = join_summary(linked, materialize(groups), ["_group"], row_count="_size", how="left")
+    return joined.drop("_group", "_size")
 
 
 def _write_file(

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from gridglow.distributed.lookups import HOT_KEY_SETTING
 from gridglow.llm import queries
 from gridglow.llm.tables import SCHEMAS
 from gridglow.llm.warc import read_warc, write_warc
@@ -60,7 +61,8 @@ def test_sample_pages_come_back_whole(spark, sample_data):
     assert found == {i: (len(data), hashlib.sha1(data).hexdigest()) for i, data in payloads.items()}
 
 
-def test_large_copies_revisit_the_one_with_the_largest_id(spark, tmp_path):
+def test_large_copies_revisit_the_one_with_the_largest_id(spark, tmp_path, configure):
+    configure(HOT_KEY_SETTING, "2")
     large, small = "é" * 500, "x" * 999
     htmls = {1: large, 9: large, 4: large, 2: small, 3: small, 5: None, 6: ""}
     rows = [(page_id, "http://a.example/", html) for page_id, html in htmls.items()]
