@@ -18,13 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridglow.distributed.components import connected_components
-from gridglow.distributed.lookups import Lookup, join_summary
+from gridglow.distributed.lookups import Lookup, hot_keys, join_salted, join_summary
 from gridglow.distributed.workspace import materialize
 from gridglow.llm.shingles import overlap_if_at_least, shingle_sets
 
 WIDTH, PERCENT = 5, 75
 # The texts that share a prefix shingle are joined in parts of about this many.
 POSTINGS_PER_SALT = 256
+# A candidate pair carries whole sets, so it weighs as much as this many ordinary rows.
+ROWS_PER_PAIR = 100
 
 
 def similar_pairs(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
@@ -48,12 +50,10 @@ def near_duplicate_groups(docs: DataFrame, width: int = WIDTH, percent: int = PE
     id names different texts, the links of all of them count for that id.
     """
     sets = _sets(docs, width, percent)
-    prefixes = _prefixes(sets, percent)
-    tried = materialize(_pairs_with_leaders(prefixes, percent))
+    tried = _pairs_with_leaders(_prefixes(sets, percent), percent)
     first = connected_components(_edges(_verify(tried, sets, percent)))
-    untried = _pairs_across_components(_labelled(prefixes, first), percent).join(
-        tried, ["left_id", "right_id"], "left_anti"
-    )
+    apart = _pairs_across_components(_labelled(_prefixes(sets, percent), first), percent)
+    untried = apart.join(tried, ["left_id", "right_id"], "left_anti")
     links = _edges(_verify(untried, sets, percent)).union(first)
     texts = _labelled(sets.drop("tokens"), connected_components(links))
 
@@ -106,8 +106,8 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _labelled(texts: DataFrame, components: DataFrame) -> DataFrame:
-    labels = Lookup(components.withColumnRenamed("node", "text_id"), ["text_id"])
-    return labels.join(texts, "left").withColumn("component", F.coalesce("component", "text_id"))
+    labelled = texts.join(components.withColumnRenamed("node", "text_id"), "text_id", "left")
+    return labelled.withColumn("component", F.coalesce("component", "text_id"))
 
 
 def _pairs_with_leaders(prefixes: DataFrame, percent: int) -> DataFrame:
@@ -132,15 +132,16 @@ def _pairs_across_components(prefixes: DataFrame, percent: int) -> DataFrame:
         .groupBy("token")
         .agg(
             F.max(F.struct("holders", "component"))["component"].alias("largest"),
-            F.ceil(F.sum("holders") / POSTINGS_PER_SALT).alias("salts"),
+            F.sum("holders").alias("holders"),
             F.min("smallest").alias("smallest"),
             F.count("*").alias("components"),
         )
+        .where(F.col("components") > 1)
     )
     contested = materialize(
-        prefixes.join(tokens.where(F.col("components") > 1), "token").where(
-            F.col("rest") >= _needed(F.col("size"), F.col("smallest"), percent)
-        )
+        join_summary(prefixes, materialize(tokens), ["token"], row_count="holders")
+        .where(F.col("rest") >= _needed(F.col("size"), F.col("smallest"), percent))
+        .withColumn("salts", F.ceil(F.col("holders") / POSTINGS_PER_SALT))
     )
     probes = contested.where(F.col("component") != F.col("largest")).withColumn(
         "salt", F.explode(F.sequence(F.lit(0).cast("long"), F.col("salts") - 1))
@@ -162,7 +163,7 @@ def _candidates(met: DataFrame, percent: int) -> DataFrame:
     ids, sizes = ("text_id", "other.text_id"), (F.col("size"), F.col("other.size"))
     length_filter = 100 * F.least(*sizes) >= percent * F.greatest(*sizes)
     positional_filter = F.least("rest", "other.rest") >= _needed(*sizes, percent)
-    return (
+    return materialize(
         met.where(length_filter & positional_filter)
         .select(F.least(*ids).alias("left_id"), F.greatest(*ids).alias("right_id"))
         .where(F.col("left_id") != F.col("right_id"))
@@ -177,8 +178,11 @@ def _needed(size: Column, other_size: Column, percent: int) -> Column:
 
 def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     linkable = sets.where(F.isnotnull("tokens")).select("text_id", "size", "tokens")
+    partners = pairs.selectExpr("explode(array(left_id, right_id)) AS id").groupBy("id").count()
+    popular = hot_keys(partners, ["id"], F.col("count") * ROWS_PER_PAIR)
     for side in ("left", "right"):
-        pairs = pairs.join(linkable.toDF(f"{side}_id", f"{side}_size", side), f"{side}_id")
+        keyed, own_set = pairs.withColumn("id", F.col(f"{side}_id")), ("id", f"{side}_size", side)
+        pairs = join_salted(keyed, linkable.toDF(*own_set), popular)
     sizes, overlap = (F.col("left_size"), F.col("right_size")), F.col("overlap")
     # Marked so that Spark does not compare a pair once for the filter and again for the result.
     compare = F.arrow_udf(_overlaps, "long").asNondeterministic()

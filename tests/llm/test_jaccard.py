@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from gridglow.distributed.lookups import HOT_KEY_SETTING
 from gridglow.llm import jaccard, queries
 from gridglow.llm.shingles import overlap_if_at_least, suffix_bound
 from tests.llm.corpus import by_id, documents, edited, keyed_texts, lower_ascii, prose, split_words
@@ -66,7 +67,8 @@ def test_every_similar_pair_is_listed_once(spark, small_blocks, monkeypatch, per
     assert sorted(((a, b), shared) for a, b, shared, _ in found) == sorted(expected.items())
 
 
-def test_crowds_chains_and_the_exact_threshold(spark, small_blocks):
+def test_crowds_chains_and_the_exact_threshold(spark, small_blocks, configure):
+    configure(HOT_KEY_SETTING, "100")
     crowd = [edited(prose(1, 150), seed, seed % 7) for seed in range(300)]
     chain = [" ".join(prose(2, 500).split()[start : start + 104]) for start in range(0, 390, 13)]
     # 75 of 100 shingles link; 74 do not.
