@@ -7,6 +7,7 @@ that every cell uses never turns into pairs of cells.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,8 +43,8 @@ def similar_cells(
     vocabularies = vocabularies.toArrow().sort_by("cell_id")
     cell_ids, sizes = vocabularies["cell_id"].to_numpy(), vocabularies["count"].to_numpy()
 
-    def count_shared(words: pa.Table) -> pa.Table:
-        return pa.concat_tables(_shared_counts(words["cells"].combine_chunks(), cell_ids))
+    def count_shared(words: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _shared_counts(pa.concat_arrays([batch["cells"] for batch in words]), cell_ids)
 
     def rank(partials: pa.Table) -> pa.Table:
         return _best_matches(partials, cell_ids, sizes, top)
@@ -60,8 +61,11 @@ def similar_cells(
     )
 
 
-def _shared_counts(cell_lists: pa.ListArray, cell_ids: np.ndarray) -> Iterator[pa.Table]:
-    """For each cell, by ``position``, how many of these words it has ``shared`` with every cell."""
+def _shared_counts(cell_lists: pa.ListArray, cell_ids: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """For each cell, by ``position``, how many of these words it has ``shared`` with every cell.
+
+    Rows are compressed and leave a band at a time, so a fine grid's matrix is never held whole.
+    """
     step = max(1, MATRIX_ENTRIES // len(cell_ids))
     for first in range(0, len(cell_ids), step):
         band = np.arange(first, min(first + step, len(cell_ids)))
@@ -72,7 +76,7 @@ def _shared_counts(cell_lists: pa.ListArray, cell_ids: np.ndarray) -> Iterator[p
             owners = np.repeat(np.arange(len(words)), words.value_lengths())
             matrix[owners, np.searchsorted(cell_ids, words.flatten())] = 1
             counts += (matrix[:, first : first + step].T @ matrix).astype(np.int32)
-        yield pa.table({"position": band, "shared": [row.tobytes() for row in counts]})
+        yield pa.record_batch({"position": band, "shared": [zlib.compress(c, 1) for c in counts]})
 
 
 def _best_matches(
@@ -81,7 +85,7 @@ def _best_matches(
     positions, slots = np.unique(partials["position"], return_inverse=True)
     shared = np.zeros((len(positions), len(cell_ids)), dtype=np.int64)
     for slot, counts in zip(slots, partials["shared"]):
-        shared[slot] += np.frombuffer(counts.as_buffer(), dtype=np.int32)
+        shared[slot] += np.frombuffer(zlib.decompress(counts.as_buffer()), dtype=np.int32)
     shared[np.arange(len(positions)), positions] = 0
 
     similarity = shared / (sizes[positions, None] + sizes - shared)
