@@ -52,7 +52,8 @@ HARMLESS = (
     "{U3}", "{U7}", "{U5} {U8} {U4}", "{w}{p3}", "{p3}", "{p1}", "{w}{d1}", "@{w}", "#{w}",
     "({w})", "[{w}]", '"{w}"', "{w} = {d2}", "{w}={w}", "{w}_{w}", "{w}-{w}", "{w}.{w}",
     "{w},{w}", "https://{w}.org/{w}/{d3}", "www.{w}.com", "{w}{w}{w}{w}", "{n9}", "password",
-    "token", "at", "dot",
+    "token", "at", "dot", "{w}.{w}.{w}", "{w}_{w}_{w}", "{U1}{w}{U1}{w}.{w}({w})", "{w}/{w}.{w}",
+    "{U1}{w}{U1}{w}{U1}{w}", "{U9}_{U6}", "{U1}{w}{d2}", "{w}{w}{w}{w}{w}{w}{w}{w}",
 )
 
 

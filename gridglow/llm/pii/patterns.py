@@ -17,6 +17,15 @@ CARD = re.compile(r"([0-9](?:[\x20-]?[0-9])+)")
 PHONE = re.compile(r"(\+[0-9][\x20().0-9-]+[0-9])")
 DIGIT = re.compile("[0-9]")
 
+# What a value of each kind must hold however it is spelled. The tagger's spans are held to this.
+HALLMARKS = {
+    "email": re.compile(r"\w(?:@|[\[(]at[\])])\w"),
+    "ip": re.compile(r"[0-9](?:\.[0-9]{1,3}){3}|(?:[0-9a-f]{1,4}::?){3}"),
+    "card": re.compile(r"\A\W?[0-9]{4}(?:[ -]?[0-9]){9,34}\W?\Z"),
+    "phone": re.compile(r"(?:\+[0-9]|[0-9]{3})(?:[ ().-]{0,2}[0-9]){7}"),
+    "secret": re.compile(r"\A(?=\S{12,}\Z)\S*(?:[0-9]|[a-z][A-Z]|[A-Z]{16})"),
+}
+
 
 def pattern_spans(text: str) -> list[Span]:
     """The leftmost matches of each kind that pass its check, ordered by kind and then by start."""
@@ -31,7 +40,7 @@ def pattern_spans(text: str) -> list[Span]:
     ]
 
 
-def luhn_sum(digits: str) -> int:
+def _luhn_sum(digits: str) -> int:
     doubled = (sum(divmod(2 * int(digit), 10)) for digit in digits[-2::-2])
     return sum(map(int, digits[::-2])) + sum(doubled)
 
@@ -43,7 +52,7 @@ def _is_ip(match: str) -> bool:
 
 def _is_card(match: str) -> bool:
     digits = "".join(DIGIT.findall(match))
-    return 16 <= len(digits) <= 19 and luhn_sum(digits) % 10 == 0
+    return 16 <= len(digits) <= 19 and _luhn_sum(digits) % 10 == 0
 
 
 def _is_phone(match: str) -> bool:

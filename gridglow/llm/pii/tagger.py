@@ -10,7 +10,7 @@ import numpy as np
 
 from gridglow.llm.arrays import runs
 from gridglow.llm.pii.network import BiLstmCrf, Training
-from gridglow.llm.pii.patterns import KINDS, Span
+from gridglow.llm.pii.patterns import HALLMARKS, KINDS, Span
 
 TAGS = ("outside", *KINDS)
 # Symbols are the ASCII characters and one more for all others.
@@ -24,7 +24,7 @@ class Tagger:
     """A trained network, and how it is applied.
 
     Texts are decoded in windows of ``window`` characters that overlap by ``overlap``. A span is
-    reported if its log-odds against "no span" reach ``min_lead``.
+    reported if its log-odds against "no span" reach ``min_lead`` and it could be of its kind.
     """
 
     network: BiLstmCrf
@@ -66,7 +66,7 @@ class Tagger:
                     start, end = max(offset + start, low), min(offset + end, high)
                     if start < end:
                         found[row].append((start, end, kind, lead))
-        return [list(self._reconcile(sorted(own))) for own in found]
+        return [list(self._reconcile(text, sorted(own))) for text, own in zip(texts, found)]
 
     def _core(self, offset: int, length: int) -> tuple[int, int]:
         """The stretch of a text on which the window at ``offset`` has more context than others."""
@@ -83,7 +83,7 @@ class Tagger:
                 if path[start]:
                     yield index, TAGS[path[start]], start, end, lead[start : end + 1].sum()
 
-    def _reconcile(self, found: list[tuple[int, int, str, float]]) -> Iterator[Span]:
+    def _reconcile(self, text: str, found: list[tuple[int, int, str, float]]) -> Iterator[Span]:
         """Join the parts of spans from all windows of a text, and judge each span as a whole.
 
         The window that is surest of a span decides its kind and whether it is reported.
@@ -97,7 +97,7 @@ class Tagger:
             cluster[2][kind] = max(cluster[2][kind], lead)
         for start, end, leads in clusters:
             [(kind, lead)] = leads.most_common(1)
-            if lead >= self.min_lead:
+            if lead >= self.min_lead and HALLMARKS[kind].search(text[start:end]):
                 yield kind, start, end
 
 

@@ -109,7 +109,8 @@ def test_a_value_is_found_whole_wherever_the_windows_cut_it(tagger):
 
 def test_plain_prose_is_left_alone(tagger, sample_texts):
     plain = [text for text in sample_texts.values() if not re.search("[0-9@]|[A-Z]{9}", text)]
-    assert not any(tagger.spans(plain))
+    lookalikes = ["." * 300, "a" * 3000, "漢字" * 400, prose(3, 99).replace(" ", "."), "0 1 2 3 " * 9]
+    assert not any(tagger.spans(plain + lookalikes))
 
 
 def test_whole_tables_keep_every_pattern_span(spark, corpus, tagger, monkeypatch):
@@ -143,8 +144,8 @@ def test_masking_covers_patterns_and_what_only_the_network_finds(spark, tagger):
 def test_a_tagger_learns_from_a_table_of_labelled_spans(spark):
     def example(seed: int) -> tuple:
         before = f"{prose(seed, 6)} pin "
-        span = ("secret", len(before), len(before) + 6)
-        return f"{before}{seed * 7919 % 10**6:06} {prose(-seed, 3)}", [span]
+        span = ("secret", len(before), len(before) + 12)
+        return f"{before}{(seed + 9) ** 17 % 10**12:012} {prose(-seed, 3)}", [span]
 
     schema = "text STRING, spans ARRAY<STRUCT<kind: STRING, start: INT, end: INT>>"
     labelled = frame(spark, [*map(example, range(300)), (None, None), ("plain", None)], schema)
