@@ -8,11 +8,17 @@ In relational terms, with ``grams`` holding one row per block and distinct n-gra
 The count table and the join are partitioned by the same ranges of the hash, so one shuffle serves
 both. A block sends an n-gram once however often it holds it, which leaves no hot key. Rows travel
 as sorted, delta-coded columns, and totals return in the same order, without their keys.
+
+There are as many partitions as blocks, so a row from each block to each partition would grow with
+the square of the corpus. A sender therefore writes to a bounded number of partitions. Where those
+are not all, they sum what they get and pass it on by finer ranges, as in a tree aggregation.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +26,45 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from gridglow.distributed.tasks import spread_groups
-from gridglow.llm.arrays import offsets_of, runs
+from gridglow.llm.arrays import byte_lengths, offsets_of, runs
 from gridglow.llm.blocks import TextBlocks
 
-GRAMS = "partition BIGINT, block BIGINT, low_gaps BINARY, high_gaps BINARY, counts BINARY"
+FAN_OUT_SETTING, DEFAULT_FAN_OUT = "spark.gridglow.maxCountFanOut", 8192
+GRAMS = "partition BIGINT, sender BIGINT, low_gaps BINARY, high_gaps BINARY, counts BINARY"
 TOTALS = "address BIGINT, partition BIGINT, totals BINARY"
 
 
+@dataclass(frozen=True)
+class Hop:
+    """One shuffle, in which a sender cuts its hashes into ``fan_out`` ranges of equal ``width``.
+
+    Read as a number to the base ``fan_out``, a range's partition is its sender with the digit of
+    value ``place`` replaced by that range. Once all digits are replaced, equal hashes have met.
+    """
+
+    fan_out: int
+    width: int
+    place: int
+
+    def partitions(self, sender: int, ranges: np.ndarray) -> np.ndarray:
+        digit = sender // self.place % self.fan_out
+        return sender + (ranges.astype(np.int64) - digit) * self.place
+
+
+def route(blocks: int, hash_bits: int, max_fan_out: int) -> list[Hop]:
+    """The fewest hops of equal fan-out that bring together the equal hashes of all blocks."""
+    if max_fan_out < 2:
+        raise ValueError(f"{FAN_OUT_SETTING} must be at least 2")
+    hops = 1
+    while max_fan_out**hops < blocks:
+        hops += 1
+    fan_out = math.floor(blocks ** (1 / hops))
+    while fan_out**hops < blocks:
+        fan_out += 1
+    places = [fan_out**hop for hop in range(hops)]
+    return [Hop(fan_out, 2**hash_bits // (place * fan_out) + 1, place) for place in places]
+
+
 def join_corpus_counts(
     blocks: TextBlocks,
     hash_bits: int,
@@ -39,24 +77,44 @@ def join_corpus_counts(
     ``count(block)`` gives the block's distinct hashes of ``hash_bits`` bits, in ascending order,
     and a count for each. ``totals`` has the sums of those counts over all blocks, in that order.
     """
-    width = np.uint64(2**hash_bits // blocks.count + 1)
+    max_fan_out = int(blocks.parcels.sparkSession.conf.get(FAN_OUT_SETTING, str(DEFAULT_FAN_OUT)))
+    first, *onward = route(blocks.count, hash_bits, max_fan_out)
 
     def send(block: pa.Table) -> pa.Table:
-        return _partition_by_hash(block["block"][0].as_py(), *count(block), width)
+        return _partition_by_hash(block["block"][0].as_py(), *count(block), first)
 
     def receive(block: pa.Table, answers: pa.Table) -> pa.Table:
-        totals = _unpack(answers.sort_by("partition")["totals"])
-        return finish(block, np.concatenate([np.empty(0, np.int64), *totals]))
+        return finish(block, _totals(answers))
+
+    return blocks.map_with(_answers(blocks.map(send, GRAMS), onward), receive, schema)
+
+
+def _answers(grams: DataFrame, onward: list[Hop]) -> DataFrame:
+    """For every row of ``GRAMS``, a row of corpus-wide ``TOTALS`` addressed to its sender."""
 
-    partitions = spread_groups(blocks.map(send, GRAMS), ["partition"])
-    return blocks.map_with(partitions.applyInArrow(_count_and_join, TOTALS), receive, schema)
+    def answer(sent: pa.Table) -> pa.Table:
+        _, counts, row = _count_table(sent)
+        return _replies(sent, counts[row])
 
+    def pass_on(sent: pa.Table) -> pa.Table:
+        distinct, counts, _ = _count_table(sent)
+        return _partition_by_hash(sent["partition"][0].as_py(), distinct, counts, onward[0])
 
-def _partition_by_hash(
-    block: int, grams: np.ndarray, counts: np.ndarray, width: np.uint64
-) -> pa.Table:
-    partition = grams // width
-    starts, _ = runs(partition)
+    def pass_back(sent: pa.Table, answers: pa.Table) -> pa.Table:
+        _, _, row = _count_table(sent)
+        return _replies(sent, _totals(answers)[row])
+
+    partitions = spread_groups(grams, ["partition"])
+    if not onward:
+        return partitions.applyInArrow(answer, TOTALS)
+    answered = _answers(partitions.applyInArrow(pass_on, GRAMS), onward[1:])
+    return partitions.cogroup(spread_groups(answered, ["address"])).applyInArrow(pass_back, TOTALS)
+
+
+def _partition_by_hash(sender: int, grams: np.ndarray, counts: np.ndarray, hop: Hop) -> pa.Table:
+    width = np.uint64(hop.width)
+    ranges = grams // width
+    starts, _ = runs(ranges)
     gaps = np.diff(grams, prepend=np.uint64(0))
     gaps[starts] = grams[starts] % width
     # The low half of a gap between sorted hashes is noise, so only the high half is compressed.
@@ -65,8 +123,8 @@ def _partition_by_hash(
     )
     return pa.table(
         {
-            "partition": partition[starts].astype(np.int64),
-            "block": np.full(len(starts), block, np.int64),
+            "partition": hop.partitions(sender, ranges[starts]),
+            "sender": np.full(len(starts), sender, np.int64),
             "low_gaps": pa.array([part.tobytes() for part in low], pa.binary()),
             "high_gaps": _pack(high),
             "counts": _pack(counts),
@@ -74,18 +132,30 @@ def _partition_by_hash(
     )
 
 
-def _count_and_join(sent: pa.Table) -> pa.Table:
-    """Build one partition of the count table, and look up every block's n-grams in it."""
+def _count_table(sent: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A partition's distinct hashes, their summed counts, and the row of each hash that was sent.
+
+    Hashes count from the start of the partition's range.
+    """
     grams = [
         np.cumsum(high << 32 | np.frombuffer(low, "<u4"))
         for high, low in zip(_unpack(sent["high_gaps"]), sent["low_gaps"].to_pylist())
     ]
-    _, row = np.unique(np.concatenate(grams), return_inverse=True)
-    count_table = np.bincount(row, np.concatenate(_unpack(sent["counts"]))).astype(np.int64)
-    totals = np.split(count_table[row], offsets_of([len(part) for part in grams])[1:-1])
-    return pa.table(
-        {"address": sent["block"], "partition": sent["partition"], "totals": _pack(totals)}
-    )
+    distinct, row = np.unique(np.concatenate(grams), return_inverse=True)
+    counts = np.bincount(row, np.concatenate(_unpack(sent["counts"]))).astype(np.int64)
+    return distinct.view(np.uint64), counts, row
+
+
+def _replies(sent: pa.Table, totals: np.ndarray) -> pa.Table:
+    """Cut the totals of all the hashes that were sent into a row for each sender."""
+    sizes = byte_lengths(sent["low_gaps"]) // np.dtype("<u4").itemsize
+    packed = _pack(np.split(totals, offsets_of(sizes)[1:-1]))
+    return pa.table({"address": sent["sender"], "partition": sent["partition"], "totals": packed})
+
+
+def _totals(answers: pa.Table) -> np.ndarray:
+    """The totals in all the replies to one sender, in the order of its hashes."""
+    return np.concatenate([np.empty(0, np.int64), *_unpack(answers.sort_by("partition")["totals"])])
 
 
 def _pack(arrays: list[np.ndarray]) -> pa.Array:
