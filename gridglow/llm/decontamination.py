@@ -72,9 +72,11 @@ def _with_hits(docs: DataFrame, benchmark: DataFrame, width: int) -> DataFrame:
         raise ValueError("a window needs at least one word")
     document = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("document")
     hits = _hits(docs.select(document, _words()), _test_windows(benchmark, width))
+    # A set, so that the length of one text bounds it however often that row is repeated.
+    places = F.collect_set(F.struct("start", "end"))
     per_document = hits.groupBy("document").agg(
-        F.sort_array(F.collect_list("start")).alias("starts"),
-        F.sort_array(F.collect_list("end")).alias("ends"),
+        F.sort_array(places["start"]).alias("starts"),
+        F.sort_array(places["end"]).alias("ends"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
     )
     found = Lookup(per_document.select("document", _spans(), "item_ids"), ["document"])

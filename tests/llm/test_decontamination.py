@@ -77,3 +77,9 @@ def test_rows_are_dropped_by_their_own_text(spark, items):
 
 def test_an_empty_benchmark_drops_nothing(spark, items):
     assert drop_contaminated(documents(spark, ["zed"]), items.limit(0)).count() == 1
+
+
+def test_a_row_repeated_many_times_gets_the_same_spans_each_time(spark, items):
+    docs = keyed_texts(spark, [(None, "x a b c d y zed")] * 3000).repartition(3)
+    found = contamination(docs, items, width=3).groupBy("n_hit", "spans").count()
+    assert found.collect() == [(5, [(1, 5), (6, 7)], 3000)]
