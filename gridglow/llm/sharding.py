@@ -28,19 +28,18 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0, by: str = "source
     Shards differ by at most one row. The result depends on the rows and the seed, not on how they
     are stored. All columns are kept, except that ``shard`` and ``slot`` are replaced; they are
     shuffled twice, so pass only those needed. Null, empty and long texts each count as one row.
-    Null is a source like any other. Rows that share a ``doc_id``, or have none, take successive
-    ranks in their source, by a hash of their content. An empty table gives an empty result.
+    Null is a source like any other. Rows that share a ``doc_id`` take successive ranks in their
+    source, and rows without one are shuffled by their content. An empty table gives an empty
+    result.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
     rows = rows.drop("shard", "slot")
-    keyed = rows.select(
-        F.struct("*").alias("row"),
-        F.struct(by).alias("stratum"),
-        F.xxhash64(F.lit(seed), "doc_id").alias("draw"),
-    )
+    content = F.xxhash64(F.col("row").cast("string"))
+    draw = F.xxhash64(F.lit(seed), "row.doc_id", F.when(F.isnull("row.doc_id"), content))
+    keyed = rows.select(F.struct("*").alias("row"), F.struct(by).alias("stratum"))
     drawn = F.shiftrightunsigned("draw", 11) / 2.0**53
-    shuffled = _ranked(keyed, ["stratum"], drawn, ["draw", F.xxhash64(F.col("row").cast("string"))])
+    shuffled = _ranked(keyed.withColumn("draw", draw), ["stratum"], drawn, ["draw", content])
     fractions = shuffled.select("row", "stratum", F.expr("(rank + 0.5D) / total AS fraction"))
     return (
         _ranked(fractions, [], F.col("fraction"), ["fraction", "stratum"])

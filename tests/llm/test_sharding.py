@@ -62,6 +62,12 @@ def test_repeated_and_nameless_rows_get_places_of_their_own(spark):
     assert_even_and_gapless(placed.select("shard", "slot").collect(), 8)
 
 
+def test_nameless_rows_are_spread_over_all_shards(spark):
+    docs = keyed_texts(spark, [(i if i % 3 else None, f"text {i}") for i in range(1200)])
+    nameless = assign_shards(docs, 4).where("doc_id IS NULL").groupBy("shard").count().collect()
+    assert len(nameless) == 4 and all(70 < count < 130 for _, count in nameless)
+
+
 def test_written_parts_are_in_slot_order(mixed, tmp_path):
     write_shards(mixed, str(tmp_path / "shards"), shards=3, rows_per_file=500)
     files = sorted(tmp_path.glob("shards/shard=1/part=*/*.parquet"))
