@@ -24,6 +24,10 @@ def explode_words(
 ) -> DataFrame:
     """One row per ``word`` in each post's text, stop words aside. Works on a table or a stream."""
     words = F.array_distinct(text.words()) if once_per_post else text.words()
+    return _explode_except(posts, words, stop_words)
+
+
+def _explode_except(posts: DataFrame, words: Column, stop_words: DataFrame) -> DataFrame:
     occurrences = posts.withColumn("word", F.explode(words)).drop("text")
     ignored = Lookup(stop_words.select(F.lower("word").alias("word")), ["word"])
     return ignored.join(occurrences, "anti")
@@ -66,15 +70,18 @@ def trending_words(
     A period that follows one without any post has nothing to be compared with and is left out.
     """
     dated = posts.withColumn("period_start", floor_time("received_at", period))
-    next_period = shift_time("period_start", period)
-    comparable = dated.select(next_period.alias("period_start")).distinct()
-
+    # Every post also mentions the null word, so the counts show each period that had any post.
+    words = F.array_append(F.coalesce(F.array_distinct(text.words()), F.array()), None)
     keys = ["period_start", "cell_id", "word"]
-    counts = explode_words(dated, stop_words, once_per_post=True).groupBy(*keys).count()
+    counts = materialize(_explode_except(dated, words, stop_words).groupBy(*keys).count())
+
+    next_period = shift_time("period_start", period)
+    comparable = counts.where(F.isnull("word")).select(next_period.alias("period_start")).distinct()
     count, none = F.col("count"), F.lit(0).cast("long")
     now_and_next = F.stack(F.lit(2), F.col("period_start"), count, none, next_period, none, count)
     return (
-        counts.select("cell_id", "word", now_and_next.alias("period_start", "now", "before"))
+        counts.where(F.isnotnull("word"))
+        .select("cell_id", "word", now_and_next.alias("period_start", "now", "before"))
         .groupBy(*keys)
         .agg(F.sum("now").alias("mentions"), F.sum("before").alias("previous_mentions"))
         .where(F.col("mentions") >= factor * (F.col("previous_mentions") + 1))

@@ -63,6 +63,14 @@ def test_a_cell_whose_latest_write_is_zero_is_not_active(spark):
     assert tuples(regions.active_cells(current), "bbid", "activity") == [(8, 9)]
 
 
+@pytest.mark.parametrize("wordless", [None, "", "The"])
+def test_a_period_with_posts_but_no_words_can_be_compared_with(spark, wordless):
+    rain = [post(n, start + n, text="rain") for start in (300, 900) for n in range(3)]
+    posts = on_grid(frame(spark, [post(9, 0, (50.0, 50.0), text=wordless), *rain]))
+    trending = words.trending_words(posts, frame(spark, [{"word": "the"}], schemas.STOP_WORDS))
+    assert tuples(trending) == [(300, 1260, "rain", 3, 0)]
+
+
 def test_top_words_ignore_case_and_break_ties_by_spelling(spark):
     texts = ["Rain, rain #Sun", "sun CAFÉ café", "", None]
     posts = on_grid(frame(spark, [post(n, 0, text=text) for n, text in enumerate(texts)]))
