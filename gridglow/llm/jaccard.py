@@ -8,7 +8,7 @@ then meets the suffix filter and the full comparison, once. Shingles are compare
 Words are split at ASCII white space, with A to Z lower-cased. A text of fewer words than a shingle
 is one shingle. A null or blank text has none and is linked with nothing. Texts of any length are
 read whole, columns other than ``doc_id`` and ``text`` play no part, and empty tables give empty
-results. A row without an id cannot be named in a link, so it is left out.
+results. A row without an id cannot be named in a link, so it makes none and is never dropped.
 """
 
 from __future__ import annotations
@@ -47,7 +47,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = WIDTH, percent: int = PE
     expanded into its pairs. Texts are first compared only with the most typical holder of each of
     their prefix shingles. The full join then covers the pairs that are still in different
     components, as no other pair can change the result. Repeated rows get the same answer; if one
-    id names different texts, the links of all of them count for that id.
+    id names different texts, the links of all of them count for that id. A row without an id gets
+    the component of an equal text that has one, or else null.
     """
     sets = _sets(docs, width, percent)
     tried = _pairs_with_leaders(_prefixes(sets, percent), percent)
@@ -58,7 +59,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = WIDTH, percent: int = PE
     texts = _labelled(sets.drop("tokens"), connected_components(links))
 
     digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
-    members = _named(docs).select("doc_id", digest.alias("digest"))
+    members = docs.select("doc_id", digest.alias("digest"))
     component = F.when(F.col("size") > 0, F.col("component")).otherwise(F.col("doc_id"))
     return join_summary(members, texts, ["digest"], row_count="copies").select(
         "doc_id", F.col("size").alias("n_shingles"), component.alias("component_id"), "text_id"
@@ -68,7 +69,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = WIDTH, percent: int = PE
 def drop_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """Keep one row of each group, the one with the smallest id, with all its columns.
 
-    Of rows that repeat both that id and its text, one stays.
+    Of rows that repeat both that id and its text, one stays. Rows without an id all stay.
     """
     fates = (
         near_duplicate_groups(docs, width, percent)
@@ -77,21 +78,18 @@ def drop_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PER
     )
     loses, repeats = F.col("keeper") != F.col("doc_id"), F.col("rows") > 1
     exceptions = Lookup(fates.where(loses | repeats), ["doc_id"])
-    kept = exceptions.join(_named(docs), "left_anti")
+    kept = exceptions.join(docs, "left_anti")
     repeated = Lookup(exceptions.table.where(~loses), ["doc_id"])
     if not repeated.is_empty:
         kept = kept.union(repeated.join(docs, "left_semi").dropDuplicates(["doc_id", "text"]))
     return kept.to(docs.schema)
 
 
-def _named(docs: DataFrame) -> DataFrame:
-    return docs.where(F.isnotnull("doc_id"))
-
-
 def _sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("shingles need a word or more, and the similarity must be in (0, 100]")
-    return materialize(shingle_sets(_named(docs), width, percent))
+    if_named = F.when(F.isnotnull("text_id"), F.col("tokens"))
+    return materialize(shingle_sets(docs, width, percent).withColumn("tokens", if_named))
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:

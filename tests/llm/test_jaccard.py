@@ -12,6 +12,7 @@ from gridglow.distributed.lookups import HOT_KEY_SETTING
 from gridglow.llm import jaccard, queries
 from gridglow.llm.shingles import overlap_if_at_least, suffix_bound
 from tests.llm.corpus import by_id, documents, edited, keyed_texts, lower_ascii, prose, split_words
+from tests.rows import tuples
 
 token_sets = st.sets(st.integers(0, 40))
 
@@ -86,8 +87,18 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     docs = keyed_texts(spark, rows).select("text", *keyed_texts(spark, rows).drop("text").columns)
     kept = jaccard.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted((row.doc_id, row.keeper) for row in kept.collect()) == [
-        (3, "my keeper"),
-        (5, "my keeper"),
-        (6, "my keeper"),
+    assert tuples(kept, "doc_id", "keeper") == [(i, "my keeper") for i in (None, 3, 5, 6)]
+
+
+def test_rows_without_an_id_are_reported_but_link_nothing(spark):
+    words = prose(1, 124).split()
+    left, bridge, right = (" ".join(words[start : start + 104]) for start in (0, 10, 20))
+    rows = [(1, left), (None, bridge), (2, right), (None, right), (None, None)]
+    found = jaccard.near_duplicate_groups(keyed_texts(spark, rows))
+    assert tuples(found, "doc_id", "n_shingles", "component_id") == [
+        (None, 0, None),
+        (None, 100, None),
+        (None, 100, 2),
+        (1, 100, 1),
+        (2, 100, 2),
     ]

@@ -39,7 +39,7 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, tmp_pa
     ("name", "gone"),
     [
         ("quality_rules", [*range(14), 17]),
-        ("jaccard_join", [5, 7, 14, 15, 16, None]),
+        ("jaccard_join", [5, 7, 14, 15, 16]),
         ("decontamination", [6, 7, 10]),
         ("personal_data", []),
         ("bpe", []),
