@@ -31,7 +31,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, with all columns.
 
     Texts are compared whole. Null and blank ones are like no other and stay, a repeated row stays
-    once, and rows without an id go. An empty table stays empty.
+    once, and rows without an id all stay. An empty table stays empty.
     """
     return drop_near_duplicates(docs)
 
