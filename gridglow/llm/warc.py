@@ -35,7 +35,7 @@ from gridglow.sources.folders import Folder
 
 RECORDS = """
     path STRING, offset BIGINT, length BIGINT, record_id STRING, record_type STRING,
-    refers_to STRING, url STRING, date STRING, page_id BIGINT, payload BINARY
+    refers_to STRING, url STRING, date STRING, page_id STRING, payload BINARY
 """
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}"
@@ -79,7 +79,8 @@ def read_warc(
     """Every record of the ``.warc.gz`` files at ``path``, whatever ``split_bytes`` is.
 
     ``payload`` is a record's content without its HTTP head; ``offset`` and ``length`` locate it in
-    its file. Bytes that are no valid record fail the read, unless ``skip_damaged`` is set.
+    its file. ``page_id`` is null unless the record has an integer ``Page-ID``. Bytes that are no
+    valid record fail the read, unless ``skip_damaged`` is set.
     """
     files = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc.gz")
     starts = F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(split_bytes))
@@ -90,7 +91,7 @@ def read_warc(
     )
     schema = StructType.fromDDL(RECORDS)
     read = partial(_read_splits, to_arrow_schema(schema), split_bytes, skip_damaged)
-    return splits.mapInArrow(read, schema)
+    return splits.mapInArrow(read, schema).withColumn("page_id", F.col("page_id").try_cast("long"))
 
 
 def with_originals(records: DataFrame, *columns: str) -> DataFrame:
@@ -183,6 +184,6 @@ def _record_row(path: str, member: Member) -> dict:
         "refers_to": field("warc-refers-to"),
         "url": field("warc-target-uri"),
         "date": field("warc-date"),
-        "page_id": int(field("page-id")) if field("page-id") else None,
+        "page_id": field("page-id"),
         "payload": member.block.partition(BLANK_LINE)[2] if is_http else member.block,
     }

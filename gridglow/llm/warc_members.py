@@ -45,24 +45,24 @@ class Split:
 
     def members(self, skip_damaged: bool = False) -> Iterator[Member]:
         """The records that start in the range. All splits together give each record once."""
-        position = self._boundary(self.start) if self.start else 0
-        stop = self._boundary(self.end) if position < self.end else position
+        position = self._boundary(self.start, self.end) if self.start else 0
+        stop = self._boundary(self.end, self.size) if position < self.end else position
         while position < stop:
             if member := self._decode(position):
                 yield member
                 position = member.end
             elif skip_damaged:
-                position = self._candidate(position + 1)
+                position = self._candidate(position + 1, stop)
             else:
                 raise ValueError(f"no valid WARC record at byte {position}")
 
-    def _boundary(self, position: int) -> int:
-        """The first start of a record from ``position`` on.
+    def _boundary(self, position: int, limit: int) -> int:
+        """The first start of a record from ``position`` on, or ``limit`` if none lies before it.
 
         A payload may itself be an archive, whose members then lie unchanged inside the real one.
         So a candidate counts only if valid members follow it for longer than they could there.
         """
-        while (position := self._candidate(position)) < self.size:
+        while (position := self._candidate(position, limit)) < limit:
             reached, enough = position, min(position + STORED_BLOCK + 1, self.size)
             while reached < enough and (member := self._decode(reached)):
                 reached = member.end
@@ -71,13 +71,13 @@ class Split:
             position = reached + 1
         return position
 
-    def _candidate(self, position: int) -> int:
-        while position < self.size:
+    def _candidate(self, position: int, limit: int) -> int:
+        while position < limit:
             found = self._read(position, INFLATE_STEP + len(GZIP_MAGIC)).find(GZIP_MAGIC)
             if found >= 0:
-                return position + found
+                return min(position + found, limit)
             position += INFLATE_STEP
-        return self.size
+        return limit
 
     def _decode(self, start: int) -> Member | None:
         """The member at ``start``, if its checksum, WARC header and declared length are right."""

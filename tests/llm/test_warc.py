@@ -2,8 +2,10 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import random
 from collections import Counter
 from datetime import datetime
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,7 +15,7 @@ from gridglow.distributed.lookups import HOT_KEY_SETTING
 from gridglow.llm import queries
 from gridglow.llm.tables import SCHEMAS
 from gridglow.llm.warc import read_warc, write_warc
-from gridglow.llm.warc_members import GZIP_MAGIC, Split, compress_record
+from gridglow.llm.warc_members import GZIP_MAGIC, READ_AHEAD, Split, compress_record
 from tests.llm.corpus import by_id, prose, with_clashes
 from tests.rows import frame, write_rows
 
@@ -54,6 +56,22 @@ def test_damage_fails_the_read_or_costs_only_its_own_record(size):
     assert read_in_splits(archive, size, skip_damaged=True) == BLOCKS[:5] + BLOCKS[6:-1]
 
 
+def test_splits_inside_a_huge_record_do_not_read_on_to_its_end():
+    huge, size = random.Random(0).randbytes(32 * READ_AHEAD), 2 * READ_AHEAD
+    archive = record(huge) + record(b"last")
+    assert read_in_splits(archive, size) == [huge, b"last"]
+    file = Mock(wraps=pa.BufferReader(archive))
+    assert list(Split(file, size, 2 * size).members()) == []
+    assert sum(call.args[0] for call in file.read_at.call_args_list) <= size + READ_AHEAD
+
+
+def test_a_page_id_that_is_no_integer_reads_as_null(spark, tmp_path):
+    members = (compress_record({"Page-ID": name}, b"") for name in ("home", 2**70, None, -7))
+    (tmp_path / "other.warc.gz").write_bytes(b"".join(members))
+    found = read_warc(spark, str(tmp_path)).orderBy("offset").collect()
+    assert [row.page_id for row in found] == [None, None, None, -7]
+
+
 def test_sample_pages_come_back_whole(spark, sample_data):
     pages = pq.read_table(f"{sample_data}/pages.parquet").to_pydict()
     payloads = dict(zip(pages["page_id"], map(str.encode, pages["html"])))
