@@ -51,7 +51,10 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0, by: str = "source
 def write_shards(
     rows: DataFrame, folder: str, shards: int, seed: int = 0, rows_per_file: int = 50_000
 ) -> None:
-    """Store rows in a new ``folder`` as ``shard=<n>/part=<m>``, each a file in slot order."""
+    """Store rows in a new ``folder`` as ``shard=<n>/part=<m>``, each a file in slot order.
+
+    Columns of the rows that are called ``shard``, ``slot`` or ``part`` are replaced.
+    """
     (
         assign_shards(rows, shards, seed)
         .withColumn("part", F.expr(f"slot div {rows_per_file}"))
