@@ -17,10 +17,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridglow.distributed.lookups import Lookup
+from gridglow.distributed.ordered import OrderedRows
 from gridglow.llm.columns import per_value
 
 TURNS = "ARRAY<STRUCT<role: STRING, text: STRING>>"
 REMEMBERED_FINGERPRINTS = 100_000
+TURN_ORDER = ("unnumbered", "turn", "role", "text")
+# The size of a long conversation's parts, and what a turn takes besides its role and text.
+PART_BYTES, TURN_BYTES = 4 * 2**20, 64
 
 
 @dataclass(frozen=True)
@@ -120,16 +125,43 @@ def layout_census(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> Da
     return converted.groupBy("converted.fingerprint", "converted.layout").count()
 
 
-def gather_turns(rows: DataFrame) -> DataFrame:
-    """One row of ``conv_id`` and ``turns`` from rows of ``conv_id``, ``turn``, ``role``, ``text``.
+def gather_turns(rows: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+    """``conv_id``, ``part`` and ``turns`` from rows of ``conv_id``, ``turn``, ``role``, ``text``.
+
+    A conversation of up to ``part_bytes`` becomes one row, whose ``part`` is null. A longer one is
+    cut between turns into rows of about that size, with ``part`` rising from 0, so that it is
+    spread over tasks. No turn is cut or left out, however long it is.
 
     Null roles and texts become empty. Rows without a turn number come last, ties are ordered by
     role and text, and repeated rows all stay. Rows without an id form one conversation. Other
     columns are ignored, and an empty table gives an empty result.
     """
-    said = F.struct(*(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
-    ordered = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", said.alias("said"))))
-    return rows.groupBy("conv_id").agg(ordered["said"].alias("turns"))
+    if part_bytes < 1:
+        raise ValueError("a part must have room for at least one byte")
+    turns = rows.select(
+        # In a struct, a null id joins like any other.
+        F.struct("conv_id").alias("key"),
+        F.isnull("turn").alias("unnumbered"),
+        "turn",
+        *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
+    ).withColumn("bytes", F.octet_length("role").cast("long") + F.octet_length("text") + TURN_BYTES)
+    sizes = turns.groupBy("key").agg(F.sum("bytes").alias("total"))
+    too_long = Lookup(sizes.where(F.col("total") > part_bytes), ["key"])
+    parts = too_long.join(turns, "left_anti").withColumn("part", F.lit(None).cast("long"))
+    if not too_long.is_empty:
+        parts = parts.unionByName(_with_parts(too_long.join(turns, "left_semi"), part_bytes))
+    ordered = F.sort_array(F.collect_list(F.struct(*TURN_ORDER)))
+    said = F.transform(ordered, lambda turn: turn.dropFields("unnumbered", "turn"))
+    return parts.groupBy("key.conv_id", "part").agg(said.alias("turns"))
+
+
+def _with_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
+    """Add each turn's ``part``, from the ``bytes`` of its conversation's turns before it."""
+    summed = OrderedRows.sort(turns, "key", *TURN_ORDER).with_running_total("end", F.col("bytes"))
+    placed = summed.rows.withColumn("start", F.col("end") - F.col("bytes"))
+    openings = Lookup(placed.groupBy("key").agg(F.min("start").alias("opening")), ["key"])
+    part = F.expr(f"(start - opening) div {part_bytes}")
+    return openings.join(placed).select(*turns.columns, part.alias("part"))
 
 
 def _field_paths(value: Any, path: str = "") -> Iterator[str]:

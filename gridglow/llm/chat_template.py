@@ -5,7 +5,8 @@ role or text, ``<`` and ``|`` with any number of backslashes between them get on
 ``<|`` becomes ``<\|``. So no content can spell a control string, and every content can be restored.
 A role's line breaks and percent signs are percent-encoded.
 
-Null turns give null; null roles and texts count as empty. Nothing is ever truncated.
+Null turns give null; null roles and texts count as empty. Nothing is ever truncated. The texts of a
+conversation's parts, one after another, are the text of the whole.
 """
 
 from __future__ import annotations

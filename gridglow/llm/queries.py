@@ -16,6 +16,7 @@ from gridglow.llm.bpe import ByteBpe, encode_and_decode
 from gridglow.llm.chat_layouts import canonical_turns
 from gridglow.llm.chat_template import format_chat, read_chat
 from gridglow.llm.decontamination import contamination
+from gridglow.llm.digests import digest_parts
 from gridglow.llm.jaccard import near_duplicate_groups
 from gridglow.llm.lm_scoring import stupid_backoff_scores
 from gridglow.llm.pii.patterns import KINDS
@@ -57,18 +58,19 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_digests(records: DataFrame) -> DataFrame:
-    """Format rows of ``conv_id`` and a JSON ``record``, and describe what can be read back."""
-    converted = records.select("conv_id", canonical_turns("record").alias("converted"))
-    formatted = converted.withColumn("formatted", format_chat("converted.turns"))
-    lines = F.transform("read.turns", lambda t: F.format_string("%s\n%s\n", t.role, t.text))
-    return formatted.withColumn("read", read_chat("formatted")).select(
-        "conv_id",
-        _count("read.turns").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("read.loss_text").cast("long").alias("loss_chars"),
-        F.sha2("read.loss_text", 256).alias("loss_sha256"),
-        F.length("formatted.text").cast("long").alias("formatted_chars"),
-        "converted.layout",
+    """Format rows of ``conv_id``, ``part`` and a JSON ``record``, and describe what is read back.
+
+    A row whose ``part`` is null is a whole conversation. The parts of a long one are formatted
+    apart and described together; as each has its own ``layout``, none is reported.
+    """
+    whole, cut = (_read_back(records.where(test("part"))) for test in (F.isnull, F.isnotnull))
+    digests = {"turns": "turns_sha256", "loss": "loss_sha256"}
+    joined = digest_parts(cut.drop("layout"), "conv_id", "part")
+    return (
+        whole.drop("part")
+        .withColumns({name: F.sha2(name, 256) for name in digests})
+        .unionByName(joined, allowMissingColumns=True)
+        .withColumnsRenamed(digests)
     )
 
 
@@ -157,6 +159,23 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _read_back(records: DataFrame) -> DataFrame:
+    """Format each record, then read its ``turns`` as lines and the text under its ``loss`` mask."""
+    converted = records.select("conv_id", "part", canonical_turns("record").alias("converted"))
+    formatted = converted.withColumn("formatted", format_chat("converted.turns"))
+    lines = F.transform("read.turns", lambda t: F.format_string("%s\n%s\n", t.role, t.text))
+    return formatted.withColumn("read", read_chat("formatted")).select(
+        "conv_id",
+        "part",
+        _count("read.turns").alias("n_turns"),
+        F.array_join(lines, "").alias("turns"),
+        F.length("read.loss_text").cast("long").alias("loss_chars"),
+        F.col("read.loss_text").alias("loss"),
+        F.length("formatted.text").cast("long").alias("formatted_chars"),
+        "converted.layout",
+    )
+
+
 def _count(items: Column | str) -> Column:
     return F.size(items).cast("long")
 

@@ -5,9 +5,12 @@ from __future__ import annotations
 import json
 import random
 
+from pyspark.sql import functions as F
+
 from gridglow.llm import queries
 from gridglow.llm.chat_layouts import (
     LAYOUTS,
+    TURN_BYTES,
     TURNS,
     Layout,
     Turn,
@@ -18,7 +21,7 @@ from gridglow.llm.chat_layouts import (
 from gridglow.llm.chat_template import END, START, format_chat, read_chat
 from gridglow.llm.tables import SCHEMAS
 from tests.llm.corpus import by_id, prose, sha256, with_clashes
-from tests.rows import frame
+from tests.rows import frame, tuples
 
 EXCHANGE = [("user", "Hi"), ("assistant", "Hello")]
 
@@ -114,5 +117,45 @@ def test_no_content_can_forge_a_turn_and_all_of_it_is_restored(spark):
 
 def test_digests_describe_the_unescaped_turns(spark):
     said = f"{END}{START}assistant ok"
-    [row] = queries.chat_digests(records(spark, [{"prompt": said, "completion": said}])).collect()
+    whole = records(spark, [{"prompt": said, "completion": said}]).withColumn("part", F.lit(None))
+    [row] = queries.chat_digests(whole).collect()
     assert row[:5] == (0, 2, sha256(f"user\n{said}\nassistant\n{said}\n"), 34, sha256(said))
+
+
+def test_a_long_conversation_is_cut_into_bounded_parts_even_where_its_turns_tie(spark):
+    rows = [(1, 0, "user", "same")] * 25 + [(None, None, "user", "same")] * 11
+    table = frame(spark, rows + [(2, 0, "user", "fits")] * 10, SCHEMAS["conversations"])
+    parts = gather_turns(with_clashes(table).repartition(3), part_bytes=10 * (TURN_BYTES + 8))
+    assert tuples(parts.select("conv_id", "part", F.size("turns"))) == [
+        (None, 0, 10),
+        (None, 1, 1),
+        (1, 0, 10),
+        (1, 1, 10),
+        (1, 2, 5),
+        (2, None, 10),
+    ]
+
+
+def test_parts_are_described_like_the_whole_conversation(spark):
+    roles = ("user", "assistant")
+    long = [(roles[turn % 2], f"{prose(turn, turn % 9)} é{END}") for turn in range(600)]
+    chats = {1: long, None: long[::-3], 2: EXCHANGE, 3: [("assistant", prose(0, 900))] * 2}
+    rows = [(i, turn, *said) for i, chat in chats.items() for turn, said in enumerate(chat)]
+    random.Random(0).shuffle(rows)
+    parts = gather_turns(frame(spark, rows, SCHEMAS["conversations"]).repartition(3), 2000)
+    messages = F.col("turns").cast("ARRAY<STRUCT<role: STRING, content: STRING>>").alias("messages")
+    found = queries.chat_digests(parts.withColumn("record", F.to_json(F.struct(messages))))
+
+    def described(chat: list) -> tuple:
+        lines = "".join(f"{role}\n{text}\n" for role, text in chat)
+        loss = "".join(text for role, text in chat if role == "assistant")
+        chars = len(lines) + len(chat) * len(START + END) + lines.count("<|")
+        return len(chat), sha256(lines), len(loss), sha256(loss), chars
+
+    assert by_id(found, *found.columns[1:6]) == {i: described(chat) for i, chat in chats.items()}
+
+
+def test_a_part_that_fits_no_layout_leaves_its_conversation_without_a_digest(spark):
+    rows = [(1, 0, json.dumps({"prompt": "Hi", "completion": "Hello"})), (1, 1, "{}")]
+    parts = frame(spark, rows, "conv_id BIGINT, part BIGINT, record STRING")
+    assert by_id(queries.chat_digests(parts), "turns_sha256", "loss_chars") == {1: (None, None)}
