@@ -59,7 +59,11 @@ def personal_data(text: Column | str, tagger: Tagger) -> Column:
 
 
 def mask_personal_data(text: Column | str, tagger: Tagger) -> Column:
-    """The text with a mark such as ``[EMAIL]`` for each span. Null stays null."""
+    """The text with a mark such as ``[EMAIL]`` for each span. Null stays null.
+
+    A value may fail its check only because it runs into the next one, as a card number does before
+    an IP address. So the masked text is searched again, until no pattern finds anything in it.
+    """
     return per_chunk(partial(_mask_all, tagger), text, "STRING")
 
 
@@ -82,13 +86,16 @@ def _mask_all(tagger: Tagger, chunk: pa.Array) -> pa.Array:
     return pa.array(list(masked), pa.string(), mask=chunk.is_null().to_numpy(False))
 
 
-def _mask(text: str, spans: list[tuple[str, int, int, bool]]) -> str:
-    parts, copied = [], 0
-    for kind, start, end, _ in sorted(spans, key=lambda span: span[1]):
-        if start >= copied:
-            parts += [text[copied:start], f"[{kind.upper()}]"]
-        copied = max(copied, end)
-    return "".join([*parts, text[copied:]])
+def _mask(text: str, spans: list[tuple]) -> str:
+    while spans:
+        parts, copied = [], 0
+        for kind, start, end, *_ in sorted(spans, key=lambda span: span[1]):
+            if start >= copied:
+                parts += [text[copied:start], f"[{kind.upper()}]"]
+            copied = max(copied, end)
+        text = "".join([*parts, text[copied:]])
+        spans = pattern_spans(text)
+    return text
 
 
 def _sample(rows: DataFrame, max_rows: int) -> list[Row]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from dataclasses import replace
 from itertools import product
+from random import Random
 
 import numpy as np
 import pytest
@@ -141,6 +142,16 @@ def test_masking_covers_patterns_and_what_only_the_network_finds(spark, tagger):
     assert masked == {doc_id: (text, "my spans") for doc_id, (_, text) in texts.items()}
 
 
+def test_masking_leaves_nothing_that_a_pattern_finds(spark, tagger):
+    chance, values = Random(0), ["4111 1111 1111 1111", "10.0.0.1", "+1 555 010 4477"]
+    crowded = ["".join(chance.choices([*FRAGMENTS, *values * 3], k=12)) for _ in range(2000)]
+    docs = keyed_texts(spark, list(enumerate(["4111 1111 1111 1111 10.0.0.1", *crowded])))
+    patterns_alone = mask_personal_data("text", replace(tagger, min_lead=np.inf))
+    masked = by_id(docs.withColumn("text", patterns_alone), "text")
+    assert masked[0] == ("[CARD] [IP]",)
+    assert not any(by_plain_patterns(text) for (text,) in masked.values())
+
+
 def test_a_tagger_learns_from_a_table_of_labelled_spans(spark):
     def example(seed: int) -> tuple:
         before = f"{prose(seed, 6)} pin "
