@@ -14,15 +14,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from gridglow.distributed.tasks import spread_groups
+from gridglow.distributed.tasks import shuffle_partitions
 from gridglow.llm.arrays import byte_lengths, runs, slices_of
 
 BLOCK_SETTING, DEFAULT_BLOCK_BYTES = "spark.gridglow.textBlockBytes", 4 * 2**20
 PARCELS = "address BIGINT, parcel BINARY"
 ROW_BYTES = 64
+BLOCKS_PER_TASK = 128
 
 
 @dataclass(frozen=True)
@@ -62,6 +63,14 @@ class TextBlocks:
         )
         return cls(addressed.mapInArrow(send, PARCELS), count, distinct)
 
+    def spread(self, rows: DataFrame, key: str = "address") -> GroupedData:
+        """Group rows by a key that has about as many values as there are blocks.
+
+        The tasks grow in number with the corpus, so that each has a bounded share to sort or redo.
+        """
+        tasks = max(shuffle_partitions(rows.sparkSession), math.ceil(self.count / BLOCKS_PER_TASK))
+        return rows.repartition(tasks, key).groupBy(key)
+
     def map(self, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """Apply ``work`` to each block, whose number is in its column ``block``."""
         distinct = self.distinct
@@ -69,7 +78,7 @@ class TextBlocks:
         def apply(parcels: pa.Table) -> pa.Table:
             return work(_open(parcels, distinct))
 
-        return spread_groups(self.parcels, ["address"]).applyInArrow(apply, schema)
+        return self.spread(self.parcels).applyInArrow(apply, schema)
 
     def map_with(
         self, mail: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
@@ -80,8 +89,7 @@ class TextBlocks:
         def apply(parcels: pa.Table, received: pa.Table) -> pa.Table:
             return work(_open(parcels, distinct), received)
 
-        blocks = spread_groups(self.parcels, ["address"])
-        return blocks.cogroup(spread_groups(mail, ["address"])).applyInArrow(apply, schema)
+        return self.spread(self.parcels).cogroup(self.spread(mail)).applyInArrow(apply, schema)
 
 
 def scatter(rows: pa.Table, addresses: np.ndarray) -> pa.Table:

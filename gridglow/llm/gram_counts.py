@@ -25,7 +25,6 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from gridglow.distributed.tasks import spread_groups
 from gridglow.llm.arrays import byte_lengths, offsets_of, runs
 from gridglow.llm.blocks import TextBlocks
 
@@ -86,10 +85,10 @@ def join_corpus_counts(
     def receive(block: pa.Table, answers: pa.Table) -> pa.Table:
         return finish(block, _totals(answers))
 
-    return blocks.map_with(_answers(blocks.map(send, GRAMS), onward), receive, schema)
+    return blocks.map_with(_answers(blocks, blocks.map(send, GRAMS), onward), receive, schema)
 
 
-def _answers(grams: DataFrame, onward: list[Hop]) -> DataFrame:
+def _answers(blocks: TextBlocks, grams: DataFrame, onward: list[Hop]) -> DataFrame:
     """For every row of ``GRAMS``, a row of corpus-wide ``TOTALS`` addressed to its sender."""
 
     def answer(sent: pa.Table) -> pa.Table:
@@ -104,11 +103,11 @@ def _answers(grams: DataFrame, onward: list[Hop]) -> DataFrame:
         _, _, row = _count_table(sent)
         return _replies(sent, _totals(answers)[row])
 
-    partitions = spread_groups(grams, ["partition"])
+    partitions = blocks.spread(grams, "partition")
     if not onward:
         return partitions.applyInArrow(answer, TOTALS)
-    answered = _answers(partitions.applyInArrow(pass_on, GRAMS), onward[1:])
-    return partitions.cogroup(spread_groups(answered, ["address"])).applyInArrow(pass_back, TOTALS)
+    answered = _answers(blocks, partitions.applyInArrow(pass_on, GRAMS), onward[1:])
+    return partitions.cogroup(blocks.spread(answered)).applyInArrow(pass_back, TOTALS)
 
 
 def _partition_by_hash(sender: int, grams: np.ndarray, counts: np.ndarray, hop: Hop) -> pa.Table:

@@ -24,7 +24,6 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from gridglow.distributed.tasks import spread_groups
 from gridglow.llm.arrays import SPREAD, joined_bytes, merge_spans, offsets_of, ranges, runs
 from gridglow.llm.blocks import PARCELS, TextBlocks, gather, scatter
 from gridglow.llm.gram_counts import join_corpus_counts
@@ -63,7 +62,7 @@ def remove_repeated_passages(
         repeats = _repeated_windows(gather(parcels), length)
         return scatter(repeats.drop_columns("block"), repeats["block"].to_numpy())
 
-    repeats = spread_groups(pieces, ["address"]).applyInArrow(find, PARCELS)
+    repeats = blocks.spread(pieces).applyInArrow(find, PARCELS)
     return blocks.map_with(repeats, partial(_cut, length), CLEANED)
 
 

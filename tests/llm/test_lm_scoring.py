@@ -5,10 +5,12 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from gridglow.llm import queries
+from gridglow.distributed.tasks import shuffle_partitions
+from gridglow.llm import blocks, queries
 from gridglow.llm.lm_scoring import stupid_backoff_scores
-from tests.llm.corpus import by_id, documents, keyed_texts, lower_ascii, split_words
+from tests.llm.corpus import by_id, documents, keyed_texts, lower_ascii, prose, split_words
 
 
 def ngrams(texts, order: int) -> Counter:
@@ -70,3 +72,13 @@ def test_repeated_rows_predict_each_other_and_blank_ones_have_no_perplexity(spar
 
 def test_a_corpus_without_any_word(spark):
     assert by_id(stupid_backoff_scores(documents(spark, [None])), "log10_score") == {0: (0.0,)}
+
+
+def test_tasks_grow_in_number_with_the_corpus(spark, small_blocks, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCKS_PER_TASK", 2)
+    texts = [prose(seed % 40, 1000) for seed in range(60)]
+    found = stupid_backoff_scores(documents(spark, texts))
+    rows = by_id(found.withColumn("task", F.spark_partition_id()), "n_words", "log10_score", "task")
+    assert len({row[2] for row in rows.values()}) > shuffle_partitions(spark)
+    expected = scores_by_the_others(dict(enumerate(texts)), 3)
+    assert {doc_id: row[:2] for doc_id, row in rows.items()} == expected
