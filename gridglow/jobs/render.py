@@ -10,12 +10,13 @@ from gridglow.functions.grid import WORLD_GRID, Grid
 from gridglow.functions.heat import WORLD_STYLE, HeatStyle
 from gridglow.functions.projection import WORLD_VIEW, Viewport
 from gridglow.operators.activity import minute_counts
-from gridglow.operators.colors import CHANNELS, colorize_canvases
+from gridglow.operators.colors import colorize_canvases
 from gridglow.operators.images import encode_images
 from gridglow.operators.layers import tile_pyramid
 from gridglow.operators.posts import drop_unlocated, on_grid
 from gridglow.operators.raster import heat_raster, place_on_canvases
 from gridglow.operators.regions import active_cells, latest_per_cell
+from gridglow.operators.tiles import summarize_tiles, unpack_tiles
 from gridglow.operators.world_map import (
     draw_active_cells,
     draw_cells,
@@ -44,14 +45,9 @@ def render_for_viewers(
     """
     active = materialize(active_cells(latest_per_cell(writes)))
     viewers = viewer_canvases(canvases, active, style)
-    # Painting twice, for the images and for the sums, costs less than storing the pixels.
-    pixels = draw_for_viewers(active, viewers, style)
-    write_dataset(encode_images(pixels, viewers, ["canvas_id"]), output, "viewer_images")
-    sums = pixels.groupBy("canvas_id").agg(
-        F.count("*").alias("lit_pixels"),
-        *[F.sum(channel).alias(f"{channel}_sum") for channel in ("alpha", *CHANNELS)],
-        *[F.expr(f"sum(bigint(p{axis}) * alpha) AS {axis}_moment") for axis in "xy"],
-    )
+    tiles = materialize(draw_for_viewers(active, viewers, style, packed=True))
+    write_dataset(encode_images(tiles, viewers, ["canvas_id"]), output, "viewer_images")
+    sums = summarize_tiles(tiles, ["canvas_id"])
     return viewers.select("canvas_id").join(sums, "canvas_id", "left").fillna(0)
 
 
@@ -101,7 +97,8 @@ def render_canvases(points: DataFrame, canvases: DataFrame, output: str) -> Data
 
     They are stored as ``pixels``, and ``images`` gets one row per canvas with its RGBA ``png``.
     """
-    raster = heat_raster(place_on_canvases(points, canvases), ["canvas_id"])
-    pixels = write_dataset(colorize_canvases(raster, canvases), output, "pixels")
-    write_dataset(encode_images(pixels, canvases, ["canvas_id"]), output, "images")
+    raster = heat_raster(place_on_canvases(points, canvases), ["canvas_id"], packed=True)
+    tiles = materialize(colorize_canvases(raster, canvases))
+    pixels = write_dataset(unpack_tiles(tiles, ["canvas_id"]), output, "pixels")
+    write_dataset(encode_images(tiles, canvases, ["canvas_id"]), output, "images")
     return pixels

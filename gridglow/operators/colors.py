@@ -17,6 +17,7 @@ from gridglow.functions.heat import (
     gradient_literal,
     mix_colors,
 )
+from gridglow.operators.tiles import CHANNEL_SHIFTS, is_packed
 
 LEVELS = 256
 CHANNELS = ("r", "g", "b")
@@ -66,7 +67,22 @@ def colorize(raster: DataFrame, gradient: Gradient = WORLD_GRADIENT) -> DataFram
 def colorize_canvases(
     raster: DataFrame, canvases: DataFrame, default: Gradient = DEFAULT_GRADIENT
 ) -> DataFrame:
-    """Add ``r, g, b`` to every pixel from the gradient of its own canvas, or else the default."""
-    # The palettes are 256 times as many rows as Spark estimates, so they have to be measured.
-    palettes = Lookup(color_scale(canvases, ["canvas_id"], default), ["canvas_id", "alpha"])
-    return palettes.join(raster).select(*raster.columns, *CHANNELS)
+    """Add ``r, g, b`` to every pixel from the gradient of its own canvas, or else the default.
+
+    The tiles of a packed raster stay packed, and get these colours as their ``palette``.
+    """
+    levels = color_scale(canvases, ["canvas_id"], default)
+    # The palettes are 256 times as large as Spark estimates, so they have to be measured.
+    if is_packed(raster):
+        return Lookup(_pack_levels(levels), ["canvas_id"]).join(raster)
+    return Lookup(levels, ["canvas_id", "alpha"]).join(raster).select(*raster.columns, *CHANNELS)
+
+
+def _pack_levels(levels: DataFrame) -> DataFrame:
+    """One row per canvas, whose ``palette`` lists ``0xRRGGBB`` by opacity."""
+    argb = F.shiftleft(F.col("alpha").cast("long"), 24)
+    for name, shift in CHANNEL_SHIFTS.items():
+        argb += F.shiftleft(name, shift)
+    by_alpha = F.sort_array(F.collect_set(argb))
+    palette = F.transform(by_alpha, lambda color: color.bitwiseAND(0xFFFFFF).cast("int"))
+    return levels.groupBy("canvas_id").agg(palette.alias("palette"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import struct
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +18,9 @@ from pyspark.sql.types import StructType
 
 from gridglow.distributed.tasks import ship_with_tasks, spread_groups
 from gridglow.functions.columns import quotient
+from gridglow.operators.tiles import TILE, is_packed, pixels_by_tile
 
-BAND_ROWS = 256
+BAND_ROWS = 2 * TILE
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 PNG_RGBA = 6
 ZLIB_HEADER = b"\x78\x9c"
@@ -32,8 +33,10 @@ ship_with_tasks(__name__)
 def encode_images(pixels: DataFrame, sizes: DataFrame, image: Sequence[str]) -> DataFrame:
     """One ``png`` for each row of ``sizes`` with a positive ``width`` and ``height``.
 
-    ``pixels`` holds ``px, py, r, g, b, alpha``; those that it lacks are fully transparent.
+    ``pixels`` holds ``px, py, r, g, b, alpha``; those that it lacks are fully transparent. For
+    many images pass coloured tiles instead, which stay packed until they reach their band's task.
     """
+    tiled = is_packed(pixels)
     described = [*image, "width", "height"]
     band = [*image, "band"]
 
@@ -43,7 +46,8 @@ def encode_images(pixels: DataFrame, sizes: DataFrame, image: Sequence[str]) ->
 
     def compress(outline: pa.Table, lit: pa.Table) -> pa.Table:
         (row,) = outline.to_pylist()
-        packed = _compress_band(row["width"], row["height"], row["band"] * BAND_ROWS, lit)
+        parts = pixels_by_tile(lit) if tiled else [lit]
+        packed = _compress_band(row["width"], row["height"], row["band"] * BAND_ROWS, parts)
         return pa.table({name: outline[name] for name in outline.column_names} | packed)
 
     def assemble(bands: pa.Table) -> pa.Table:
@@ -53,7 +57,8 @@ def encode_images(pixels: DataFrame, sizes: DataFrame, image: Sequence[str]) ->
     every_band = F.explode(F.sequence(F.lit(0), quotient(F.col("height") - 1, BAND_ROWS)))
     visible = sizes.where(F.least("width", "height") > 0)
     outlines = visible.select(*described, every_band.alias("band"))
-    banded = pixels.withColumn("band", quotient("py", BAND_ROWS))
+    top = F.col("tile_y") * TILE if tiled else F.col("py")
+    banded = pixels.withColumn("band", quotient(top, BAND_ROWS))
     compressed = (
         spread_groups(outlines, band)
         .cogroup(spread_groups(banded, band))
@@ -62,12 +67,13 @@ def encode_images(pixels: DataFrame, sizes: DataFrame, image: Sequence[str]) ->
     return compressed.groupBy(*image).applyInArrow(assemble, schema_with("png BINARY"))
 
 
-def _compress_band(width: int, height: int, top: int, lit: pa.Table) -> dict[str, list]:
+def _compress_band(width: int, height: int, top: int, parts: Iterable) -> dict[str, list]:
     # Every row starts with a filter byte, which stays 0.
     rows = np.zeros((min(BAND_ROWS, height - top), 1 + 4 * width), dtype=np.uint8)
-    y, x = lit["py"].to_numpy() - top, lit["px"].to_numpy()
-    for offset, channel in enumerate(("r", "g", "b", "alpha"), start=1):
-        rows[y, 4 * x + offset] = lit[channel].to_numpy()
+    for lit in parts:
+        y, x = np.asarray(lit["py"]) - top, np.asarray(lit["px"])
+        for offset, channel in enumerate(("r", "g", "b", "alpha"), start=1):
+            rows[y, 4 * x + offset] = np.asarray(lit[channel])
     deflate = zlib.compressobj(wbits=-zlib.MAX_WBITS)
     data = deflate.compress(rows) + deflate.flush(zlib.Z_FULL_FLUSH)
     return {"data": [data], "length": [rows.size], "checksum": [zlib.adler32(rows)]}

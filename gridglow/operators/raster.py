@@ -9,7 +9,7 @@ taken in parts, a tile with very many points is painted by several tasks.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +23,11 @@ from gridglow.distributed.workspace import materialize
 from gridglow.functions.columns import clamp, nearest_integer, quotient
 from gridglow.functions.heat import WORLD_STYLE, HeatStyle
 from gridglow.functions.projection import WORLD_VIEW, Viewport
+from gridglow.operators.tiles import TILE, pack_alphas
 
 # The settings of a canvas that leaves them open.
 CANVAS_DEFAULTS = {"radius": 25, "blur": 15, "max_value": 1.0, "min_opacity": 0.05}
 
-TILE = 128
 POINTS_PER_TASK = 50_000
 SETTINGS = ("width", "height", "radius", "blur")
 
@@ -79,21 +79,29 @@ def spread_points(points: DataFrame, image: Sequence[str] = ()) -> DataFrame:
 
 
 def heat_raster(
-    points: DataFrame, image: Sequence[str] = (), points_per_task: int | None = POINTS_PER_TASK
+    points: DataFrame,
+    image: Sequence[str] = (),
+    points_per_task: int | None = POINTS_PER_TASK,
+    packed: bool = False,
 ) -> DataFrame:
     """Blend points into ``alpha`` from 1 to 255 per pixel ``px, py`` of each image.
 
     Points have ``x, y, intensity`` and their canvas's ``width, height, radius, blur``. The columns
     ``image`` tell images apart. Pass ``points_per_task=None`` to skip the search for crowded tiles
     when the points of an image are bounded, as they are with one per grid cell.
+
+    ``packed`` gives the same pixels as compressed tiles (:mod:`gridglow.operators.tiles`), which
+    suits a raster that goes on to be joined or made into images.
     """
     tile = [*image, "tile_x", "tile_y"]
     stamps = spread_points(points, image)
     if points_per_task is None:
-        pixels = _paint(stamps.withColumn("copies", F.lit(1)), image, tile)
+        pixels = _paint(stamps.withColumn("copies", F.lit(1)), image, tile, packed)
     else:
         distinct = stamps.groupBy(*stamps.columns).agg(F.count("*").alias("copies"))
-        pixels = _paint_balanced(materialize(distinct), image, tile, points_per_task)
+        pixels = _paint_balanced(materialize(distinct), image, tile, points_per_task, packed)
+    if packed:
+        return pixels
     alpha = nearest_integer(255 * (1 - F.col("transparency"))).cast("int")
     return pixels.select(*image, "px", "py", alpha.alias("alpha")).where(F.col("alpha") > 0)
 
@@ -125,21 +133,28 @@ def disc_weights(radius: int, blur: int, dx: np.ndarray, dy: np.ndarray) -> np.n
 
 
 def _paint_balanced(
-    stamps: DataFrame, image: Sequence[str], tile: list[str], points_per_task: int
+    stamps: DataFrame, image: Sequence[str], tile: list[str], points_per_task: int, packed: bool
 ) -> DataFrame:
     """Paint crowded tiles in shards whose pixels are multiplied, and all other tiles at once."""
     load = stamps.groupBy(*tile).agg(F.ceil(F.count("*") / points_per_task).alias("shards"))
     crowded = Lookup(load.where(F.col("shards") > 1), tile)
     if crowded.is_empty:
-        return _paint(stamps, image, tile)
+        return _paint(stamps, image, tile, packed)
     shard = F.pmod(F.xxhash64("x", "y", "intensity"), F.col("shards"))
     layers = _paint(crowded.join(stamps).withColumn("shard", shard), image, [*tile, "shard"])
     merged = layers.groupBy(*image, "px", "py").agg(F.product("transparency").alias("transparency"))
-    return _paint(crowded.join(stamps, "anti"), image, tile).unionByName(merged)
+    if packed:
+        places = {f"tile_{axis}": quotient(f"p{axis}", TILE) for axis in "xy"}
+        merged = _pack(merged.withColumns(places), tile, lambda pixels: pixels)
+    return _paint(crowded.join(stamps, "anti"), image, tile, packed).unionByName(merged)
 
 
-def _paint(stamps: DataFrame, image: Sequence[str], task: list[str]) -> DataFrame:
-    """The ``transparency`` of each pixel that a group of stamps touches."""
+def _paint(
+    stamps: DataFrame, image: Sequence[str], task: list[str], packed: bool = False
+) -> DataFrame:
+    """The ``transparency`` of each pixel that a group of stamps touches, or its packed tile."""
+    if packed:
+        return _pack(stamps, task, _paint_tile)
 
     def paint(group: pa.Table) -> pa.Table:
         pixels = _paint_tile(group)
@@ -151,6 +166,21 @@ def _paint(stamps: DataFrame, image: Sequence[str], task: list[str]) -> DataFram
     return spread_groups(stamps, task).applyInArrow(paint, schema)
 
 
+def _pack(rows: DataFrame, tile: list[str], pixels_of: Callable) -> DataFrame:
+    """Pack the ``px, py, transparency`` that each tile's rows give, unless none of them is lit."""
+
+    def pack(group: pa.Table) -> pa.Table:
+        pixels = pixels_of(group)
+        px, py, transparency = (np.asarray(pixels[name]) for name in ("px", "py", "transparency"))
+        alpha = np.floor(255 * (1 - transparency) + 0.5)
+        alphas = pa.array([pack_alphas(px, py, alpha)])
+        row = group.select(tile).slice(0, 1).append_column("alphas", alphas)
+        return row if alpha.any() else row.slice(0, 0)
+
+    schema = rows.select(tile).schema.toNullable().add("alphas", "binary")
+    return spread_groups(rows, tile).applyInArrow(pack, schema)
+
+
 def _paint_tile(stamps: pa.Table) -> dict[str, np.ndarray]:
     width, height, radius, blur = (stamps[name][0].as_py() for name in SETTINGS)
     left, top = (stamps[name][0].as_py() * TILE for name in ("tile_x", "tile_y"))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridglow.distributed.lookups import Lookup
+from gridglow.distributed.tasks import shuffle_partitions
 from gridglow.functions.columns import clamp
 from gridglow.functions.geo import is_valid_point
 from gridglow.functions.grid import WORLD_GRID, Grid
@@ -73,11 +74,12 @@ def viewer_canvases(
 
 
 def draw_for_viewers(
-    active: DataFrame, viewers: DataFrame, style: HeatStyle = WORLD_STYLE
+    active: DataFrame, viewers: DataFrame, style: HeatStyle = WORLD_STYLE, packed: bool = False
 ) -> DataFrame:
     """Draw a list of active cells on each of :func:`viewer_canvases`, centred and at one scale.
 
     A canvas is joined only to the points in the squares of the world that it can show.
+    ``packed`` gives coloured tiles in place of a row per pixel.
     """
 
     def square(offset: Column) -> Column:
@@ -91,6 +93,8 @@ def draw_for_viewers(
         .select("activity", *extents)
         .withColumns(squares)
     )
+    # Canvases take few bytes and so arrive in few partitions, but each one meets many points.
+    viewers = viewers.repartition(shuffle_partitions(viewers.sparkSession), "canvas_id")
     shown = viewers.drop("gradient")
     for axis, extent in extents.items():
         limit = F.abs(F.col(extent) / 2) + F.col("radius") + F.col("blur") + 1
@@ -102,4 +106,5 @@ def draw_for_viewers(
         "intensity": canvas_intensity(),
     }
     placed = Lookup(points, list(squares)).join(shown).withColumns(position)
-    return colorize_canvases(heat_raster(placed, ["canvas_id"]), viewers, style.gradient)
+    raster = heat_raster(placed, ["canvas_id"], packed=packed)
+    return colorize_canvases(raster, viewers, style.gradient)

@@ -7,16 +7,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridglow import Grid
-from gridglow.jobs.render import render_canvases
+from gridglow.distributed.lookups import BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES
+from gridglow.jobs.render import render_canvases, render_for_viewers
 from gridglow.operators import contours
 from gridglow.operators.activity import cell_counts
+from gridglow.operators.colors import colorize_canvases
 from gridglow.operators.raster import disc_weights, heat_raster, place_on_canvases
+from gridglow.operators.tiles import unpack_tiles
 from gridglow.plans import heat, heat_sql
 from gridglow.plans.inputs import gridded_posts
+from gridglow.sources.schemas import CANVASES, HEAT_POINTS, REGION_WRITES
 from gridglow.sources.tables import read_table
 from tests.brute_force import decode_png, disc_weight
 from tests.comparison import assert_same_rows, run_sql
-from tests.rows import tuples
+from tests.rows import frame, tuples, write
 
 POINTS = "width INT, height INT, radius INT, blur INT, x DOUBLE, y DOUBLE, intensity DOUBLE"
 
@@ -59,6 +63,51 @@ def test_images_decode_to_exactly_the_coloured_pixels(spark, odd_data, tmp_path)
     assert sorted(decoded) == tuples(pixels, "canvas_id", "px", "py", "r", "g", "b", "alpha")
 
 
+@pytest.mark.parametrize("points_per_task", [None, 10])
+def test_packed_tiles_hold_the_same_coloured_pixels_as_rows(spark, odd_data, points_per_task):
+    points, canvases = (read_table(spark, odd_data, name) for name in ("heat_points", "canvases"))
+    placed = place_on_canvases(points, canvases)
+    rows, tiles = (
+        colorize_canvases(heat_raster(placed, ["canvas_id"], points_per_task, packed), canvases)
+        for packed in (False, True)
+    )
+    assert tuples(unpack_tiles(tiles, ["canvas_id"])) == tuples(rows) != []
+
+
+def test_a_tile_too_faint_to_light_a_pixel_is_left_out(spark):
+    faint, bright = (200, 9, 2, 0, 4.0, 4.0, 0.001), (200, 9, 2, 0, 150.0, 4.0, 0.5)
+    tiles = heat_raster(spark.createDataFrame([faint, bright], POINTS), packed=True)
+    assert tuples(tiles, "tile_x", "tile_y") == [(1, 0)]
+
+
+def shuffled_bytes(spark) -> int:
+    """All that the session has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+@pytest.mark.parametrize("broadcast_bytes", [DEFAULT_BROADCAST_BYTES, 0])
+def test_drawing_images_shuffles_less_than_a_byte_per_pixel(
+    spark, configure, tmp_path, broadcast_bytes
+):
+    configure(BROADCAST_SETTING, str(broadcast_bytes))
+    width, height, area = 600, 300, 600 * 300
+    canvases = frame(spark, [(1, width, height, 400, 0, 4.0, 0.0, [(0, "#030507")])], CANVASES)
+    writes = frame(spark, [write(1, 7, 2, 0, (0.0, 0.0))], REGION_WRITES)
+    points = frame(spark, [{"canvas_id": 1, "x": 300.0, "y": 150.0, "activity": 2}], HEAT_POINTS)
+
+    before = shuffled_bytes(spark)
+    (summary,) = tuples(render_for_viewers(writes, canvases, str(tmp_path)))
+    means = (1, 128, 3, 5, 7, 64 * (width - 1), 64 * (height - 1))
+    assert summary == (1, *(area * mean for mean in means))
+    assert 0 < shuffled_bytes(spark) - before < area
+
+    before = shuffled_bytes(spark)
+    assert render_canvases(points, canvases, str(tmp_path)).count() == area
+    assert 0 < shuffled_bytes(spark) - before < area
+
+
 def rings_of(wkt: str) -> list[np.ndarray]:
     return [
         np.array([corner.split() for corner in ring.split(",")], dtype=float)
