@@ -28,6 +28,7 @@ from gridglow.llm.tables import read_corpus_table
 from gridglow.llm.warc import read_warc, with_originals, write_warc
 
 SHARDS = 8
+PASSAGE_WORDS = 50
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,14 +42,18 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated passages of 400 bytes, and what remains."""
-    cleaned = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
-    return cleaned.select(
+    """How much of each document lies in repeated passages of 400 bytes, and what remains.
+
+    ``n_repeated_words`` counts its words in repeated passages of 50 words, removed or not.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return remove_repeated_passages(docs, report_words=PASSAGE_WORDS).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         _count("removed").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        _total_length("repeated_words").alias("n_repeated_words"),
     )
 
 
@@ -180,6 +185,10 @@ def _count(items: Column | str) -> Column:
     return F.size(items).cast("long")
 
 
+def _total_length(spans: str) -> Column:
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
+
+
 def _list_spans(spans: Column) -> Column:
     """``kind:start:end`` of every span, by kind and then by start, joined with commas."""
 

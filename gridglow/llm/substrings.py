@@ -13,33 +13,50 @@ equal windows need to be neighbours, so the array is split into buckets that are
    reported to the block that holds their document.
 
 Hashes only route windows. What is removed is decided by comparing bytes.
+
+Passages of a number of words are found by the same steps, on texts that are *spelled* with a code
+of fixed width for each word.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
-
-from gridglow.llm.arrays import SPREAD, joined_bytes, merge_spans, offsets_of, ranges, runs
+from pyspark.sql import functions as F
+
+from gridglow.llm.arrays import (
+    SPREAD,
+    joined_bytes,
+    merge_spans,
+    offsets_of,
+    ranges,
+    runs,
+    word_hashes,
+)
 from gridglow.llm.blocks import PARCELS, TextBlocks, gather, scatter
 from gridglow.llm.gram_counts import join_corpus_counts
 from gridglow.llm.suffix_sort import WORD, sort_suffixes, words_at_every_byte
 
-CLEANED = """
-    doc_id BIGINT, n_bytes BIGINT, removed ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, kept BINARY
-"""
+SPANS = "ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
+CLEANED = f"doc_id BIGINT, n_bytes BIGINT, removed {SPANS}, kept BINARY"
 ANCHOR_BITS = 56
+CODE_BYTES = 4
 SCANNED_AT_ONCE = 2**16
 # The pieces of a very common anchor hold this many windows, and are routed by all that these share.
 HOT_PIECE_WINDOWS = 4
 
+# Gives the bytes to search for a block's texts, one after another, and their offsets.
+Spelling = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
+
 
 def remove_repeated_passages(
-    docs: DataFrame, length: int = 400, hot_anchor: int = 5_000
+    docs: DataFrame, length: int = 400, hot_anchor: int = 5_000, report_words: int | None = None
 ) -> DataFrame:
     """Remove each byte that lies in a string of ``length`` bytes which also starts elsewhere.
 
@@ -51,26 +68,59 @@ def remove_repeated_passages(
     the ``kept`` bytes, which may be cut inside a character. A null text is empty, a null id is
     passed on, and repeated rows count as repeats of each other. Other columns are ignored, and an
     empty table gives an empty result.
+
+    Many short words may fit into fewer than ``length`` bytes. With ``report_words``, the further
+    column ``repeated_words`` has the maximal ranges of words, counted from 0, that are covered by
+    repeated passages of that many words. This removes nothing more. Words are separated by ASCII
+    white space and compared by 32-bit hash, with A to Z lower-cased.
     """
     if length < 2 * WORD:
         raise ValueError(f"passages must be at least {2 * WORD} bytes long")
+    if report_words is not None and report_words * CODE_BYTES < 2 * WORD:
+        raise ValueError(f"passages must be at least {2 * WORD // CODE_BYTES} words long")
     blocks = TextBlocks.deal(docs.select("doc_id", "text"))
-    send = partial(_send_pieces, length, hot_anchor, blocks.count)
-    pieces = join_corpus_counts(blocks, ANCHOR_BITS, partial(_count_anchors, length), send, PARCELS)
+    of_bytes = _find_repeats(blocks, _text_bytes, length, hot_anchor)
+    if report_words is None:
+        return blocks.map_with(of_bytes, partial(_cut, length), CLEANED)
+
+    def cut_and_report(block: pa.Table, parcels: pa.Table) -> pa.Table:
+        cleaned = _cut(length, block, parcels.filter(pc.invert(parcels["coded"])))
+        spans = _word_spans(report_words, block, parcels.filter(parcels["coded"]))
+        return cleaned.append_column("repeated_words", spans)
+
+    of_words = _find_repeats(blocks, _word_codes, report_words * CODE_BYTES, hot_anchor)
+    repeats = of_bytes.withColumn("coded", F.lit(False)).union(
+        of_words.withColumn("coded", F.lit(True))
+    )
+    return blocks.map_with(repeats, cut_and_report, f"{CLEANED}, repeated_words {SPANS}")
+
+
+def _text_bytes(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return joined_bytes(block["text"].combine_chunks())
+
+
+def _word_codes(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    hashes, sizes = word_hashes(block["text"])
+    return hashes.astype(f"<u{CODE_BYTES}").view(np.uint8), offsets_of(sizes) * CODE_BYTES
+
+
+def _find_repeats(blocks: TextBlocks, spell: Spelling, length: int, hot_anchor: int) -> DataFrame:
+    """Parcels that tell each block which runs of its windows occur twice in the corpus."""
+    count = partial(_count_anchors, spell, length)
+    send = partial(_send_pieces, spell, length, hot_anchor, blocks.count)
+    pieces = join_corpus_counts(blocks, ANCHOR_BITS, count, send, PARCELS)
 
     def find(parcels: pa.Table) -> pa.Table:
         repeats = _repeated_windows(gather(parcels), length)
         return scatter(repeats.drop_columns("block"), repeats["block"].to_numpy())
 
-    repeats = blocks.spread(pieces).applyInArrow(find, PARCELS)
-    return blocks.map_with(repeats, partial(_cut, length), CLEANED)
+    return blocks.spread(pieces).applyInArrow(find, PARCELS)
 
 
 class _Anchors:
     """A block's windows, as runs that share an anchor: ``windows`` of them from ``start`` on."""
 
-    def __init__(self, block: pa.Table, length: int):
-        data, offsets = joined_bytes(block["text"].combine_chunks())
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, length: int):
         self.data = data.tobytes()
         reach = length // 2
         # Per text, the first window and the first start whose window would leave the text.
@@ -107,14 +157,14 @@ def _lowest_hashes(data: np.ndarray, reach: int, count: int) -> tuple[np.ndarray
     return changes[moves], anchors[moves]
 
 
-def _count_anchors(length: int, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(_Anchors(block, length).key, return_counts=True)
+def _count_anchors(spell: Spelling, length: int, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return np.unique(_Anchors(*spell(block), length).key, return_counts=True)
 
 
 def _send_pieces(
-    length: int, hot_anchor: int, buckets: int, block: pa.Table, totals: np.ndarray
+    spell: Spelling, length: int, hot_anchor: int, buckets: int, block: pa.Table, totals: np.ndarray
 ) -> pa.Table:
-    found, number = _Anchors(block, length), block["block"][0].as_py()
+    found, number = _Anchors(*spell(block), length), block["block"][0].as_py()
     total = totals[np.unique(found.key, return_inverse=True)[1]]
     all_runs = np.stack([found.start, found.windows, found.anchor, found.key.astype(np.int64)])
     cold = all_runs[:, (total > 1) & (total <= hot_anchor)]
@@ -184,25 +234,46 @@ def _repeated_windows(bucket: pa.Table, length: int) -> pa.Table:
 
 
 def _cut(length: int, block: pa.Table, parcels: pa.Table) -> pa.Table:
-    data, offsets = joined_bytes(block["text"].combine_chunks())
-    start = windows = np.empty(0, np.int64)
-    if parcels.num_rows:
-        start, windows = (column.to_numpy() for column in gather(parcels).columns)
-    # Moving each text one byte further than the last keeps their spans from being merged.
-    row, spaced = np.searchsorted(offsets, start, "right") - 1, offsets + np.arange(len(offsets))
-    start, end = merge_spans(start + row, start + row + windows + length - 1)
-    row = np.searchsorted(spaced, start, "right") - 1
-    first_span = np.searchsorted(row, np.arange(len(offsets)))
-    spans = pa.StructArray.from_arrays([start - spaced[row], end - spaced[row]], ["start", "end"])
-
-    kept = np.delete(data, ranges(start - row, end - start))
-    kept_offsets = offsets - offsets_of(end - start)[first_span]
+    data, offsets = _text_bytes(block)
+    removed, start, size = _merge_by_text(offsets, *_covered(length, parcels))
+    kept = np.delete(data, ranges(start, size))
+    kept_offsets = offsets - offsets_of(size)[removed.offsets.to_numpy()]
     buffers = [None, pa.py_buffer(kept_offsets), pa.py_buffer(kept)]
     return pa.table(
         {
             "doc_id": block["doc_id"],
             "n_bytes": np.diff(offsets),
-            "removed": pa.ListArray.from_arrays(first_span.astype(np.int32), spans),
+            "removed": removed,
             "kept": pa.Array.from_buffers(pa.large_binary(), len(block), buffers).cast(pa.binary()),
         }
     )
+
+
+def _word_spans(words: int, block: pa.Table, parcels: pa.Table) -> pa.ListArray:
+    _, offsets = _word_codes(block)
+    start, end = _covered(words * CODE_BYTES, parcels)
+    # Only the windows that start at the first byte of a code stand for words.
+    start, end = (start + CODE_BYTES - 1) // CODE_BYTES, end // CODE_BYTES
+    whole = end - start >= words
+    return _merge_by_text(offsets // CODE_BYTES, start[whole], end[whole])[0]
+
+
+def _covered(length: int, parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Where each reported run of windows starts, and where its last window ends."""
+    start = windows = np.empty(0, np.int64)
+    if parcels.num_rows:
+        start, windows = (column.to_numpy() for column in gather(parcels).columns)
+    return start, start + windows + length - 1
+
+
+def _merge_by_text(
+    offsets: np.ndarray, start: np.ndarray, end: np.ndarray
+) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
+    """The union of spans in a block: as a list for each text, and as starts and sizes in all."""
+    # Moving each text one place further than the last keeps their spans from being merged.
+    row, spaced = np.searchsorted(offsets, start, "right") - 1, offsets + np.arange(len(offsets))
+    start, end = merge_spans(start + row, end + row)
+    row = np.searchsorted(spaced, start, "right") - 1
+    first_span = np.searchsorted(row, np.arange(len(offsets)))
+    spans = pa.StructArray.from_arrays([start - spaced[row], end - spaced[row]], ["start", "end"])
+    return pa.ListArray.from_arrays(first_span.astype(np.int32), spans), start - row, end - start

@@ -12,7 +12,19 @@ from hypothesis import strategies as st
 from gridglow.llm import queries
 from gridglow.llm.substrings import remove_repeated_passages
 from gridglow.llm.suffix_sort import sort_suffixes
-from tests.llm.corpus import by_id, documents, edited, keyed_texts, prose, sha256
+from gridglow.llm.tables import SCHEMAS
+from tests.llm.corpus import (
+    by_id,
+    document_rows,
+    documents,
+    edited,
+    keyed_texts,
+    lower_ascii,
+    prose,
+    sha256,
+    split_words,
+)
+from tests.rows import write_rows
 
 
 def without_repeats(texts: dict, length: int) -> dict:
@@ -34,6 +46,24 @@ def without_repeats(texts: dict, length: int) -> dict:
     return results
 
 
+def repeated_words(texts: dict, size: int) -> dict:
+    """Each text's ranges of words in repeated passages, from a count of every window of words."""
+    split = {doc_id: split_words(lower_ascii(text)) for doc_id, text in texts.items()}
+
+    def windows(words: list[str]) -> list[str]:
+        return [" ".join(words[start : start + size]) for start in range(len(words) - size + 1)]
+
+    counts = Counter(window for words in split.values() for window in windows(words))
+    results = {}
+    for doc_id, words in split.items():
+        marked = bytearray(len(words))
+        for start, window in enumerate(windows(words)):
+            if counts[window] > 1:
+                marked[start : start + size] = b"x" * size
+        results[doc_id] = [run.span() for run in re.finditer(b"x+", marked)]
+    return results
+
+
 @given(st.lists(st.sampled_from([b"a" * 19, b"ab", b"\xff", b"\0"])), st.integers(1, 45))
 def test_suffixes_come_out_sorted_with_their_ties(parts, depth):
     data = b"".join(parts) + b"a" * depth
@@ -75,3 +105,39 @@ def test_repeated_rows_and_null_ids_each_get_a_row(spark):
     rows = [(1, prose(1, 99)), (1, prose(1, 99)), (None, "alone"), (None, None)]
     cleaned = remove_repeated_passages(keyed_texts(spark, rows)).select("doc_id", "kept")
     assert Counter(cleaned.collect()) == {(1, b""): 2, (None, b"alone"): 1, (None, b""): 1}
+
+
+def test_fifty_repeated_words_are_reported_even_if_too_short_to_remove(spark, tmp_path):
+    long, exact, short = prose(1, 55), prose(2, 50), prose(3, 49)
+    texts = [f"a {long} b", f"c {long} d", exact, exact.upper().replace(" ", "\n ")]
+    texts += [f"e {short} f", f"g {short} h", prose(4, 200)]
+    write_rows(tmp_path / "documents.parquet", document_rows(texts), SCHEMAS["documents"])
+    found = by_id(queries.repeated_passages(spark, str(tmp_path)), "n_removed", "n_repeated_words")
+    assert found == {i: (0, words) for i, words in enumerate([55, 55, 50, 50, 0, 0, 0])}
+
+
+def test_repeated_words_equal_those_of_counting_every_window(spark, corpus):
+    folder, texts = corpus
+    assert by_id(queries.repeated_passages(spark, folder), "n_repeated_words") == {
+        doc_id: (sum(end - start for start, end in spans),)
+        for doc_id, spans in repeated_words(texts, 50).items()
+    }
+
+
+@pytest.mark.parametrize(("words", "hot_anchor"), [(4, 5000), (11, 2)])
+def test_ranges_of_words_and_of_bytes_are_found_side_by_side(
+    spark, small_blocks, words, hot_anchor
+):
+    texts = [f"{prose(i, 20)} {prose(0, i % 15)} {prose(-i, i % 9)}" for i in range(1, 80)]
+    texts += [edited(prose(99, 120), seed, 3) for seed in range(40)] + ["a " * 90, " ", None]
+    cleaned = remove_repeated_passages(documents(spark, texts), 61, hot_anchor, words)
+    spans = repeated_words(dict(enumerate(texts)), words)
+    assert by_id(cleaned, "removed", "kept", "repeated_words") == {
+        i: (*cut, spans[i]) for i, cut in without_repeats(dict(enumerate(texts)), 61).items()
+    }
+
+
+@pytest.mark.parametrize("texts", [[], [None, "", " \n"]])
+def test_a_corpus_without_words_repeats_none(spark, texts):
+    cleaned = remove_repeated_passages(documents(spark, texts), report_words=50)
+    assert by_id(cleaned, "repeated_words") == {i: ([],) for i in range(len(texts))}
