@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ class TextBlocks:
 
     parcels: DataFrame
     count: int
-    distinct: bool
+    unpack: Callable[[pa.Table], pa.Table]
 
     @classmethod
     def deal(cls, docs: DataFrame, distinct: bool = False) -> TextBlocks:
@@ -61,7 +62,20 @@ class TextBlocks:
                 "copies": F.lit(1).cast("long"),
             }
         )
-        return cls(addressed.mapInArrow(send, PARCELS), count, distinct)
+        return cls(addressed.mapInArrow(send, PARCELS), count, partial(_open, distinct=distinct))
+
+    def derive(self, work: Callable[[pa.Table], pa.Table]) -> TextBlocks:
+        """Blocks of the rows that ``work`` makes of each block, in the order in which it made them.
+
+        However many passes read them, ``work`` runs once. A block without rows is left out.
+        """
+
+        def send(block: pa.Table) -> pa.Table:
+            rows = work(block)
+            number = np.full(rows.num_rows, block["block"][0].as_py())
+            return scatter(rows.append_column("block", pa.array(number)), number)
+
+        return TextBlocks(self.map(send, PARCELS), self.count, gather)
 
     def spread(self, rows: DataFrame, key: str = "address") -> GroupedData:
         """Group rows by a key that has about as many values as there are blocks.
@@ -73,10 +87,10 @@ class TextBlocks:
 
     def map(self, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """Apply ``work`` to each block, whose number is in its column ``block``."""
-        distinct = self.distinct
+        unpack = self.unpack
 
         def apply(parcels: pa.Table) -> pa.Table:
-            return work(_open(parcels, distinct))
+            return work(unpack(parcels))
 
         return self.spread(self.parcels).applyInArrow(apply, schema)
 
@@ -84,10 +98,10 @@ class TextBlocks:
         self, mail: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
         """Apply ``work`` to each block and the rows of ``mail`` that bear its ``address``."""
-        distinct = self.distinct
+        unpack = self.unpack
 
         def apply(parcels: pa.Table, received: pa.Table) -> pa.Table:
-            return work(_open(parcels, distinct), received)
+            return work(unpack(parcels), received)
 
         return self.spread(self.parcels).cogroup(self.spread(mail)).applyInArrow(apply, schema)
 

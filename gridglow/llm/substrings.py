@@ -6,7 +6,7 @@ equal windows need to be neighbours, so the array is split into buckets that are
 
 1. A window's *anchor* is the place in its first half whose eight bytes hash lowest. Equal windows
    have it at the same distance, with the same half window after it. Those halves are counted over
-   the corpus, and a window whose half is unique cannot repeat.
+   the corpus, and a window whose half is unique cannot repeat. Texts are scanned for anchors once.
 2. The other windows go to their anchor's bucket. Neighbours mostly share an anchor, so they travel
    together as one *piece* of text, and equal pieces travel once, with a count.
 3. Each bucket's suffixes are sorted (:mod:`gridglow.llm.suffix_sort`), and the repeated ones are
@@ -15,12 +15,13 @@ equal windows need to be neighbours, so the array is split into buckets that are
 Hashes only route windows. What is removed is decided by comparing bytes.
 
 Passages of a number of words are found by the same steps, on texts that are *spelled* with a code
-of fixed width for each word.
+of fixed width for each word. Places and lengths count *symbols*, which are bytes or such codes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -32,6 +33,7 @@ from pyspark.sql import functions as F
 
 from gridglow.llm.arrays import (
     SPREAD,
+    byte_lengths,
     joined_bytes,
     merge_spans,
     offsets_of,
@@ -48,11 +50,21 @@ CLEANED = f"doc_id BIGINT, n_bytes BIGINT, removed {SPANS}, kept BINARY"
 ANCHOR_BITS = 56
 CODE_BYTES = 4
 SCANNED_AT_ONCE = 2**16
-# The pieces of a very common anchor hold this many windows, and are routed by all that these share.
-HOT_PIECE_WINDOWS = 4
+# The pieces of a very common anchor hold the windows that start within this many bytes, and are
+# routed by all that these share.
+HOT_PIECE_BYTES = 4
 
-# Gives the bytes to search for a block's texts, one after another, and their offsets.
-Spelling = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
+
+@dataclass(frozen=True)
+class _Search:
+    """A search for windows of ``length`` symbols, each of ``width`` bytes.
+
+    ``spell`` gives the symbols of some texts as bytes, and the offsets of the texts in symbols.
+    """
+
+    spell: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
+    length: int
+    width: int
 
 
 def remove_repeated_passages(
@@ -79,16 +91,22 @@ def remove_repeated_passages(
     if report_words is not None and report_words * CODE_BYTES < 2 * WORD:
         raise ValueError(f"passages must be at least {2 * WORD // CODE_BYTES} words long")
     blocks = TextBlocks.deal(docs.select("doc_id", "text"))
-    of_bytes = _find_repeats(blocks, _text_bytes, length, hot_anchor)
+    searches = [_Search(_text_bytes, length, 1)]
+    if report_words is not None:
+        searches.append(_Search(_word_codes, report_words, CODE_BYTES))
+    anchors = blocks.derive(partial(_list_anchors, searches))
+    select = partial(_shared_runs, hot_anchor)
+    shared = join_corpus_counts(anchors, ANCHOR_BITS, _count_anchors, select, PARCELS)
+    found = [_find_repeats(blocks, shared, search) for search in searches]
     if report_words is None:
-        return blocks.map_with(of_bytes, partial(_cut, length), CLEANED)
+        return blocks.map_with(found[0], partial(_cut, length), CLEANED)
 
     def cut_and_report(block: pa.Table, parcels: pa.Table) -> pa.Table:
         cleaned = _cut(length, block, parcels.filter(pc.invert(parcels["coded"])))
         spans = _word_spans(report_words, block, parcels.filter(parcels["coded"]))
         return cleaned.append_column("repeated_words", spans)
 
-    of_words = _find_repeats(blocks, _word_codes, report_words * CODE_BYTES, hot_anchor)
+    of_bytes, of_words = found
     repeats = of_bytes.withColumn("coded", F.lit(False)).union(
         of_words.withColumn("coded", F.lit(True))
     )
@@ -101,46 +119,63 @@ def _text_bytes(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 def _word_codes(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     hashes, sizes = word_hashes(block["text"])
-    return hashes.astype(f"<u{CODE_BYTES}").view(np.uint8), offsets_of(sizes) * CODE_BYTES
+    return hashes.astype(f"<u{CODE_BYTES}").view(np.uint8), offsets_of(sizes)
 
 
-def _find_repeats(blocks: TextBlocks, spell: Spelling, length: int, hot_anchor: int) -> DataFrame:
+def _find_repeats(blocks: TextBlocks, shared: DataFrame, search: _Search) -> DataFrame:
     """Parcels that tell each block which runs of its windows occur twice in the corpus."""
-    count = partial(_count_anchors, spell, length)
-    send = partial(_send_pieces, spell, length, hot_anchor, blocks.count)
-    pieces = join_corpus_counts(blocks, ANCHOR_BITS, count, send, PARCELS)
+    pieces = blocks.map_with(shared, partial(_send_pieces, search, blocks.count), PARCELS)
 
     def find(parcels: pa.Table) -> pa.Table:
-        repeats = _repeated_windows(gather(parcels), length)
+        repeats = _repeated_windows(gather(parcels), search)
         return scatter(repeats.drop_columns("block"), repeats["block"].to_numpy())
 
     return blocks.spread(pieces).applyInArrow(find, PARCELS)
 
 
-class _Anchors:
-    """A block's windows, as runs that share an anchor: ``windows`` of them from ``start`` on."""
+def _list_anchors(searches: list[_Search], block: pa.Table) -> pa.Table:
+    return pa.concat_tables(_anchored_runs(search, block) for search in searches)
+
+
+def _anchored_runs(search: _Search, block: pa.Table) -> pa.Table:
+    """All windows of each ``row`` of a block in order, as runs of ``windows`` that share an anchor.
+
+    The anchor lies ``lead`` symbols into its run, and ``key`` is the hash of its half window.
+    """
+    data, offsets = search.spell(block)
+    length, reach = search.length, search.length // 2
+    # Per text, the first window and the first start whose window would leave the text.
+    limits = np.stack([offsets[:-1], np.maximum(offsets[:-1], offsets[1:] - length + 1)], 1).ravel()
+    words = words_at_every_byte(data, "<u8")[:: search.width]
+    changes, anchors = _lowest_hashes(words, reach, offsets[-1] - length + 1)
+    cuts = np.sort(np.concatenate([changes, limits]))
+    row, within = np.divmod(np.searchsorted(limits, cuts[:-1], "right"), 2)
+    inside = (within == 1) & (cuts[:-1] < cuts[1:])
+    start, windows = cuts[:-1][inside], np.diff(cuts)[inside]
+    anchor = anchors[np.searchsorted(changes, start, "right") - 1]
+    return pa.table(
+        {
+            "width": np.full(len(start), search.width, np.uint8),
+            "row": row[inside].astype(np.int32),
+            "windows": windows.astype(np.int32),
+            "lead": (anchor - start).astype(np.int32),
+            "key": _anchor_keys(search, data.tobytes(), anchor),
+        }
+    )
+
+
+def _anchor_keys(search: _Search, data: bytes, anchors: np.ndarray) -> np.ndarray:
+    return _hashes(data, anchors, search.length - search.length // 2 + 1, search.width)
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, length: int):
-        self.data = data.tobytes()
-        reach = length // 2
-        # Per text, the first window and the first start whose window would leave the text.
-        limits = np.stack([offsets[:-1], np.maximum(offsets[:-1], offsets[1:] - length + 1)], 1)
-        changes, anchors = _lowest_hashes(data, reach, len(data) - length + 1)
-        cuts = np.union1d(changes, limits)
-        inside = np.searchsorted(limits.ravel(), cuts[:-1], "right") % 2 == 1
-        self.start, self.windows = cuts[:-1][inside], np.diff(cuts)[inside]
-        self.anchor = anchors[np.searchsorted(changes, self.start, "right") - 1]
-        self.key = self.hashes(self.anchor, length - reach + 1)
 
-    def hashes(self, starts: np.ndarray, size: int) -> np.ndarray:
-        data, digest = self.data, xxhash.xxh3_64_intdigest
-        hashes = [digest(data[start : start + size]) for start in starts.tolist()]
-        return np.array(hashes, np.uint64) >> (64 - ANCHOR_BITS)
+def _hashes(data: bytes, starts: np.ndarray, symbols: int, width: int) -> np.ndarray:
+    digest, size = xxhash.xxh3_64_intdigest, symbols * width
+    hashes = [digest(data[start : start + size]) for start in (starts * width).tolist()]
+    return np.array(hashes, np.uint64) >> (64 - ANCHOR_BITS)
 
 
-def _lowest_hashes(data: np.ndarray, reach: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+def _lowest_hashes(words: np.ndarray, reach: int, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Where the leftmost lowest hash of ``reach`` places changes, and where it moves to."""
-    words = words_at_every_byte(data, "<u8")
     places = np.arange(SCANNED_AT_ONCE + reach, dtype=np.uint64)
     changes, anchors = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     for first in range(0, count, SCANNED_AT_ONCE):
@@ -157,23 +192,61 @@ def _lowest_hashes(data: np.ndarray, reach: int, count: int) -> tuple[np.ndarray
     return changes[moves], anchors[moves]
 
 
-def _count_anchors(spell: Spelling, length: int, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(_Anchors(*spell(block), length).key, return_counts=True)
+def _count_anchors(anchors: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return np.unique(anchors["key"].to_numpy(), return_counts=True)
+
 
+def _shared_runs(hot_anchor: int, anchors: pa.Table, totals: np.ndarray) -> pa.Table:
+    """A parcel of a block's runs whose key is not unique, each with its ``start`` in its text."""
+    width, row, windows, key = _columns(anchors, "width", "row", "windows", "key")
+    total = totals[np.unique(key, return_inverse=True)[1]]
+    # A run starts where the one before it ends, unless it is the first of its search and text.
+    passed = offsets_of(windows)[:-1]
+    opens_text = (np.diff(row, prepend=0) != 0) | (np.diff(width, prepend=0) != 0)
+    start = passed - np.maximum.accumulate(np.where(opens_text, passed, 0))
+    placed = anchors.append_column("start", pa.array(start))
+    shared = placed.append_column("hot", pa.array(total > hot_anchor)).filter(total > 1)
+    # The keys would double the parcel, and the text gives them again.
+    return scatter(shared.drop_columns(["block", "key"]), shared["block"].to_numpy())
 
-def _send_pieces(
-    spell: Spelling, length: int, hot_anchor: int, buckets: int, block: pa.Table, totals: np.ndarray
+
+def _send_pieces(search: _Search, buckets: int, block: pa.Table, parcels: pa.Table) -> pa.Table:
+    """Send the pieces of a block's shared runs to their buckets. Only their texts are spelled.
+
+    A piece's ``start`` is its place in its text, plus the bytes of all earlier texts in the block.
+    No text has more symbols than bytes, so this tells the text without spelling it again.
+    """
+    if not parcels.num_rows:
+        return parcels
+    shared, number = gather(parcels), block["block"][0].as_py()
+    shared = shared.filter(pc.equal(shared["width"], search.width))
+    row, start, windows, lead, hot = _columns(shared, "row", "start", "windows", "lead", "hot")
+    needed, text = np.unique(row, return_inverse=True)
+    data, offsets = search.spell(block.take(needed))
+    start = start + offsets[text]
+    pieces = _pieces(search, data.tobytes(), np.stack([start, windows, start + lead]), hot, number)
+
+    start, key = _columns(pieces, "start", "key")
+    text = np.searchsorted(offsets, start, "right") - 1
+    start = start - offsets[text] + offsets_of(byte_lengths(block["text"]))[needed[text]]
+    pieces = pieces.drop_columns("start").append_column("start", pa.array(start))
+    pieces = pieces.append_column("block", pa.array(np.full(pieces.num_rows, number)))
+    return scatter(pieces, key % buckets)
+
+
+def _pieces(
+    search: _Search, data: bytes, all_runs: np.ndarray, hot: np.ndarray, number: int
 ) -> pa.Table:
-    found, number = _Anchors(*spell(block), length), block["block"][0].as_py()
-    total = totals[np.unique(found.key, return_inverse=True)[1]]
-    all_runs = np.stack([found.start, found.windows, found.anchor, found.key.astype(np.int64)])
-    cold = all_runs[:, (total > 1) & (total <= hot_anchor)]
-    hot = _split_hot_runs(found, total > max(hot_anchor, 1), length)
-    start, windows, anchor, key = np.concatenate([cold, hot], axis=1)
+    """The distinct pieces of block ``number``, from each run's start, windows and anchor."""
+    length, width = search.length, search.width
+    start, windows, anchor = all_runs[:, ~hot]
+    cold = np.stack([start, windows, anchor, _anchor_keys(search, data, anchor).astype(np.int64)])
+    split = _split_hot_runs(search, data, all_runs[:, hot])
+    start, windows, anchor, key = np.concatenate([cold, split], axis=1)
 
     distinct: dict[bytes, int] = {}
-    extents = zip(start.tolist(), (start + windows + length - 1).tolist())
-    piece = np.array([distinct.setdefault(found.data[a:b], len(distinct)) for a, b in extents], int)
+    extents = zip((start * width).tolist(), ((start + windows + length - 1) * width).tolist())
+    piece = np.array([distinct.setdefault(data[a:b], len(distinct)) for a, b in extents], int)
     _, first, copies = np.unique(piece, return_index=True, return_counts=True)
     pieces = {
         "start": start[first],
@@ -187,25 +260,23 @@ def _send_pieces(
     again = first[piece] != np.arange(len(piece))
     begin, end = merge_spans(start[again], (start + windows)[again])
     merged = {"start": begin, "windows": end - begin, "key": np.full(len(begin), number)}
-    rows = pa.concat_tables([pa.table(pieces), pa.table(merged)], promote_options="default")
-    rows = rows.append_column("block", pa.array(np.full(rows.num_rows, number)))
-    return scatter(rows, rows["key"].to_numpy() % buckets)
+    return pa.concat_tables([pa.table(pieces), pa.table(merged)], promote_options="default")
 
 
-def _split_hot_runs(found: _Anchors, hot: np.ndarray, length: int) -> np.ndarray:
+def _split_hot_runs(search: _Search, data: bytes, hot_runs: np.ndarray) -> np.ndarray:
     """Cut runs at fixed distances from their anchor, and key each part by the text it shares."""
-    start, anchor, stride = found.start[hot], found.anchor[hot], HOT_PIECE_WINDOWS
-    end = start + found.windows[hot]
+    start, windows, anchor = hot_runs
+    end, stride = start + windows, HOT_PIECE_BYTES // search.width
     nearest = (anchor - end + 1) // stride
     parts = (anchor - start) // stride - nearest + 1
     start, end, anchor = (np.repeat(column, parts) for column in (start, end, anchor))
     last = anchor - stride * ranges(nearest, parts)
     start, end = np.maximum(start, last - stride + 1), np.minimum(end, last + 1)
-    key = found.hashes(last, length - stride + 1).astype(np.int64)
+    key = _hashes(data, last, search.length - stride + 1, search.width).astype(np.int64)
     return np.stack([start, end - start, anchor, key])
 
 
-def _repeated_windows(bucket: pa.Table, length: int) -> pa.Table:
+def _repeated_windows(bucket: pa.Table, search: _Search) -> pa.Table:
     """The runs of windows in a bucket that occur twice, as ``block``, ``start`` and ``windows``."""
     known = bucket.filter(bucket["piece"].is_null()).select(["block", "start", "windows"])
     sent = bucket.filter(bucket["piece"].is_valid())
@@ -219,8 +290,9 @@ def _repeated_windows(bucket: pa.Table, length: int) -> pa.Table:
 
     data, offsets = joined_bytes(pieces.dictionary)
     owner, shift = np.repeat(np.arange(len(windows)), windows), ranges(0, windows)
-    by_anchor = (key * length + lead)[owner] - shift
-    order, tied = sort_suffixes(data, offsets[owner] + shift, by_anchor, length)
+    by_anchor = (key * search.length + lead)[owner] - shift
+    suffixes = offsets[owner] + shift * search.width
+    order, tied = sort_suffixes(data, suffixes, by_anchor, search.length * search.width)
     repeated = np.empty(len(order), bool)
     repeated[order] = tied | np.roll(tied, -1) | (copies[owner[order]] > 1)
 
@@ -250,12 +322,11 @@ def _cut(length: int, block: pa.Table, parcels: pa.Table) -> pa.Table:
 
 
 def _word_spans(words: int, block: pa.Table, parcels: pa.Table) -> pa.ListArray:
-    _, offsets = _word_codes(block)
-    start, end = _covered(words * CODE_BYTES, parcels)
-    # Only the windows that start at the first byte of a code stand for words.
-    start, end = (start + CODE_BYTES - 1) // CODE_BYTES, end // CODE_BYTES
-    whole = end - start >= words
-    return _merge_by_text(offsets // CODE_BYTES, start[whole], end[whole])[0]
+    return _merge_by_text(offsets_of(byte_lengths(block["text"])), *_covered(words, parcels))[0]
+
+
+def _columns(rows: pa.Table, *names: str) -> list[np.ndarray]:
+    return [rows[name].to_numpy() for name in names]
 
 
 def _covered(length: int, parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:

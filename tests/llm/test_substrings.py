@@ -9,7 +9,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from gridglow.llm import queries
+from gridglow.llm import queries, substrings
+from gridglow.llm.arrays import word_hashes
 from gridglow.llm.substrings import remove_repeated_passages
 from gridglow.llm.suffix_sort import sort_suffixes
 from gridglow.llm.tables import SCHEMAS
@@ -141,3 +142,35 @@ def test_ranges_of_words_and_of_bytes_are_found_side_by_side(
 def test_a_corpus_without_words_repeats_none(spark, texts):
     cleaned = remove_repeated_passages(documents(spark, texts), report_words=50)
     assert by_id(cleaned, "repeated_words") == {i: ([],) for i in range(len(texts))}
+
+
+def test_only_texts_that_may_repeat_are_split_into_words_again(spark, small_blocks, monkeypatch):
+    split = spark.sparkContext.accumulator(0)
+
+    def counted(texts):
+        split.add(len(texts))
+        return word_hashes(texts)
+
+    monkeypatch.setattr(substrings, "word_hashes", counted)
+    texts = [prose(seed, 200) for seed in [*range(40), 0]]
+    cleaned = remove_repeated_passages(documents(spark, texts), report_words=50).collect()
+    assert {row.doc_id for row in cleaned if row.repeated_words} == {0, 40}
+    assert split.value == len(texts) + 2
+
+
+def test_ranges_of_words_stay_with_their_row_among_null_and_repeated_rows(spark):
+    twice, tight = "one two three four five", "a b c d"
+    rows = [(1, None), (1, twice), (1, twice), (2, ""), (2, "seen in this row only"), (3, " \n")]
+    rows += [(3, tight), (None, f"é 漢 {tight.upper()}"), (None, None)]
+    cleaned = remove_repeated_passages(keyed_texts(spark, rows), 16, report_words=4).collect()
+    found = Counter((row.doc_id, row.kept.decode(), *row.repeated_words) for row in cleaned)
+    assert found == {
+        (1, ""): 1,
+        (1, "", (0, 5)): 2,
+        (2, ""): 1,
+        (2, "seen in this row only"): 1,
+        (3, " \n"): 1,
+        (3, tight, (0, 4)): 1,
+        (None, "é 漢 A B C D", (2, 6)): 1,
+        (None, ""): 1,
+    }
