Keep each canvas of viewer_heat_maps in one partition

Symptom: Drawing 1,000 canvases from under 5 MB of input wrote and read 125 MB of shuffle.
Evidence: The pixels moved twice after painting: 56 MB as tiles to their bands, then 64 MB as compressed bands to their image. The points took only 4 MB.
Fix: Points are partitioned by canvas, and painting, the palette join, the checkpoint and encoding keep that partitioning, so palettes need no broadcast either. Canvases of over 256 tiles, or maps of over 50,000 active cells, are still spread by tile and band. Images and sums are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1374 -> 1001 s, shuffle 1.34 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 5713 -> 4298 s, shuffle 10.53 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1498 -> 1264 s, shuffle 1.65 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
 
 
 def is_single_machine(spark: SparkSession) -> bool:
@@ -43,6 +44,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_partitioned(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but grouping the rows by their partition keys takes no shuffle.
+
+    A checkpoint forgets how an adaptive plan was partitioned, so these rows are planned statically.
+    """
+    # The setting belongs to the whole session, so it is changed for the planning, not for the run.
+    settings = rows.sparkSession.conf
+    if settings.get(ADAPTIVE_SETTING).lower() == "true":
+        settings.set(ADAPTIVE_SETTING, "false")
+        try:
+            rows._jdf.queryExecution().executedPlan()
+        finally:
+            settings.set(ADAPTIVE_SETTING, "true")
+    return materialize(rows)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows at hand for several actions. Blocks lost with an executor are recomputed."""

@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridglow.distributed.workspace import materialize
+from gridglow.distributed.workspace import materialize, materialize_partitioned
 from gridglow.functions.grid import WORLD_GRID, Grid
 from gridglow.functions.heat import WORLD_STYLE, HeatStyle
 from gridglow.functions.projection import WORLD_VIEW, Viewport
 from gridglow.operators.activity import minute_counts
 from gridglow.operators.colors import colorize_canvases
-from gridglow.operators.images import encode_images
+from gridglow.operators.images import encode_images, is_small_image
 from gridglow.operators.layers import tile_pyramid
 from gridglow.operators.posts import drop_unlocated, on_grid
-from gridglow.operators.raster import heat_raster, place_on_canvases
+from gridglow.operators.raster import POINTS_PER_TASK, heat_raster, place_on_canvases
 from gridglow.operators.regions import active_cells, latest_per_cell
 from gridglow.operators.tiles import summarize_tiles, unpack_tiles
 from gridglow.operators.world_map import (
@@ -42,13 +42,26 @@ def render_for_viewers(
 
     ``viewer_images`` gets one row per drawable canvas with its RGBA ``png``, replacing earlier
     ones. The result has each image's number of lit pixels, channel sums and moments of opacity.
+
+    A canvas stays in one partition from its points to its image, so no pixel is shuffled. Only one
+    that is too large for a task, or may show too many points, is spread out by tile and by band.
     """
     active = materialize(active_cells(latest_per_cell(writes)))
-    viewers = viewer_canvases(canvases, active, style)
-    tiles = materialize(draw_for_viewers(active, viewers, style, packed=True))
-    write_dataset(encode_images(tiles, viewers, ["canvas_id"]), output, "viewer_images")
-    sums = summarize_tiles(tiles, ["canvas_id"])
-    return viewers.select("canvas_id").join(sums, "canvas_id", "left").fillna(0)
+    viewers, key = viewer_canvases(canvases, active, style), ["canvas_id"]
+
+    def draw(some: DataFrame, whole: bool) -> tuple[DataFrame, DataFrame]:
+        drawn = draw_for_viewers(active, some, style, packed=True, whole=whole)
+        tiles = materialize_partitioned(drawn) if whole else materialize(drawn)
+        return encode_images(tiles, some, key, whole), summarize_tiles(tiles, key)
+
+    light = is_small_image() & F.lit(active.count() <= POINTS_PER_TASK)
+    images, sums = draw(viewers.where(light), whole=True)
+    heavy = viewers.where(~light)
+    if not heavy.isEmpty():
+        more_images, more_sums = draw(heavy, whole=False)
+        images, sums = images.unionByName(more_images), sums.unionByName(more_sums)
+    write_dataset(images, output, "viewer_images")
+    return viewers.select(key).join(sums, key, "left").fillna(0)
 
 
 def world_map_png(pixels: DataFrame, view: Viewport = WORLD_VIEW) -> bytes:

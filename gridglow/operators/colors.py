@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gridglow.distributed.lookups import Lookup
+from gridglow.distributed.workspace import materialize_partitioned
 from gridglow.functions.columns import clamp
 from gridglow.functions.heat import (
     DEFAULT_GRADIENT,
@@ -65,13 +66,20 @@ def colorize(raster: DataFrame, gradient: Gradient = WORLD_GRADIENT) -> DataFram
 
 
 def colorize_canvases(
-    raster: DataFrame, canvases: DataFrame, default: Gradient = DEFAULT_GRADIENT
+    raster: DataFrame,
+    canvases: DataFrame,
+    default: Gradient = DEFAULT_GRADIENT,
+    whole: bool = False,
 ) -> DataFrame:
     """Add ``r, g, b`` to every pixel from the gradient of its own canvas, or else the default.
 
-    The tiles of a packed raster stay packed, and get these colours as their ``palette``.
+    The tiles of a packed raster stay packed, and get these colours as their ``palette``. Pass
+    ``whole`` if they are partitioned by canvas: each task then holds only the palettes of its own.
     """
     levels = color_scale(canvases, ["canvas_id"], default)
+    if is_packed(raster) and whole:
+        palettes = materialize_partitioned(_pack_levels(levels))
+        return raster.join(palettes.hint("shuffle_hash"), "canvas_id")
     # The palettes are 256 times as large as Spark estimates, so they have to be measured.
     if is_packed(raster):
         return Lookup(_pack_levels(levels), ["canvas_id"]).join(raster)

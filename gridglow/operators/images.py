@@ -1,7 +1,8 @@
 """Coloured pixels packed into RGBA images in the PNG format.
 
 Each band of rows is compressed by its own task. Deflate streams can be joined end to end, so the
-task that assembles an image only concatenates compressed bytes.
+task that assembles an image only concatenates compressed bytes. For a small image one task can do
+both, which gives the same file.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +23,8 @@ from gridglow.functions.columns import quotient
 from gridglow.operators.tiles import TILE, is_packed, pixels_by_tile
 
 BAND_ROWS = 2 * TILE
+# An image is small up to this many tiles, which are 16 MiB of RGBA.
+SMALL_IMAGE_TILES = 256
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 PNG_RGBA = 6
 ZLIB_HEADER = b"\x78\x9c"
@@ -30,11 +34,22 @@ ADLER_MODULUS = 65521
 ship_with_tasks(__name__)
 
 
-def encode_images(pixels: DataFrame, sizes: DataFrame, image: Sequence[str]) -> DataFrame:
+def is_small_image() -> Column:
+    """Whether an image's ``width`` and ``height`` are small enough for one task. Never null."""
+    across, down = (F.ceil(F.col(extent) / TILE) for extent in ("width", "height"))
+    return F.coalesce(across * down <= SMALL_IMAGE_TILES, F.lit(False))
+
+
+def encode_images(
+    pixels: DataFrame, sizes: DataFrame, image: Sequence[str], whole: bool = False
+) -> DataFrame:
     """One ``png`` for each row of ``sizes`` with a positive ``width`` and ``height``.
 
     ``pixels`` holds ``px, py, r, g, b, alpha``; those that it lacks are fully transparent. For
     many images pass coloured tiles instead, which stay packed until they reach their band's task.
+
+    ``whole`` suits small images: each is finished by one task, and pixels that are partitioned by
+    image already are not shuffled at all.
     """
     tiled = is_packed(pixels)
     described = [*image, "width", "height"]
@@ -54,11 +69,19 @@ def encode_images(pixels: DataFrame, sizes: DataFrame, image: Sequence[str]) ->
         png = pa.array([_assemble(bands.sort_by("band").to_pylist())])
         return bands.select(described).slice(0, 1).append_column("png", png)
 
+    def encode(outlines: pa.Table, lit: pa.Table) -> pa.Table:
+        each_band = (pc.field("band") == number for number in outlines["band"])
+        bands = [compress(outlines.filter(inside), lit.filter(inside)) for inside in each_band]
+        return assemble(pa.concat_tables(bands))
+
     every_band = F.explode(F.sequence(F.lit(0), quotient(F.col("height") - 1, BAND_ROWS)))
     visible = sizes.where(F.least("width", "height") > 0)
     outlines = visible.select(*described, every_band.alias("band"))
     top = F.col("tile_y") * TILE if tiled else F.col("py")
     banded = pixels.withColumn("band", quotient(top, BAND_ROWS))
+    if whole:
+        images = spread_groups(outlines, image).cogroup(spread_groups(banded, image))
+        return images.applyInArrow(encode, schema_with("png BINARY"))
     compressed = (
         spread_groups(outlines, band)
         .cogroup(spread_groups(banded, band))

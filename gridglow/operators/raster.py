@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridglow.distributed.lookups import Lookup
-from gridglow.distributed.tasks import ship_with_tasks, spread_groups
+from gridglow.distributed.tasks import ship_with_tasks, shuffle_partitions, spread_groups
 from gridglow.distributed.workspace import materialize
 from gridglow.functions.columns import clamp, nearest_integer, quotient
 from gridglow.functions.heat import WORLD_STYLE, HeatStyle
@@ -83,6 +83,7 @@ def heat_raster(
     image: Sequence[str] = (),
     points_per_task: int | None = POINTS_PER_TASK,
     packed: bool = False,
+    whole: bool = False,
 ) -> DataFrame:
     """Blend points into ``alpha`` from 1 to 255 per pixel ``px, py`` of each image.
 
@@ -91,15 +92,17 @@ def heat_raster(
     when the points of an image are bounded, as they are with one per grid cell.
 
     ``packed`` gives the same pixels as compressed tiles (:mod:`gridglow.operators.tiles`), which
-    suits a raster that goes on to be joined or made into images.
+    suits a raster that goes on to be joined or made into images. If the images are small, add
+    ``whole``: the tiles are then partitioned by image, so those steps need not move them.
     """
     tile = [*image, "tile_x", "tile_y"]
     stamps = spread_points(points, image)
+    pack_by = (image if whole else tile) if packed else None
     if points_per_task is None:
-        pixels = _paint(stamps.withColumn("copies", F.lit(1)), image, tile, packed)
+        pixels = _paint(stamps.withColumn("copies", F.lit(1)), image, tile, pack_by)
     else:
         distinct = stamps.groupBy(*stamps.columns).agg(F.count("*").alias("copies"))
-        pixels = _paint_balanced(materialize(distinct), image, tile, points_per_task, packed)
+        pixels = _paint_balanced(materialize(distinct), image, tile, points_per_task, pack_by)
     if packed:
         return pixels
     alpha = nearest_integer(255 * (1 - F.col("transparency"))).cast("int")
@@ -133,28 +136,32 @@ def disc_weights(radius: int, blur: int, dx: np.ndarray, dy: np.ndarray) -> np.n
 
 
 def _paint_balanced(
-    stamps: DataFrame, image: Sequence[str], tile: list[str], points_per_task: int, packed: bool
+    stamps: DataFrame,
+    image: Sequence[str],
+    tile: list[str],
+    points_per_task: int,
+    pack_by: Sequence[str] | None,
 ) -> DataFrame:
     """Paint crowded tiles in shards whose pixels are multiplied, and all other tiles at once."""
     load = stamps.groupBy(*tile).agg(F.ceil(F.count("*") / points_per_task).alias("shards"))
     crowded = Lookup(load.where(F.col("shards") > 1), tile)
     if crowded.is_empty:
-        return _paint(stamps, image, tile, packed)
+        return _paint(stamps, image, tile, pack_by)
     shard = F.pmod(F.xxhash64("x", "y", "intensity"), F.col("shards"))
     layers = _paint(crowded.join(stamps).withColumn("shard", shard), image, [*tile, "shard"])
     merged = layers.groupBy(*image, "px", "py").agg(F.product("transparency").alias("transparency"))
-    if packed:
+    if pack_by is not None:
         places = {f"tile_{axis}": quotient(f"p{axis}", TILE) for axis in "xy"}
-        merged = _pack(merged.withColumns(places), tile, lambda pixels: pixels)
-    return _paint(crowded.join(stamps, "anti"), image, tile, packed).unionByName(merged)
+        merged = _pack(merged.withColumns(places), tile, pack_by, lambda pixels: pixels)
+    return _paint(crowded.join(stamps, "anti"), image, tile, pack_by).unionByName(merged)
 
 
 def _paint(
-    stamps: DataFrame, image: Sequence[str], task: list[str], packed: bool = False
+    stamps: DataFrame, image: Sequence[str], task: list[str], pack_by: Sequence[str] | None = None
 ) -> DataFrame:
     """The ``transparency`` of each pixel that a group of stamps touches, or its packed tile."""
-    if packed:
-        return _pack(stamps, task, _paint_tile)
+    if pack_by is not None:
+        return _pack(stamps, task, pack_by, _paint_tile)
 
     def paint(group: pa.Table) -> pa.Table:
         pixels = _paint_tile(group)
@@ -166,19 +173,23 @@ def _paint(
     return spread_groups(stamps, task).applyInArrow(paint, schema)
 
 
-def _pack(rows: DataFrame, tile: list[str], pixels_of: Callable) -> DataFrame:
-    """Pack the ``px, py, transparency`` that each tile's rows give, unless none of them is lit."""
+def _pack(rows: DataFrame, tile: list[str], keys: Sequence[str], pixels_of: Callable) -> DataFrame:
+    """Pack the ``px, py, transparency`` that each tile's rows give, unless none of them is lit.
+
+    The tiles are partitioned by ``keys``. Spark still knows that after an aggregate function, as
+    it would not after ``applyInArrow``.
+    """
+    names = rows.columns
 
-    def pack(group: pa.Table) -> pa.Table:
-        pixels = pixels_of(group)
+    def pack(*columns: pa.Array) -> bytes | None:
+        pixels = pixels_of(pa.table(columns, names))
         px, py, transparency = (np.asarray(pixels[name]) for name in ("px", "py", "transparency"))
         alpha = np.floor(255 * (1 - transparency) + 0.5)
-        alphas = pa.array([pack_alphas(px, py, alpha)])
-        row = group.select(tile).slice(0, 1).append_column("alphas", alphas)
-        return row if alpha.any() else row.slice(0, 0)
+        return pack_alphas(px, py, alpha) if alpha.any() else None
 
-    schema = rows.select(tile).schema.toNullable().add("alphas", "binary")
-    return spread_groups(rows, tile).applyInArrow(pack, schema)
+    alphas = F.arrow_udf(pack, "binary")(*names)
+    dealt = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    return dealt.groupBy(*tile).agg(alphas.alias("alphas")).where(F.isnotnull("alphas"))
 
 
 def _paint_tile(stamps: pa.Table) -> dict[str, np.ndarray]:

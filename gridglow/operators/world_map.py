@@ -74,12 +74,17 @@ def viewer_canvases(
 
 
 def draw_for_viewers(
-    active: DataFrame, viewers: DataFrame, style: HeatStyle = WORLD_STYLE, packed: bool = False
+    active: DataFrame,
+    viewers: DataFrame,
+    style: HeatStyle = WORLD_STYLE,
+    packed: bool = False,
+    whole: bool = False,
 ) -> DataFrame:
     """Draw a list of active cells on each of :func:`viewer_canvases`, centred and at one scale.
 
     A canvas is joined only to the points in the squares of the world that it can show.
-    ``packed`` gives coloured tiles in place of a row per pixel.
+    ``packed`` gives coloured tiles in place of a row per pixel, and ``whole`` keeps those of each
+    canvas in one partition.
     """
 
     def square(offset: Column) -> Column:
@@ -106,5 +111,5 @@ def draw_for_viewers(
         "intensity": canvas_intensity(),
     }
     placed = Lookup(points, list(squares)).join(shown).withColumns(position)
-    raster = heat_raster(placed, ["canvas_id"], packed=packed)
-    return colorize_canvases(raster, viewers, style.gradient)
+    raster = heat_raster(placed, ["canvas_id"], packed=packed, whole=whole)
+    return colorize_canvases(raster, viewers, style.gradient, whole)

@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 
 from gridglow import Grid
 from gridglow.distributed.lookups import BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES
+from gridglow.distributed.workspace import ADAPTIVE_SETTING
 from gridglow.jobs.render import render_canvases, render_for_viewers
 from gridglow.operators import contours
 from gridglow.operators.activity import cell_counts
 from gridglow.operators.colors import colorize_canvases
+from gridglow.operators.images import encode_images
 from gridglow.operators.raster import disc_weights, heat_raster, place_on_canvases
-from gridglow.operators.tiles import unpack_tiles
+from gridglow.operators.regions import active_cells, latest_per_cell
+from gridglow.operators.tiles import summarize_tiles, unpack_tiles
+from gridglow.operators.world_map import draw_for_viewers, viewer_canvases
 from gridglow.plans import heat, heat_sql
 from gridglow.plans.inputs import gridded_posts
 from gridglow.sources.schemas import CANVASES, HEAT_POINTS, REGION_WRITES
@@ -108,6 +112,46 @@ def test_drawing_images_shuffles_less_than_a_byte_per_pixel(
     assert 0 < shuffled_bytes(spark) - before < area
 
 
+def scattered_writes() -> list:
+    return [write(n, n, n, 0, (13.0 * n % 100 - 50, 37.0 * n % 280 - 140)) for n in range(1, 9)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [DEFAULT_BROADCAST_BYTES, 0])
+def test_the_pixels_of_small_canvases_are_not_shuffled(spark, configure, tmp_path, broadcast_bytes):
+    configure(BROADCAST_SETTING, str(broadcast_bytes))
+    canvases = frame(spark, [(n, 960, 500, 40 + n, 60) for n in range(3)], CANVASES)
+    writes = frame(spark, scattered_writes(), REGION_WRITES)
+
+    before = shuffled_bytes(spark)
+    assert len(render_for_viewers(writes, canvases, str(tmp_path)).collect()) == 3
+    shuffled = shuffled_bytes(spark) - before
+    images = spark.read.parquet(str(tmp_path / "viewer_images")).collect()
+    assert shuffled < sum(len(image.png) for image in images) / 4
+    assert spark.conf.get(ADAPTIVE_SETTING) == "true"
+
+
+@pytest.mark.parametrize("points_per_task", [1, 100])
+def test_canvases_drawn_whole_or_spread_out_give_the_same_files(
+    spark, tmp_path, monkeypatch, points_per_task
+):
+    monkeypatch.setattr("gridglow.jobs.render.POINTS_PER_TASK", points_per_task)
+    sizes = [(1, 960, 700), (2, 2100, 2100), (3, 0, 9), (4, 1, 1, 0, 0), (5, 9, 9, -1)]
+    canvases = frame(spark, [*sizes, (6, 50, None), (7, -5, -5), (None, 300, 300)], CANVASES)
+    writes = frame(spark, [*scattered_writes() * 2, write(9, 9, 4, 0, (None, None))], REGION_WRITES)
+    sums = tuples(render_for_viewers(writes, canvases, str(tmp_path)))
+    images = spark.read.parquet(str(tmp_path / "viewer_images"))
+
+    active = active_cells(latest_per_cell(writes))
+    viewers = viewer_canvases(canvases, active)
+    tiles = draw_for_viewers(active, viewers, packed=True)
+    # The canvas without an id stays blank, and is listed as 0.
+    blank = [(canvas_id, *[0] * 7) for canvas_id in (0, 3, 4, 6, 7)]
+    assert sums == sorted(tuples(summarize_tiles(tiles, ["canvas_id"])) + blank)
+    expected = encode_images(tiles, viewers, ["canvas_id"]).sort("canvas_id").collect()
+    assert images.sort("canvas_id").collect() == expected
+    assert [image.canvas_id for image in expected] == [None, 1, 2, 4]
+
+
 def rings_of(wkt: str) -> list[np.ndarray]:
     return [
         np.array([corner.split() for corner in ring.split(",")], dtype=float)
