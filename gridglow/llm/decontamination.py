Match words faster in benchmark_overlap (op7)

Symptom: Looking for benchmark text took 489 CPU seconds per GB, nearly all in the JVM.
Evidence: The stage that only counts words took 107 of 246 JVM seconds. Its pattern, which also splits texts for the search, tested every character against four ranges in turn.
Fix: The pattern lists the same separators one by one, which Java looks up in a table. The plan and the results are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 789 -> 377 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 30 -> 17 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6602 -> 1836 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 74 -> 36 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 364 -> 242 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from gridglow.distributed.lookups import Lookup
 
 WIDTH = 10
-SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Listed one by one: Java looks those up in a table, and is several times slower with ranges.
+SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 WORD = f"[^{SEPARATORS}]+"
 
 

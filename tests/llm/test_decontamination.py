@@ -83,3 +83,18 @@ def test_a_row_repeated_many_times_gets_the_same_spans_each_time(spark, items):
     docs = keyed_texts(spark, [(None, "x a b c d y zed")] * 3000).repartition(3)
     found = contamination(docs, items, width=3).groupBy("n_hit", "spans").count()
     assert found.collect() == [(5, [(1, 5), (6, 7)], 3000)]
+
+
+def test_words_are_matched_without_slow_character_ranges(spark, items):
+    plan = contamination(documents(spark, ["zed"]), items)._jdf.queryExecution().analyzed()
+    classes = re.findall(r"\[\^(\\x[^]]+)\]", plan.toString())
+    assert classes and not any("-" in listed for listed in classes)
+
+
+def test_only_ascii_other_than_letters_and_digits_separates_words(spark, items):
+    codes = [*range(0x180), 0x2003, 0x212A, 0xFFFD, 0x1F600]
+    rows = [(code, f"x{chr(code)}ZED") for code in codes] + [(32, "x ZED"), (None, None), (1, "")]
+    found = contamination(keyed_texts(spark, rows), items).select("doc_id", "n_words", "n_hit")
+    assert Counter(found.collect()) == Counter(
+        (doc_id, len(words_of(text)), words_of(text).count("zed")) for doc_id, text in rows
+    )
